@@ -18,7 +18,7 @@ from milekeeper.models.learning import Fitted, fit_encoder, traits
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.analytics.campaigns import is_regular
 from milekeeper.schema import MEMBER
-from milekeeper.sources.scratch import stage_and_measure
+from milekeeper.sources.scratch import stage, stage_and_measure
 
 _NUMBERS = {
     "log_tenure": "log1p(tenure)",
@@ -46,9 +46,9 @@ def fit_churn(members: DataFrame, activity: DataFrame, cutoff: date) -> Fitted:
     current = _snapshot(members, activity, f"DATE '{cutoff}'")
     if size:
         encoder = fit_encoder(history, list(_NUMBERS))
-        examples = encoder.transform(history).withColumn("label", F.expr("double(cancelled)"))
+        examples = encoder.transform(history).selectExpr("features", "int(cancelled) AS label")
         logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-8)
-        model = PipelineModel([*encoder.stages, logistic.fit(examples)])
+        model = PipelineModel([*encoder.stages, logistic.fit(stage(examples))])
         scored = model.transform(current)
     else:
         model, scored = None, current.withColumn("prediction", _past_churn(members, cutoff))

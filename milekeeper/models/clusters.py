@@ -44,7 +44,10 @@ def assign_segments(model: PipelineModel, members: DataFrame, activity: DataFram
 
 
 def _behaviour(members: DataFrame, activity: DataFrame) -> DataFrame:
-    logs = [f"log1p(greatest({t} / months_recorded, 0)) AS {name}" for name, t in _BEHAVIOUR.items()]
+    logs = [
+        f"log1p(greatest({total} / months_recorded, 0)) AS {name}"
+        for name, total in _BEHAVIOUR.items()
+    ]
     return member_totals(members, activity).where(HAS_ACTIVITY).selectExpr(MEMBER, *logs)
 
 

@@ -23,29 +23,32 @@ from milekeeper.sources.scratch import stage
 def fit_forecast(members: DataFrame, activity: DataFrame, cutoff: date, horizon: int = 6) -> Fitted:
     """Forecasts for `horizon` months from the cutoff's month on, made from earlier months only.
 
-    Each is set beside the `actual_flights`, and the `baseline_flights` of a year before.
+    Members who enroll later play no part, even if they have stray rows from before the cutoff.
+    Each forecast is set beside `actual_flights` and the `baseline_flights` of a year before.
     """
     start = cutoff.year * 12 + cutoff.month - 1
-    series = stage(
-        monthly_flights(members, activity, "province").select(
-            "province",
-            (month_number("month_start") - start).alias("step"),
-            "total_flights",
-            "row_count",
-        )
+    members = members.withColumn("was_enrolled", F.col("enrollment_date") < cutoff)
+    months = monthly_flights(members, activity, "province", "was_enrolled")
+    series = aggregate(
+        months.withColumn("step", month_number("month_start") - start),
+        ["province", "step"],
+        total_flights="sum(total_flights)",
+        flights="sum(total_flights) FILTER (WHERE was_enrolled)",
+        members="sum(row_count) FILTER (WHERE was_enrolled)",
     )
+    series = stage(series)
     history = series.where("step < 0").withColumn("season", F.expr("pmod(step, 12)"))
-    seasons = aggregate(history, ["season"], rate="sum(total_flights) / sum(row_count)")
-    usual_rate = history.selectExpr("sum(total_flights) / sum(row_count)").scalar()
+    seasons = aggregate(history, ["season"], rate="sum(flights) / sum(members)")
+    usual_rate = history.selectExpr("sum(flights) / sum(members)").scalar()
 
-    recent = "FILTER (WHERE step >= -12)"
+    recent = "FILTER (WHERE step >= -12 AND members > 0)"
     provinces = aggregate(
         history.join(seasons, "season"),
         ["province"],
-        level=f"avg(row_count) {recent}",
+        level=f"avg(members) {recent}",
         centre=f"avg(step) {recent}",
-        slope=f"regr_slope(row_count, step) {recent}",
-        keenness=f"try_divide(sum(total_flights) {recent}, sum(row_count * rate) {recent})",
+        slope=f"regr_slope(members, step) {recent}",
+        keenness=f"try_divide(sum(flights) {recent}, sum(members * rate) {recent})",
     )
     expected_rows = "greatest(level + coalesce(slope, 0) * (step - centre), 0)"
     actual = series.selectExpr("province", "step", "total_flights AS actual")

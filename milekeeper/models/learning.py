@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from milekeeper.operators.joins import lookup
 from milekeeper.operators.reshape import aggregate
+from milekeeper.operators.sizes import spread
 from milekeeper.session import concurrently
-from milekeeper.sources.scratch import stage_and_measure
+from milekeeper.sources.scratch import stage, stage_and_measure
 from milekeeper.sources.store import output_store
 
 FOLDS = 3
@@ -46,12 +47,12 @@ class Fitted:
 
 def traits(*labels: str) -> Column:
     """Label columns as the `traits` that `fit_encoder` expects, such as `gender=female`."""
-    tokens = ", ".join(f"concat('{label}=', lower({label}))" for label in labels)
-    return F.expr(f"array_compact(array({tokens})) AS traits")
+    tokens = ", ".join(f"concat_ws('=', '{label}', lower({label}))" for label in labels)
+    return F.expr(f"array({tokens}) AS traits")
 
 
 def fit_encoder(rows: DataFrame, numbers: Sequence[str] = ()) -> PipelineModel:
-    """Turn `traits` and numeric columns into `features`. A null or unseen label adds nothing."""
+    """Turn `traits` and numeric columns into `features`. An unseen label adds nothing."""
     indicators = CountVectorizer(
         inputCol="traits", outputCol="indicators", vocabSize=_VOCABULARY_SIZE
     )
@@ -59,9 +60,14 @@ def fit_encoder(rows: DataFrame, numbers: Sequence[str] = ()) -> PipelineModel:
     return Pipeline(stages=[indicators, assembler]).fit(rows)
 
 
-def fit_ridge(rows: DataFrame, penalty: float = 0.001) -> LinearRegressionModel:
-    """Ridge regression of `label` on `features`, from sums that one pass over the rows gathers."""
-    return LinearRegression(solver="normal", regParam=penalty).fit(rows)
+def fit_ridge(examples: DataFrame, penalty: float = 0.001) -> LinearRegressionModel:
+    """Ridge regression of `label` on `features` by `weight`, solved from one pass of sums."""
+    return LinearRegression(solver="normal", regParam=penalty, weightCol="weight").fit(examples)
+
+
+def pooled(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows that look alike to a model as one example each, weighted by how many have a label."""
+    return stage(aggregate(rows, by, label="avg(label)", weight="count(label)"))
 
 
 def cross_fit(
@@ -69,14 +75,15 @@ def cross_fit(
     group: str,
     numbers: Sequence[str] = (),
     fit: Callable[[DataFrame], LinearRegressionModel] = fit_ridge,
+    kept_apart: Sequence[str] = (),
 ) -> tuple[DataFrame, PipelineModel | None]:
     """Give every row a `prediction` of `label` from a model that saw no row of its `group`.
 
     Groups are dealt into folds by hash, and each fold is scored by a model of the other folds.
     Rows without a label are scored too. The prediction is null only if no other group has a label.
-    Also returns a model of all labelled rows, for scoring new ones.
+    Without `numbers`, rows with the same traits are `pooled`, unless they differ in a column that
+    is `kept_apart` for `fit`. Also returns a model of all labelled rows, for scoring new ones.
     """
-    spark = rows.sparkSession
     rows, sizes = stage_and_measure(
         rows.withColumn("fold", F.pmod(F.xxhash64(group), F.lit(FOLDS))),
         *[f"count_if(label IS NOT NULL AND fold = {fold})" for fold in range(FOLDS)],
@@ -84,28 +91,42 @@ def cross_fit(
     if not sum(sizes):
         return rows.withColumn("prediction", F.lit(None).cast("double")), None
 
-    encoder = fit_encoder(rows, numbers)
-    scored = encoder.transform(rows)
-    labelled = scored.where("label IS NOT NULL")
     folds = [fold for fold in range(FOLDS) if sizes[fold] < sum(sizes)]
+    if numbers:
+        scored, model = _out_of_fold(rows.withColumn("weight", F.lit(1.0)), numbers, folds, fit)
+    else:
+        pools, model = _out_of_fold(pooled(rows, ["fold", "traits", *kept_apart]), (), folds, fit)
+        kind = F.struct("fold", "traits").alias("kind")
+        scored = lookup(rows.select("*", kind), pools.select(kind, "prediction").distinct(), "kind")
+    if len(folds) < FOLDS:
+        scored = _or_mean_of_others(scored, group)
+    return scored.selectExpr(*rows.columns, "prediction"), model
+
+
+def _out_of_fold(
+    examples: DataFrame,
+    numbers: Sequence[str],
+    folds: Sequence[int],
+    fit: Callable[[DataFrame], LinearRegressionModel],
+) -> tuple[DataFrame, PipelineModel]:
+    encoder = fit_encoder(examples, numbers)
+    scored = stage(encoder.transform(spread(examples)))
+    labelled = scored.where("label IS NOT NULL")
     trainings = [labelled, *[labelled.where(f"fold <> {fold}") for fold in folds]]
-    final, *models = concurrently(spark, *[partial(fit, training) for training in trainings])
+    final, *models = concurrently(scored.sparkSession, *[partial(fit, t) for t in trainings])
 
-    choices = []
+    choices = ["double(NULL)"]
     for fold, model in zip(folds, models):
         scored = model.setPredictionCol(f"prediction_{fold}").transform(scored)
         choices.append(f"if(fold = {fold}, prediction_{fold}, NULL)")
-    if len(folds) < FOLDS:
-        scored = _with_mean_of_others(scored, labelled, group)
-        choices.append("mean_of_others")
-    scores = scored.selectExpr(*rows.columns, f"coalesce({', '.join(choices)}) AS prediction")
-    return scores, PipelineModel([*encoder.stages, final])
-
-
-def _with_mean_of_others(rows: DataFrame, labelled: DataFrame, group: str) -> DataFrame:
-    """The mean label outside each row's group, for when all labels have fallen into one fold."""
-    sums = {"own_sum": "sum(cast(label AS decimal(28,12)))", "own_count": "count(*)"}
-    label_sum, count = aggregate(labelled, [], **sums).first()
-    mean = f"try_divide({label_sum:f} - coalesce(own_sum, 0), {count} - coalesce(own_count, 0))"
-    own = aggregate(labelled, [group], **sums)
-    return lookup(rows, own, group).withColumn("mean_of_others", F.expr(f"double({mean})"))
+    prediction = F.expr(f"coalesce({', '.join(choices)})")
+    return scored.withColumn("prediction", prediction), PipelineModel([*encoder.stages, final])
+
+
+def _or_mean_of_others(rows: DataFrame, group: str) -> DataFrame:
+    """Fall back on the mean label outside each row's group, when all labels are in one fold."""
+    sums = {"own_sum": "sum(cast(label AS decimal(28,12)))", "own_count": "count(label)"}
+    label_sum, count = aggregate(rows, [], **sums).first()
+    mean = f"try_divide({label_sum:f} - coalesce(own_sum, 0), {count} - own_count)"
+    with_own = lookup(rows, aggregate(rows, [group], **sums), group)
+    return with_own.withColumn("prediction", F.expr(f"coalesce(prediction, double({mean}))"))

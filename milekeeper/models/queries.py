@@ -1,4 +1,4 @@
-"""The models on the tables of a data folder. Each publishes its scores, metrics and fitted model."""
+"""The models on the tables of a data folder. Each publishes its scores, metrics and model."""
 
 from __future__ import annotations
 

@@ -5,8 +5,6 @@ Education, region and card act on salary as factors, so the model is linear in i
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -21,8 +19,9 @@ from milekeeper.schema import MEMBER, ROW_ID
 
 _LABELS = ("education", "loyalty_card", "country", "province", "marital_status", "enrollment_type")
 
-# A salary this many times above or below the median is taken for a typing error and not learned.
-_IMPLAUSIBLE_FACTOR = 20
+# A salary whose logarithm is more whole steps than this from the commonest is some twenty times too
+# high or too low. It is taken for a typing error and not learned from.
+_PLAUSIBLE_STEPS = 3
 
 _PREDICTED = "expm1(if(prediction < 0, 0, prediction)) AS predicted_salary"
 
@@ -32,10 +31,12 @@ def fit_salary(raw: DataFrame) -> Fitted:
     examples = _features(raw).selectExpr(
         "*",
         "log1p(known_salary) AS label",
+        "floor(log1p(known_salary)) AS magnitude",
         f"coalesce({MEMBER}, xxhash64({ROW_ID})) AS person",
     )
-    scored, model = cross_fit(examples, "person", fit=_fit_plausible)
-    return Fitted(scored.selectExpr(ROW_ID, "known_salary", _PREDICTED, "education"), _errors, model)
+    scored, model = cross_fit(examples, "person", fit=_fit_plausible, kept_apart=["magnitude"])
+    scores = scored.selectExpr(ROW_ID, "known_salary", _PREDICTED, "education")
+    return Fitted(scores, _errors, model)
 
 
 def score_salary(model: PipelineModel, raw: DataFrame) -> DataFrame:
@@ -49,9 +50,10 @@ def _features(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fit_plausible(rows: DataFrame) -> LinearRegressionModel:
-    (median,) = rows.approxQuantile("label", [0.5], 0.001)
-    return fit_ridge(rows.where(F.abs(F.col("label") - median) <= math.log(_IMPLAUSIBLE_FACTOR)))
+def _fit_plausible(examples: DataFrame) -> LinearRegressionModel:
+    magnitudes = aggregate(examples, ["magnitude"], weight="sum(weight)")
+    usual = magnitudes.orderBy(F.desc("weight"), "magnitude").first().magnitude
+    return fit_ridge(examples.where(f"abs(magnitude - {usual}) <= {_PLAUSIBLE_STEPS}"))
 
 
 def _errors(scores: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.models.learning import Fitted, cross_fit, fit_encoder, fit_ridge, traits
+from milekeeper.models.learning import Fitted, cross_fit, fit_encoder, fit_ridge, pooled, traits
+from milekeeper.operators.joins import lookup
 from milekeeper.operators.labels import merge_to_standard
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.analytics.campaigns import is_regular
@@ -23,7 +24,7 @@ from milekeeper.sources.scratch import stage_and_measure
 
 KIND = ("loyalty_card", "education", "marital_status")
 
-# Monthly flights are capped at this quantile, so that a few pooled accounts do not set the baseline.
+# Monthly flights are capped at this quantile, so that pooled accounts do not set the baseline.
 _CAP_QUANTILE = 0.99
 
 # Campaign members are few and their excess is noisy, so differences between kinds are shrunk hard.
@@ -50,8 +51,11 @@ def fit_uplift(members: DataFrame, activity: DataFrame) -> Fitted:
     )
     if controls:
         flyers = flyers.withColumn("label", F.least("label", F.lit(cap)))
-        encoded = fit_encoder(flyers).transform(flyers)
-        flyers = fit_ridge(encoded.where("is_control")).transform(encoded)
+        regular = flyers.selectExpr("traits", "if(is_control, label, NULL) AS label")
+        kinds = pooled(regular, ["traits"])
+        kinds = fit_encoder(kinds).transform(kinds)
+        baselines = fit_ridge(kinds.where("weight > 0")).transform(kinds)
+        flyers = lookup(flyers, baselines.select("traits", "prediction"), "traits")
     else:
         flyers = flyers.withColumn("prediction", F.lit(None).cast("double"))
 

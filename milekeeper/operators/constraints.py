@@ -12,6 +12,7 @@ from milekeeper.errors import IntegrityError
 from milekeeper.functions.amounts import total
 from milekeeper.functions.labels import folded
 from milekeeper.operators.duplicates import flag_repeats
+from milekeeper.operators.joins import flag_orphans
 from milekeeper.operators.reshape import counters
 from milekeeper.schema import ROW_ID, Field, Table
 
@@ -94,16 +95,15 @@ def is_loaded() -> Column:
     return F.col(OUTCOME) == LOADED
 
 
-def refuse(rows: DataFrame, condition: str, outcome: str) -> DataFrame:
-    """Give `outcome` to the rows that meet a SQL condition and were not refused before."""
-    decided = f"if({OUTCOME} = '{LOADED}' AND ({condition}), '{outcome}', {OUTCOME})"
-    return rows.withColumn(OUTCOME, F.expr(decided))
+def refuse_orphans(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Refuse as `no_member` each loaded row whose key is not among the members."""
+    return _refuse(flag_orphans(rows, members, key), "is_orphan", "no_member")
 
 
 def refuse_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Refuse as `duplicate_key` each loaded row whose key a loaded row before it has."""
     flagged = flag_repeats(rows, table.key, ROW_ID, is_loaded(), _key_labels(table))
-    return refuse(flagged, "is_repeat", "duplicate_key").drop("is_repeat")
+    return _refuse(flagged, "is_repeat", "duplicate_key")
 
 
 def require_parents(children: DataFrame, parents: DataFrame, key: str) -> None:
@@ -120,6 +120,11 @@ def require_unique_keys(rows: DataFrame, table: Table) -> None:
         raise IntegrityError(f"the key of {table.name} is broken: {found.asDict()}")
 
 
+def _refuse(rows: DataFrame, flag: str, outcome: str) -> DataFrame:
+    decided = F.expr(f"if({OUTCOME} = '{LOADED}' AND {flag}, '{outcome}', {OUTCOME})")
+    return rows.withColumn(OUTCOME, decided).drop(flag)
+
+
 def _key_labels(table: Table) -> list[str]:
     return [name for name in table.key if name in table.texts]
 

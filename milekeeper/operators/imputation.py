@@ -6,13 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from milekeeper.operators.joins import lookup
-from milekeeper.operators.ranks import histogram, values_at_ranks
-from milekeeper.sources.scratch import stage
+from milekeeper.operators.ranks import histogram, with_median
 
-_MIDDLE_PAIR = {"_low": "(n + 1) div 2", "_high": "n div 2 + 1"}
+_GIVEN = "given"
 _OVERALL = "overall"
 
 
@@ -30,7 +28,7 @@ def impute_by_medians(
     """
     fills = _fills(rows if population is None else population, column, tiers)
     given = F.col(column)
-    source = F.when(given.isNotNull(), "given").otherwise(F.coalesce("_source", F.lit("none")))
+    source = F.when(given.isNotNull(), _GIVEN).otherwise(F.coalesce("_source", F.lit("none")))
     return (
         lookup(rows.withColumn("_labels", F.struct(*tiers)), fills, "_labels")
         .withColumns({column: F.coalesce(given, "_fill"), f"{column}_source": source})
@@ -45,25 +43,22 @@ def _fills(rows: DataFrame, column: str, tiers: Sequence[str]) -> DataFrame:
     histogram, where the nulls of a combination are a single weighted row.
     """
     type_, halvings = rows.schema[column].dataType, len(tiers) + 1
-    exact = DecimalType(type_.precision + halvings, type_.scale + halvings)
+    exact = f"decimal({type_.precision + halvings}, {type_.scale + halvings})"
     groups = [*tiers, _OVERALL]
 
     weights, cuts = histogram(rows.withColumn(_OVERALL, F.lit(True)), groups, column)
-    weights = weights.select(*groups, F.col(column).cast(exact).alias("_fill"), "weight")
-    given = weights.where("_fill IS NOT NULL")
-    gaps = weights.where("_fill IS NULL").withColumn("_source", F.lit(None).cast("string"))
-
+    filled = weights.selectExpr(
+        *groups,
+        "weight",
+        f"cast({column} AS {exact}) AS _fill",
+        f"if({column} IS NULL, NULL, '{_GIVEN}') AS _source",
+    )
     for tier in groups:
-        known = given.unionByName(gaps.drop("_source")).dropna(subset=[tier, "_fill"])
-        medians = values_at_ranks(known, tier, "_fill", _MIDDLE_PAIR, cuts).select(
-            tier, F.expr("(_low + _high) * 0.5").cast(exact).alias("_median")
-        )
-        gaps = gaps.join(medians, tier, "left").selectExpr(
+        filled = with_median(filled, tier, "_fill", cuts).selectExpr(
             *groups,
-            "coalesce(_fill, _median) AS _fill",
             "weight",
-            f"coalesce(_source, if(_median IS NULL, NULL, '{tier}')) AS _source",
+            f"coalesce(_fill, cast(median AS {exact})) AS _fill",
+            f"coalesce(_source, if(median IS NULL, NULL, '{tier}')) AS _source",
         )
-        if cuts:
-            gaps = stage(gaps)
+    gaps = filled.where(f"_source <> '{_GIVEN}'")
     return gaps.select(F.struct(*tiers).alias("_labels"), "_fill", "_source")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milekeeper.operators.sizes import fits_broadcast
 from milekeeper.sources.scratch import stage
 
 # At most this many keys are treated as hot, which bounds the list of them and their copies.
 _MAX_HOT_KEYS = 1000
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+_MIN_SALTS = 512
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, however skewed, to a derived table that has one row per key.
@@ -17,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     Spark's size estimate for a derived table is as large as its inputs, even when the table is a
     handful of rows. Unless the estimate is small already, the table is staged to learn its size.
     """
-    return balanced_join(rows, table if _fits_broadcast(table) else stage(table), key, how)
+    return balanced_join(rows, table if fits_broadcast(table) else stage(table), key, how)
 
 
 def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -27,7 +31,7 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
     the rows of each hot key are spread over all partitions by a hash of their content, and that
     key's table rows are copied to all of them. The key must not be collated.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -35,8 +39,9 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
     hot_hashes = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], share).first()[0]
     is_hot = F.xxhash64(key).isin(hot_hashes)
 
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(partitions))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+    salt_count = max(4 * partitions, _MIN_SALTS)
+    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salt_count))).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot, salt_count - 1).otherwise(0))
     copies = table.withColumn("_salt", F.explode(salts))
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
@@ -44,14 +49,14 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
 def flag_orphans(
     rows: DataFrame, parents: DataFrame, key: str, row_keys: DataFrame | None = None
 ) -> DataFrame:
-    """Add `is_orphan`: true where the row has a key and no parent has it.
+    """Add `is_orphan`: true where the row has a key that none of the unique parents has.
 
     When there are too many parents to broadcast, only the distinct keys are shuffled against them,
     and the rows meet just the keys that failed, which are normally few. `row_keys` may give the
     rows' keys from a cheaper plan than `rows`.
     """
-    parents = parents.select(key).distinct()
-    if _fits_broadcast(parents):
+    parents = parents.select(key)
+    if fits_broadcast(parents):
         matched = rows.join(F.broadcast(parents.withColumn("_known", F.lit(True))), key, "left")
         is_orphan = F.col(key).isNotNull() & F.col("_known").isNull()
         return matched.withColumn("is_orphan", is_orphan).drop("_known")
@@ -59,8 +64,3 @@ def flag_orphans(
     keys = (rows if row_keys is None else row_keys).select(key).dropna().distinct()
     orphans = keys.join(parents, key, "left_anti").withColumn("is_orphan", F.lit(True))
     return lookup(rows, orphans, key).fillna({"is_orphan": False})
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

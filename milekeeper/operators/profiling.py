@@ -64,8 +64,10 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         )
     )
     merged = f"approx_top_k_combine(sketch, {_FREQUENCY_COUNTERS})"
+    # A constant key, unlike none, yields no group for no rows, which the merge cannot handle.
     return (
-        sketches.agg(
+        sketches.groupBy(F.lit("all"))
+        .agg(
             F.expr(f"approx_top_k_estimate({merged}, {math.ceil(2 / share)}) AS candidates"),
             F.sum("cells").alias("cells"),
         )

@@ -9,13 +9,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milekeeper.operators.joins import lookup
+from milekeeper.operators.joins import balanced_join, lookup
 from milekeeper.sources.scratch import stage, stage_and_measure
 
 # The number of distinct values that one task is asked to sort.
-VALUES_PER_TASK = 250_000
+VALUES_PER_TASK = 100_000
 _MAX_BANDS = 10_000
 
+_MIDDLE_PAIR = {"_low": "(n + 1) div 2", "_high": "n div 2 + 1"}
+
 # `monotonically_increasing_id` puts the partition above this many bits of position within it.
 POSITION_BITS = 33
 
@@ -72,6 +74,31 @@ def values_at_ranks(
     )
 
 
+def with_median(weights: DataFrame, group: str, value: str, cuts: Sequence[float]) -> DataFrame:
+    """Add the exact `median` of each row's group, skipping nulls. A null group has no median.
+
+    Without `cuts` the table is known to be small, and windows do in one shuffle what otherwise
+    takes `values_at_ranks` and a join.
+    """
+    if cuts:
+        known = weights.dropna(subset=[group, value])
+        pairs = values_at_ranks(known, group, value, _MIDDLE_PAIR, cuts)
+        medians = stage(pairs.selectExpr(group, "(_low + _high) * 0.5 AS median"))
+        return balanced_join(weights, medians, group)
+
+    weight = f"if({value} IS NULL OR {group} IS NULL, NULL, weight)"
+    in_order = f"PARTITION BY {group} ORDER BY {value} ROWS UNBOUNDED PRECEDING"
+    low, high = (
+        f"min(if(_reached >= {rank}, {value}, NULL)) OVER (PARTITION BY {group})"
+        for rank in _MIDDLE_PAIR.values()
+    )
+    return weights.selectExpr(
+        "*",
+        f"sum({weight}) OVER ({in_order}) AS _reached",
+        f"sum({weight}) OVER (PARTITION BY {group}) AS n",
+    ).selectExpr(*weights.columns, f"({low} + {high}) * 0.5 AS median")
+
+
 def with_position(rows: DataFrame, *order) -> tuple[DataFrame, int]:
     """The rows with their `position` from 1 in a total `order`, and the number of rows.
 

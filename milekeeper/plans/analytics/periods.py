@@ -48,16 +48,16 @@ def calendar_rollup(activity: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def monthly_flights(members: DataFrame, activity: DataFrame, label: str) -> DataFrame:
-    """`total_flights` and `row_count` per standard spelling of a label and `month_start`."""
+def monthly_flights(members: DataFrame, activity: DataFrame, label: str, *by: str) -> DataFrame:
+    """`total_flights` and `row_count` per standard spelling of a label, `month_start` and `by`."""
     days = aggregate(
         activity.join(members, MEMBER),
-        [label, "activity_date"],
+        [label, "activity_date", *by],
         total_flights="sum(total_flights)",
         row_count="count(*)",
     )
     months = days.withColumn("month_start", month_of("activity_date")).drop("activity_date")
-    return merge_to_standard(months, members, [label], ["month_start"])
+    return merge_to_standard(months, members, [label], ["month_start", *by])
 
 
 def year_over_year_flights(members: DataFrame, activity: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ def presentation_figures(members: DataFrame, activity: DataFrame) -> DataFrame:
     The `dashboard` deck has one series for all members, and the `campaign_report` deck has the same
     figures with one series per enrollment type. The figures are `headline`, a `by_` breakdown for
     each main attribute and the enrollment year, and the monthly `membership` and `flying`.
+    Activity of unknown members is in none of them.
     """
     return (
         _breakdowns(members, activity)
@@ -46,7 +47,8 @@ def _breakdowns(members: DataFrame, activity: DataFrame) -> DataFrame:
         "cost": "sum(redemption_cost)",
     }
     by = [*_BREAKDOWNS, "string(year(enrollment_date)) AS enrollment_year", "enrollment_type"]
-    figures = ["'headline', 'total'", *[f"'by_{b}', {b}" for b in (*_BREAKDOWNS, "enrollment_year")]]
+    figures = [f"'by_{name}', {name}" for name in (*_BREAKDOWNS, "enrollment_year")]
+    figures.append("'headline', 'total'")
     categories = aggregate(member_totals(members, activity), by, **sums).selectExpr(
         f"stack({len(figures)}, {', '.join(figures)}) AS (figure, category)",
         "enrollment_type",

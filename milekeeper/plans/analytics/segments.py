@@ -13,7 +13,7 @@ from milekeeper.operators.ranks import histogram, values_at_ranks, with_position
 from milekeeper.operators.reshape import aggregate
 from milekeeper.operators.sampling import stratified_sample
 from milekeeper.plans.analytics.histories import latest_month
-from milekeeper.plans.reports.totals import HAS_ACTIVITY, member_status, member_totals
+from milekeeper.plans.reports.totals import HAS_ACTIVITY, VALUE_COUNTS, member_status, member_totals
 from milekeeper.schema import MEMBER
 from milekeeper.sources.scratch import stage
 
@@ -25,7 +25,8 @@ _SCORED = {"recency_score": "last_month", "frequency_score": "total_flights", "v
 
 def member_summary(members: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per member with their status and totals, which are zero without activity."""
-    return member_totals(members.select(MEMBER, member_status()), activity).fillna(0)
+    totals = member_totals(members.select(MEMBER, member_status()), activity)
+    return totals.drop(*VALUE_COUNTS).fillna(0)
 
 
 def segment_cube(members: DataFrame, activity: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ to the rows lost. `plans.quality.rejections` accounts for every dropped row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.functions import cells
 from milekeeper.functions.amounts import non_negative, total
 from milekeeper.operators.reshape import counters, stack
-from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records
+from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records, round_measures
 from milekeeper.plans.cleaning.members import AMOUNTS, CANCELLATION, ENROLLMENT, parse_members
 from milekeeper.schema import ACTIVITY, CALENDAR, LOYALTY, MEASURES, MEMBER
 
@@ -33,7 +33,7 @@ _NEGATIVE_CHECKS = {f"negative_{name}_values": f"{name} < 0" for name in MEASURE
 def activity_tally(raw: DataFrame, members: DataFrame) -> DataFrame:
     """All raw activity reduced to one row per number and month, nulls included.
 
-    It holds the measures' totals, the counts that the audit needs and `is_member`, so the clean
+    It holds the rounded totals, the counts that the audit needs and `is_member`, so the clean
     table and its audit can share one pass over the largest input.
     """
     return (
@@ -46,6 +46,7 @@ def activity_tally(raw: DataFrame, members: DataFrame) -> DataFrame:
         )
         .join(members.select(MEMBER, F.lit(True).alias("is_member")), MEMBER, "left")
         .fillna({"is_member": False})
+        .transform(round_measures)
     )
 
 
@@ -85,5 +86,5 @@ def _calendar_audit(days: DataFrame) -> DataFrame:
     return counters(days, checks, "check", "count")
 
 
-def _counts(conditions: dict[str, str]) -> list:
+def _counts(conditions: dict[str, str]) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from milekeeper.functions import csv_text
 from milekeeper.operators.conversion import evaluate_once
+from milekeeper.operators.sizes import spread
 from milekeeper.schema import ACTIVITY_FEED, MEMBER_FEED, Feed
 
 IS_OK = "status = 'ok'"
@@ -113,10 +114,10 @@ def header_names(files: DataFrame) -> DataFrame:
 def _with_header(files: DataFrame) -> DataFrame:
     """Add `records` (null if malformed), the `header` cells and their standard `names`."""
     body = F.col("body")
-    split = files.withColumn("body", csv_text.without_byte_order_mark(F.col("csv_text")))
-    split = split.withColumn("records", F.when(csv_text.is_well_formed(body), csv_text.records(body)))
+    split = spread(files).withColumn("body", csv_text.without_byte_order_mark(F.col("csv_text")))
+    records = F.when(csv_text.is_well_formed(body), csv_text.records(body))
     return (
-        evaluate_once(split.drop("body"))
+        evaluate_once(split.withColumn("records", records).drop("body"))
         .withColumn("header", csv_text.cells(F.get("records", 0)))
         .withColumn("names", F.transform("header", csv_text.standard_name))
     )
@@ -125,5 +126,5 @@ def _with_header(files: DataFrame) -> DataFrame:
 def _repeated(ordered: Column) -> Column:
     """The values that occur more than once in a sorted array."""
     successors = F.slice(ordered, F.lit(2), F.size(ordered))
-    twins = F.zip_with(ordered, successors, lambda value, following: F.when(value == following, value))
+    twins = F.zip_with(ordered, successors, lambda this, next_: F.when(this == next_, this))
     return F.array_distinct(F.array_compact(twins))

@@ -25,7 +25,8 @@ def validate_csv_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered header cell with its standard name, and whether that name can be used."""
-    return files.header_names(read_table(spark, data_dir, "csv_files").select("file_id", "csv_text"))
+    delivered = read_table(spark, data_dir, "csv_files")
+    return files.header_names(delivered.select("file_id", "csv_text"))
 
 
 def scan_member_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from milekeeper.plans.loading.load import NAMESPACE, load_tables
 from milekeeper.plans.loading.warehouse import read_stored, refresh_catalog
 from milekeeper.plans.reports.suite import REPORTS, read_reports, write_reports
 from milekeeper.schema import ACTIVITY, FEEDS, LOYALTY
-from milekeeper.sources.csv import feed_path
+from milekeeper.sources.csv import locate_feeds
 from milekeeper.sources.lines import fingerprint
 from milekeeper.sources.store import Store
 
@@ -31,7 +31,7 @@ def raw_to_reports(
     """
     clean, tables, reports = (f"{output_folder}/{name}" for name in ("clean", "tables", "reports"))
 
-    content = fingerprint(spark, [feed_path(spark, input_folder, feed) for feed in FEEDS])
+    content = fingerprint(spark, locate_feeds(spark, input_folder, FEEDS))
     source = f"files {content} dated {date_pattern}"
     if not _is_made_from(Store(spark, clean), source):
         clean_and_export(spark, input_folder, clean, date_pattern, source)

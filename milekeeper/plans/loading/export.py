@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milekeeper.functions.cells import ISO_DATE
 from milekeeper.operators.constraints import require_parents
-from milekeeper.plans.cleaning.activity import IS_KEYED, round_measures
+from milekeeper.plans.cleaning.activity import IS_KEYED
 from milekeeper.plans.cleaning.audit import AUDIT, activity_tally, cleaning_audit
 from milekeeper.plans.cleaning.calendar import calendar_records, clean_calendar
 from milekeeper.plans.cleaning.dictionary import distinct_entries
@@ -23,9 +24,10 @@ from milekeeper.schema import (
     LOYALTY,
     MEMBER,
     ROW_ID,
+    Feed,
 )
 from milekeeper.session import concurrently
-from milekeeper.sources.csv import feed_path, read_feed
+from milekeeper.sources.csv import locate_feeds, read_feed
 from milekeeper.sources.scratch import stage
 from milekeeper.sources.store import Store
 
@@ -42,11 +44,7 @@ def clean_and_export(
     The five outputs replace earlier ones together, and only once all are written. `source`
     identifies the input for later runs that want to know whether it has changed.
     """
-    reads = [
-        partial(read_feed, spark, feed_path(spark, input_folder, f), f, f is not ACTIVITY_FEED)
-        for f in FEEDS
-    ]
-    outputs = clean_extract(*concurrently(spark, *reads), date_pattern)
+    outputs = clean_extract(*read_extract(spark, input_folder), date_pattern)
 
     store = Store(spark, output_folder)
     counts = concurrently(spark, *[partial(store.write_csv, *item) for item in outputs.items()])
@@ -58,6 +56,17 @@ def clean_and_export(
     return spark.range(1).select(F.explode(pairs).alias("table_name", "row_count"))
 
 
+def read_extract(
+    spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS
+) -> list[DataFrame]:
+    """The raw CSV inputs in a folder. Activity is not numbered, since its order does not matter."""
+    reads = [
+        partial(read_feed, spark, path, feed, ordered=feed is not ACTIVITY_FEED)
+        for feed, path in zip(feeds, locate_feeds(spark, folder, feeds))
+    ]
+    return concurrently(spark, *reads)
+
+
 def clean_extract(
     raw_members: DataFrame,
     raw_activity: DataFrame,
@@ -74,7 +83,7 @@ def clean_extract(
         lambda: stage(clean_members(raw_members)),
         lambda: stage(activity_tally(raw_activity, clean_member_keys(raw_members))),
     )
-    activity = round_measures(tally.where(f"{IS_KEYED} AND is_member").select(*ACTIVITY.columns))
+    activity = tally.where(f"{IS_KEYED} AND is_member").select(*ACTIVITY.columns)
     require_parents(activity, members, MEMBER)
 
     audit = cleaning_audit(raw_members, tally, calendar_records(raw_calendar, date_pattern))

@@ -10,12 +10,11 @@ from milekeeper.operators.constraints import (
     LOADED,
     OUTCOME,
     is_loaded,
-    refuse,
+    refuse_orphans,
     refuse_repeated_keys,
     value_outcome,
 )
 from milekeeper.operators.conversion import cast_to
-from milekeeper.operators.joins import flag_orphans
 from milekeeper.operators.reshape import aggregate, stack
 from milekeeper.plans.loading.warehouse import publish_tables, read_stored, replace_stored
 from milekeeper.schema import ACTIVITY, CALENDAR, DICTIONARY, LOYALTY, MEMBER, ROW_ID, TABLES, Table
@@ -68,8 +67,7 @@ def load_table(store: Store, table: Table, rows: DataFrame) -> None:
     """
     judged = stage(rows.withColumn(OUTCOME, value_outcome(table)))
     if table is ACTIVITY:
-        flagged = flag_orphans(judged, read_stored(store, LOYALTY), MEMBER)
-        judged = refuse(flagged, "is_orphan", "no_member").drop("is_orphan")
+        judged = refuse_orphans(judged, read_stored(store, LOYALTY), MEMBER)
     judged = refuse_repeated_keys(judged, table)
     concurrently(
         store.spark,

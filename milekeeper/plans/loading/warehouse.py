@@ -15,7 +15,7 @@ from milekeeper.schema import ACTIVITY, TABLES, Table
 from milekeeper.sources.catalog import register_tables
 from milekeeper.sources.store import Store
 
-MONTH_PART = "string(trunc(activity_date, 'month'))"
+MONTH_PART = "year(activity_date) * 100 + month(activity_date)"
 
 
 def read_stored(store: Store, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
@@ -24,10 +24,10 @@ def read_stored(store: Store, table: Table, parts: Iterable[str] | None = None)
 
 
 def replace_stored(store: Store, table: Table, rows: DataFrame) -> None:
-    if table is ACTIVITY:
-        store.detach(table.name)
-        store.write_parts(table.name, rows, F.expr(MONTH_PART))
-    else:
+    """Write a table afresh: activity by month, unless it is empty, and the others whole."""
+    store.detach(table.name)
+    months = store.write_parts(table.name, rows, F.expr(MONTH_PART)) if table is ACTIVITY else []
+    if not months:
         store.write(table.name, rows)
 
 

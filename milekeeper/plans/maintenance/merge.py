@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.operators.changes import IS_CHANGE, MERGE_ACTION, upsert
-from milekeeper.operators.constraints import LOADED, OUTCOME, is_loaded, refuse, value_outcome
+from milekeeper.operators.constraints import OUTCOME, is_loaded, refuse_orphans, value_outcome
 from milekeeper.operators.conversion import cast_to
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.cleaning.activity import clean_activity
 from milekeeper.plans.cleaning.members import clean_member_keys, clean_members
 from milekeeper.plans.loading.warehouse import MONTH_PART, read_stored, replace_stored
 from milekeeper.plans.reports.standard import monthly_trend
-from milekeeper.schema import ACTIVITY, LOYALTY, MEMBER
+from milekeeper.schema import ACTIVITY, LOYALTY, MEMBER, Table
 from milekeeper.session import concurrently
-from milekeeper.sources.scratch import stage, stage_and_measure
+from milekeeper.sources.scratch import stage
 from milekeeper.sources.store import Store
 
 TREND = "monthly_trend"
@@ -25,12 +25,13 @@ _MONTH = ["activity_year", "activity_month"]
 
 def merge_extract(store: Store, raw_members: DataFrame, raw_activity: DataFrame) -> list[str]:
     """Clean a raw extract and merge its members and then its activity; return the months merged."""
-    concurrently(
+    activity, *_ = concurrently(
         store.spark,
+        lambda: _judged(clean_activity(raw_activity, clean_member_keys(raw_members)), ACTIVITY),
         lambda: merge_members(store, clean_members(raw_members)),
         lambda: _lay_out_by_month(store),
     )
-    return merge_activity(store, clean_activity(raw_activity, clean_member_keys(raw_members)))
+    return _merge_judged_activity(store, activity)
 
 
 def merge_members(store: Store, incoming: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def merge_members(store: Store, incoming: DataFrame) -> DataFrame:
 
     Rows that break the table's rules go to `refused_loyalty`. Nobody is deleted.
     """
-    judged = stage(incoming.withColumn(OUTCOME, value_outcome(LOYALTY)))
+    judged = _judged(incoming, LOYALTY)
     accepted = cast_to(judged.where(is_loaded()), LOYALTY.types)
     store.write_all(
         loyalty=upsert(read_stored(store, LOYALTY), accepted, LOYALTY.key),
@@ -54,20 +55,7 @@ def merge_activity(store: Store, incoming: DataFrame) -> list[str]:
     Rows that break the table's rules or lack a stored member go to `refused_activity`.
     """
     _lay_out_by_month(store)
-    members = read_stored(store, LOYALTY).selectExpr(MEMBER, "true AS is_member")
-    judged = incoming.withColumn(OUTCOME, value_outcome(ACTIVITY)).join(members, MEMBER, "left")
-    judged, (months,) = stage_and_measure(
-        refuse(judged, "is_member IS NULL", "no_member").drop("is_member"),
-        f"collect_set(if({OUTCOME} = '{LOADED}', {MONTH_PART}, NULL))",
-    )
-    accepted = cast_to(judged.where(is_loaded()), ACTIVITY.types)
-    merged = upsert(read_stored(store, ACTIVITY, months), accepted, ACTIVITY.key)
-    concurrently(
-        store.spark,
-        lambda: store.write_parts(ACTIVITY.name, merged, F.expr(MONTH_PART)),
-        lambda: store.write("refused_activity", judged.where(~is_loaded())),
-    )
-    return sorted(months)
+    return _merge_judged_activity(store, _judged(incoming, ACTIVITY))
 
 
 def merged_activity(store: Store, months: list[str]) -> DataFrame:
@@ -112,6 +100,27 @@ def refresh_monthly_trend(store: Store, months: list[str]) -> DataFrame:
     )
 
 
+def _judged(incoming: DataFrame, table: Table) -> DataFrame:
+    return stage(incoming.withColumn(OUTCOME, value_outcome(table)))
+
+
+def _merge_judged_activity(store: Store, judged: DataFrame) -> list[str]:
+    judged = refuse_orphans(judged, read_stored(store, LOYALTY), MEMBER)
+    accepted = cast_to(judged.where(is_loaded()), ACTIVITY.types)
+
+    def merge_months() -> list[str]:
+        months = [str(month) for (month,) in accepted.selectExpr(MONTH_PART).distinct().collect()]
+        merged = upsert(read_stored(store, ACTIVITY, months), accepted, ACTIVITY.key)
+        return store.write_parts(ACTIVITY.name, merged, F.expr(MONTH_PART))
+
+    months, _ = concurrently(
+        store.spark,
+        merge_months,
+        lambda: store.write("refused_activity", judged.where(~is_loaded())),
+    )
+    return months
+
+
 def _lay_out_by_month(store: Store) -> None:
     """Copy activity that was attached in one piece into the monthly parts that a merge replaces."""
     if store.is_whole(ACTIVITY.name):

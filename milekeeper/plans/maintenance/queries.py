@@ -16,10 +16,15 @@ from milekeeper.schema import ACTIVITY, LOYALTY
 from milekeeper.sources.store import Store, output_store
 from milekeeper.sources.tables import read_loaded, read_table, read_tables, table_path
 
+_EXTRACT = ("raw_members", "raw_activity")
+
 
 def merge_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the newly cleaned members; return the member table and what happened to each row."""
-    store = _stored_tables(spark, data_dir, output)
+    store = output_store(spark, output)
+    if LOYALTY.name not in store:
+        store.write(LOYALTY.name, read_table(spark, data_dir, "loaded_members"))
+        store.publish()
     merged = merge.merge_members(store, clean_members(read_table(spark, data_dir, "raw_members")))
     publish_tables(store)
     return merged
@@ -28,7 +33,7 @@ def merge_members(spark: SparkSession, data_dir: str, output: str | None = None)
 def merge_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert the newly cleaned extract; return the activity table and what happened to each row."""
     store = _stored_tables(spark, data_dir, output)
-    months = merge.merge_extract(store, *read_tables(spark, data_dir, "raw_members", "raw_activity"))
+    months = merge.merge_extract(store, *read_tables(spark, data_dir, *_EXTRACT))
     if merge.TREND in store:
         merge.refresh_monthly_trend(store, months)
     publish_tables(store)
@@ -38,10 +43,10 @@ def merge_activity(spark: SparkSession, data_dir: str, output: str | None = None
 def refresh_monthly_trend(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the extract and update the stored monthly trend with it; return how each month moved."""
+    """Merge the extract and update the stored monthly trend; return how each month moved."""
     store = _stored_tables(spark, data_dir, output)
     merge.start_monthly_trend(store)
-    months = merge.merge_extract(store, *read_tables(spark, data_dir, "raw_members", "raw_activity"))
+    months = merge.merge_extract(store, *read_tables(spark, data_dir, *_EXTRACT))
     movements = merge.refresh_monthly_trend(store, months)
     publish_tables(store)
     return movements
@@ -78,6 +83,7 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_tables(spark: SparkSession, data_dir: str, output: str | None) -> Store:
+    """The store in `output`, with the folder's loaded tables standing in for any that it lacks."""
     store = output_store(spark, output)
     for table, name in ((LOYALTY, "loaded_members"), (ACTIVITY, "loaded_activity")):
         if table.name not in store:

@@ -43,9 +43,10 @@ def decide_changes(changes: DataFrame, members: DataFrame, activity: DataFrame)
         )
     )
     in_use = members.select(MEMBER).unionByName(activity.select(MEMBER)).distinct()
+    taken = in_use.selectExpr(f"{MEMBER} AS new_number", "true AS is_taken")
     unavailable = (
         aggregate(latest.where("is_member"), ["new_number"], claims="count(*)")
-        .join(in_use.selectExpr(f"{MEMBER} AS new_number", "true AS is_taken"), "new_number", "left")
+        .join(taken, "new_number", "left")
         .where("is_taken OR claims > 1")
     )
     decided = lookup(latest, unavailable, "new_number").selectExpr(
@@ -68,10 +69,12 @@ def cascade_rekey(store: Store, changes: DataFrame, batch: str) -> None:
     """Renumber members and carry the new numbers into their activity, in one step for all.
 
     The decisions are stored under the name of the `batch` and published with the tables, so a
-    batch that is run again is recognised and changes nothing.
+    batch that is run again changes nothing, nor does a request that a later batch repeats.
     """
     if batch in store.parts(DECISIONS):
         return
+    if DECISIONS in store:
+        changes = changes.join(store.read(DECISIONS), "change_id", "left_anti")
     members, activity = read_stored(store, LOYALTY), read_stored(store, ACTIVITY)
     store.write_part(DECISIONS, decide_changes(changes, members, activity), batch)
     applied = _applied(store, batch)

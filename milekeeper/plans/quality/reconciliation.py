@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.functions.amounts import EXACT_TOTAL, non_negative, round_half_even, total
+from milekeeper.functions.amounts import EXACT_TOTAL, WIDE, round_half_even, total
+from milekeeper.operators.conversion import null_negatives
+from milekeeper.operators.duplicates import collapse_to_grain
 from milekeeper.operators.reshape import counters
-from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records, keyed_activity
+from milekeeper.plans.cleaning.activity import (
+    IS_KEYED,
+    activity_records,
+    keyed_activity,
+    parse_activity,
+)
 from milekeeper.plans.cleaning.members import member_keys
 from milekeeper.schema import ACTIVITY, MEASURES, MEMBER
 
@@ -33,38 +40,41 @@ def find_orphans(raw_members: DataFrame, raw_activity: DataFrame) -> DataFrame:
 
 
 def reconcile_activity(raw_members: DataFrame, raw_activity: DataFrame) -> DataFrame:
-    """Control totals per measure, from one pass: raw = negative + unkeyed + orphan + kept.
+    """Control totals per measure, which must agree: raw = negative + unkeyed + orphan + kept.
 
-    `clean_total` is what is left of `kept_total` once each member-month is rounded.
+    The first two are summed straight from the cells and the others from the member-months, so a
+    fault in the grouping would show. `clean_total` is `kept_total` with each member-month rounded.
     """
-    sums = []
-    for name in MEASURES:
-        sums += [
-            F.sum(name).alias(f"raw_{name}"),
-            F.expr(f"sum({name}) FILTER (WHERE {name} < 0) AS negative_{name}"),
-            F.sum(non_negative(name)).alias(name),
-        ]
+    sent = _control_totals(
+        parse_activity(raw_activity.select(*MEASURES)),
+        raw_total="{m}",
+        negative_total="if({m} < 0, {m}, NULL)",
+    )
+    usable = null_negatives(activity_records(raw_activity, *MEASURES), MEASURES)
     rounded = {
         f"clean_{f.name}": round_half_even(f.name, f.scale, f.clean_type) for f in ACTIVITY.amounts
     }
     months = (
-        activity_records(raw_activity, *MEASURES)
-        .groupBy(*ACTIVITY.key)
-        .agg(*sums)
+        collapse_to_grain(usable, ACTIVITY.key, MEASURES)
         .join(member_keys(raw_members), MEMBER, "left")
         .withColumns(rounded)
     )
-    totals = {name: _control_totals(name) for name in MEASURES}
-    return counters(months, totals, "measure", "totals").select("measure", "totals.*")
+    grouped = _control_totals(
+        months,
+        unkeyed_total=f"if({IS_KEYED}, NULL, {{m}})",
+        orphan_total=f"if({_IS_ORPHAN}, {{m}}, NULL)",
+        kept_total=f"if({_IS_KEPT}, {{m}}, NULL)",
+        clean_total=f"if({_IS_KEPT}, cast(clean_{{m}} AS {WIDE}), NULL)",
+    )
+    return sent.join(grouped, "measure")
 
 
-def _control_totals(name: str) -> Column:
-    amounts = {
-        "raw_total": f"raw_{name}",
-        "negative_total": f"negative_{name}",
-        "unkeyed_total": f"if({IS_KEYED}, NULL, {name})",
-        "orphan_total": f"if({_IS_ORPHAN}, {name}, NULL)",
-        "kept_total": f"if({_IS_KEPT}, {name}, NULL)",
-        "clean_total": f"if({_IS_KEPT}, cast(clean_{name} AS decimal(28,2)), NULL)",
-    }
-    return F.struct(*[total(amount, EXACT_TOTAL).alias(alias) for alias, amount in amounts.items()])
+def _control_totals(rows: DataFrame, **amounts: str) -> DataFrame:
+    """One row per measure with the sum of each amount, a SQL template for the measure `m`."""
+
+    def sums(measure: str) -> Column:
+        named = [total(a.format(m=measure), EXACT_TOTAL).alias(n) for n, a in amounts.items()]
+        return F.struct(*named)
+
+    totals = counters(rows, {measure: sums(measure) for measure in MEASURES}, "measure", "totals")
+    return totals.select("measure", "totals.*")

@@ -23,7 +23,9 @@ def tier_value_profile(members: DataFrame) -> DataFrame:
         ["loyalty_card"],
         total_members="count(*)",
         clv="sum(clv)",
+        clv_values="count(clv)",
         salary="sum(salary)",
+        salary_values="count(salary)",
         min_salary="min(salary)",
         max_salary="max(salary)",
     )
@@ -31,8 +33,8 @@ def tier_value_profile(members: DataFrame) -> DataFrame:
     return tiers.select(
         "loyalty_card",
         "total_members",
-        ratio("clv", "total_members").alias("avg_clv"),
-        ratio("salary", "total_members").alias("avg_salary"),
+        ratio("clv", "clv_values").alias("avg_clv"),
+        ratio("salary", "salary_values").alias("avg_salary"),
         "min_salary",
         "max_salary",
     ).orderBy(F.desc("avg_clv"), "loyalty_card")
@@ -41,10 +43,12 @@ def tier_value_profile(members: DataFrame) -> DataFrame:
 def members_by_region(members: DataFrame) -> DataFrame:
     """Members and their mean lifetime value by province and gender, largest group first."""
     labels = ["province", "gender"]
-    spellings = aggregate(members, labels, member_count="count(*)", clv="sum(clv)")
+    spellings = aggregate(
+        members, labels, member_count="count(*)", clv="sum(clv)", clv_values="count(clv)"
+    )
     return (
         merge_spellings(spellings, labels)
-        .select(*labels, "member_count", ratio("clv", "member_count").alias("avg_clv"))
+        .select(*labels, "member_count", ratio("clv", "clv_values").alias("avg_clv"))
         .orderBy(F.desc("member_count"), *labels)
     )
 
@@ -59,7 +63,7 @@ def activity_by_tier(totals: DataFrame) -> DataFrame:
         ["loyalty_card"],
         aggregate_flights="sum(total_flights)",
         total_distance_miles="sum(total_distance)",
-        periods="sum(months_recorded)",
+        periods="sum(distance_values)",
     )
     return (
         merge_spellings(spellings, ["loyalty_card"])
@@ -126,23 +130,25 @@ def active_vs_churned(totals: DataFrame) -> DataFrame:
         totals.select("*", member_status()),
         ["member_status"],
         member_count="count(*)",
-        months="sum(months_recorded)",
         flights="sum(total_flights)",
+        flight_values="sum(flight_values)",
         points="sum(points_earned)",
+        point_values="sum(point_values)",
     )
     return statuses.select(
         "member_status",
         "member_count",
-        ratio("flights", "months").alias("avg_monthly_flights"),
-        ratio("points", "months").alias("avg_points_earned"),
+        ratio("flights", "flight_values").alias("avg_monthly_flights"),
+        ratio("points", "point_values").alias("avg_points_earned"),
     )
 
 
 def top_members(totals: DataFrame, count: int = 10) -> DataFrame:
     """The members who flew farthest. Ties, also at the cut, go to the lower number."""
+    details = ["city", "province", "loyalty_card", "clv"]
     return (
         totals.where(HAS_ACTIVITY)
-        .select(MEMBER, "city", "province", "loyalty_card", "clv", "total_flights", "total_distance")
+        .select(MEMBER, *details, "total_flights", "total_distance")
         .orderBy(F.desc("total_distance"), MEMBER)
         .limit(count)
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import NumericType
 from milekeeper.functions.amounts import WIDE
 from milekeeper.operators.reshape import stack
 from milekeeper.plans.reports import standard
-from milekeeper.plans.reports.totals import member_totals
+from milekeeper.plans.reports.totals import VALUE_COUNTS, member_totals
 from milekeeper.schema import ACTIVITY, LOYALTY, MEMBER
 from milekeeper.session import concurrently
 from milekeeper.sources.scratch import stage
@@ -60,6 +60,7 @@ _SHARED_COLUMNS = (
     "points_earned",
     "points_redeemed",
     "redemption_cost",
+    *VALUE_COUNTS,
 )
 
 
@@ -95,6 +96,7 @@ def read_reports(store: Store) -> DataFrame:
 
 
 def _long_form(rows: DataFrame, report: Report) -> DataFrame:
+    """Number and unpivot a finished report, which has one row per label or month."""
     ranking = [F.desc(report.ranked_by)] if report.ranked_by else []
     position = F.row_number().over(Window.orderBy(*ranking, *report.key))
     key_1, key_2, *_ = (*report.key, "''")

@@ -10,6 +10,13 @@ from milekeeper.schema import MEMBER
 
 HAS_ACTIVITY = "months_recorded IS NOT NULL"
 
+# What the means divide by. Clean activity that has not been loaded yet may have null measures.
+VALUE_COUNTS = {
+    "flight_values": "total_flights",
+    "distance_values": "distance",
+    "point_values": "points_accumulated",
+}
+
 
 def member_status() -> Column:
     return F.expr("if(cancellation_date IS NULL, 'Active', 'Churned') AS member_status")
@@ -32,6 +39,7 @@ def member_totals(members: DataFrame, activity: DataFrame) -> DataFrame:
         F.sum(to_cents("points_accumulated")).alias("points_earned"),
         F.expr("sum(points_redeemed) AS points_redeemed"),
         F.sum(to_cents("dollar_cost_points_redeemed")).alias("redemption_cost"),
+        *[F.expr(f"count({measure}) AS {name}") for name, measure in VALUE_COUNTS.items()],
     )
     amounts = {name: from_cents(name) for name in ("points_earned", "redemption_cost")}
     return members.join(totals, MEMBER, "left").withColumns(amounts)

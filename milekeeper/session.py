@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join without sorting wherever the measured size of every shuffled partition allows it.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets files of a few megabytes be split between cores too.
+    "spark.sql.files.openCostInBytes": "256k",
     # Recording the Python call site of each column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

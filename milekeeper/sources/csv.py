@@ -8,11 +8,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milekeeper.errors import SchemaError
 from milekeeper.functions.cells import ISO_DATE
-from milekeeper.operators.conversion import normalize_headers
+from milekeeper.functions.csv_text import cells, standard_column_name, standard_name
+from milekeeper.operators.conversion import evaluate_once, normalize_headers
 from milekeeper.operators.ranks import POSITION_BITS
+from milekeeper.operators.sizes import estimated_bytes
 from milekeeper.schema import ROW_ID, Feed, ddl
 from milekeeper.sources.files import Location
+from milekeeper.sources.lines import read_records
 from milekeeper.sources.scratch import stage
 from milekeeper.sources.tables import require_columns
 
@@ -26,15 +30,19 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_TYPED = _DIALECT | {"nullValue": NULL_TOKEN, "dateFormat": ISO_DATE}
+_TYPED = _DIALECT | {"nullValue": NULL_TOKEN}
 
 # A file whose cells may hold line breaks is read by one task, so written files are kept short.
 _RECORDS_PER_FILE = 1_000_000
 
+# A raw file larger than this many ordinary splits is read line by line, in parallel.
+_SPLITS_PER_TASK = 2
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write load-ready CSV into a new folder: ISO dates, plain decimals and `\\N` for null."""
-    rows.write.options(**_TYPED, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+    writer = rows.write.options(**_TYPED, dateFormat=ISO_DATE, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.csv(folder)
 
 
 def read_typed_csv(
@@ -45,10 +53,31 @@ def read_typed_csv(
     return reader.csv(list(paths))
 
 
-def feed_path(spark: SparkSession, folder: str, feed: Feed) -> str:
-    """Where a feed lies in an input folder: `<name>/` if it is split, else `<name>.csv`."""
-    split = f"{folder}/{feed.name}"
-    return split if Location(spark, split).exists() else f"{split}.csv"
+def locate_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> list[str]:
+    """Where each feed lies in an input folder.
+
+    That is `<name>/` if it is split into files, or `<name>.csv`, or else the one other CSV file in
+    the folder that has the feed's columns, whatever it is called.
+    """
+    names = Location(spark, folder).names()
+    by_name = [[name for name in (f.name, f"{f.name}.csv") if name in names] for f in feeds]
+    headers = {}
+    if not all(by_name):
+        others = [name for name in names if name.lower().endswith(".csv") and name[0] not in "._"]
+        headers = {name: _scan(spark, f"{folder}/{name}").columns for name in others}
+
+    paths = []
+    for feed, found in zip(feeds, by_name):
+        found = found or [
+            name
+            for name, header in headers.items()
+            if set(feed.headers) <= set(map(standard_column_name, header))
+        ]
+        if len(found) != 1:
+            wanted = f"one {feed.name} input with the columns {', '.join(feed.headers)}"
+            raise SchemaError(f"{folder} must have {wanted}, but has {found}")
+        paths.append(f"{folder}/{found[0]}")
+    return paths
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed, ordered: bool = True) -> DataFrame:
@@ -57,10 +86,12 @@ def read_feed(spark: SparkSession, path: str, feed: Feed, ordered: bool = True)
     Headers may be spelled freely, but alike in all files. A missing column is an error and extra
     ones are left out. If `ordered`, `row_id` follows the file names and then each file's records.
     """
-    rows = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    rows = normalize_headers(rows)
-    require_columns(rows, feed.headers, path)
-    rows = rows.selectExpr(*[f"`{h}` AS {c}" for h, c in zip(feed.headers, feed.columns)])
+    scan = normalize_headers(_scan(spark, path))
+    require_columns(scan, feed.headers, path)
+    if _has_oversized_file(scan, path):
+        rows = _scan_by_lines(spark, path, scan.columns, feed)
+        return stage(rows) if ordered else rows.drop(ROW_ID)
+    rows = scan.selectExpr(*[f"`{h}` AS {c}" for h, c in zip(feed.headers, feed.columns)])
     return stage(with_file_order(rows)) if ordered else rows
 
 
@@ -83,3 +114,29 @@ def with_file_order(scan: DataFrame) -> DataFrame:
             f"shiftleft(bigint(_file_no), {POSITION_BITS}) + _record_no AS {ROW_ID}", *scan.columns
         )
     )
+
+
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+
+
+def _has_oversized_file(scan: DataFrame, path: str) -> bool:
+    spark = scan.sparkSession
+    limit = _SPLITS_PER_TASK * spark._jconf.filesMaxPartitionBytes()
+    if estimated_bytes(scan) <= limit:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
+
+
+def _scan_by_lines(spark: SparkSession, path: str, names: list[str], feed: Feed) -> DataFrame:
+    """What `_scan` reads, with `row_id`, from files that are too large for one task."""
+    records = read_records(spark, path).withColumn("cells", cells(F.col("record")))
+    other_header = F.transform("cells", standard_name) != F.lit(names)
+    if not records.where("is_header").where(other_header).isEmpty():
+        raise SchemaError(f"the files in {path} have different headers")
+    columns = [
+        f"nullif(get(cells, {names.index(header)}), '') AS {column}"
+        for header, column in zip(feed.headers, feed.columns)
+    ]
+    data = evaluate_once(records.where("NOT is_header").select(ROW_ID, "cells"))
+    return evaluate_once(data.selectExpr(ROW_ID, *columns))

@@ -7,9 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milekeeper.errors import IntegrityError
 from milekeeper.operators.changes import checksum
-from milekeeper.operators.ranks import POSITION_BITS
+from milekeeper.operators.ranks import POSITION_BITS, with_position
 from milekeeper.operators.reshape import aggregate
+from milekeeper.schema import ROW_ID
+from milekeeper.sources.scratch import stage, stage_and_measure
+
+# Two quotes this many lines apart are not one cell. Reading fails rather than gather it all.
+_MAX_RECORD_LINES = 1_000_000
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -25,6 +31,27 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty CSV `record`s of files of any size, with `row_id` and `is_header`.
+
+    Spark's CSV reader cannot split a file whose cells may hold line breaks, because a split might
+    begin inside quotes. Lines can always be split. A record runs over several of them exactly from
+    one line with an odd number of quotes to the next, so only those stretches are shuffled.
+    """
+    lines = _numbered_lines(spark, path)
+    lines = lines.join(_continued_lines(lines, path), ROW_ID, "left")
+    single = lines.where("first_line IS NULL").selectExpr(ROW_ID, "is_header", "line AS record")
+    joined = aggregate(
+        lines.where("first_line IS NOT NULL"),
+        [f"first_line AS {ROW_ID}"],
+        is_header="bool_or(is_header)",
+        record=f"array_join(sort_array(collect_list(struct({ROW_ID}, line))).line, chr(10))",
+    )
+    without_return = "if(endswith(record, chr(13)), left(record, length(record) - 1), record)"
+    records = single.unionByName(joined).withColumn("record", F.expr(without_return))
+    return records.where("record <> ''")
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the files' names, lines and line order, whatever their times and splits.
 
@@ -43,3 +70,49 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
     shifted = splits.withColumn("shift", shift)
     return checksum(aggregate(shifted, ["file"], content="sum(weighted + plain * shift)"))
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with a gapless `row_id` across the files in name order, `is_header` and `toggles`."""
+    toggles = "contains(line, chr(34)) AND regexp_count(line, chr(34)) % 2 = 1 AS toggles"
+    lines = stage(read_lines(spark, [path]).selectExpr("*", toggles))
+    splits = aggregate(
+        lines,
+        ["file", "split"],
+        lines="count(*)",
+        last="max(counter)",
+        first_text="min(if(line IN ('', chr(13)), NULL, counter))",
+    )
+    in_order = "ORDER BY url_decode(replace(file, '+', '%2B')), split"
+    # One row per split, which Spark has had to plan in one place already.
+    shifts = stage(
+        splits.selectExpr("*", f"sum(lines) OVER ({in_order}) - last AS shift").selectExpr(
+            "file", "split", "shift", "min(first_text + shift) OVER (PARTITION BY file) AS header"
+        )
+    )
+    return lines.join(F.broadcast(shifts), ["file", "split"]).selectExpr(
+        f"counter + shift AS {ROW_ID}",
+        "counter + shift <=> header AS is_header",
+        "file",
+        "toggles",
+        "line",
+    )
+
+
+def _continued_lines(lines: DataFrame, path: str) -> DataFrame:
+    """The `row_id` of every line of a record that has several, with that record's `first_line`."""
+    toggles, _ = with_position(lines.where("toggles").select("file", ROW_ID), ROW_ID)
+    stretches = aggregate(
+        toggles,
+        ["(position + 1) div 2 AS stretch"],
+        first_line=f"min({ROW_ID})",
+        last_line=f"max({ROW_ID})",
+        is_closed="count(*) = 2 AND min(file) = max(file)",
+    )
+    stretches, (unclosed,) = stage_and_measure(
+        stretches, f"count_if(NOT is_closed OR last_line - first_line >= {_MAX_RECORD_LINES})"
+    )
+    if unclosed:
+        raise IntegrityError(f"{path} has a quote that is stray or never closed")
+    every_line = f"explode(sequence(first_line, last_line)) AS {ROW_ID}"
+    return stage(stretches.selectExpr(every_line, "first_line"))

@@ -112,7 +112,7 @@ class Store:
     def write_parts(self, table: str, rows: DataFrame, part: Column) -> list[str]:
         """Add or replace the parts in which the rows fall, and return the names of those parts.
 
-        `part` gives a row's part as plain text. Other parts keep their files. Rebalancing gathers
+        `part` gives a row's part as a number. Other parts keep their files. Rebalancing gathers
         each part into few files and still spreads a large one over many tasks.
         """
         path = self._new_path(table)

@@ -64,6 +64,8 @@ def follow_table(
 ) -> DataFrame:
     """One input table as a stream of its present and future files, with a declared schema."""
     reader = spark.readStream.schema(ddl(INPUT_TYPES[name] | _ARRIVAL_TYPES.get(name, {})))
+    # By default a file is ignored if its time stamp is a week behind the newest.
+    reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

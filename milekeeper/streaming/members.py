@@ -9,12 +9,11 @@ from milekeeper.operators.conversion import round_amounts
 from milekeeper.operators.duplicates import keep_first
 from milekeeper.operators.joins import flag_orphans
 from milekeeper.operators.reshape import stack
-from milekeeper.plans.cleaning.activity import keyed_activity
+from milekeeper.plans.cleaning.activity import keyed_activity, parse_activity
 from milekeeper.plans.cleaning.members import is_complete, member_records, repair_members
 from milekeeper.plans.quality.rejections import incomplete_members
-from milekeeper.schema import ACTIVITY, LOYALTY, MEASURES, MEMBER, ROW_ID
+from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, LOYALTY, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
-from milekeeper.sources.scratch import stage
 from milekeeper.sources.store import Store
 from milekeeper.streaming.sink import append_rows, into_store, upsert_rows
 
@@ -35,7 +34,7 @@ def member_upserts_writer(raw: DataFrame, folder: str, buckets: int = 16) -> Dat
         return keep_first(records, [MEMBER], ROW_ID)
 
     def apply(store: Store, batch: DataFrame) -> None:
-        bucket = f"string(pmod(xxhash64({MEMBER}), {store.notes.setdefault('buckets', buckets)}))"
+        bucket = f"pmod(xxhash64({MEMBER}), {store.notes.setdefault('buckets', buckets)})"
         firsts = repair_members(first_records(member_records(batch).where(is_complete())))
         winners = round_amounts(firsts, LOYALTY.amounts).selectExpr(*LOYALTY.columns, ROW_ID)
         concurrently(
@@ -56,19 +55,22 @@ def orphan_release_writer(
     state and, having no time limit, keep the released ones there for ever.
     """
     enrollments = member_records(raw_members).where(is_complete()).select(MEMBER)
-    arrivals = keyed_activity(raw_activity, ROW_ID, *MEASURES).unionByName(
-        enrollments, allowMissingColumns=True
+    arrivals = raw_activity.selectExpr(*ACTIVITY_FEED.types).unionByName(
+        enrollments.toDF("enrolled"), allowMissingColumns=True
     )
 
     def apply(store: Store, batch: DataFrame) -> None:
-        batch = stage(batch)
-        new_members = batch.where(f"{ROW_ID} IS NULL").select(MEMBER).distinct()
+        new_members = batch.selectExpr(f"enrolled AS {MEMBER}").dropna().distinct()
+        if KNOWN_MEMBERS in store:
+            new_members = new_members.join(store.read(KNOWN_MEMBERS), MEMBER, "left_anti")
         append_rows(store, KNOWN_MEMBERS, new_members)
 
-        rows = batch.where(f"{ROW_ID} IS NOT NULL")
+        rows = keyed_activity(batch, ROW_ID, *MEASURES)
+        keys = parse_activity(batch.select(MEMBER))
         if PENDING in store:
-            rows = rows.unionByName(store.read(PENDING))
-        flagged = flag_orphans(rows, store.read(KNOWN_MEMBERS), MEMBER)
+            waiting = store.read(PENDING)
+            rows, keys = rows.unionByName(waiting), keys.unionByName(waiting.select(MEMBER))
+        flagged = flag_orphans(rows, store.read(KNOWN_MEMBERS), MEMBER, row_keys=keys)
         concurrently(
             store.spark,
             lambda: append_rows(store, RELEASED, flagged.where("NOT is_orphan").drop("is_orphan")),

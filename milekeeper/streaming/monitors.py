@@ -84,13 +84,15 @@ def tier_trend_writer(raw: DataFrame, members: DataFrame, folder: str) -> DataSt
     keys = ["activity_date", "loyalty_card"]
 
     def apply(store: Store, batch: DataFrame) -> None:
-        sums = aggregate(keyed_activity(batch, "total_flights", "distance"), ACTIVITY.key, **_FLYING)
+        flown = keyed_activity(batch, "total_flights", "distance")
+        sums = aggregate(flown, ACTIVITY.key, **_FLYING)
         sums, (months,) = stage_and_measure(
-            sums.join(cards, MEMBER, "left"), "collect_set(string(activity_date))"
+            sums.join(cards, MEMBER, "left"), "collect_set(unix_date(activity_date))"
         )
         flyers = sums.where("total_flights > 0").select(MEMBER, *keys)
         if FLYERS in store:
-            known = store.read(FLYERS).where(F.col("activity_date").isin(months))
+            touched = [F.date_from_unix_date(F.lit(day)) for day in months]
+            known = store.read(FLYERS).where(F.col("activity_date").isin(touched))
             flyers = flyers.join(known, list(ACTIVITY.key), "left_anti")
         # Sorted by month, so that later batches can skip the months they do not touch.
         flyers = append_rows(store, FLYERS, flyers.sortWithinPartitions("activity_date"))

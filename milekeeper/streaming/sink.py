@@ -61,5 +61,5 @@ def upsert_rows(
     """
     if table in store:
         changes, (touched,) = stage_and_measure(changes, f"collect_set({part})")
-        changes = combine(store.read(table, touched).unionByName(changes))
+        changes = combine(store.read(table, map(str, touched)).unionByName(changes))
     return store.write_parts(table, changes, F.expr(part))
