@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Below the first size, parsing in one task is quicker than the shuffle that would spread it. Above
 # the second, Spark splits the input by itself.
@@ -35,7 +34,8 @@ def spread(rows: DataFrame) -> DataFrame:
     if not is_small or len(rows.inputFiles()) * 2 >= cores:
         return rows
     # Dealing by content spares the sort that dealing in turn needs to be safe on retries.
-    return rows.repartition(min(cores, _SPREAD_TASKS), F.expr("hash(*)"))
+    hashed = rows.selectExpr("*", "hash(*) AS _content")
+    return hashed.repartition(min(cores, _SPREAD_TASKS), "_content").drop("_content")
 
 
 def _is_scan(plan) -> bool:

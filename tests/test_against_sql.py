@@ -80,6 +80,11 @@ def test_on_the_paths_for_large_data(request, run, unbroadcast, awkward, monkeyp
     assert_as_stated(run(request.node, unbroadcast, awkward), awkward, name)
 
 
+@pytest.mark.parametrize("name", ["cleaning_audit", "validate_csv_files", "stream_late_activity"])
+def test_on_inputs_that_are_spread_before_parsing(request, run, spark, large_sample, name):
+    assert_as_stated(run(request.node, spark, large_sample), large_sample, name)
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_empty_tables(request, run, spark, empty, name):
     assert_as_stated(run(request.node, spark, empty), empty, name)
