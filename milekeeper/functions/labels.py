@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ignores case and accents, but not spaces or punctuation.
+COLLATION = "UNICODE_CI_AI"
+
 
 def folded(label: Column | str) -> Column:
-    """The label under a collation that ignores case and accents, but not spaces or punctuation."""
-    return F.collate(label, "UNICODE_CI_AI")
+    """The label in a form in which all its spellings are equal."""
+    return F.collate(label, COLLATION)

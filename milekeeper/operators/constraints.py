@@ -12,7 +12,7 @@ from milekeeper.errors import IntegrityError
 from milekeeper.functions.amounts import total
 from milekeeper.functions.labels import folded
 from milekeeper.operators.duplicates import flag_repeats
-from milekeeper.operators.joins import flag_orphans
+from milekeeper.operators.joins import flag_orphans, unmatched
 from milekeeper.operators.reshape import counters
 from milekeeper.schema import ROW_ID, Field, Table
 
@@ -108,7 +108,7 @@ def refuse_repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
 
 def require_parents(children: DataFrame, parents: DataFrame, key: str) -> None:
     """Raise `IntegrityError` unless every child's key is among the parents."""
-    orphans = children.select(key).dropna().distinct().join(parents, key, "left_anti")
+    orphans = unmatched(children.select(key).dropna().distinct(), parents, key)
     if count := orphans.count():
         raise IntegrityError(f"{count} values of {key} have no parent row")
 

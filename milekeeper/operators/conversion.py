@@ -12,7 +12,6 @@ from milekeeper.errors import SchemaError
 from milekeeper.functions import cells
 from milekeeper.functions.amounts import non_negative, round_half_even
 from milekeeper.functions.csv_text import standard_column_name
-from milekeeper.operators.sizes import spread
 from milekeeper.schema import Field
 
 # With more cell rules than this in one projection, the generated method outgrows the 8,000 bytes
@@ -33,7 +32,6 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
 def convert(rows: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """Replace each column that has a cell rule by the rule's result. Other columns pass through."""
     names = [name for name in rows.columns if name in rules]
-    rows = spread(rows)
     for start in range(0, len(names), _RULES_PER_PROJECTION):
         some = names[start : start + _RULES_PER_PROJECTION]
         rows = evaluate_once(rows.withColumns({name: rules[name](name) for name in some}))

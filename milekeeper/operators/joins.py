@@ -46,6 +46,16 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def unmatched(reduced: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """An anti join for rows that have just been reduced by `key`, against unique `others`.
+
+    Spark may move a real anti join below the aggregation, where it would shuffle every original
+    row by its skewed key. It leaves an outer join where it is.
+    """
+    known = others.selectExpr(key, "true AS _known")
+    return reduced.join(known, key, "left").where("_known IS NULL").drop("_known")
+
+
 def flag_orphans(
     rows: DataFrame, parents: DataFrame, key: str, row_keys: DataFrame | None = None
 ) -> DataFrame:
@@ -62,5 +72,5 @@ def flag_orphans(
         return matched.withColumn("is_orphan", is_orphan).drop("_known")
 
     keys = (rows if row_keys is None else row_keys).select(key).dropna().distinct()
-    orphans = keys.join(parents, key, "left_anti").withColumn("is_orphan", F.lit(True))
+    orphans = unmatched(keys, parents, key).withColumn("is_orphan", F.lit(True))
     return lookup(rows, orphans, key).fillna({"is_orphan": False})

@@ -13,8 +13,8 @@ from milekeeper.operators.joins import balanced_join, lookup
 from milekeeper.sources.scratch import stage, stage_and_measure
 
 # The number of distinct values that one task is asked to sort.
-VALUES_PER_TASK = 100_000
-_MAX_BANDS = 10_000
+VALUES_PER_TASK = 500_000
+_MIN_BANDS, _MAX_BANDS = 64, 10_000
 
 _MIDDLE_PAIR = {"_low": "(n + 1) div 2", "_high": "n div 2 + 1"}
 
@@ -34,9 +34,9 @@ def cut_points(rows: DataFrame, value: str, size: int) -> list[float]:
 
     The cuts are approximate. They only balance the work and never change a result.
     """
-    bands = min(math.ceil(size / VALUES_PER_TASK), _MAX_BANDS)
-    if bands <= 1:
+    if size <= VALUES_PER_TASK:
         return []
+    bands = min(max(math.ceil(size / VALUES_PER_TASK), _MIN_BANDS), _MAX_BANDS)
     shares = [band / bands for band in range(1, bands)]
     return sorted(set(rows.approxQuantile(value, shares, 0.25 / bands)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Below the first size, parsing in one task is quicker than the shuffle that would spread it. Above
-# the second, Spark splits the input by itself.
+# the second, Spark splits a Parquet input by itself.
 _SPREAD_FROM_BYTES = 900_000
 _SPREAD_UP_TO_BYTES = 16 * 2**20
 _SPREAD_TASKS = 32
@@ -13,7 +13,7 @@ _SPREAD_TASKS = 32
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's figure: the files' size for a scan, and derived from that otherwise."""
-    return _size(rows._jdf.queryExecution().optimizedPlan())
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -21,28 +21,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan's rows out to all cores if its files are too small for Spark to split that far.
+def spread(scan: DataFrame, *by: str, splittable: bool = True) -> DataFrame:
+    """Deal a scan's rows out to all cores if its files are too few and small to occupy them.
 
-    A few compressed megabytes can hold seconds of parsing. Larger inputs are left as they are.
+    A few compressed megabytes can hold seconds of parsing. Large inputs are left as they are.
+    Dealing `by` a unique column spares the sort that dealing in turn needs to be safe on retries.
     """
-    plan = rows._jdf.queryExecution().analyzed()
-    if rows.isStreaming or not _is_scan(plan) or _size(plan) < _SPREAD_FROM_BYTES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _size(plan.collectLeaves().head()) < _SPREAD_UP_TO_BYTES
-    if not is_small or len(rows.inputFiles()) * 2 >= cores:
-        return rows
-    # Dealing by content spares the sort that dealing in turn needs to be safe on retries.
-    hashed = rows.selectExpr("*", "hash(*) AS _content")
-    return hashed.repartition(min(cores, _SPREAD_TASKS), "_content").drop("_content")
-
-
-def _is_scan(plan) -> bool:
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.children().isEmpty()
-
-
-def _size(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+    size = estimated_bytes(scan)
+    if size < _SPREAD_FROM_BYTES or (splittable and size > _SPREAD_UP_TO_BYTES):
+        return scan
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS)
+    return scan.repartition(tasks, *by) if len(scan.inputFiles()) * 2 < tasks else scan

@@ -28,7 +28,7 @@ from milekeeper.schema import (
 )
 from milekeeper.session import concurrently
 from milekeeper.sources.csv import locate_feeds, read_feed
-from milekeeper.sources.scratch import stage
+from milekeeper.sources.scratch import stage, temporary_staging
 from milekeeper.sources.store import Store
 
 
@@ -44,10 +44,10 @@ def clean_and_export(
     The five outputs replace earlier ones together, and only once all are written. `source`
     identifies the input for later runs that want to know whether it has changed.
     """
-    outputs = clean_extract(*read_extract(spark, input_folder), date_pattern)
-
     store = Store(spark, output_folder)
-    counts = concurrently(spark, *[partial(store.write_csv, *item) for item in outputs.items()])
+    with temporary_staging(spark):
+        outputs = clean_extract(*read_extract(spark, input_folder), date_pattern)
+        counts = concurrently(spark, *[partial(store.write_csv, *item) for item in outputs.items()])
     row_counts = {name: count for name, count in zip(outputs, counts) if name != AUDIT}
     store.publish(source=source, row_counts=row_counts)
 

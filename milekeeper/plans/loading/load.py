@@ -20,7 +20,7 @@ from milekeeper.plans.loading.warehouse import publish_tables, read_stored, repl
 from milekeeper.schema import ACTIVITY, CALENDAR, DICTIONARY, LOYALTY, MEMBER, ROW_ID, TABLES, Table
 from milekeeper.session import concurrently
 from milekeeper.sources.csv import read_typed_csv, with_file_order
-from milekeeper.sources.scratch import stage
+from milekeeper.sources.scratch import stage, temporary_staging
 from milekeeper.sources.store import Store
 
 NAMESPACE = "rewards"
@@ -46,13 +46,14 @@ def load_tables(
     def load(*tables: Table) -> None:
         for table in tables:
             files = read_typed_csv(spark, clean.folders(table.name), table.clean_types)
-            load_table(store, table, with_file_order(files))
+            with temporary_staging(spark):
+                load_table(store, table, with_file_order(files))
 
     concurrently(
         spark, lambda: load(LOYALTY, ACTIVITY), lambda: load(CALENDAR), lambda: load(DICTIONARY)
     )
 
-    outcomes = stage(count_outcomes(store))
+    outcomes = store.write("load_outcomes", count_outcomes(store))
     row_counts = {f"{table}.{outcome}": rows for table, outcome, rows in outcomes.collect()}
     if strict and any(not name.endswith(f".{LOADED}") for name in row_counts):
         raise IntegrityError(f"rows were refused, so nothing is loaded: {row_counts}")

@@ -15,7 +15,7 @@ from milekeeper.plans.loading.warehouse import MONTH_PART, read_stored, replace_
 from milekeeper.plans.reports.standard import monthly_trend
 from milekeeper.schema import ACTIVITY, LOYALTY, MEMBER, Table
 from milekeeper.session import concurrently
-from milekeeper.sources.scratch import stage
+from milekeeper.sources.scratch import stage, temporary_staging
 from milekeeper.sources.store import Store
 
 TREND = "monthly_trend"
@@ -25,13 +25,14 @@ _MONTH = ["activity_year", "activity_month"]
 
 def merge_extract(store: Store, raw_members: DataFrame, raw_activity: DataFrame) -> list[str]:
     """Clean a raw extract and merge its members and then its activity; return the months merged."""
-    activity, *_ = concurrently(
-        store.spark,
-        lambda: _judged(clean_activity(raw_activity, clean_member_keys(raw_members)), ACTIVITY),
-        lambda: merge_members(store, clean_members(raw_members)),
-        lambda: _lay_out_by_month(store),
-    )
-    return _merge_judged_activity(store, activity)
+    with temporary_staging(store.spark):
+        activity, *_ = concurrently(
+            store.spark,
+            lambda: _judged(clean_activity(raw_activity, clean_member_keys(raw_members)), ACTIVITY),
+            lambda: merge_members(store, clean_members(raw_members)),
+            lambda: _lay_out_by_month(store),
+        )
+        return _merge_judged_activity(store, activity)
 
 
 def merge_members(store: Store, incoming: DataFrame) -> DataFrame:

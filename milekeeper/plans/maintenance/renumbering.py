@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milekeeper.operators.constraints import require_unique_keys
 from milekeeper.operators.graph import connected_components, follow_chains
-from milekeeper.operators.joins import lookup
+from milekeeper.operators.joins import lookup, unmatched
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.loading.warehouse import read_stored, replace_stored
 from milekeeper.schema import ACTIVITY, LOYALTY, MEASURES, MEMBER, Table
@@ -74,7 +74,7 @@ def cascade_rekey(store: Store, changes: DataFrame, batch: str) -> None:
     if batch in store.parts(DECISIONS):
         return
     if DECISIONS in store:
-        changes = changes.join(store.read(DECISIONS), "change_id", "left_anti")
+        changes = unmatched(changes.distinct(), store.read(DECISIONS), "change_id")
     members, activity = read_stored(store, LOYALTY), read_stored(store, ACTIVITY)
     store.write_part(DECISIONS, decide_changes(changes, members, activity), batch)
     applied = _applied(store, batch)

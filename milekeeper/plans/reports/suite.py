@@ -16,7 +16,7 @@ from milekeeper.plans.reports import standard
 from milekeeper.plans.reports.totals import VALUE_COUNTS, member_totals
 from milekeeper.schema import ACTIVITY, LOYALTY, MEMBER
 from milekeeper.session import concurrently
-from milekeeper.sources.scratch import stage
+from milekeeper.sources.scratch import stage, temporary_staging
 from milekeeper.sources.store import Store
 from milekeeper.sources.tables import require_types
 
@@ -79,7 +79,8 @@ def write_reports(members: DataFrame, activity: DataFrame, store: Store) -> None
         rows = sources[source]()
         store.write_all(**{r.name: r.build(rows) for r in REPORTS if r.source == source})
 
-    concurrently(store.spark, *[partial(write_from, source) for source in sources])
+    with temporary_staging(store.spark):
+        concurrently(store.spark, *[partial(write_from, source) for source in sources])
 
 
 def publish_reports(members: DataFrame, activity: DataFrame, output_folder: str) -> DataFrame:

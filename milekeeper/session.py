@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,12 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets files of a few megabytes be split between cores too.
     "spark.sql.files.openCostInBytes": "256k",
+    # Keeps the state of streaming aggregations on disk instead of on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A full run generates far more classes than the hundred that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,5 +42,8 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     is raised once the others have ended.
     """
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        # Each job needs its own copy of the caller's Spark properties and Python context.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [future.result() for future in futures]

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from milekeeper.schema import Table
+from milekeeper.functions.labels import COLLATION
+from milekeeper.schema import Table, ddl
 from milekeeper.sources.store import Store
 
 
 def register_tables(store: Store, namespace: str, tables: list[Table]) -> None:
     """Create the namespace if needed, and point a name in it at each table's published files.
 
-    The names are external tables, so replacing one never touches data.
+    The names are external tables, so replacing one never touches data. Their text is collated, so
+    that SQL groups and compares labels without regard to case and accents, as the reports do.
     """
     spark = store.spark
     spark.sql(
@@ -22,12 +24,9 @@ def register_tables(store: Store, namespace: str, tables: list[Table]) -> None:
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise FileExistsError(f"{name} is not an external table and will not be replaced")
             spark.sql(f"DROP TABLE {name}")
-        spark.catalog.createTable(
-            name,
-            path=store.pattern(table.name),
-            source="parquet",
-            schema=store.read(table.name, []).select(*table.columns).schema,
-        )
+        columns = ddl(table.types | dict.fromkeys(table.texts, f"string COLLATE {COLLATION}"))
+        location = _literal(store.pattern(table.name))
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
 
 
 def _identifier(name: str) -> str:

@@ -13,7 +13,7 @@ from milekeeper.functions.cells import ISO_DATE
 from milekeeper.functions.csv_text import cells, standard_column_name, standard_name
 from milekeeper.operators.conversion import evaluate_once, normalize_headers
 from milekeeper.operators.ranks import POSITION_BITS
-from milekeeper.operators.sizes import estimated_bytes
+from milekeeper.operators.sizes import estimated_bytes, spread
 from milekeeper.schema import ROW_ID, Feed, ddl
 from milekeeper.sources.files import Location
 from milekeeper.sources.lines import read_records
@@ -92,7 +92,7 @@ def read_feed(spark: SparkSession, path: str, feed: Feed, ordered: bool = True)
         rows = _scan_by_lines(spark, path, scan.columns, feed)
         return stage(rows) if ordered else rows.drop(ROW_ID)
     rows = scan.selectExpr(*[f"`{h}` AS {c}" for h, c in zip(feed.headers, feed.columns)])
-    return stage(with_file_order(rows)) if ordered else rows
+    return stage(with_file_order(rows)) if ordered else spread(rows, splittable=False)
 
 
 def with_file_order(scan: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,3 +39,13 @@ class Location:
             stream.write(text.encode())
         if self.exists() or not self._files.rename(pending, self._path):
             raise FileExistsError(self._path.toString())
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new, uniquely named folder in this one, and remove just that when done."""
+        subfolder = self._path.suffix(f"/work-{uuid4().hex}")
+        self._files.mkdirs(subfolder)
+        try:
+            yield subfolder.toString()
+        finally:
+            self._files.delete(subfolder, True)

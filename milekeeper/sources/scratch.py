@@ -4,15 +4,33 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from milekeeper.sources.files import Location
+
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, below the folder named in `spark.checkpoint.dir`."""
-    return f"{_shared_folder(spark).rstrip('/')}/milekeeper/{purpose}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside the block when it ends. For work whose results are published."""
+    with Location(spark, _scratch_root(spark)).temporary_subfolder() as folder:
+        outer = _work_folder.set(folder)
+        try:
+            yield
+        finally:
+            _work_folder.reset(outer)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -21,7 +39,7 @@ def stage(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet copy can be read column by column and tells Spark its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "staged")
+    folder = f"{_work_folder.get() or _scratch_root(spark)}/staged-{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -35,6 +53,10 @@ def stage_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, lis
     return staged, [values[f"m{i}"] for i in range(len(aggregates))]
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/milekeeper"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -9,7 +9,8 @@ or deleted: `superseded_folders` tells a retention job what it may expire.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -26,6 +27,7 @@ from milekeeper.sources.scratch import scratch_folder
 
 _WHOLE = "whole"
 _PART = "part"
+_WRITTEN_FOLDER = re.compile(r"(?P<release>\d{8})-[0-9a-f]{12}")
 
 
 class Store:
@@ -118,14 +120,23 @@ class Store:
         path = self._new_path(table)
         gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
         gathered.write.partitionBy(_PART).parquet(self._resolve(path))
-        written = {
-            name.removeprefix(f"{_PART}="): f"{path}/{name}"
-            for name in Location(self.spark, self._resolve(path)).names()
-            if name.startswith(f"{_PART}=")
-        }
+        written = self._partitions(path, _PART)
         self._record(table, rows, self._paths(table) | written)
         return list(written)
 
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, once per release, and return them as read back."""
+        return self.write_part(table, rows, part=str(self.release + 1))
+
+    def append_split(self, tables: Sequence[str], rows: DataFrame, by: str) -> None:
+        """`append` each row to the table that its column `by` names, all in one pass."""
+        path = self._new_path("_".join(tables))
+        rows.write.partitionBy(by).parquet(self._resolve(path))
+        written = self._partitions(path, by)
+        for table in tables:
+            added = {str(self.release + 1): written[table]} if table in written else {}
+            self._record(table, rows.drop(by), self._paths(table) | added)
+
     def write_model(self, name: str, model: PipelineModel) -> None:
         """Replace a fitted model, so that it is published together with its scores and metrics."""
         path = self._new_path(name)
@@ -160,16 +171,22 @@ class Store:
             for entry in self._tables.values()
             for path in entry["parts"].values()
         }
-        return [
-            self._resolve(f"{table}/{name}")
-            for table in self.tables
-            for name in Location(self.spark, self._resolve(table)).names()
-            if f"{table}/{name}" not in used and name < f"{self.release + 1:08d}"
+        written = [
+            f"{parent}/{name}"
+            for parent in Location(self.spark, self.folder).names()
+            for name in Location(self.spark, self._resolve(parent)).names()
+            if (found := _WRITTEN_FOLDER.fullmatch(name)) and int(found["release"]) <= self.release
         ]
+        return [self._resolve(path) for path in written if path not in used]
 
     def _record(self, table: str, rows: DataFrame, parts: dict, format_: str = "parquet") -> None:
         self._tables[table] = {"format": format_, "types": dict(rows.dtypes), "parts": parts}
 
+    def _partitions(self, path: str, column: str) -> dict[str, str]:
+        """The subfolder for each value by which a folder was partitioned."""
+        names, prefix = Location(self.spark, self._resolve(path)).names(), f"{column}="
+        return {n.removeprefix(prefix): f"{path}/{n}" for n in names if n.startswith(prefix)}
+
     def _paths(self, table: str) -> dict[str, str]:
         return self._tables[table]["parts"] if table in self else {}
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from milekeeper.errors import SchemaError
+from milekeeper.operators.sizes import spread
 from milekeeper.schema import (
     ACTIVITY,
     ACTIVITY_FEED,
@@ -15,6 +16,7 @@ from milekeeper.schema import (
     LOYALTY,
     MEMBER,
     MEMBER_FEED,
+    ROW_ID,
     ddl,
 )
 
@@ -35,6 +37,9 @@ INPUT_TYPES = {
     "delete_requests": {"request_id": "bigint", MEMBER: "bigint"},
 }
 
+# The tables that cost far more to parse than to read, and the column that identifies their rows.
+_TEXT_TABLE_IDS = {"raw_members": ROW_ID, "raw_activity": ROW_ID, "csv_files": "file_id"}
+
 # Columns that only matter to jobs which follow a table as it grows.
 _ARRIVAL_TYPES = {"raw_activity": {"delivered_at": "timestamp_ntz"}}
 
@@ -47,6 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = spark.read.parquet(table_path(data_dir, name))
     columns = list(INPUT_TYPES[name])
     require_columns(rows, columns, name)
+    if name in _TEXT_TABLE_IDS:
+        rows = spread(rows, _TEXT_TABLE_IDS[name])
     return rows if rows.columns == columns else rows.selectExpr(*columns)
 
 

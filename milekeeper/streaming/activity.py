@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milekeeper.operators.duplicates import collapse_to_grain
+from milekeeper.operators.joins import unmatched
 from milekeeper.operators.reshape import aggregate
+from milekeeper.operators.sizes import spread
 from milekeeper.plans.cleaning.activity import (
     activity_records,
     keyed_activity,
@@ -18,11 +20,11 @@ from milekeeper.plans.cleaning.activity import (
 from milekeeper.plans.intake.files import IS_OK, file_records, inspect_files, refused_files
 from milekeeper.plans.loading.warehouse import MONTH_PART
 from milekeeper.plans.quality.rejections import rejected_activity
-from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, MEASURES, MEMBER
+from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
 from milekeeper.sources.scratch import stage
 from milekeeper.sources.store import Store
-from milekeeper.streaming.sink import append_rows, into_store, upsert_rows
+from milekeeper.streaming.sink import into_store, upsert_rows
 
 MEMBER_MONTHS = "member_months"
 RECEIVED_FILES = "received_files"
@@ -36,10 +38,11 @@ def clean_activity_writer(raw: DataFrame, members: DataFrame, folder: str) -> Da
     keys = stage(members.select(MEMBER))
 
     def apply(store: Store, batch: DataFrame) -> None:
+        batch = spread(batch, ROW_ID)
         concurrently(
             store.spark,
             lambda: _add_to_months(store, member_months(batch).join(keys, MEMBER)),
-            lambda: append_rows(store, "rejected_activity", rejected_activity(batch, keys)),
+            lambda: store.append("rejected_activity", rejected_activity(batch, keys)),
         )
 
     return into_store(raw, folder, apply)
@@ -53,8 +56,9 @@ def activity_files_writer(files: DataFrame, folder: str) -> DataStreamWriter:
     """
 
     def apply(store: Store, batch: DataFrame) -> None:
-        inspected = stage(inspect_files(batch.withColumn("digest", F.sha2("csv_text", 256))))
-        received = append_rows(store, RECEIVED_FILES, _receipts(store, inspected))
+        digested = spread(batch, "file_id").withColumn("digest", F.sha2("csv_text", 256))
+        inspected = stage(inspect_files(digested))
+        received = store.append(RECEIVED_FILES, _receipts(store, inspected))
         new_files = inspected.join(received.where("is_ingested"), "file_id", "left_semi")
         records = file_records(new_files, ACTIVITY_FEED)
 
@@ -68,8 +72,8 @@ def activity_files_writer(files: DataFrame, folder: str) -> DataStreamWriter:
         concurrently(
             store.spark,
             lambda: _add_to_months(store, _summed(usable.selectExpr("1L AS record_count", "*"))),
-            lambda: append_rows(store, "skipped_records", skipped),
-            lambda: append_rows(store, "refused_files", refused_files(inspected)),
+            lambda: store.append("skipped_records", skipped),
+            lambda: store.append("refused_files", refused_files(inspected)),
         )
 
     return into_store(files.where(F.col("feed") == ACTIVITY_FEED.name), folder, apply)
@@ -93,7 +97,7 @@ def _receipts(store: Store, inspected: DataFrame) -> DataFrame:
     """A batch's files, of which the first with each accepted text not seen before is ingested."""
     firsts = aggregate(inspected.where(IS_OK), ["digest"], file_id="min(file_id)")
     if RECEIVED_FILES in store:
-        firsts = firsts.join(store.read(RECEIVED_FILES).where("is_ingested"), "digest", "left_anti")
+        firsts = unmatched(firsts, store.read(RECEIVED_FILES).where("is_ingested"), "digest")
     return (
         inspected.select("file_id", "file_name", "digest", "status")
         .join(firsts.selectExpr("file_id", "true AS is_ingested"), "file_id", "left")

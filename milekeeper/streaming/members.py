@@ -7,15 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milekeeper.operators.conversion import round_amounts
 from milekeeper.operators.duplicates import keep_first
-from milekeeper.operators.joins import flag_orphans
+from milekeeper.operators.joins import flag_orphans, unmatched
 from milekeeper.operators.reshape import stack
+from milekeeper.operators.sizes import spread
 from milekeeper.plans.cleaning.activity import keyed_activity, parse_activity
 from milekeeper.plans.cleaning.members import is_complete, member_records, repair_members
 from milekeeper.plans.quality.rejections import incomplete_members
 from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, LOYALTY, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
 from milekeeper.sources.store import Store
-from milekeeper.streaming.sink import append_rows, into_store, upsert_rows
+from milekeeper.streaming.sink import into_store, upsert_rows
 
 KNOWN_MEMBERS = "known_members"
 RELEASED = "released"
@@ -34,13 +35,14 @@ def member_upserts_writer(raw: DataFrame, folder: str, buckets: int = 16) -> Dat
         return keep_first(records, [MEMBER], ROW_ID)
 
     def apply(store: Store, batch: DataFrame) -> None:
+        batch = spread(batch, ROW_ID)
         bucket = f"pmod(xxhash64({MEMBER}), {store.notes.setdefault('buckets', buckets)})"
         firsts = repair_members(first_records(member_records(batch).where(is_complete())))
         winners = round_amounts(firsts, LOYALTY.amounts).selectExpr(*LOYALTY.columns, ROW_ID)
         concurrently(
             store.spark,
             lambda: upsert_rows(store, LOYALTY.name, winners, first_records, bucket),
-            lambda: append_rows(store, "rejected_loyalty", incomplete_members(batch)),
+            lambda: store.append("rejected_loyalty", incomplete_members(batch)),
         )
 
     return into_store(raw, folder, apply)
@@ -62,20 +64,18 @@ def orphan_release_writer(
     def apply(store: Store, batch: DataFrame) -> None:
         new_members = batch.selectExpr(f"enrolled AS {MEMBER}").dropna().distinct()
         if KNOWN_MEMBERS in store:
-            new_members = new_members.join(store.read(KNOWN_MEMBERS), MEMBER, "left_anti")
-        append_rows(store, KNOWN_MEMBERS, new_members)
+            new_members = unmatched(new_members, store.read(KNOWN_MEMBERS), MEMBER)
+        store.append(KNOWN_MEMBERS, new_members)
 
-        rows = keyed_activity(batch, ROW_ID, *MEASURES)
-        keys = parse_activity(batch.select(MEMBER))
+        raw = spread(batch, ROW_ID).where("enrolled IS NULL")
+        rows, keys = keyed_activity(raw, ROW_ID, *MEASURES), parse_activity(raw.select(MEMBER))
         if PENDING in store:
             waiting = store.read(PENDING)
             rows, keys = rows.unionByName(waiting), keys.unionByName(waiting.select(MEMBER))
         flagged = flag_orphans(rows, store.read(KNOWN_MEMBERS), MEMBER, row_keys=keys)
-        concurrently(
-            store.spark,
-            lambda: append_rows(store, RELEASED, flagged.where("NOT is_orphan").drop("is_orphan")),
-            lambda: store.write(PENDING, flagged.where("is_orphan").drop("is_orphan")),
-        )
+        status = f"if(is_orphan, '{PENDING}', '{RELEASED}') AS status"
+        store.detach(PENDING)
+        store.append_split([RELEASED, PENDING], flagged.selectExpr(*rows.columns, status), "status")
 
     return into_store(arrivals, folder, apply)
 

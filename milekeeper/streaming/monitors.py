@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milekeeper.operators.labels import standardize
 from milekeeper.operators.reshape import aggregate
+from milekeeper.operators.sizes import spread
 from milekeeper.plans.cleaning.activity import activity_records, keyed_activity
 from milekeeper.schema import ACTIVITY, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
 from milekeeper.sources.scratch import stage, stage_and_measure
 from milekeeper.sources.store import Store
-from milekeeper.streaming.sink import append_rows, into_store
+from milekeeper.streaming.sink import into_store
 
 DELIVERY_AUDIT = "delivery_audit"
 MONTHLY_ARRIVALS = "monthly_arrivals"
@@ -59,6 +60,8 @@ def late_activity_writer(raw: DataFrame, folder: str, grace_days: int = 10) -> D
     """)
 
     def apply(store: Store, batch: DataFrame) -> None:
+        batch = spread(batch, ROW_ID)
+
         def timed(*columns: str) -> DataFrame:
             return keyed_activity(batch, "delivered_at", *columns).withColumn("arrival", arrival)
 
@@ -69,7 +72,7 @@ def late_activity_writer(raw: DataFrame, folder: str, grace_days: int = 10) -> D
         concurrently(
             store.spark,
             lambda: _add_totals(store, MONTHLY_ARRIVALS, totals, keys),
-            lambda: append_rows(store, ADJUSTMENTS, late),
+            lambda: store.append(ADJUSTMENTS, late),
         )
 
     return into_store(raw, folder, apply)
@@ -84,7 +87,7 @@ def tier_trend_writer(raw: DataFrame, members: DataFrame, folder: str) -> DataSt
     keys = ["activity_date", "loyalty_card"]
 
     def apply(store: Store, batch: DataFrame) -> None:
-        flown = keyed_activity(batch, "total_flights", "distance")
+        flown = keyed_activity(spread(batch, ROW_ID), "total_flights", "distance")
         sums = aggregate(flown, ACTIVITY.key, **_FLYING)
         sums, (months,) = stage_and_measure(
             sums.join(cards, MEMBER, "left"), "collect_set(unix_date(activity_date))"
@@ -95,7 +98,7 @@ def tier_trend_writer(raw: DataFrame, members: DataFrame, folder: str) -> DataSt
             known = store.read(FLYERS).where(F.col("activity_date").isin(touched))
             flyers = flyers.join(known, list(ACTIVITY.key), "left_anti")
         # Sorted by month, so that later batches can skip the months they do not touch.
-        flyers = append_rows(store, FLYERS, flyers.sortWithinPartitions("activity_date"))
+        flyers = store.append(FLYERS, flyers.sortWithinPartitions("activity_date"))
         additions = sums.selectExpr(*keys, *_FLYING, "0L AS flying_members").unionByName(
             flyers.selectExpr(*keys, "1L AS flying_members"), allowMissingColumns=True
         )

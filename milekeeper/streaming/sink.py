@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from milekeeper.sources.scratch import stage_and_measure
+from milekeeper.sources.scratch import stage_and_measure, temporary_staging
 from milekeeper.sources.store import Store
 
 
@@ -27,7 +27,8 @@ def into_store(
     def publish(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, folder)
         if number > store.notes.get("batch", -1):
-            apply(store, batch)
+            with temporary_staging(store.spark):
+                apply(store, batch)
             store.publish(batch=number)
         elif mode != "append":
             # An aggregation only saves its state when the batch is computed.
@@ -42,11 +43,6 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_rows(store: Store, table: str, rows: DataFrame) -> DataFrame:
-    """Add a batch's rows to a table, and return them as read back."""
-    return store.write_part(table, rows, part=str(store.release + 1))
-
-
 def upsert_rows(
     store: Store,
     table: str,

@@ -123,9 +123,9 @@ def test_missing_columns_fail_and_extra_ones_are_ignored(spark):
 
 def test_member_reports_in_their_order(clean_members):
     assert printed(standard.tier_value_profile(clean_members).collect()) == [
-        "Aurora 1 5000.00 81000.00 81000.00 81000.00",
-        "Nova 2 3000.00 70000.00 60000.00 80000.00",
-        "Star 3 1233.58 58000.00 40000.00 74000.00",
+        "Gold 1 5000.00 81000.00 81000.00 81000.00",
+        "Silver 2 3000.00 70000.00 60000.00 80000.00",
+        "Blue 3 1233.58 58000.00 40000.00 74000.00",
     ]
     assert printed(standard.members_by_region(clean_members).collect()) == [
         "Ontario Male 2 1350.13",
@@ -149,8 +149,8 @@ def test_activity_reports_in_their_order(clean_activity, totals):
         "2018 1 3 900",
     ]
     assert printed(standard.activity_by_tier(totals).collect()) == [
-        "Star 7 2504 834.67",
-        "Nova 3 900 450.00",
+        "Blue 7 2504 834.67",
+        "Silver 3 900 450.00",
     ]
     assert printed(standard.redemption_by_education(totals).collect()) == [
         "Bachelor 351.12 50 9.00 14.24",
@@ -161,10 +161,10 @@ def test_activity_reports_in_their_order(clean_activity, totals):
         "Churned 2 1.00 5.06",
     ]
     assert printed(standard.top_members(totals).collect()) == [
-        "1 Toronto Ontario Star 1000.50 5 2500",
-        "3 Montreal Quebec Nova 3000.00 3 900",
-        "2 Ottawa Ontario Star 2000.25 2 4",
-        "4 Laval Quebec Nova None 0 0",
+        "1 Toronto Ontario Blue 1000.50 5 2500",
+        "3 Montreal Quebec Silver 3000.00 3 900",
+        "2 Ottawa Ontario Blue 2000.25 2 4",
+        "4 Laval Quebec Silver None 0 0",
     ]
 
 

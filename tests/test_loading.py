@@ -1,5 +1,6 @@
 """From raw CSV to reports: exporting, loading under the rules, and resuming after a stop."""
 
+import csv
 import os
 from pathlib import Path
 
@@ -10,9 +11,10 @@ from milekeeper.errors import IntegrityError, SchemaError
 from milekeeper.plans.loading import end_to_end, export
 from milekeeper.plans.loading.load import load_table, load_tables
 from milekeeper.plans.reports.suite import REPORTS, publish_reports
-from milekeeper.schema import LOYALTY
+from milekeeper.schema import FEEDS, LOYALTY
+from milekeeper.sources.csv import NULL_TOKEN
 from milekeeper.sources.store import Store
-from tests.support import frame, member, rows_of
+from tests.support import assert_same_rows, expected, frame, member, query, rows_of
 from tests.worked_example import write_csv_files
 
 CONFLICTING_ENTRIES = ",TOWN,Sent later\n,Blank,\n"
@@ -47,10 +49,31 @@ def test_loading_refuses_rows_with_their_first_fault(spark, clean, tmp_path):
     ]
     refused = Store(spark, str(tmp_path / "typed tables")).read("refused_dictionary")
     assert rows_of(refused, "field") == [("Blank",), ("TOWN",)]
-    assert dict(spark.table("loading_test.loyalty").dtypes) == LOYALTY.types
+    assert spark.table("loading_test.loyalty").columns == LOYALTY.columns
+    assert spark.sql("SELECT * FROM loading_test.loyalty WHERE city = 'MONTRÉAL'").count() == 1
     assert rows_of(spark.sql("SELECT sum(distance) FROM loading_test.activity")) == [(3404,)]
 
 
+def test_awkward_files_load_as_stated(spark, awkward, tmp_path):
+    for feed in FEEDS:
+        columns = ", ".join(feed.columns)
+        records = query(awkward, f"SELECT {columns} FROM raw_{feed.name} ORDER BY row_id")
+        with (tmp_path / f"{feed.name}.csv").open("w", encoding="utf-8", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([feed.headers, *records.fetchall()])
+
+    export.clean_and_export(spark, str(tmp_path), f"{tmp_path}/clean")
+    outcomes = load_tables(spark, f"{tmp_path}/clean", f"{tmp_path}/tables", "awkward_test")
+
+    exported = Store(spark, f"{tmp_path}/clean")
+    outputs = {table: f"clean_{table}" for table in ("activity", "calendar", "dictionary")}
+    outputs |= {"loyalty": "clean_members", "cleaning_audit": "cleaning_audit"}
+    for table, statement in outputs.items():
+        clean_rows = expected(awkward, statement).fetchall()
+        reloaded = [[None if cell == NULL_TOKEN else cell for cell in row] for row in clean_rows]
+        assert_same_rows(exported.read(table).collect(), reloaded)
+    assert_same_rows(outcomes.collect(), expected(awkward, "load_outcomes").fetchall())
+
+
 def test_a_strict_load_publishes_nothing_if_a_row_is_refused(spark, clean, tmp_path):
     with pytest.raises(IntegrityError, match="no_member"):
         load_tables(spark, clean, str(tmp_path), "strict_test", strict=True)

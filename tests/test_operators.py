@@ -22,6 +22,7 @@ from tests.support import rows_of
 @pytest.fixture(params=[1_000_000, 7], ids=["one band", "many bands"])
 def bands(request, monkeypatch):
     monkeypatch.setattr(ranks, "VALUES_PER_TASK", request.param)
+    monkeypatch.setattr(ranks, "_MIN_BANDS", 2)
 
 
 def test_forward_fill_crosses_any_gap(spark):

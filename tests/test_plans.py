@@ -5,6 +5,7 @@ import re
 import pytest
 
 from milekeeper.jobs import folder_jobs
+from milekeeper.operators.joins import unmatched
 
 JOBS = folder_jobs()
 
@@ -57,6 +58,13 @@ def test_activity_is_reduced_before_its_first_shuffle_and_never_broadcast(explai
     assert not any("Broadcast" in step for step in steps)
 
 
+def test_keys_are_made_distinct_before_they_are_looked_up(spark, capsys):
+    keys = spark.range(100).selectExpr("id % 3 AS k").distinct()
+    unmatched(keys, spark.range(2).toDF("k"), "k").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("HashAggregate")
+
+
 @pytest.mark.parametrize(
     "name",
     [

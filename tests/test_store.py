@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from milekeeper.sources.scratch import scratch_folder, stage
+from milekeeper.session import concurrently
+from milekeeper.sources.files import Location
+from milekeeper.sources.scratch import scratch_folder, stage, temporary_staging
 from milekeeper.sources.store import Store
 from tests.support import rows_of
 
@@ -60,6 +62,17 @@ def test_staging_uses_the_configured_shared_folder(spark):
     assert all(shared in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_temporary_staging_removes_only_its_own_files(spark):
+    def exists(staged):
+        return all(Location(spark, path).exists() for path in staged.inputFiles())
+
+    before = stage(spark.range(3))
+    with temporary_staging(spark):
+        (inside,) = concurrently(spark, lambda: stage(spark.range(3)))
+        assert exists(inside)
+    assert [exists(before), exists(inside), exists(stage(spark.range(3)))] == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -18,17 +18,17 @@ HEADERS = {
 
 RECORDS = {
     "members": """
-1,Canada,Ontario," Toronto ",A1A,Female,Bachelor,40000,Single,Star,1000.50,Standard,2016,2,,
-2,Canada,Ontario,Ottawa,A1A,Male,Bachelor,60000,Single,Star,2000.25,Standard,2016,5,2018,3
-3,Canada,Quebec,Montreal,A1A,Female,Bachelor,-5,Single,Nova,3000,Standard,2017,1,2016,12
-4,Canada,Quebec,Laval,A1A,Male,College,,Single,Nova,-1,Standard,2017,6,2017,6
-5,Canada,Alberta,Banff,A1A,Female,College,,Single,Aurora,5000,Standard,2018,3,2018,13
-2,Canada,Ontario,Kingston,A1A,Male,Bachelor,100000,Single,Nova,9,Standard,2016,5,,
-6,Canada,Ontario," ",A1A,Male,Master,90000,Single,Star,600,Standard,2015,1,,
-6,Canada,Ontario,London,A1A,Male,Master,74000,Single,Star,700,Standard,2015,1,,4
-7,Canada,Ontario,Toronto,A1A,Female,Master,110000,Single,Star,800,Standard,2015,13,,
-abc,Canada,Ontario,Toronto,A1A,Male,,,Single,Star,1,Standard,2015,1,,
-,Canada,Ontario,Toronto,A1A,Male,,200000,Single,Star,1,Standard,2015,1,,
+1,Canada,Ontario," Toronto ",A1A,Female,Bachelor,40000,Single,Blue,1000.50,Regular,2016,2,,
+2,Canada,Ontario,Ottawa,A1A,Male,Bachelor,60000,Single,Blue,2000.25,Regular,2016,5,2018,3
+3,Canada,Quebec,Montreal,A1A,Female,Bachelor,-5,Single,Silver,3000,Regular,2017,1,2016,12
+4,Canada,Quebec,Laval,A1A,Male,College,,Single,Silver,-1,Regular,2017,6,2017,6
+5,Canada,Alberta,Banff,A1A,Female,College,,Single,Gold,5000,Regular,2018,3,2018,13
+2,Canada,Ontario,Kingston,A1A,Male,Bachelor,100000,Single,Silver,9,Regular,2016,5,,
+6,Canada,Ontario," ",A1A,Male,Master,90000,Single,Blue,600,Regular,2015,1,,
+6,Canada,Ontario,London,A1A,Male,Master,74000,Single,Blue,700,Regular,2015,1,,4
+7,Canada,Ontario,Toronto,A1A,Female,Master,110000,Single,Blue,800,Regular,2015,13,,
+abc,Canada,Ontario,Toronto,A1A,Male,,,Single,Blue,1,Regular,2015,1,,
+,Canada,Ontario,Toronto,A1A,Male,,200000,Single,Blue,1,Regular,2015,1,,
 """,
     "activity": """
 1,2017,1,2,1000,100.5,0,0
