@@ -61,6 +61,8 @@ def _fit_centres(points: DataFrame, segments: int) -> KMeansModel:
             initSteps=2 + start * segments,
             tol=0.005,
             maxIter=100,
+            # The default solver fails when there are fewer distinct points than segments.
+            solver="row",
         ).fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)
         if used == segments or used == points.select(*_BEHAVIOUR).distinct().count():

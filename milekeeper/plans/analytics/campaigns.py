@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.functions.amounts import percent, ratio
+from milekeeper.functions.amounts import WIDE, percent, ratio
 from milekeeper.functions.labels import folded
+from milekeeper.functions.months import month_number
 from milekeeper.operators.labels import merge_to_standard
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.reports.totals import member_totals
@@ -41,6 +42,38 @@ def enrollment_type_comparison(members: DataFrame, activity: DataFrame) -> DataF
     )
 
 
+def campaign_enrollment_lift(members: DataFrame, regular: str = REGULAR) -> DataFrame:
+    """What each campaign did for the size of the programme, gross and net.
+
+    All enrollments in the months in which it took members are set against the same months a year
+    before, so a campaign that only drew people who would have joined anyway shows no growth.
+    """
+    spellings = aggregate(
+        members.withColumn("month", month_number("enrollment_date")),
+        ["enrollment_type", "month"],
+        enrolled="count(*)",
+        cancelled="count(cancellation_date)",
+    )
+    months = merge_to_standard(spellings, members, ["enrollment_type"], ["month"])
+    every_year = "sum(enrolled) OVER (PARTITION BY month % 12 ORDER BY month RANGE BETWEEN"
+    compared = months.selectExpr(
+        "*",
+        f"{every_year} CURRENT ROW AND CURRENT ROW) AS this_year",
+        f"{every_year} 12 PRECEDING AND 12 PRECEDING) AS last_year",
+    )
+    campaigns = aggregate(
+        compared.where(~is_regular(regular)),
+        ["enrollment_type"],
+        campaign_months="count(*)",
+        gross_enrollments="sum(enrolled)",
+        net_enrollments="sum(enrolled - cancelled)",
+        all_enrollments="sum(this_year)",
+        prior_year_enrollments="coalesce(sum(last_year), 0)",
+    )
+    growth = percent("all_enrollments - prior_year_enrollments", "prior_year_enrollments", WIDE)
+    return campaigns.withColumn("growth_pct", growth)
+
+
 def campaign_matched_lift(
     members: DataFrame, activity: DataFrame, regular: str = REGULAR
 ) -> DataFrame:

@@ -38,6 +38,11 @@ def enrollment_type_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.enrollment_type_comparison(*read_loaded(spark, data_dir))
 
 
+def campaign_enrollment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members each campaign brought and kept, and how far it raised total enrollments."""
+    return campaigns.campaign_enrollment_lift(read_table(spark, data_dir, "loaded_members"))
+
+
 def campaign_matched_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more campaign members fly than regular ones of the same month and card."""
     return campaigns.campaign_matched_lift(*read_loaded(spark, data_dir))

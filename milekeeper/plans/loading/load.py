@@ -38,6 +38,7 @@ def load_tables(
 
     A row is loaded unchanged or not at all; refused rows go to `refused_<table>` with their
     outcome. If `strict`, any refusal raises `IntegrityError` and the earlier tables stay.
+    Whatever else the folder held, such as a stored trend, described those and goes with them.
     """
     clean, store = Store(spark, clean_folder), Store(spark, table_folder)
     for name in store.tables:

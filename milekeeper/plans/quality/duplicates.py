@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.functions.amounts import EXACT_TOTAL, total
+from milekeeper.operators.labels import merge_spellings
+from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records
+from milekeeper.plans.cleaning.dictionary import distinct_entries
 from milekeeper.plans.cleaning.members import is_complete, member_records
-from milekeeper.schema import ACTIVITY, LOYALTY, MEASURES, MEMBER, ROW_ID
+from milekeeper.schema import ACTIVITY, DICTIONARY, LOYALTY, MEASURES, MEMBER, ROW_ID
 
 
 def duplicate_members(raw: DataFrame) -> DataFrame:
@@ -39,6 +42,28 @@ def duplicate_members(raw: DataFrame) -> DataFrame:
     )
 
 
+def dictionary_conflicts(raw: DataFrame) -> DataFrame:
+    """Each documented field with several clean entries, of which the load can keep only one.
+
+    Cleaning removes exact copies only, while the table's key also ignores case and accents.
+    """
+    entries = distinct_entries(raw).dropna(subset=list(DICTIONARY.key))
+    spellings = aggregate(
+        entries,
+        DICTIONARY.key,
+        entry_count="count(*)",
+        first_row_id=f"min({ROW_ID})",
+        lowest="min(description)",
+        highest="max(description)",
+    )
+    return (
+        merge_spellings(spellings, DICTIONARY.key, ["first_row_id", "lowest"], ["highest"])
+        .where("entry_count > 1")
+        .withColumn("descriptions_differ", F.expr("coalesce(lowest <> highest, false)"))
+        .drop("lowest", "highest")
+    )
+
+
 def duplicate_activity(raw: DataFrame) -> DataFrame:
     """Each member-month summed from several rows, and what its identical copies contribute."""
     # Whole and fractional part are multiplied separately: a single product would exceed 38 digits,

@@ -137,6 +137,11 @@ def duplicate_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_activity(read_table(spark, data_dir, "raw_activity"))
 
 
+def dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that the cleaned data dictionary still describes more than once."""
+    return duplicates.dictionary_conflicts(read_table(spark, data_dir, "raw_dictionary"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety, length and commonest value of every raw member and activity column."""
     profiles = {

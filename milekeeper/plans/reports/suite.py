@@ -93,26 +93,26 @@ def publish_reports(members: DataFrame, activity: DataFrame, output_folder: str)
 
 def read_reports(store: Store) -> DataFrame:
     """All reports in one table: a row per report, report row and measure."""
-    return stack({r.name: _long_form(store.read(r.name), r) for r in REPORTS}, "report")
+    rows = stack({r.name: _common_form(store.read(r.name), r) for r in REPORTS}, "report")
+    # A finished report has one row per label or month, so each is numbered in one window.
+    in_order = Window.partitionBy("report").orderBy(F.desc("ranking"), "numbers", "key_1", "key_2")
+    return (
+        rows.withColumn("row_position", F.row_number().over(in_order))
+        .select("*", F.explode("measures").alias("measure", "measure_value"))
+        .select("report", "key_1", "key_2", "measure", "row_position", "measure_value")
+    )
 
 
-def _long_form(rows: DataFrame, report: Report) -> DataFrame:
-    """Number and unpivot a finished report, which has one row per label or month."""
-    ranking = [F.desc(report.ranked_by)] if report.ranked_by else []
-    position = F.row_number().over(Window.orderBy(*ranking, *report.key))
+def _common_form(rows: DataFrame, report: Report) -> DataFrame:
+    """A report's rows as keys, what they are ordered by, and a map of their measures."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    measures = [f"'{name}', cast({name} AS {WIDE})" for name in numeric if name not in report.key]
+    numbers = [f"bigint({name})" if name in numeric else "0L" for name in report.key]
     key_1, key_2, *_ = (*report.key, "''")
-    measures = [
-        f"'{field.name}', cast({field.name} AS {WIDE})"
-        for field in rows.schema
-        if isinstance(field.dataType, NumericType) and field.name not in report.key
-    ]
-    return (
-        rows.withColumn("row_position", position)
-        .selectExpr(
-            f"string({key_1}) AS key_1",
-            f"string({key_2}) AS key_2",
-            "row_position",
-            f"stack({len(measures)}, {', '.join(measures)}) AS (measure, measure_value)",
-        )
-        .selectExpr("key_1", "key_2", "measure", "row_position", "measure_value")
+    return rows.selectExpr(
+        f"string({key_1}) AS key_1",
+        f"string({key_2}) AS key_2",
+        f"cast({report.ranked_by or 0} AS {WIDE}) AS ranking",
+        f"array({', '.join(numbers)}) AS numbers",
+        f"map({', '.join(measures)}) AS measures",
     )

@@ -88,7 +88,7 @@ def read_feed(spark: SparkSession, path: str, feed: Feed, ordered: bool = True)
     """
     scan = normalize_headers(_scan(spark, path))
     require_columns(scan, feed.headers, path)
-    if _has_oversized_file(scan, path):
+    if _has_oversized_file(scan, path) or (ordered and _ends_lines_with_crlf(spark, path)):
         rows = _scan_by_lines(spark, path, scan.columns, feed)
         return stage(rows) if ordered else rows.drop(ROW_ID)
     rows = scan.selectExpr(*[f"`{h}` AS {c}" for h, c in zip(feed.headers, feed.columns)])
@@ -128,8 +128,14 @@ def _has_oversized_file(scan: DataFrame, path: str) -> bool:
     return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
 
 
+def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
+    """In such files Spark's reader would turn a CRLF inside a cell into a plain line feed."""
+    first = spark.read.text(path, lineSep="\n").first()
+    return first is not None and first.value.endswith("\r")
+
+
 def _scan_by_lines(spark: SparkSession, path: str, names: list[str], feed: Feed) -> DataFrame:
-    """What `_scan` reads, with `row_id`, from files that are too large for one task."""
+    """The feed with `row_id`, for files that `_scan` cannot read in parallel or unchanged."""
     records = read_records(spark, path).withColumn("cells", cells(F.col("record")))
     other_header = F.transform("cells", standard_name) != F.lit(names)
     if not records.where("is_header").where(other_header).isEmpty():

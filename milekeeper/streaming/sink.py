@@ -23,9 +23,12 @@ def into_store(
     The release records the batch's number. After a stop Spark delivers the last batch again; it is
     then either published already and skipped, or has left no trace and is applied afresh.
     """
+    current: Store | None = None
 
     def publish(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, folder)
+        nonlocal current
+        # The open store is only kept for the next batch if this one succeeds.
+        store, current = current or Store(batch.sparkSession, folder), None
         if number > store.notes.get("batch", -1):
             with temporary_staging(store.spark):
                 apply(store, batch)
@@ -33,6 +36,7 @@ def into_store(
         elif mode != "append":
             # An aggregation only saves its state when the batch is computed.
             batch.write.format("noop").mode("append").save()
+        current = store
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
     return writer.option("checkpointLocation", f"{folder}/_checkpoint")

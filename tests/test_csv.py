@@ -54,11 +54,12 @@ def test_a_feed_keeps_its_cells_and_order_across_files(request, session, tmp_pat
     assert [[cell or "" for cell in row[1:]] for row in rows_of(feed)] == records
 
 
-def test_a_large_file_may_end_its_records_with_crlf(tiny_splits, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "tiny_splits"])
+def test_a_file_may_end_its_records_with_crlf(request, session, tmp_path):
     records = random_records(200, 3, seed=1)
     text = as_csv([["Table", "Field", "Description"], *records], "\r\n")
     (tmp_path / "large.csv").write_bytes(text.encode())
-    feed = read_feed(tiny_splits, str(tmp_path), DICTIONARY_FEED)
+    feed = read_feed(request.getfixturevalue(session), str(tmp_path), DICTIONARY_FEED)
     assert [[cell or "" for cell in row[1:]] for row in rows_of(feed)] == records
 
 

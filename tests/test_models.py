@@ -35,9 +35,9 @@ def test_clusters_are_tight_and_reproducible_from_the_saved_model(spark, sample,
     assert rows_of(assigned) == rows_of(scores, "loyalty_number", "segment")
 
 
-@pytest.mark.parametrize("kinds", [1, 3, 5])
-def test_every_kind_of_member_gets_a_segment_while_there_are_enough(spark, kinds):
-    distances = [1000] * 200 + [1001, 1002, 5, 90_000][: kinds - 1]
+@pytest.mark.parametrize(("kinds", "alike"), [(1, 1), (2, 1), (3, 200), (5, 200)])
+def test_every_kind_of_member_gets_a_segment_while_there_are_enough(spark, kinds, alike):
+    distances = [1000] * alike + [1001, 1002, 5, 90_000][: kinds - 1]
     members = frame(spark, "loaded_members", [member(n) for n in range(len(distances))])
     months = [month(n, date(2021, 1, 1), distance=km) for n, km in enumerate(distances)]
     scores = clusters.fit_clusters(members, frame(spark, "loaded_activity", months)).scores
