@@ -1,3 +1 @@
 """Spark jobs that clean, load, maintain and analyse the data of a flight rewards programme."""
-
-__version__ = "0.1.0"

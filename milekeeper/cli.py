@@ -22,6 +22,7 @@ from milekeeper.sources.store import Store, publish_table
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and print the start of its result."""
     options = vars(_parser().parse_args(arguments))
     command, rows = options.pop("command"), options.pop("rows")
     result = command(session_builder().getOrCreate(), **options)

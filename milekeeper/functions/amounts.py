@@ -40,6 +40,7 @@ def to_cents(amount: str) -> Column:
 
 
 def from_cents(cents: str) -> Column:
+    """The exact inverse of `to_cents`."""
     return F.expr(f"cast({cents} * 0.01 AS {WIDE})")
 
 

@@ -65,9 +65,13 @@ def fit_ridge(examples: DataFrame, penalty: float = 0.001) -> LinearRegressionMo
     return LinearRegression(solver="normal", regParam=penalty, weightCol="weight").fit(examples)
 
 
-def pooled(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows that look alike to a model as one example each, weighted by how many have a label."""
-    return stage(aggregate(rows, by, label="avg(label)", weight="count(label)"))
+def pooled(rows: DataFrame, by: Sequence[str], group: str) -> DataFrame:
+    """Rows that look alike to a model as one example each, with their mean label.
+
+    An example weighs as much as it has labelled groups, so copies of one group do not add up.
+    """
+    weight = f"approx_count_distinct({group}) FILTER (WHERE label IS NOT NULL)"
+    return stage(aggregate(rows, by, label="avg(label)", weight=weight))
 
 
 def cross_fit(
@@ -95,7 +99,8 @@ def cross_fit(
     if numbers:
         scored, model = _out_of_fold(rows.withColumn("weight", F.lit(1.0)), numbers, folds, fit)
     else:
-        pools, model = _out_of_fold(pooled(rows, ["fold", "traits", *kept_apart]), (), folds, fit)
+        pools = pooled(rows, ["fold", "traits", *kept_apart], group)
+        pools, model = _out_of_fold(pools, (), folds, fit)
         kind = F.struct("fold", "traits").alias("kind")
         scored = lookup(rows.select("*", kind), pools.select(kind, "prediction").distinct(), "kind")
     if len(folds) < FOLDS:

@@ -5,10 +5,12 @@ Education, region and card act on salary as factors, so the model is linear in i
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from milekeeper.functions.amounts import non_negative
 from milekeeper.models.learning import Fitted, cross_fit, fit_ridge, traits
@@ -19,7 +21,7 @@ from milekeeper.schema import MEMBER, ROW_ID
 
 _LABELS = ("education", "loyalty_card", "country", "province", "marital_status", "enrollment_type")
 
-# A salary whose logarithm is more whole steps than this from the commonest is some twenty times too
+# A salary whose logarithm is more whole steps than this from the median is some twenty times too
 # high or too low. It is taken for a typing error and not learned from.
 _PLAUSIBLE_STEPS = 3
 
@@ -51,8 +53,10 @@ def _features(raw: DataFrame) -> DataFrame:
 
 
 def _fit_plausible(examples: DataFrame) -> LinearRegressionModel:
-    magnitudes = aggregate(examples, ["magnitude"], weight="sum(weight)")
-    usual = magnitudes.orderBy(F.desc("weight"), "magnitude").first().magnitude
+    # Salaries are below 1e18, so there are at most 42 magnitudes.
+    weights = sorted(aggregate(examples, ["magnitude"], weight="sum(weight)").collect())
+    reached = list(accumulate(row.weight for row in weights))
+    usual = weights[bisect_left(reached, reached[-1] / 2)].magnitude
     return fit_ridge(examples.where(f"abs(magnitude - {usual}) <= {_PLAUSIBLE_STEPS}"))
 
 

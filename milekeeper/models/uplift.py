@@ -51,8 +51,8 @@ def fit_uplift(members: DataFrame, activity: DataFrame) -> Fitted:
     )
     if controls:
         flyers = flyers.withColumn("label", F.least("label", F.lit(cap)))
-        regular = flyers.selectExpr("traits", "if(is_control, label, NULL) AS label")
-        kinds = pooled(regular, ["traits"])
+        regular = flyers.selectExpr(MEMBER, "traits", "if(is_control, label, NULL) AS label")
+        kinds = pooled(regular, ["traits"], MEMBER)
         kinds = fit_encoder(kinds).transform(kinds)
         baselines = fit_ridge(kinds.where("weight > 0")).transform(kinds)
         flyers = lookup(flyers, baselines.select("traits", "prediction"), "traits")

@@ -8,7 +8,8 @@ WITH flying AS (
     FROM loaded_members JOIN flying USING (loyalty_number)
     GROUP BY loyalty_number, cancellation_date
 ), observed AS (
-    SELECT loyalty_number, until, unnest(generate_series(since, until, INTERVAL 1 MONTH))::DATE AS month
+    SELECT loyalty_number, until,
+           unnest(generate_series(since, until, INTERVAL 1 MONTH))::DATE AS month
     FROM spans
 ), runs AS (
     SELECT *, count(flew) OVER (PARTITION BY loyalty_number ORDER BY month) AS run

@@ -51,6 +51,7 @@ def member_records(raw: DataFrame) -> DataFrame:
 
 
 def is_complete() -> Column:
+    """Whether a typed record has all the `ESSENTIALS`."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ESSENTIALS))
 
 

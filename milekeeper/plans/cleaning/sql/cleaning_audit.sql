@@ -5,9 +5,11 @@ WITH members AS (
            count(*) FILTER (m.salary < 0) AS negative_salary_values,
            count(*) FILTER (m.clv < 0) AS negative_clv_values,
            count(*) - count(enrollment_date) AS invalid_enrollment_dates,
-           count($number(cancellation_year)) - count(cancellation_date) AS invalid_cancellation_dates,
+           count($number(cancellation_year)) - count(cancellation_date)
+               AS invalid_cancellation_dates,
            count(*) - count($usable(m.salary)) AS salary_values_imputed,
-           count(*) FILTER (cancellation_date < enrollment_date) AS cancellation_before_enrollment_rows
+           count(*) FILTER (cancellation_date < enrollment_date)
+               AS cancellation_before_enrollment_rows
     FROM member_records m JOIN raw_members USING (row_id)
 ), activity AS (
     SELECT (SELECT count(*) - count(activity_date) FROM activity_records) AS invalid_activity_dates,

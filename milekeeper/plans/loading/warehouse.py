@@ -38,5 +38,6 @@ def publish_tables(store: Store, **notes) -> None:
 
 
 def refresh_catalog(store: Store) -> None:
+    """Register the tables under the namespace that their load recorded, if it recorded one."""
     if namespace := store.notes.get("namespace"):
         register_tables(store, namespace, [table for table in TABLES if table.name in store])

@@ -53,7 +53,8 @@ def merge_activity(store: Store, incoming: DataFrame) -> list[str]:
     """Upsert clean member-months, and return the months merged. Other months are not even read.
 
     An incoming row replaces the stored one and is never added to it, so merging twice is harmless.
-    Rows that break the table's rules or lack a stored member go to `refused_activity`.
+    Rows that break the table's rules or lack a stored member go to `refused_activity`. If the
+    store keeps a monthly trend, pass the months on to `refresh_monthly_trend` before publishing.
     """
     _lay_out_by_month(store)
     return _merge_judged_activity(store, _judged(incoming, ACTIVITY))

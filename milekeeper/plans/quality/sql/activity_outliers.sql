@@ -3,8 +3,8 @@ WITH months AS (
            list(distance::BIGINT ORDER BY distance) AS distances, count(*) AS n
     FROM loaded_activity WHERE distance > 0 GROUP BY ALL
 ), fences AS (
-    SELECT month,
-           4 * distances[ceil(3 * n / 4)::BIGINT] - 3 * distances[ceil(n / 4)::BIGINT] AS upper_fence
+    SELECT month, distances[ceil(n / 4)::BIGINT] AS q1, distances[ceil(3 * n / 4)::BIGINT] AS q3,
+           q3 + 3 * (q3 - q1) AS upper_fence
     FROM months
 )
 SELECT loyalty_number, activity_date, distance, upper_fence

@@ -4,7 +4,8 @@ WITH sent AS (
                    FROM range(1) LEFT JOIN raw_members r ON true) ON COLUMNS(* EXCLUDE (is_row)))
     UNION ALL
     SELECT 'raw_activity', name, value[1], is_row
-    FROM (UNPIVOT (SELECT row_id IS NOT NULL AS is_row, [COLUMNS(r.* EXCLUDE (row_id, delivered_at))]
+    FROM (UNPIVOT (SELECT row_id IS NOT NULL AS is_row,
+                          [COLUMNS(r.* EXCLUDE (row_id, delivered_at))]
                    FROM range(1) LEFT JOIN raw_activity r ON true) ON COLUMNS(* EXCLUDE (is_row)))
 ), counted AS (
     SELECT table_name, name AS column_name, $text(cell) AS value, count(*) FILTER (is_row) AS n

@@ -7,7 +7,8 @@ WITH marked AS (
     FROM activity_records
     WHERE loyalty_number IS NOT NULL AND activity_date IS NOT NULL
 )
-SELECT loyalty_number, activity_date, count(*) AS row_count, count(*) FILTER (is_copy) AS copy_count,
+SELECT loyalty_number, activity_date, count(*) AS row_count,
+       count(*) FILTER (is_copy) AS copy_count,
        coalesce(sum(distance) FILTER (is_copy AND distance >= 0), 0) AS copied_distance
 FROM marked
 GROUP BY ALL HAVING count(*) > 1

@@ -2,7 +2,8 @@
 WITH versions AS (
     SELECT * EXCLUDE (row_id), count(*) AS copies FROM member_records GROUP BY ALL
 ), cells AS (
-    SELECT loyalty_number, [COLUMNS(* EXCLUDE (row_id, loyalty_number))::VARCHAR] FROM member_records
+    SELECT loyalty_number, [COLUMNS(* EXCLUDE (row_id, loyalty_number))::VARCHAR]
+    FROM member_records
 ), conflicts AS (
     SELECT loyalty_number, name FROM (UNPIVOT cells ON COLUMNS(* EXCLUDE (loyalty_number)))
     GROUP BY ALL HAVING count(DISTINCT value) > 1

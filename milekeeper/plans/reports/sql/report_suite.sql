@@ -14,7 +14,8 @@ WITH reports(report, key_1, key_2, position, measures) AS (
     UNION ALL
     SELECT 'activity_by_tier', loyalty_card, '',
            row_number() OVER (ORDER BY total_distance_miles DESC, loyalty_card),
-           MAP {'aggregate_flights': aggregate_flights, 'total_distance_miles': total_distance_miles,
+           MAP {'aggregate_flights': aggregate_flights,
+                'total_distance_miles': total_distance_miles,
                 'avg_distance_per_period': avg_distance_per_period}
     FROM activity_by_tier
     UNION ALL

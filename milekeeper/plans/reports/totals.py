@@ -19,6 +19,7 @@ VALUE_COUNTS = {
 
 
 def member_status() -> Column:
+    """`Churned` for a member with a cancellation date, whenever it falls, and else `Active`."""
     return F.expr("if(cancellation_date IS NULL, 'Active', 'Churned') AS member_status")
 
 

@@ -87,12 +87,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], source: str) -> None:
+    """Raise `SchemaError`, naming the `source`, if any of the columns is absent."""
     missing = sorted(set(columns) - set(rows.columns))
     if missing:
         raise SchemaError(f"{source} lacks the columns: {', '.join(missing)}")
 
 
 def require_types(rows: DataFrame, types: dict[str, str], source: str) -> None:
+    """Like `require_columns`, and each column must also have exactly its type."""
     require_columns(rows, types, source)
     wrong = [
         f"{name} is {found}, not {types[name]}"

@@ -23,13 +23,17 @@ RELEASED = "released"
 PENDING = "pending"
 
 
-def member_upserts_writer(raw: DataFrame, folder: str, buckets: int = 16) -> DataStreamWriter:
+def member_upserts_writer(
+    raw: DataFrame, folder: str, buckets: int | None = None
+) -> DataStreamWriter:
     """Keep each member's complete record with the lowest `row_id` in `loyalty`, whenever it comes.
 
     Records are repaired and rounded, but salaries are not imputed: the medians need a whole
     extract. Incomplete records go to `rejected_loyalty`. The table is split into `buckets` by a
-    hash of the member's number; the first batch fixes how many.
+    hash of the member's number, and a batch rewrites only those it touches. The first batch fixes
+    how many there are, by default two for each core of the cluster.
     """
+    buckets = buckets or 2 * raw.sparkSession.sparkContext.defaultParallelism
 
     def first_records(records: DataFrame) -> DataFrame:
         return keep_first(records, [MEMBER], ROW_ID)

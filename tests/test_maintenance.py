@@ -5,9 +5,20 @@ from datetime import date
 import pytest
 
 from milekeeper.errors import IntegrityError
+from milekeeper.plans.loading.warehouse import replace_stored
 from milekeeper.plans.maintenance import deletion, merge, queries, renumbering
+from milekeeper.schema import ACTIVITY, LOYALTY
 from milekeeper.sources.store import Store
-from tests.support import add_file, member, month, raw_member, raw_month, rows_of, write_tables
+from tests.support import (
+    add_file,
+    frame,
+    member,
+    month,
+    raw_member,
+    raw_month,
+    rows_of,
+    write_tables,
+)
 
 JANUARY, FEBRUARY, MARCH = (date(2021, number, 1) for number in (1, 2, 3))
 CHANGES = [(1, 50), (1, 101), (2, 3), (3, 200), (4, 200), (101, 102), (5, 5), (None, 9)]
@@ -76,6 +87,16 @@ def test_a_merge_touches_only_its_months_and_counts_once(spark, data, tmp_path,
     assert second.folders("activity", ["202101"]) == first.folders("activity", ["202101"]) != []
 
 
+def test_clean_months_merge_into_an_empty_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    replace_stored(store, LOYALTY, frame(spark, "loaded_members", [member(1)]))
+    replace_stored(store, ACTIVITY, frame(spark, "loaded_activity", []))
+    for day, flights in ((JANUARY, 1), (MARCH, 2), (JANUARY, 3)):
+        merge.merge_activity(store, frame(spark, "loaded_activity", [month(1, day, flights)]))
+    merged = rows_of(store.read("activity"), "activity_date", "total_flights")
+    assert merged == [(JANUARY, 3), (MARCH, 2)]
+
+
 def test_a_batch_of_renumberings_applies_once(spark, data, tmp_path):
     for _ in range(2):
         activity = queries.cascade_rekey(spark, data, str(tmp_path))

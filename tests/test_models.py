@@ -134,6 +134,14 @@ def test_no_record_of_a_member_teaches_their_own_salary(spark):
     assert alone == [None, None, *[pytest.approx(90000)] * 7]
 
 
+def test_copies_and_absurd_salaries_do_not_sway_the_salary_model(spark):
+    records = [(number, "70000") for number in range(300)]
+    records += [(1000, "30000")] * 300 + [(number, "1e15") for number in range(2000, 2100)]
+    rows = [raw_member(i, key, salary=paid) for i, (key, paid) in enumerate(records)]
+    scores = salary.fit_salary(frame(spark, "raw_members", rows)).scores
+    assert all(row.predicted_salary == pytest.approx(70000, rel=0.01) for row in scores.collect())
+
+
 def test_the_forecast_beats_last_year(spark, large_sample):
     table = queries.flight_forecast(spark, large_sample).toPandas()
     error = (table.forecast_flights - table.actual_flights).abs().sum()
@@ -174,6 +182,8 @@ def test_uplift_finds_a_planted_effect(spark):
     assert len(kinds) == 4
     for kind in kinds:
         assert kind.predicted_uplift == pytest.approx(4 * (kind.loyalty_card == "Gold"), abs=0.6)
+    newcomer = frame(spark, "loaded_members", [member(1, loyalty_card="GOLD")])
+    assert uplift.score_uplift(fitted.model, newcomer).first().predicted_uplift > 3
     gains = dict(rows_of(fitted.evaluate(fitted.scores), "targeted", "observed_uplift"))
     assert gains[True] > gains[False] + 3
 
