@@ -27,6 +27,7 @@ from milekeeper.sources.scratch import scratch_folder
 
 _WHOLE = "whole"
 _PART = "part"
+_COMPACT_EVERY = 32
 _WRITTEN_FOLDER = re.compile(r"(?P<release>\d{8})-[0-9a-f]{12}")
 
 
@@ -126,7 +127,9 @@ class Store:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, once per release, and return them as read back."""
-        return self.write_part(table, rows, part=str(self.release + 1))
+        added = self.write_part(table, rows, part=str(self.release + 1))
+        self._compact(table)
+        return added
 
     def append_split(self, tables: Sequence[str], rows: DataFrame, by: str) -> None:
         """`append` each row to the table that its column `by` names, all in one pass."""
@@ -136,6 +139,7 @@ class Store:
         for table in tables:
             added = {str(self.release + 1): written[table]} if table in written else {}
             self._record(table, rows.drop(by), self._paths(table) | added)
+            self._compact(table)
 
     def write_model(self, name: str, model: PipelineModel) -> None:
         """Replace a fitted model, so that it is published together with its scores and metrics."""
@@ -179,6 +183,22 @@ class Store:
         ]
         return [self._resolve(path) for path in written if path not in used]
 
+    def _compact(self, table: str) -> None:
+        """Keep a table that is appended to for months from ending up in countless small files.
+
+        Every 32nd release rewrites the last 32 appends as one, every 1,024th the last 1,024, and
+        so on. A row is therefore rewritten only a few times in its life.
+        """
+        release, span = self.release + 1, 1
+        while release % (span * _COMPACT_EVERY) == 0:
+            span *= _COMPACT_EVERY
+        recent = [part for part in self.parts(table) if int(part) > release - span]
+        if len(recent) > 1:
+            rows = self.read(table, recent)
+            for part in recent:
+                del self._paths(table)[part]
+            self.write_part(table, rows, str(release))
+
     def _record(self, table: str, rows: DataFrame, parts: dict, format_: str = "parquet") -> None:
         self._tables[table] = {"format": format_, "types": dict(rows.dtypes), "parts": parts}
 

@@ -48,6 +48,16 @@ def test_replacing_parts_leaves_the_others_where_they_are(spark, tmp_path):
     assert (store.folders("t", ["0", "2"]), store.superseded_folders()) == (untouched, [])
 
 
+def test_appends_are_compacted_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("milekeeper.sources.store._COMPACT_EVERY", 2)
+    store = Store(spark, str(tmp_path))
+    for number in range(7):
+        assert rows_of(store.append("t", spark.range(number, number + 1))) == [(number,)]
+        store.publish()
+    assert store.parts("t") == ["4", "6", "7"]
+    assert rows_of(store.read("t")) == [(number,) for number in range(7)]
+
+
 def test_a_copied_store_reads_its_own_files(spark, tmp_path):
     store = Store(spark, str(tmp_path / "old"))
     store.write("t", spark.range(3))

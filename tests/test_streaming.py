@@ -50,6 +50,7 @@ def interrupted(spark, tmp_path_factory):
     def run_all(ending):
         with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
             patch.setattr(Store, "publish", ending)
+            patch.setattr("milekeeper.sources.store._COMPACT_EVERY", 2)
             return {name: pool.submit(run, name) for name in STREAMS}
 
     for delivery, endings in enumerate([[publish], [stop_before, stop_after], [publish]]):
