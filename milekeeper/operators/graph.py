@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.operators.joins import balanced_join, lookup
+from milekeeper.operators.sizes import fits_broadcast
 from milekeeper.sources.scratch import stage, stage_and_measure
 
 _JUMPS_PER_PASS = 3
@@ -65,9 +66,20 @@ def connected_components(links: DataFrame) -> DataFrame:
             edges = edges.drop("node").withColumnRenamed("component", end)
         edges, size = _distinct_edges(edges)
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merged in reversed(merges):
-        labels = lookup(merged, labels.toDF("component", "later"), "component")
+    return _composed(merges) if merges else edges.toDF("node", "component")
+
+
+def _composed(merges: list[DataFrame]) -> DataFrame:
+    """Where a series of ever smaller merges takes each node of the first.
+
+    Large merges are composed from the small end, so that each is shuffled only once. Once they are
+    small enough to broadcast, all that remain are applied in one go.
+    """
+    labels, *later = merges
+    if later and not fits_broadcast(later[0]):
+        later = [_composed(later)]
+    for merged in later:
+        labels = lookup(labels, merged.toDF("component", "later"), "component")
         labels = labels.selectExpr("node", "coalesce(later, component) AS component")
     return labels
 

@@ -44,6 +44,14 @@ def keyed_activity(raw: DataFrame, *columns: str) -> DataFrame:
     return null_negatives(records, [name for name in columns if name in MEASURES])
 
 
+def possible_negatives(raw: DataFrame) -> DataFrame:
+    """The raw rows with every measure blanked that has no minus sign.
+
+    For jobs that only count negative measures, this saves parsing nearly all of them.
+    """
+    return raw.withColumns({m: F.expr(f"if(contains({m}, '-'), {m}, NULL)") for m in MEASURES})
+
+
 def why_unkeyed() -> Column:
     """What a typed row lacks to belong to a member-month, as a reason; null if nothing."""
     missing_key = F.when(F.col(MEMBER).isNull(), "missing_key")

@@ -13,7 +13,7 @@ from milekeeper.operators.changes import changed_cells
 from milekeeper.operators.conversion import clean_strings
 from milekeeper.operators.labels import spelling_table
 from milekeeper.operators.reshape import stack
-from milekeeper.plans.cleaning.activity import activity_records, parse_activity
+from milekeeper.plans.cleaning.activity import activity_records, parse_activity, possible_negatives
 from milekeeper.plans.cleaning.calendar import calendar_records
 from milekeeper.plans.cleaning.dictionary import dictionary_records
 from milekeeper.plans.cleaning.members import (
@@ -46,7 +46,7 @@ _HEAVY_SHARE = 0.0045
 
 _RECORDS = {
     LOYALTY: ("raw_members", member_records),
-    ACTIVITY: ("raw_activity", lambda raw: activity_records(raw, ROW_ID, *MEASURES)),
+    ACTIVITY: ("raw_activity", lambda raw: activity_records(raw, *MEASURES)),
     CALENDAR: ("raw_calendar", calendar_records),
     DICTIONARY: ("raw_dictionary", dictionary_records),
 }
@@ -54,17 +54,23 @@ _RECORDS = {
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before cleaning: the missing or unreadable values of every required column."""
-    return _check(spark, data_dir, constraints.count_missing_values, *_RECORDS)
+    return _check(constraints.count_missing_values, _records(spark, data_dir, *_RECORDS))
 
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before cleaning: the rows with a negative amount, or a cancellation before enrollment."""
-    return _check(spark, data_dir, constraints.count_failed_checks, LOYALTY, ACTIVITY)
+    raw_members, raw_activity = read_tables(spark, data_dir, "raw_members", "raw_activity")
+    records = {
+        LOYALTY: member_records(raw_members),
+        ACTIVITY: activity_records(possible_negatives(raw_activity), ROW_ID, *MEASURES),
+    }
+    return _check(constraints.count_failed_checks, records)
 
 
 def check_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before cleaning: the values too long or too large for their typed columns."""
-    return _check(spark, data_dir, constraints.count_exceeded_bounds, LOYALTY, ACTIVITY, DICTIONARY)
+    records = _records(spark, data_dir, LOYALTY, ACTIVITY, DICTIONARY)
+    return _check(constraints.count_exceeded_bounds, records)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +82,7 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
         CALENDAR: calendar_records(raw("raw_calendar")),
         DICTIONARY: dictionary_records(raw("raw_dictionary")),
     }
-    found = {t.name: constraints.count_key_conflicts(rows, t) for t, rows in keys.items()}
-    return stack(found, "table_name")
+    return _check(constraints.count_key_conflicts, keys)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,15 +206,17 @@ def activity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.activity_outliers(read_table(spark, data_dir, "loaded_activity"))
 
 
+def _records(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """The typed but unrepaired rows of each table."""
+    return {
+        table: parse(read_table(spark, data_dir, source))
+        for table, (source, parse) in _RECORDS.items()
+        if table in tables
+    }
+
+
 def _check(
-    spark: SparkSession,
-    data_dir: str,
-    count: Callable[[DataFrame, Table], DataFrame],
-    *tables: Table,
+    count: Callable[[DataFrame, Table], DataFrame], records: dict[Table, DataFrame]
 ) -> DataFrame:
-    """Apply one kind of rule to the typed but unrepaired rows of each table."""
-    found = {}
-    for table in tables:
-        source, parse = _RECORDS[table]
-        found[table.name] = count(parse(read_table(spark, data_dir, source)), table)
-    return stack(found, "table_name")
+    """Apply one kind of rule to each table's rows."""
+    return stack({table.name: count(rows, table) for table, rows in records.items()}, "table_name")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from milekeeper.operators.labels import standardize
 from milekeeper.operators.reshape import aggregate
 from milekeeper.operators.sizes import spread
-from milekeeper.plans.cleaning.activity import activity_records, keyed_activity
+from milekeeper.plans.cleaning.activity import activity_records, keyed_activity, possible_negatives
 from milekeeper.schema import ACTIVITY, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
 from milekeeper.sources.scratch import stage, stage_and_measure
@@ -32,7 +32,7 @@ _FLYING = {
 def delivery_audit_writer(raw: DataFrame, folder: str) -> DataStreamWriter:
     """Keep quality counters per delivery day. The aggregation's state is one row per day."""
     counters = aggregate(
-        activity_records(raw, "delivered_at", *MEASURES),
+        activity_records(possible_negatives(raw), "delivered_at", *MEASURES),
         ["date(delivered_at) AS delivery_day"],
         row_count="count(*)",
         missing_keys=f"count_if({MEMBER} IS NULL)",

@@ -139,6 +139,15 @@ def test_a_run_resumes_after_a_stop_and_notices_changed_input(spark, tmp_path, m
     assert [longest_distance(), releases()] == [2700, [2, 2, 2]]
 
 
+@pytest.mark.parametrize("name", ["cohort_churn", "member_summary"])
+def test_the_command_line_publishes_any_job(spark, awkward, tmp_path, capsys, name):
+    cli.main(["job", name, awkward, "--output", str(tmp_path)])
+    published = Store(spark, str(tmp_path))
+    assert_same_rows(published.read(name).collect(), expected(awkward, name).fetchall())
+    cli.main(["show", str(tmp_path)])
+    assert published.folders(name)[0] in capsys.readouterr().out
+
+
 def test_the_command_line_loads_merges_and_reports(spark, clean, tmp_path, capsys):
     tables, reports = str(tmp_path / "tables"), str(tmp_path / "reports")
     newer = write_csv_files(tmp_path / "raw", activity="5,2019,7,3,7777,0,0,0\n")
