@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milekeeper.errors import SchemaError
+from milekeeper.functions import csv_text
 from milekeeper.functions.cells import ISO_DATE
-from milekeeper.functions.csv_text import cells, standard_column_name, standard_name
 from milekeeper.operators.conversion import evaluate_once, normalize_headers
 from milekeeper.operators.ranks import POSITION_BITS
 from milekeeper.operators.sizes import estimated_bytes, spread
@@ -71,7 +71,7 @@ def locate_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> lis
         found = found or [
             name
             for name, header in headers.items()
-            if set(feed.headers) <= set(map(standard_column_name, header))
+            if set(feed.headers) <= set(map(csv_text.standard_column_name, header))
         ]
         if len(found) != 1:
             wanted = f"one {feed.name} input with the columns {', '.join(feed.headers)}"
@@ -84,7 +84,8 @@ def read_feed(spark: SparkSession, path: str, feed: Feed, ordered: bool = True)
     """A feed's CSV files as text columns under the feed's own names.
 
     Headers may be spelled freely, but alike in all files. A missing column is an error and extra
-    ones are left out. If `ordered`, `row_id` follows the file names and then each file's records.
+    ones are left out, as are a record's surplus cells; its absent ones are null. If `ordered`,
+    `row_id` follows the file names and then each file's records.
     """
     scan = normalize_headers(_scan(spark, path))
     require_columns(scan, feed.headers, path)
@@ -136,13 +137,19 @@ def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
 
 def _scan_by_lines(spark: SparkSession, path: str, names: list[str], feed: Feed) -> DataFrame:
     """The feed with `row_id`, for files that `_scan` cannot read in parallel or unchanged."""
-    records = read_records(spark, path).withColumn("cells", cells(F.col("record")))
-    other_header = F.transform("cells", standard_name) != F.lit(names)
-    if not records.where("is_header").where(other_header).isEmpty():
+    records, record = read_records(spark, path), F.col("record")
+    header = csv_text.cells(csv_text.without_byte_order_mark(record))
+    is_different = F.transform(header, csv_text.standard_name) != F.lit(names)
+    if not records.where("is_header").where(is_different).isEmpty():
         raise SchemaError(f"the files in {path} have different headers")
+
+    cells = F.when(~record.contains('"') | csv_text.is_well_formed(record), csv_text.cells(record))
+    complaint = F.format_string("%s has a stray quote in line %d", F.lit(path), ROW_ID)
+    data = records.where("NOT is_header").select(
+        ROW_ID, cells.otherwise(F.raise_error(complaint)).alias("cells")
+    )
     columns = [
         f"nullif(get(cells, {names.index(header)}), '') AS {column}"
         for header, column in zip(feed.headers, feed.columns)
     ]
-    data = evaluate_once(records.where("NOT is_header").select(ROW_ID, "cells"))
-    return evaluate_once(data.selectExpr(ROW_ID, *columns))
+    return evaluate_once(evaluate_once(data).selectExpr(ROW_ID, *columns))

@@ -5,6 +5,8 @@ import io
 import random
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from milekeeper.errors import IntegrityError, SchemaError
 from milekeeper.plans.intake import files, queries
@@ -57,7 +59,7 @@ def test_a_feed_keeps_its_cells_and_order_across_files(request, session, tmp_pat
 @pytest.mark.parametrize("session", ["spark", "tiny_splits"])
 def test_a_file_may_end_its_records_with_crlf(request, session, tmp_path):
     records = random_records(200, 3, seed=1)
-    text = as_csv([["Table", "Field", "Description"], *records], "\r\n")
+    text = '\ufeff"Table",Field,Description\r\n' + as_csv(records, "\r\n")
     (tmp_path / "large.csv").write_bytes(text.encode())
     feed = read_feed(request.getfixturevalue(session), str(tmp_path), DICTIONARY_FEED)
     assert [[cell or "" for cell in row[1:]] for row in rows_of(feed)] == records
@@ -69,6 +71,21 @@ def test_a_large_file_with_an_unclosed_quote_fails(tiny_splits, tmp_path):
         read_feed(tiny_splits, str(tmp_path), DICTIONARY_FEED)
 
 
+def test_two_stray_quotes_do_not_swallow_the_lines_between(tiny_splits, tmp_path):
+    stray = 'a,b,5" nail\n' + "a,b,c\n" * 200
+    (tmp_path / "stray.csv").write_text("Table,Field,Description\n" + stray * 2)
+    with pytest.raises(PySparkException, match="stray quote in line 2"):
+        read_feed(tiny_splits, str(tmp_path), DICTIONARY_FEED)
+
+
+@pytest.mark.parametrize("session", ["spark", "tiny_splits"])
+def test_files_with_their_columns_in_different_orders_fail(request, session, tmp_path):
+    (tmp_path / "a.csv").write_text("Table,Field,Description\n" + "a,b,c\n" * 400)
+    (tmp_path / "b.csv").write_text("Field,Table,Description\nb,a,c\n")
+    with pytest.raises((SchemaError, Py4JJavaError), match="header"):
+        read_feed(request.getfixturevalue(session), str(tmp_path), DICTIONARY_FEED)
+
+
 def test_a_feed_without_one_of_its_columns_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Table,Field\nTrips,Member\n")
     with pytest.raises(SchemaError, match="description"):
