@@ -1,6 +1,7 @@
 """Following links between integer keys, in a number of passes logarithmic in the longest path.
 
-Every pass is staged, so the lineage stays short and a lost executor costs part of one pass.
+Every pass is staged, so the lineage stays short and a lost executor costs part of one pass. Only
+the result stays in scratch space.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milekeeper.operators.joins import balanced_join, lookup
 from milekeeper.operators.sizes import fits_broadcast
-from milekeeper.sources.scratch import stage, stage_and_measure
+from milekeeper.sources.scratch import stage, stage_and_measure, temporary_staging
 
 _JUMPS_PER_PASS = 3
 
@@ -22,6 +23,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     leads into a cycle has no final target. Each pass lets every open path jump along the paths
     found so far, which multiplies its reach.
     """
+    with temporary_staging(links.sparkSession) as keep:
+        return keep(_jumped_to_ends(links))
+
+
+def _jumped_to_ends(links: DataFrame) -> DataFrame:
     paths = stage(links.selectExpr("source", "target", "1L AS hops", "false AS ended"))
     reach = 1
     while True:
@@ -56,17 +62,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Todor, "In-database connected component analysis", 2020): each pass merges every node with a
     neighbour chosen by hash, so the graph shrinks geometrically whatever its shape or numbering.
     """
-    merges = []
-    edges, size = _distinct_edges(links)
-    while size:
-        merged = stage(_leaders(edges, seed=len(merges)))
-        merges.append(merged)
-        for end in ("source", "target"):
-            edges = balanced_join(edges.withColumnRenamed(end, "node"), merged, "node")
-            edges = edges.drop("node").withColumnRenamed("component", end)
-        edges, size = _distinct_edges(edges)
-
-    return _composed(merges) if merges else edges.toDF("node", "component")
+    with temporary_staging(links.sparkSession) as keep:
+        merges = []
+        edges, size = _distinct_edges(links)
+        while size:
+            merged = stage(_leaders(edges, seed=len(merges)))
+            merges.append(merged)
+            for end in ("source", "target"):
+                leaders = merged.toDF(end, f"{end}_leader")
+                edges = balanced_join(edges, leaders, end)
+            edges = edges.selectExpr("source_leader AS source", "target_leader AS target")
+            edges, size = _distinct_edges(edges)
+
+        return keep(_composed(merges) if merges else edges.toDF("node", "component"))
 
 
 def _composed(merges: list[DataFrame]) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.operators.sizes import fits_broadcast
 from milekeeper.sources.scratch import stage
 
-# At most this many keys are treated as hot, which bounds the list of them and their copies.
-_MAX_HOT_KEYS = 1000
+# A key is cut into pieces of a quarter of a partition, since the pieces are placed by hash.
+_PIECES_PER_PARTITION = 4
 
-# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-_MIN_SALTS = 512
+# Bounds the number of hot keys. Smaller imbalances are left to adaptive execution.
+_MAX_PIECES = 10_000
+_MIN_PIECE_ROWS = 50
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -28,22 +31,41 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
     """An inner, left, semi or anti join in which no hot key of `rows` ends up in a single task.
 
     A table within the session's broadcast limit is broadcast, and the rows do not move. Beyond it,
-    the rows of each hot key are spread over all partitions by a hash of their content, and that
-    key's table rows are copied to all of them. The key must not be collated.
+    the rows of each hot key are spread over as many salts as its share calls for, and that key's
+    table rows are copied to all of them. The salt is a hash of the whole row, so that a retried
+    task deals alike; rows that could be identical should carry an id. The key must not be collated.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
+    salts_by_hash = _salts_of_hot_keys(rows, key)
+    if not salts_by_hash:
+        return rows.join(table, key, how)
+
+    hashed = F.xxhash64(key)
+    salt_counts = F.map_from_arrays(F.lit(list(salts_by_hash)), F.lit(list(salts_by_hash.values())))
+    salts = F.when(hashed.isin(list(salts_by_hash)), salt_counts[hashed]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+    """The number of pieces for each key that needs several, by the key's hash.
+
+    A sketch names the keys that may be hot, and an exact count of just those settles it.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = 1 / min(4 * partitions, _MAX_HOT_KEYS)
-    hot_hashes = rows.select(F.xxhash64(key).alias("hash")).freqItems(["hash"], share).first()[0]
-    is_hot = F.xxhash64(key).isin(hot_hashes)
-
-    salt_count = max(4 * partitions, _MIN_SALTS)
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salt_count))).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, salt_count - 1).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(salts))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    pieces = min(_PIECES_PER_PARTITION * partitions, _MAX_PIECES)
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    suspects = hashes.freqItems(["hash"], 1 / pieces).first()[0]
+    if not suspects:
+        return {}
+    suspect = F.expr(f"if(hash IN ({', '.join(f'{value}L' for value in suspects)}), hash, NULL)")
+    counts = dict(hashes.groupBy(suspect).count().collect())
+    piece = max(sum(counts.values()) / pieces, _MIN_PIECE_ROWS)
+    counts.pop(None, None)
+    return {value: math.ceil(count / piece) for value, count in counts.items() if count > piece}
 
 
 def unmatched(reduced: DataFrame, others: DataFrame, key: str) -> DataFrame:

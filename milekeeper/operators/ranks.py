@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milekeeper.operators.joins import balanced_join, lookup
+from milekeeper.operators.sizes import broadcast_if_small
 from milekeeper.sources.scratch import stage, stage_and_measure
 
 # The number of distinct values that one task is asked to sort.
@@ -111,7 +112,7 @@ def with_position(rows: DataFrame, *order) -> tuple[DataFrame, int]:
     numbered = numbered.withColumn("_partition", F.shiftright("_id", POSITION_BITS))
     last_position = F.sum(F.count("*")).over(Window.orderBy("_partition"))
     shifts = numbered.groupBy("_partition").agg((last_position - F.max("_id")).alias("_shift"))
-    positioned = numbered.join(F.broadcast(shifts), "_partition")
+    positioned = numbered.join(broadcast_if_small(stage(shifts)), "_partition")
     return positioned.selectExpr(*rows.columns, "_id + _shift AS position"), size
 
 

@@ -21,6 +21,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the rows for broadcast if they fit; otherwise a join shuffles them as usual."""
+    return rows.hint("broadcast") if fits_broadcast(rows) else rows
+
+
 def spread(scan: DataFrame, *by: str, splittable: bool = True) -> DataFrame:
     """Deal a scan's rows out to all cores if its files are too few and small to occupy them.
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,13 +23,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """An unused path for intermediate files, which go with the enclosing `temporary_staging`."""
+    return f"{_work_folder.get() or _scratch_root(spark)}/staged-{uuid4().hex}"
+
+
 @contextmanager
-def temporary_staging(spark: SparkSession) -> Iterator[None]:
-    """Remove what is staged inside the block when it ends. For work whose results are published."""
+def temporary_staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what is staged inside the block when it ends.
+
+    Yields a function that stages a result outside the block, so that it outlives the rest.
+    """
+    outside = copy_context()
     with Location(spark, _scratch_root(spark)).temporary_subfolder() as folder:
         outer = _work_folder.set(folder)
         try:
-            yield
+            yield lambda rows: outside.run(stage, rows)
         finally:
             _work_folder.reset(outer)
 
@@ -38,10 +48,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet copy can be read column by column and tells Spark its true size.
     """
-    spark = rows.sparkSession
-    folder = f"{_work_folder.get() or _scratch_root(spark)}/staged-{uuid4().hex}"
+    folder = staging_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def stage_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
@@ -64,5 +73,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milekeeper-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder().name
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder under a local master, and goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="milekeeper-", ignore_cleanup_errors=True)
