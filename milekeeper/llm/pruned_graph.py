@@ -16,6 +16,9 @@ _BATCH = 256
 # Searches start from the best of the first points, so that no dense cluster can trap them all.
 _ENTRIES = 32
 
+# A beam is flooded if its last three quarters lie within this factor of each other in distance.
+_FLAT_BEAM = 1.01
+
 # A beam entry is one integer: the bits of the distance, the point, and whether it was expanded.
 _VACANT = np.int64(2**63 - 1)
 
@@ -46,9 +49,20 @@ def build_graph(points: np.ndarray, degree: int, width: int, relaxation: float)
 def beam_search(
     points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
 ) -> np.ndarray:
-    """The `width` nearest points that each query finds, nearest first."""
-    batches = (queries[start : start + _BATCH] for start in range(0, len(queries), _BATCH))
-    return np.vstack([_search_batch(points, edges, batch, width)[0] for batch in batches])
+    """The `width` nearest points that each query finds, nearest first.
+
+    A tight cluster can fill a beam with points that are all about equally far, and so push out
+    every path to something nearer. Such a query searches again with a wider beam.
+    """
+    beams = []
+    for batch in np.split(queries, range(_BATCH, len(queries), _BATCH)):
+        beam, _ = _search_batch(points, edges, batch, width)
+        early, last = (np.linalg.norm(points[beam[:, i]] - batch, axis=1) for i in (width // 4, -1))
+        flooded = (beam[:, -1] >= 0) & (last < _FLAT_BEAM * early)
+        if flooded.any():
+            beam[flooded] = beam_search(points, edges, batch[flooded], 4 * width)[:, :width]
+        beams.append(beam)
+    return np.vstack(beams)
 
 
 def robust_prune(

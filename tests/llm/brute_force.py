@@ -81,7 +81,7 @@ def tokens(text):
 
 
 def unigram_scores(texts, training_texts):
-    """For each id, its tokens, those seen in training, and the add-0.1 unigram log10 probability."""
+    """For each id, its tokens, those seen in training, and the add-0.1 unigram score."""
     counts = Counter(token for text in training_texts for token in tokens(text))
     total = counts.total() + 0.1 * (len(counts) + 1)
     seen = {doc_id: [counts[token] for token in tokens(text)] for doc_id, text in texts.items()}
