@@ -19,6 +19,8 @@ from milekeeper.sources.scratch import stage, temporary_staging
 _WORK_SETTINGS = {
     # Each step ends in a staged table, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Hot join keys are split between tasks, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -44,7 +44,7 @@ from milekeeper.sources.scratch import stage_and_measure
 # The token that ends every text. It is also the context of a text's first word.
 END = np.uint64(0)
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 5 * 2**20
 
 # A word or pair is common if it has more than this share of the tokens, which bounds their number.
 _COMMON_SHARE = 2.0**-19

@@ -140,3 +140,5 @@ def _batched(packets: Iterable[Packet]) -> Iterator[pa.RecordBatch]:
             waiting, size = [], 0
     if waiting:
         yield pa.RecordBatch.from_pylist(waiting, _SCHEMA)
+    # Workers are reused, and would otherwise each hold on to the most that they ever needed.
+    pa.default_memory_pool().release_unused()

@@ -50,12 +50,12 @@ _SAMPLES_PER_BUCKET = 32
 _MIN_PASSES = 3
 _MIN_BUCKETS_PER_PASS, _MAX_BUCKETS_PER_PASS = 16, 2**18
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 5 * 2**20
 _WINDOWS_PER_STEP = 2**15
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, bucket_size: int = 250_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, bucket_size: int = 125_000) -> DataFrame:
     """Cut out each byte covered by `length` bytes that also occur in a document with a smaller id.
 
     Returns `doc_id`, `n_bytes`, the maximal `removed` byte spans in order (`end` exclusive) and the
@@ -68,9 +68,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_size: int = 250_000
     docs = unique_rows(docs.select("doc_id", "text")).selectExpr(
         "bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text"
     )
-    spans = broadcast_if_small(repeated_spans(docs, length, bucket_size))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut_out, schema)
+    with workspace(docs.sparkSession) as keep:
+        spans = broadcast_if_small(repeated_spans(docs, length, bucket_size))
+        return keep(docs.join(spans, "doc_id", "left").mapInArrow(_cut_out, schema))
 
 
 def repeated_spans(docs: DataFrame, length: int, bucket_size: int) -> DataFrame:
