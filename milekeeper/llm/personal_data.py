@@ -93,7 +93,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     def spans(column: pa.Array) -> pa.Array:
         return pa.array([model.spans(text.as_py()) for text in column], pa.list_(_SPAN))
 
-    return texts(docs).select("doc_id", spans("text").alias("spans"))
+    with workspace(docs.sparkSession) as keep:
+        return keep(texts(docs).select("doc_id", spans("text").alias("spans")))
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -117,7 +117,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = model.machine.probability(present).round(12)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-    return texts(docs).mapInArrow(score, "doc_id long, score double")
+    with workspace(docs.sparkSession) as keep:
+        return keep(texts(docs).mapInArrow(score, "doc_id long, score double"))
 
 
 def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
