@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from milekeeper.functions.cells import ISO_DATE
 from milekeeper.jobs import folder_jobs
 from milekeeper.plans.loading.end_to_end import raw_to_reports
-from milekeeper.plans.loading.export import clean_and_export, read_extract
+from milekeeper.plans.loading.export import clean_and_export, open_extract, read_extract
 from milekeeper.plans.loading.load import NAMESPACE, load_tables
-from milekeeper.plans.loading.warehouse import publish_tables, read_stored
+from milekeeper.plans.loading.warehouse import publish_tables, query_tables, read_stored
 from milekeeper.plans.maintenance import merge
 from milekeeper.plans.reports.suite import publish_reports
 from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, LOYALTY, MEMBER_FEED
@@ -38,7 +38,7 @@ def _report(spark: SparkSession, table_folder: str, output_folder: str) -> DataF
 def _merge(spark: SparkSession, input_folder: str, table_folder: str) -> DataFrame:
     store = Store(spark, table_folder)
     merge.start_monthly_trend(store)
-    extract = read_extract(spark, input_folder, (MEMBER_FEED, ACTIVITY_FEED))
+    extract = read_extract(open_extract(spark, input_folder, (MEMBER_FEED, ACTIVITY_FEED)))
     movements = merge.refresh_monthly_trend(store, merge.merge_extract(store, *extract))
     publish_tables(store)
     return movements
@@ -80,10 +80,12 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", load_tables, "load clean CSV into tables", "clean_folder", "table_folder")
     add("report", _report, "publish the standard reports", "table_folder", "output_folder")
     add("merge", _merge, "merge newer raw CSV into tables", "input_folder", "table_folder")
+    add("sql", query_tables, "answer SQL over loaded tables", "table_folder", "statement")
     for options in (run, clean):
         options.add_argument("--date-pattern", default=ISO_DATE, help="of the calendar's dates")
     for options in (run, load):
         options.add_argument("--namespace", default=NAMESPACE, help="of the tables in the catalog")
+    clean.add_argument("--extra-calendar-columns", action="store_true", help="pass them on")
     load.add_argument("--strict", action="store_true", help="fail if any row is refused")
 
     show = add("show", _show, "list what an output folder holds, or print a table", "folder")

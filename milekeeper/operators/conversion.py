@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +39,18 @@ def convert(rows: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> Da
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Give every column its standard name. A name that comes out empty or twice is an error."""
-    headers = rows.columns
+    """Give every column its standard name."""
+    return rows.toDF(*standard_names(rows.columns))
+
+
+def standard_names(headers: Sequence[str]) -> list[str]:
+    """The standard name of each header. A name that comes out empty or twice is an error."""
     names = [standard_column_name(header) for header in headers]
     uses = Counter(names)
     unusable = [header for header, name in zip(headers, names) if not name or uses[name] > 1]
     if unusable:
         raise SchemaError(f"headers without a usable name of their own: {unusable}")
-    return rows.toDF(*names)
+    return names
 
 
 def clean_strings(rows: DataFrame) -> DataFrame:

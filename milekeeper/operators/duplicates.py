@@ -15,7 +15,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the lowest `order` for each key. Null keys equal each other."""
     others = [name for name in rows.columns if name not in keys]
     firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return firsts.selectExpr(*[name if name in keys else f"_first.{name}" for name in rows.columns])
+    return firsts.selectExpr(
+        *[name if name in keys else f"_first.`{name}`" for name in rows.columns]
+    )
 
 
 def flag_repeats(

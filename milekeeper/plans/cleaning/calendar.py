@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from milekeeper.functions import cells
@@ -11,17 +13,22 @@ from milekeeper.schema import CALENDAR, CALENDAR_FEED, ROW_ID
 from milekeeper.sources.tables import require_columns
 
 
-def calendar_records(raw: DataFrame, pattern: str = cells.ISO_DATE) -> DataFrame:
-    """Every raw row with its four dates parsed, null where unreadable."""
+def calendar_records(
+    raw: DataFrame, pattern: str = cells.ISO_DATE, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Every raw row with its four dates parsed, null where unreadable, and any `extra` texts."""
     require_columns(raw, CALENDAR_FEED.types, "the calendar feed")
     dates = [
         cells.date(source, pattern).alias(name)
         for source, name in zip(CALENDAR_FEED.columns, CALENDAR.columns)
     ]
-    return evaluate_once(raw.select(ROW_ID, *dates))
+    texts = [cells.text(name).alias(name) for name in extra]
+    return evaluate_once(raw.select(ROW_ID, *dates, *texts))
 
 
-def clean_calendar(raw: DataFrame, pattern: str = cells.ISO_DATE) -> DataFrame:
+def clean_calendar(
+    raw: DataFrame, pattern: str = cells.ISO_DATE, extra: Sequence[str] = ()
+) -> DataFrame:
     """The first row of each readable day. Period starts are taken as sent, never derived."""
-    days = calendar_records(raw, pattern).dropna(subset=list(CALENDAR.key))
+    days = calendar_records(raw, pattern, extra).dropna(subset=list(CALENDAR.key))
     return keep_first(days, CALENDAR.key, ROW_ID).drop(ROW_ID)

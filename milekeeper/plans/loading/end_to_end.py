@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milekeeper.functions.cells import ISO_DATE
 from milekeeper.operators.reshape import stack
-from milekeeper.plans.loading.export import clean_and_export
+from milekeeper.plans.loading.export import export_extract, open_extract, read_extract
 from milekeeper.plans.loading.load import NAMESPACE, load_tables
 from milekeeper.plans.loading.warehouse import read_stored, refresh_catalog
 from milekeeper.plans.reports.suite import REPORTS, read_reports, write_reports
-from milekeeper.schema import ACTIVITY, FEEDS, LOYALTY
-from milekeeper.sources.csv import locate_feeds
-from milekeeper.sources.lines import fingerprint
+from milekeeper.schema import ACTIVITY, LOYALTY
+from milekeeper.sources.scratch import temporary_staging
 from milekeeper.sources.store import Store
 
 
@@ -31,12 +30,16 @@ def raw_to_reports(
     """
     clean, tables, reports = (f"{output_folder}/{name}" for name in ("clean", "tables", "reports"))
 
-    content = fingerprint(spark, locate_feeds(spark, input_folder, FEEDS))
-    source = f"files {content} dated {date_pattern}"
-    if not _is_made_from(Store(spark, clean), source):
-        clean_and_export(spark, input_folder, clean, date_pattern, source)
+    with temporary_staging(spark):
+        extract, exported = open_extract(spark, input_folder), Store(spark, clean)
+        content = concurrently(spark, *[files.fingerprint for files in extract.values()])
+        source = f"files {' '.join(content)} dated {date_pattern}"
+        if _is_made_from(exported, source):
+            exported.install_exports()
+        else:
+            export_extract(exported, read_extract(extract), date_pattern, source)
 
-    source += f", cleaned in release {Store(spark, clean).release} for {namespace}"
+    source += f", cleaned in release {exported.release} for {namespace}"
     if _is_made_from(Store(spark, tables), source):
         refresh_catalog(Store(spark, tables))
     else:

@@ -19,6 +19,7 @@ from milekeeper.schema import (
     ACTIVITY,
     ACTIVITY_FEED,
     CALENDAR,
+    CALENDAR_FEED,
     DICTIONARY,
     FEEDS,
     LOYALTY,
@@ -28,6 +29,7 @@ from milekeeper.schema import (
 )
 from milekeeper.session import concurrently
 from milekeeper.sources.csv import locate_feeds, read_feed
+from milekeeper.sources.lines import CsvFiles
 from milekeeper.sources.scratch import stage, temporary_staging
 from milekeeper.sources.store import Store
 
@@ -37,34 +39,54 @@ def clean_and_export(
     input_folder: str,
     output_folder: str,
     date_pattern: str = ISO_DATE,
-    source: str | None = None,
+    extra_calendar_columns: bool = False,
 ) -> DataFrame:
     """Clean the extract in one folder, publish it in another, and return each table's row count.
 
-    The five outputs replace earlier ones together, and only once all are written. `source`
-    identifies the input for later runs that want to know whether it has changed.
+    The five outputs are the folders `<output_folder>/<table>`. They replace earlier ones only once
+    all are written. Further columns of the calendar are passed on if `extra_calendar_columns`.
     """
-    store = Store(spark, output_folder)
     with temporary_staging(spark):
-        outputs = clean_extract(*read_extract(spark, input_folder), date_pattern)
-        counts = concurrently(spark, *[partial(store.write_csv, *item) for item in outputs.items()])
-    row_counts = {name: count for name, count in zip(outputs, counts) if name != AUDIT}
-    store.publish(source=source, row_counts=row_counts)
+        raw = read_extract(open_extract(spark, input_folder), extra_calendar_columns)
+        row_counts = export_extract(Store(spark, output_folder), raw, date_pattern)
 
     pairs = F.create_map(*[F.lit(value) for pair in row_counts.items() for value in pair])
     pairs = pairs.cast("map<string, bigint>")
     return spark.range(1).select(F.explode(pairs).alias("table_name", "row_count"))
 
 
-def read_extract(
+def export_extract(
+    store: Store, raw: Sequence[DataFrame], date_pattern: str, source: str | None = None
+) -> dict[str, int]:
+    """Clean the four raw tables and publish them. `source` identifies the input for later runs."""
+    outputs = clean_extract(*raw, date_pattern)
+    counts = concurrently(
+        store.spark, *[partial(store.write_csv, *item) for item in outputs.items()]
+    )
+    row_counts = {name: count for name, count in zip(outputs, counts) if name != AUDIT}
+    store.publish(source=source, row_counts=row_counts)
+    return row_counts
+
+
+def open_extract(
     spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS
+) -> dict[Feed, CsvFiles]:
+    """The files of each raw CSV input in a folder."""
+    passes = [partial(CsvFiles, spark, path) for path in locate_feeds(spark, folder, feeds)]
+    return dict(zip(feeds, concurrently(spark, *passes)))
+
+
+def read_extract(
+    extract: dict[Feed, CsvFiles], extra_calendar_columns: bool = False
 ) -> list[DataFrame]:
-    """The raw CSV inputs in a folder. Activity is not numbered, since its order does not matter."""
-    reads = [
-        partial(read_feed, spark, path, feed, ordered=feed is not ACTIVITY_FEED)
-        for feed, path in zip(feeds, locate_feeds(spark, folder, feeds))
-    ]
-    return concurrently(spark, *reads)
+    """The raw tables of an extract. Activity is not numbered, since its order does not matter."""
+
+    def read(feed: Feed) -> DataFrame:
+        keep_extra = extra_calendar_columns and feed is CALENDAR_FEED
+        return read_feed(extract[feed], feed, feed is not ACTIVITY_FEED, keep_extra)
+
+    spark = next(iter(extract.values())).spark
+    return concurrently(spark, *[partial(read, feed) for feed in extract])
 
 
 def clean_extract(
@@ -87,10 +109,11 @@ def clean_extract(
     require_parents(activity, members, MEMBER)
 
     audit = cleaning_audit(raw_members, tally, calendar_records(raw_calendar, date_pattern))
+    extra = [name for name in raw_calendar.columns if name not in CALENDAR_FEED.types]
     return {
         LOYALTY.name: members,
         ACTIVITY.name: activity,
-        CALENDAR.name: clean_calendar(raw_calendar, date_pattern),
+        CALENDAR.name: clean_calendar(raw_calendar, date_pattern, extra),
         # In the order sent, because the load keeps the first of two conflicting entries.
         DICTIONARY.name: distinct_entries(raw_dictionary).orderBy(ROW_ID).drop(ROW_ID),
         AUDIT: audit.coalesce(1),

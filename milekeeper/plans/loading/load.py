@@ -14,17 +14,19 @@ from milekeeper.operators.constraints import (
     refuse_repeated_keys,
     value_outcome,
 )
-from milekeeper.operators.conversion import cast_to
 from milekeeper.operators.reshape import aggregate, stack
-from milekeeper.plans.loading.warehouse import publish_tables, read_stored, replace_stored
-from milekeeper.schema import ACTIVITY, CALENDAR, DICTIONARY, LOYALTY, MEMBER, ROW_ID, TABLES, Table
+from milekeeper.plans.loading.warehouse import MONTH_PART, publish_tables, read_stored
+from milekeeper.schema import ACTIVITY, CALENDAR, DICTIONARY, LOYALTY, MEMBER, TABLES, Table
 from milekeeper.session import concurrently
-from milekeeper.sources.csv import read_typed_csv, with_file_order
+from milekeeper.sources.csv import read_typed_csv
+from milekeeper.sources.lines import with_file_order
 from milekeeper.sources.scratch import stage, temporary_staging
-from milekeeper.sources.store import Store
+from milekeeper.sources.store import WHOLE, Store
 
 NAMESPACE = "rewards"
 
+_REFUSED = "refused"
+
 
 def load_tables(
     spark: SparkSession,
@@ -46,9 +48,10 @@ def load_tables(
 
     def load(*tables: Table) -> None:
         for table in tables:
-            files = read_typed_csv(spark, clean.folders(table.name), table.clean_types)
+            further = dict(clean.read(table.name).dtypes[len(table.columns) :])
+            files = read_typed_csv(spark, clean.folders(table.name), table.clean_types | further)
             with temporary_staging(spark):
-                load_table(store, table, with_file_order(files))
+                load_table(store, table, with_file_order(files.select(*table.columns)))
 
     concurrently(
         spark, lambda: load(LOYALTY, ACTIVITY), lambda: load(CALENDAR), lambda: load(DICTIONARY)
@@ -65,17 +68,24 @@ def load_tables(
 def load_table(store: Store, table: Table, rows: DataFrame) -> None:
     """Write the rows that meet a table's rules as that table, and the others as its quarantine.
 
-    Of several acceptable rows with one key, that with the lowest `row_id` is loaded.
+    Of several acceptable rows with one key, that with the lowest `row_id` is loaded. The outcomes
+    are decided in the one pass that writes both kinds of row.
     """
     judged = stage(rows.withColumn(OUTCOME, value_outcome(table)))
     if table is ACTIVITY:
         judged = refuse_orphans(judged, read_stored(store, LOYALTY), MEMBER)
     judged = refuse_repeated_keys(judged, table)
-    concurrently(
-        store.spark,
-        lambda: replace_stored(store, table, cast_to(judged.where(is_loaded()), table.types)),
-        lambda: store.write(f"refused_{table.name}", judged.where(~is_loaded()).drop(ROW_ID)),
+    both = judged.select(
+        *[F.col(name).try_cast(type_).alias(name) for name, type_ in table.types.items()],
+        F.when(~is_loaded(), F.struct(*table.columns, OUTCOME)).alias(_REFUSED),
     )
+    part = f"string({MONTH_PART})" if table is ACTIVITY else f"'{WHOLE}'"
+    store.detach(table.name)
+    store.write_parts(table.name, both, F.expr(f"if({_REFUSED} IS NULL, {part}, '{_REFUSED}')"))
+    refused = store.split_off(table.name, _REFUSED).select(f"{_REFUSED}.*")
+    store.write(f"refused_{table.name}", refused)
+    if not store.parts(table.name):
+        store.write(table.name, store.read(table.name))
 
 
 def count_outcomes(store: Store) -> DataFrame:

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from milekeeper.schema import ACTIVITY, TABLES, Table
-from milekeeper.sources.catalog import register_tables
+from milekeeper.sources.catalog import open_tables, register_tables
 from milekeeper.sources.store import Store
 
 MONTH_PART = "year(activity_date) * 100 + month(activity_date)"
@@ -41,3 +42,23 @@ def refresh_catalog(store: Store) -> None:
     """Register the tables under the namespace that their load recorded, if it recorded one."""
     if namespace := store.notes.get("namespace"):
         register_tables(store, namespace, [table for table in TABLES if table.name in store])
+
+
+def query_tables(spark: SparkSession, table_folder: str, statement: str) -> DataFrame:
+    """Answer SQL over `loyalty`, `activity`, `calendar` and `dictionary` from their folder.
+
+    The names show the latest finished load and stay usable in the session. Text in the result is
+    plain again. Raises `FileNotFoundError` if the folder holds no finished load.
+    """
+    store = Store(spark, table_folder)
+    if not all(table.name in store and f"refused_{table.name}" in store for table in TABLES):
+        raise FileNotFoundError(f"{table_folder} holds no finished load")
+    open_tables(store, TABLES)
+    answer = spark.sql(statement)
+    # Numbered, because a join may return two columns of one name.
+    fields, result = answer.schema, answer.toDF(*map(str, range(len(answer.columns))))
+    columns = [
+        result[i].cast("string") if isinstance(f.dataType, StringType) else result[i]
+        for i, f in enumerate(fields)
+    ]
+    return result.select(*columns).toDF(*fields.names)

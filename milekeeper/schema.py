@@ -78,7 +78,7 @@ class Feed:
 
     name: str
     columns: tuple[str, ...]
-    csv_names: dict[str, str] = field(default_factory=dict)
+    csv_names: dict[str, str] = field(default_factory=dict, hash=False)
 
     @property
     def headers(self) -> list[str]:

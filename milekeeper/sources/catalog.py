@@ -1,17 +1,23 @@
-"""Making published tables available to SQL users under a namespace."""
+"""Making published tables available to SQL users by name.
+
+The names are views, so nothing done through them changes stored data. Their text is collated, so
+that SQL groups and compares labels without regard to case and accents, as the reports do.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from milekeeper.functions.labels import COLLATION
-from milekeeper.schema import Table, ddl
+from milekeeper.schema import Table
 from milekeeper.sources.store import Store
 
 
-def register_tables(store: Store, namespace: str, tables: list[Table]) -> None:
-    """Create the namespace if needed, and point a name in it at each table's published files.
+def register_tables(store: Store, namespace: str, tables: Sequence[Table]) -> None:
+    """Create the namespace if needed, and point a view in it at each table's published files.
 
-    The names are external tables, so replacing one never touches data. Their text is collated, so
-    that SQL groups and compares labels without regard to case and accents, as the reports do.
+    A view is altered in place, so its name never goes missing. A catalog cannot switch several at
+    once; `open_tables` gives a session all tables of one release.
     """
     spark = store.spark
     spark.sql(
@@ -20,13 +26,21 @@ def register_tables(store: Store, namespace: str, tables: list[Table]) -> None:
     )
     for table in tables:
         name = f"{_identifier(namespace)}.{_identifier(table.name)}"
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise FileExistsError(f"{name} is not an external table and will not be replaced")
-            spark.sql(f"DROP TABLE {name}")
-        columns = ddl(table.types | dict.fromkeys(table.texts, f"string COLLATE {COLLATION}"))
-        location = _literal(store.pattern(table.name))
-        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {location}")
+        files = _identifier(store.pattern(table.name))
+        scan = f"SELECT {', '.join(_collated(table))} FROM parquet.{files}"
+        verb = "ALTER VIEW" if spark.catalog.tableExists(name) else "CREATE VIEW IF NOT EXISTS"
+        spark.sql(f"{verb} {name} AS {scan}")
+
+
+def open_tables(store: Store, tables: Sequence[Table]) -> None:
+    """Give the tables of the store's release their plain names, in its session only."""
+    for table in tables:
+        store.read(table.name).selectExpr(*_collated(table)).createOrReplaceTempView(table.name)
+
+
+def _collated(table: Table) -> list[str]:
+    types = table.types | dict.fromkeys(table.texts, f"string COLLATE {COLLATION}")
+    return [f"cast(`{name}` AS {type_}) AS `{name}`" for name, type_ in types.items()]
 
 
 def _identifier(name: str) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +10,11 @@ from pyspark.sql import functions as F
 from milekeeper.errors import SchemaError
 from milekeeper.functions import csv_text
 from milekeeper.functions.cells import ISO_DATE
-from milekeeper.operators.conversion import evaluate_once, normalize_headers
-from milekeeper.operators.ranks import POSITION_BITS
-from milekeeper.operators.sizes import estimated_bytes, spread
+from milekeeper.operators.conversion import evaluate_once, standard_names
 from milekeeper.schema import ROW_ID, Feed, ddl
 from milekeeper.sources.files import Location
-from milekeeper.sources.lines import read_records
+from milekeeper.sources.lines import LINE_BITS, CsvFiles
 from milekeeper.sources.scratch import stage
-from milekeeper.sources.tables import require_columns
 
 # How bulk loaders of SQL databases expect a null to be written.
 NULL_TOKEN = r"\N"
@@ -35,9 +31,6 @@ _TYPED = _DIALECT | {"nullValue": NULL_TOKEN}
 # A file whose cells may hold line breaks is read by one task, so written files are kept short.
 _RECORDS_PER_FILE = 1_000_000
 
-# A raw file larger than this many ordinary splits is read line by line, in parallel.
-_SPLITS_PER_TASK = 2
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write load-ready CSV into a new folder: ISO dates, plain decimals and `\\N` for null."""
@@ -64,7 +57,8 @@ def locate_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> lis
     headers = {}
     if not all(by_name):
         others = [name for name in names if name.lower().endswith(".csv") and name[0] not in "._"]
-        headers = {name: _scan(spark, f"{folder}/{name}").columns for name in others}
+        reader = spark.read.options(**_DIALECT, multiLine=True)
+        headers = {name: reader.csv(f"{folder}/{name}").columns for name in others}
 
     paths = []
     for feed, found in zip(feeds, by_name):
@@ -80,76 +74,47 @@ def locate_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> lis
     return paths
 
 
-def read_feed(spark: SparkSession, path: str, feed: Feed, ordered: bool = True) -> DataFrame:
+def read_feed(
+    files: CsvFiles, feed: Feed, ordered: bool = True, keep_extra: bool = False
+) -> DataFrame:
     """A feed's CSV files as text columns under the feed's own names.
 
-    Headers may be spelled freely, but alike in all files. A missing column is an error and extra
-    ones are left out, as are a record's surplus cells; its absent ones are null. If `ordered`,
-    `row_id` follows the file names and then each file's records.
-    """
-    scan = normalize_headers(_scan(spark, path))
-    require_columns(scan, feed.headers, path)
-    if _has_oversized_file(scan, path) or (ordered and _ends_lines_with_crlf(spark, path)):
-        rows = _scan_by_lines(spark, path, scan.columns, feed)
-        return stage(rows) if ordered else rows.drop(ROW_ID)
-    rows = scan.selectExpr(*[f"`{h}` AS {c}" for h, c in zip(feed.headers, feed.columns)])
-    return stage(with_file_order(rows)) if ordered else spread(rows, splittable=False)
-
-
-def with_file_order(scan: DataFrame) -> DataFrame:
-    """Add `row_id` to a scan of whole files: ascending by file name, then within the file.
+    Files of every size and line ending follow the one strict form of `functions.csv_text`, and a
+    stray or unclosed quote fails the read. Headers may be spelled freely, but must name the same
+    columns in the same order in all files. A missing column is an error. Extra ones are left out
+    unless `keep_extra`, as are a record's surplus cells; its absent ones are null.
 
-    Spark packs files into partitions by size, so its row counter alone does not follow the names.
-    The ids keep their order but not their values between runs; stage the rows to pin them.
+    If `ordered`, `row_id` follows the file names and then each file's records, and the rows are
+    staged, since the cleaners that need an order read them several times.
     """
-    paths = "\n".join(sorted(scan.inputFiles(), key=unquote))
-    # One row per file, which Spark has had to list in one place already.
-    files = scan.sparkSession.range(1).select(
-        F.posexplode(F.split(F.lit(paths), "\n")).alias("_file_no", "_file")
-    )
-    record_no = f"monotonically_increasing_id() & {2**POSITION_BITS - 1}"
-    return (
-        scan.selectExpr("*", "input_file_name() AS _file", f"{record_no} AS _record_no")
-        .join(F.broadcast(files), "_file", "left")
-        .selectExpr(
-            f"shiftleft(bigint(_file_no), {POSITION_BITS}) + _record_no AS {ROW_ID}", *scan.columns
-        )
-    )
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-
-
-def _has_oversized_file(scan: DataFrame, path: str) -> bool:
-    spark = scan.sparkSession
-    limit = _SPLITS_PER_TASK * spark._jconf.filesMaxPartitionBytes()
-    if estimated_bytes(scan) <= limit:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
-
-
-def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
-    """In such files Spark's reader would turn a CRLF inside a cell into a plain line feed."""
-    first = spark.read.text(path, lineSep="\n").first()
-    return first is not None and first.value.endswith("\r")
-
-
-def _scan_by_lines(spark: SparkSession, path: str, names: list[str], feed: Feed) -> DataFrame:
-    """The feed with `row_id`, for files that `_scan` cannot read in parallel or unchanged."""
-    records, record = read_records(spark, path), F.col("record")
-    header = csv_text.cells(csv_text.without_byte_order_mark(record))
-    is_different = F.transform(header, csv_text.standard_name) != F.lit(names)
-    if not records.where("is_header").where(is_different).isEmpty():
-        raise SchemaError(f"the files in {path} have different headers")
-
-    cells = F.when(~record.contains('"') | csv_text.is_well_formed(record), csv_text.cells(record))
-    complaint = F.format_string("%s has a stray quote in line %d", F.lit(path), ROW_ID)
-    data = records.where("NOT is_header").select(
-        ROW_ID, cells.otherwise(F.raise_error(complaint)).alias("cells")
-    )
+    headers, records = files.read()
+    names = _column_names(headers, files.path)
+    if missing := sorted(set(feed.headers) - set(names)):
+        raise SchemaError(f"{files.path} lacks the columns: {', '.join(missing)}")
+    wanted = dict(zip(feed.columns, feed.headers))
+    if keep_extra:
+        wanted |= {name: name for name in names if name not in (*feed.types, *feed.headers)}
+
+    record = F.col("record")
+    is_plain = ~(record.contains('"') | record.contains("\r"))
+    cells = F.when(is_plain | csv_text.is_well_formed(record), csv_text.cells(record))
+    line = F.col(ROW_ID) % 2**LINE_BITS
+    complaint = F.format_string("%s has a stray quote or CR in line %d", F.lit(files.path), line)
+    split = records.select(ROW_ID, cells.otherwise(F.raise_error(complaint)).alias("cells"))
     columns = [
-        f"nullif(get(cells, {names.index(header)}), '') AS {column}"
-        for header, column in zip(feed.headers, feed.columns)
+        f"nullif(get(cells, {names.index(header)}), '') AS `{column}`"
+        for column, header in wanted.items()
     ]
-    return evaluate_once(evaluate_once(data).selectExpr(ROW_ID, *columns))
+    rows = evaluate_once(split).selectExpr(ROW_ID, *columns)
+    return stage(rows) if ordered else evaluate_once(rows.drop(ROW_ID))
+
+
+def _column_names(headers: DataFrame, path: str) -> list[str]:
+    cells = csv_text.cells(csv_text.without_byte_order_mark(F.col("record")))
+    spelled = headers.select(cells.alias("cells"))
+    kinds = spelled.groupBy(
+        F.transform("cells", csv_text.standard_name)
+    ).agg(F.min("cells")).take(2)
+    if len(kinds) > 1:
+        raise SchemaError(f"the files in {path} have different headers")
+    return standard_names(kinds[0][1]) if kinds else []

@@ -40,6 +40,11 @@ class Location:
         if self.exists() or not self._files.rename(pending, self._path):
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a name that is not in use."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target._path.toString())
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new, uniquely named folder in this one, and remove just that when done."""

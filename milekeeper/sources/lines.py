@@ -1,118 +1,231 @@
-"""Text files as numbered lines, read in parallel however large a single file is."""
+"""CSV files as numbered records, read in parallel however large a single file is.
+
+Spark's CSV reader cannot split a file whose cells may hold line breaks, because a split might begin
+inside quotes. Lines can always be split. A record runs over several of them exactly from one line
+with an odd number of quotes, a *toggle*, to the next. So a first pass notes the toggles and a few
+figures per split, and after that only the records that span lines are ever copied or shuffled.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milekeeper.errors import IntegrityError
+from milekeeper.functions import csv_text
 from milekeeper.operators.changes import checksum
-from milekeeper.operators.ranks import POSITION_BITS, with_position
 from milekeeper.operators.reshape import aggregate
 from milekeeper.schema import ROW_ID
 from milekeeper.sources.scratch import stage, stage_and_measure
 
-# Two quotes this many lines apart are not one cell. Reading fails rather than gather it all.
-_MAX_RECORD_LINES = 1_000_000
+# A row id is the file's number above this many bits of line number.
+LINE_BITS = 38
 
+# A table with a short row per file, split or continued line is broadcast up to this many rows.
+_BROADCAST_ROWS = 2_000_000
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Each `line` with its `file`, the `split` of the file it lies in, and a `counter`.
+# Rises by one per row within a split, but may start anywhere.
+_COUNTER = f"monotonically_increasing_id() & {2**33 - 1}"
+_IS_BLANK = "line IN ('', chr(13), '\ufeff', '\ufeff' || chr(13))"
+_SO_FAR = "OVER (PARTITION BY file ORDER BY start)"
 
-    The counter rises by one per line within a split, but may start anywhere.
-    """
-    return spark.read.text(list(paths), lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        f"monotonically_increasing_id() & {2**POSITION_BITS - 1} AS counter",
-        "value AS line",
-    )
 
+class CsvFiles:
+    """The files at a path, after the first pass over them."""
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty CSV `record`s of files of any size, with `row_id` and `is_header`.
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        _fix_split_sizes(spark)
+        self.spark, self.path = spark, path
+        self._lines = spark.read.text(path, lineSep="\n").selectExpr(
+            "input_file_name() AS file",
+            "input_file_block_start() AS start",
+            f"{_COUNTER} AS counter",
+            "value AS line",
+        )
+        self._notes, (self._toggles,) = stage_and_measure(_noted(self._lines), "count(toggle)")
+        self._splits, (self._split_count, *headers) = stage_and_measure(
+            _splits(self._notes, _numbered_files(self._lines)),
+            "count(*)",
+            "min(header_hash)",
+            "max(header_hash)",
+        )
+        self._headers_start_alike = headers[0] == headers[1]
+
+    def fingerprint(self) -> str:
+        """A digest of the files' names, lines and line order, whatever their times and splits.
+
+        Each line's hash is weighted by its line number, which is its counter plus a shift.
+        """
+        return checksum(aggregate(self._splits, ["file"], content="sum(weighted + plain * shift)"))
+
+    def read(self) -> tuple[DataFrame, DataFrame]:
+        """The header `record`s in all their spellings, and each data `record` with its `row_id`.
+
+        The ids follow the file names and then the lines. Empty lines are left out. Raises
+        `IntegrityError` if a toggle is not the start or the end of a quoted cell.
+        """
+        single, spanning = self._numbered_lines(), None
+        if self._toggles:
+            single, spanning = self._set_apart(single)
+        single = single.selectExpr(ROW_ID, "header", "line AS record")
+        headers = single.where(f"{ROW_ID} = header")
+        if self._headers_start_alike:
+            headers = headers.limit(1)
+        if spanning is not None:
+            single, headers = single.union(spanning), headers.union(spanning)
+
+        record = "if(endswith(record, chr(13)), left(record, length(record) - 1), record) AS record"
+        data = single.where(f"{ROW_ID} > header AND record NOT IN ('', chr(13))")
+        return headers.where(f"{ROW_ID} = header").selectExpr(record), data.selectExpr(
+            ROW_ID, record
+        )
 
-    Spark's CSV reader cannot split a file whose cells may hold line breaks, because a split might
-    begin inside quotes. Lines can always be split. A record runs over several of them exactly from
-    one line with an odd number of quotes to the next, so only those stretches are shuffled.
-    """
-    lines = _numbered_lines(spark, path)
-    lines = lines.join(_continued_lines(lines, path), ROW_ID, "left")
-    single = lines.where("first_line IS NULL").selectExpr(ROW_ID, "is_header", "line AS record")
-    joined = aggregate(
-        lines.where("first_line IS NOT NULL"),
-        [f"first_line AS {ROW_ID}"],
-        is_header="bool_or(is_header)",
-        record=f"array_join(sort_array(collect_list(struct({ROW_ID}, line))).line, chr(10))",
-    )
-    without_return = "if(endswith(record, chr(13)), left(record, length(record) - 1), record)"
-    records = single.unionByName(joined).withColumn("record", F.expr(without_return))
-    return records.where("record <> ''")
+    def _numbered_lines(self) -> DataFrame:
+        splits = self._splits.selectExpr(
+            "xxhash64(file, start) AS split",
+            "first",
+            "last",
+            "base + shift AS shift",
+            "header",
+            "has_breaks",
+        )
+        changed = F.raise_error(F.lit(f"{self.path} has changed while it was read"))
+        row_id = F.when(F.expr("counter BETWEEN first AND last"), F.expr("counter + shift"))
+        return (
+            self._lines.withColumn("split", F.xxhash64("file", "start"))
+            .join(_broadcast_if_few(splits, self._split_count), "split", "left")
+            .select(
+                row_id.otherwise(changed).alias(ROW_ID),
+                F.expr("coalesce(header, 0) AS header"),
+                "has_breaks",
+                "line",
+            )
+        )
 
+    def _set_apart(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The lines that are whole records, and the records that the other lines make up."""
+        continued, size = self._continued_lines()
+        if size <= _BROADCAST_ROWS:
+            lines = lines.join(F.broadcast(continued), ROW_ID, "left")
+        else:
+            doubtful = lines.where("has_breaks").join(continued, ROW_ID, "left")
+            lines = doubtful.unionByName(
+                lines.where("has_breaks IS NOT TRUE"), allowMissingColumns=True
+            )
+        spanning = aggregate(
+            lines.where("first_line IS NOT NULL"),
+            [f"first_line AS {ROW_ID}", "header"],
+            record=f"array_join(sort_array(collect_list(struct({ROW_ID}, line))).line, chr(10))",
+        )
+        return lines.where("first_line IS NULL"), stage(spanning)
+
+    def _continued_lines(self) -> tuple[DataFrame, int]:
+        """Each line of the records that have several, with its `first_line`; and their number."""
+        nth = "toggles_before + row_number() OVER (PARTITION BY file, start ORDER BY toggle)"
+        toggles = (
+            self._notes.where("toggle IS NOT NULL")
+            .join(self._splits, ["file", "start"])
+            .selectExpr("file", "opens", "closes", "base + shift + toggle AS line", f"{nth} AS nth")
+        )
+        stretches = aggregate(
+            toggles,
+            ["file", "(nth + 1) div 2 AS stretch"],
+            first_line="min(line)",
+            last_line="max(line)",
+            is_cell="count(*) = 2 AND bool_and(if(nth % 2 = 1, opens, closes))",
+        )
+        stretches, (size, faults) = stage_and_measure(
+            stretches, "sum(last_line - first_line + 1)", "count_if(NOT is_cell)"
+        )
+        if faults:
+            fault = stretches.where("NOT is_cell").orderBy("first_line").first()
+            line = fault.first_line % 2**LINE_BITS
+            raise IntegrityError(f"{fault.file} has an unclosed or stray quote in line {line}")
+        every_line = f"explode(sequence(first_line, last_line)) AS {ROW_ID}"
+        return stretches.selectExpr(every_line, "first_line"), size
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A digest of the files' names, lines and line order, whatever their times and splits.
 
-    Each line's hash is weighted by its line number. Within a split that number is the counter plus
-    a constant, so one pass can sum by counter and add the constant afterwards.
+def with_file_order(scan: DataFrame) -> DataFrame:
+    """Add `row_id` to a scan of whole files: ascending by file name, then within the file.
+
+    Spark packs files into partitions by size, so its row counter alone does not follow the names.
+    The ids keep their order but not their values between runs; stage the rows to pin them.
     """
-    lines = read_lines(spark, paths).withColumn("hash", F.xxhash64("line").cast("decimal(19,0)"))
-    splits = aggregate(
-        lines,
-        ["file", "split"],
-        lines="count(*)",
-        last="max(counter)",
-        plain="sum(hash)",
-        weighted="sum(hash * counter)",
+    return (
+        scan.selectExpr("*", "input_file_name() AS file", f"{_COUNTER} AS counter")
+        .join(_numbered_files(scan), "file", "left")
+        .selectExpr(f"base + counter AS {ROW_ID}", *scan.columns)
     )
-    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("split")) - F.col("last")
-    shifted = splits.withColumn("shift", shift)
-    return checksum(aggregate(shifted, ["file"], content="sum(weighted + plain * shift)"))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with a gapless `row_id` across the files in name order, `is_header` and `toggles`."""
-    toggles = "contains(line, chr(34)) AND regexp_count(line, chr(34)) % 2 = 1 AS toggles"
-    lines = stage(read_lines(spark, [path]).selectExpr("*", toggles))
-    splits = aggregate(
-        lines,
-        ["file", "split"],
-        lines="count(*)",
-        last="max(counter)",
-        first_text="min(if(line IN ('', chr(13)), NULL, counter))",
-    )
-    in_order = "ORDER BY url_decode(replace(file, '+', '%2B')), split"
-    # One row per split, which Spark has had to plan in one place already.
-    shifts = stage(
-        splits.selectExpr("*", f"sum(lines) OVER ({in_order}) - last AS shift").selectExpr(
-            "file", "split", "shift", "min(first_text + shift) OVER (PARTITION BY file) AS header"
-        )
+def _fix_split_sizes(spark: SparkSession) -> None:
+    """Make both passes cut the files alike, even if executors come or go between them."""
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
+def _noted(lines: DataFrame) -> DataFrame:
+    """A row for each `toggle`, which says if it `opens` or `closes` a cell, and one per split."""
+    line, quote = F.col("line"), F.lit('"')
+    toggles = line.contains('"') & (F.regexp_count(line, quote) % 2 == 1)
+    as_opened = F.concat(csv_text.without_byte_order_mark(line), quote)
+    as_closed = F.concat(quote, line, F.lit("\n"))
+    marked = lines.withColumn("toggle", F.when(toggles, F.col("counter"))).withColumns(
+        {
+            "opens": F.isnotnull("toggle") & csv_text.is_well_formed(as_opened),
+            "closes": F.isnotnull("toggle") & csv_text.is_well_formed(as_closed),
+            "hash": F.xxhash64(line),
+        }
     )
-    return lines.join(F.broadcast(shifts), ["file", "split"]).selectExpr(
-        f"counter + shift AS {ROW_ID}",
-        "counter + shift <=> header AS is_header",
-        "file",
-        "toggles",
-        "line",
+    return aggregate(
+        marked,
+        ["file", "start", "toggle", "opens", "closes"],
+        first="min(counter)",
+        last="max(counter)",
+        first_text=f"min(if({_IS_BLANK}, NULL, counter))",
+        first_hash=f"min_by(hash, if({_IS_BLANK}, NULL, counter))",
+        plain="sum(cast(hash AS decimal(19,0)))",
+        weighted="sum(cast(hash AS decimal(19,0)) * counter)",
     )
 
 
-def _continued_lines(lines: DataFrame, path: str) -> DataFrame:
-    """The `row_id` of every line of a record that has several, with that record's `first_line`."""
-    toggles, _ = with_position(lines.where("toggles").select("file", ROW_ID), ROW_ID)
-    stretches = aggregate(
-        toggles,
-        ["(position + 1) div 2 AS stretch"],
-        first_line=f"min({ROW_ID})",
-        last_line=f"max({ROW_ID})",
-        is_closed="count(*) = 2 AND min(file) = max(file)",
+def _splits(notes: DataFrame, files: DataFrame) -> DataFrame:
+    """Per split: the `shift` from counter to line number, and what comes before it in its file."""
+    splits = aggregate(
+        notes.repartition("file"),
+        ["file", "start"],
+        first="min(first)",
+        last="max(last)",
+        first_text="min(first_text)",
+        first_hash="min_by(first_hash, first_text)",
+        plain="sum(plain)",
+        weighted="sum(weighted)",
+        toggles="count(toggle)",
+    ).selectExpr(
+        "*",
+        f"sum(last - first + 1) {_SO_FAR} - last AS shift",
+        f"sum(toggles) {_SO_FAR} - toggles AS toggles_before",
     )
-    stretches, (unclosed,) = stage_and_measure(
-        stretches, f"count_if(NOT is_closed OR last_line - first_line >= {_MAX_RECORD_LINES})"
+    no_header = 2**LINE_BITS - 1
+    return splits.join(files, "file").selectExpr(
+        "*",
+        f"base + coalesce(min(first_text + shift) OVER (PARTITION BY file), {no_header}) AS header",
+        "min_by(first_hash, first_text + shift) OVER (PARTITION BY file) AS header_hash",
+        "toggles > 0 OR toggles_before % 2 = 1 AS has_breaks",
     )
-    if unclosed:
-        raise IntegrityError(f"{path} has a quote that is stray or never closed")
-    every_line = f"explode(sequence(first_line, last_line)) AS {ROW_ID}"
-    return stage(stretches.selectExpr(every_line, "first_line"))
+
+
+def _numbered_files(scan: DataFrame) -> DataFrame:
+    """Each `file` of Spark's own listing for a scan, with the `base` of its row ids."""
+    files = sorted(scan.inputFiles(), key=unquote)
+    bases = pa.array([number << LINE_BITS for number in range(len(files))], pa.int64())
+    table = pa.table({"file": pa.array(files, pa.string()), "base": bases})
+    return _broadcast_if_few(scan.sparkSession.createDataFrame(table), len(files))
+
+
+def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows

@@ -4,6 +4,9 @@ Spark writes every table into a new folder. Publishing then adds one small file,
 lists the folders which now make up each table. Readers follow the newest release, so a job that
 stops midway leaves the previous state whole and can simply be run again. Nothing is overwritten
 or deleted: `superseded_folders` tells a retention job what it may expire.
+
+CSV is meant for readers who know nothing of releases, so once published it moves to the fixed path
+`<folder>/<table>`. The export that was there is kept in `_exports`.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import json
 import re
 from collections.abc import Iterable, Sequence
 from functools import partial
+from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
@@ -25,8 +29,9 @@ from milekeeper.sources.csv import read_typed_csv, write_csv
 from milekeeper.sources.files import Location
 from milekeeper.sources.scratch import scratch_folder
 
-_WHOLE = "whole"
+WHOLE = "whole"
 _PART = "part"
+_EXPORTS = "_exports"
 _COMPACT_EVERY = 32
 _WRITTEN_FOLDER = re.compile(r"(?P<release>\d{8})-[0-9a-f]{12}")
 
@@ -60,7 +65,7 @@ class Store:
 
     def is_whole(self, table: str) -> bool:
         """Whether the table was written or attached in one piece rather than in named parts."""
-        return _WHOLE in self._paths(table)
+        return WHOLE in self._paths(table)
 
     def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
         """Where a whole table lies, or those of the named parts that it has."""
@@ -68,7 +73,14 @@ class Store:
             raise FileNotFoundError(f"{self.folder} has no published table {table}")
         paths = self._paths(table)
         names = paths if parts is None else [name for name in parts if name in paths]
-        return [self._resolve(paths[name]) for name in names]
+        folders = [self._resolve(paths[name]) for name in names]
+        return [self._resolve(table)] if self._is_installed(table) else folders
+
+    def version(self, *tables: str) -> str:
+        """A name for the present content of some tables, which any write to them changes."""
+        return sha256(
+            json.dumps([self._paths(table) for table in tables]).encode()
+        ).hexdigest()[:16]
 
     def pattern(self, table: str) -> str:
         """One Hadoop path pattern that matches all folders of a table."""
@@ -91,7 +103,7 @@ class Store:
         """Replace a table by these rows, as Parquet, and return them as read back."""
         path = self._new_path(table)
         rows.write.parquet(self._resolve(path))
-        self._record(table, rows, {_WHOLE: path})
+        self._record(table, rows, {WHOLE: path})
         return self.read(table)
 
     def write_all(self, **tables: DataFrame) -> None:
@@ -100,9 +112,9 @@ class Store:
 
     def write_csv(self, table: str, rows: DataFrame) -> int:
         """Replace a table by these rows, as headered CSV, and return the records written."""
-        path, seen = self._new_path(table), Observation()
+        path, seen = self._new_path(_EXPORTS), Observation()
         write_csv(rows.observe(seen, F.expr("count(*) AS records")), self._resolve(path))
-        self._record(table, rows, {_WHOLE: path}, "csv")
+        self._record(table, rows, {WHOLE: path}, "csv")
         return seen.get["records"]
 
     def write_part(self, table: str, rows: DataFrame, part: str) -> DataFrame:
@@ -115,7 +127,7 @@ class Store:
     def write_parts(self, table: str, rows: DataFrame, part: Column) -> list[str]:
         """Add or replace the parts in which the rows fall, and return the names of those parts.
 
-        `part` gives a row's part as a number. Other parts keep their files. Rebalancing gathers
+        `part` gives the name of a row's part. Other parts keep their files. Rebalancing gathers
         each part into few files and still spreads a large one over many tasks.
         """
         path = self._new_path(table)
@@ -145,7 +157,7 @@ class Store:
         """Replace a fitted model, so that it is published together with its scores and metrics."""
         path = self._new_path(name)
         model.save(self._resolve(path))
-        self._tables[name] = {"format": "model", "parts": {_WHOLE: path}}
+        self._tables[name] = {"format": "model", "parts": {WHOLE: path}}
 
     def read_model(self, name: str) -> PipelineModel:
         return PipelineModel.load(self.folders(name)[0])
@@ -153,11 +165,24 @@ class Store:
     def attach(self, table: str, path: str) -> None:
         """Use existing Parquet data as a table, where it lies. It is only ever read."""
         location = Location(self.spark, path).absolute()
-        self._record(table, self.spark.read.parquet(location), {_WHOLE: location})
+        self._record(table, self.spark.read.parquet(location), {WHOLE: location})
+
+    def detach(self, table: str, part: str | None = None) -> None:
+        """Leave a table, or one of its parts, out of the next release. Its files stay."""
+        if part is None:
+            self._tables.pop(table, None)
+        else:
+            self._paths(table).pop(part, None)
 
-    def detach(self, table: str) -> None:
-        """Leave a table out of the next release. Its files stay."""
-        self._tables.pop(table, None)
+    def split_off(self, table: str, name: str) -> DataFrame:
+        """Take the part and the column with this name out of a table, and return that part.
+
+        This is for rows that were only written along with the table to save a second pass.
+        """
+        rows = self.read(table, [name])
+        self.detach(table, name)
+        del self._tables[table]["types"][name]
+        return rows
 
     def publish(self, **notes: Any) -> None:
         """Make all writes visible at once, along with notes for the next job that opens the folder.
@@ -167,6 +192,16 @@ class Store:
         state = {"notes": self.notes | notes, "tables": self._tables}
         self._release_file(self.release + 1).create_text(json.dumps(state, indent=1))
         self.release, self.notes = self.release + 1, state["notes"]
+        self.install_exports()
+
+    def install_exports(self) -> None:
+        """Move published CSV to its fixed path. Call it again if a stop may have cut it short."""
+        for table, entry in self._tables.items():
+            if entry["format"] == "csv" and not self._is_installed(table):
+                fixed = self._location(table)
+                if fixed.exists():
+                    fixed.move_to(self._location(self._new_path(_EXPORTS, self.release)))
+                self._location(entry["parts"][WHOLE]).move_to(fixed)
 
     def superseded_folders(self) -> list[str]:
         """Folders left by earlier releases or by stopped runs, which this release does not use."""
@@ -210,8 +245,15 @@ class Store:
     def _paths(self, table: str) -> dict[str, str]:
         return self._tables[table]["parts"] if table in self else {}
 
-    def _new_path(self, table: str) -> str:
-        return f"{table}/{self.release + 1:08d}-{uuid4().hex[:12]}"
+    def _is_installed(self, table: str) -> bool:
+        entry = self._tables[table]
+        return entry["format"] == "csv" and not self._location(entry["parts"][WHOLE]).exists()
+
+    def _new_path(self, parent: str, release: int | None = None) -> str:
+        return f"{parent}/{release or self.release + 1:08d}-{uuid4().hex[:12]}"
+
+    def _location(self, path: str) -> Location:
+        return Location(self.spark, self._resolve(path))
 
     def _resolve(self, path: str) -> str:
         """Own data is listed relative to the folder, so that the folder can be moved."""

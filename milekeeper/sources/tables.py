@@ -33,6 +33,8 @@ INPUT_TYPES = {
     },
     "loaded_members": LOYALTY.types,
     "loaded_activity": ACTIVITY.types,
+    "pilot_members": LOYALTY.types,
+    "pilot_activity": ACTIVITY.types,
     "key_changes": {"change_id": "bigint", "old_number": "bigint", "new_number": "bigint"},
     "delete_requests": {"request_id": "bigint", MEMBER: "bigint"},
 }

@@ -3,18 +3,20 @@
 import csv
 import io
 import random
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from milekeeper.errors import IntegrityError, SchemaError
 from milekeeper.plans.intake import files, queries
 from milekeeper.plans.loading.roundtrip import export_verified
 from milekeeper.schema import ACTIVITY_FEED, DICTIONARY_FEED, FEEDS
+from milekeeper.sources import lines as line_reader
 from milekeeper.sources import store as stores
 from milekeeper.sources.csv import locate_feeds, read_feed
-from milekeeper.sources.lines import fingerprint
+from milekeeper.sources.lines import CsvFiles
 from milekeeper.sources.store import Store
 from tests.support import frame, member, rows_of, write_tables
 from tests.worked_example import HEADERS
@@ -38,6 +40,10 @@ def random_records(count, width, seed=0):
     ]
 
 
+def read_dictionary(session, folder, **options):
+    return read_feed(CsvFiles(session, str(folder)), DICTIONARY_FEED, **options)
+
+
 def as_csv(records, ending="\n"):
     text = io.StringIO()
     csv.writer(text, lineterminator=ending).writerows(records)
@@ -52,7 +58,7 @@ def test_a_feed_keeps_its_cells_and_order_across_files(request, session, tmp_pat
         rows = [["Extra", "FIELD", " Table", "Description"], *[["x", f, t, d] for t, f, d in part]]
         (tmp_path / name).write_bytes(f"\ufeff{as_csv(rows)}\n".encode())
 
-    feed = read_feed(request.getfixturevalue(session), str(tmp_path), DICTIONARY_FEED)
+    feed = read_dictionary(request.getfixturevalue(session), tmp_path)
     assert [[cell or "" for cell in row[1:]] for row in rows_of(feed)] == records
 
 
@@ -61,35 +67,76 @@ def test_a_file_may_end_its_records_with_crlf(request, session, tmp_path):
     records = random_records(200, 3, seed=1)
     text = '\ufeff"Table",Field,Description\r\n' + as_csv(records, "\r\n")
     (tmp_path / "large.csv").write_bytes(text.encode())
-    feed = read_feed(request.getfixturevalue(session), str(tmp_path), DICTIONARY_FEED)
+    feed = read_dictionary(request.getfixturevalue(session), tmp_path)
     assert [[cell or "" for cell in row[1:]] for row in rows_of(feed)] == records
 
 
-def test_a_large_file_with_an_unclosed_quote_fails(tiny_splits, tmp_path):
-    (tmp_path / "cut.csv").write_text("Table,Field,Description\n" + "a,b,c\n" * 400 + 'a,b,"cut')
-    with pytest.raises(IntegrityError, match="quote"):
-        read_feed(tiny_splits, str(tmp_path), DICTIONARY_FEED)
-
-
-def test_two_stray_quotes_do_not_swallow_the_lines_between(tiny_splits, tmp_path):
-    stray = 'a,b,5" nail\n' + "a,b,c\n" * 200
-    (tmp_path / "stray.csv").write_text("Table,Field,Description\n" + stray * 2)
-    with pytest.raises(PySparkException, match="stray quote in line 2"):
-        read_feed(tiny_splits, str(tmp_path), DICTIONARY_FEED)
-
-
-@pytest.mark.parametrize("session", ["spark", "tiny_splits"])
-def test_files_with_their_columns_in_different_orders_fail(request, session, tmp_path):
-    (tmp_path / "a.csv").write_text("Table,Field,Description\n" + "a,b,c\n" * 400)
-    (tmp_path / "b.csv").write_text("Field,Table,Description\nb,a,c\n")
-    with pytest.raises((SchemaError, Py4JJavaError), match="header"):
-        read_feed(request.getfixturevalue(session), str(tmp_path), DICTIONARY_FEED)
+START = "Table,Field,Description\n" + "a,b,c\n" * 150
+GOOD = [("a", "b", "c")] * 150
+
+# Files in which "|" stands for a CRLF, with the rows or the error that reading them gives.
+AWKWARD_FILES = {
+    "unclosed": ([START + 't,a,"oops\n' + "a,b,c\n" * 3], (IntegrityError, "line 152")),
+    "stray": ([START + 't,a,5" disk\n'], (IntegrityError, "line 152")),
+    "two strays": ([START + 't,a,5" disk\na,b,c\n' * 2], (IntegrityError, "line 152")),
+    "paired strays": ([START + 't,a,5"x5" disk\n'], (PySparkException, "line 152")),
+    "mixed endings": (
+        [START, 'Table,Field,Description|t,a,"l1|l2"|'], [*GOOD, ("t", "a", "l1\r\nl2")]
+    ),
+    "spellings": (
+        [START, START.replace("Table", "Table "), '"\nTable",Field,Description'], GOOD * 2
+    ),
+    "column orders": ([START, "Field,Table,Description\nb,a,c\n"], (SchemaError, "different")),
+}
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
+@pytest.mark.parametrize("case", AWKWARD_FILES)
+def test_files_of_any_size_have_one_outcome(spark, tiny_splits, tmp_path, case, ending):
+    texts, wanted = AWKWARD_FILES[case]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(
+            text.replace("\n", ending).replace("|", "\r\n").encode()
+        )
+
+    def read(session, ordered):
+        return rows_of(
+            read_dictionary(session, tmp_path, ordered=ordered), *DICTIONARY_FEED.columns
+        )
+
+    with ThreadPoolExecutor(4) as pool:
+        reads = [pool.submit(read, *way) for way in product((spark, tiny_splits), (True, False))]
+    for outcome in reads:
+        if isinstance(wanted, list):
+            assert outcome.result() == wanted
+        else:
+            with pytest.raises(wanted[0], match=wanted[1]):
+                outcome.result()
+
+
+def test_one_line_records_are_neither_copied_nor_shuffled(tiny_splits, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text(START + 't,a,"two\nlines"\n')
+    feed = read_dictionary(tiny_splits, tmp_path, ordered=False)
+    feed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    staged = [path for path in feed.inputFiles() if path.endswith(".parquet")]
+    assert (feed.count(), tiny_splits.read.parquet(*staged).count() < 10) == (151, True)
+
+
+def test_line_breaks_too_many_to_broadcast_give_the_same(tiny_splits, tmp_path, monkeypatch):
+    monkeypatch.setattr(line_reader, "_BROADCAST_ROWS", 0)
+    records = [*random_records(100, 3), ["a", "b", "\n" * 2000]]
+    (tmp_path / "a.csv").write_bytes((START + as_csv(records)).encode())
+    found = [
+        [cell or "" for cell in row[1:]] for row in rows_of(read_dictionary(tiny_splits, tmp_path))
+    ]
+    assert found == [*map(list, GOOD), *records]
 
 
 def test_a_feed_without_one_of_its_columns_fails(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Table,Field\nTrips,Member\n")
     with pytest.raises(SchemaError, match="description"):
-        read_feed(spark, str(tmp_path), DICTIONARY_FEED)
+        read_dictionary(spark, tmp_path)
 
 
 def test_feeds_are_recognised_by_their_headers(spark, tmp_path):
@@ -106,12 +153,12 @@ def test_feeds_are_recognised_by_their_headers(spark, tmp_path):
 def test_a_fingerprint_follows_the_content_and_not_the_splits(spark, tiny_splits, tmp_path):
     lines = [f"line {number}\n" for number in range(500)]
     (tmp_path / "a.csv").write_text("".join(lines))
-    original = fingerprint(spark, [str(tmp_path)])
-    assert fingerprint(tiny_splits, [str(tmp_path)]) == original
+    original = CsvFiles(spark, str(tmp_path)).fingerprint()
+    assert CsvFiles(tiny_splits, str(tmp_path)).fingerprint() == original
 
     lines[10], lines[400] = lines[400], lines[10]
     (tmp_path / "a.csv").write_text("".join(lines))
-    assert fingerprint(spark, [str(tmp_path)]) != original
+    assert CsvFiles(spark, str(tmp_path)).fingerprint() != original
 
 
 def test_exports_are_in_load_ready_form(spark, tmp_path):

@@ -5,17 +5,19 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from milekeeper import cli
 from milekeeper.errors import IntegrityError, SchemaError
 from milekeeper.plans.loading import end_to_end, export
 from milekeeper.plans.loading.load import load_table, load_tables
+from milekeeper.plans.loading.warehouse import query_tables
 from milekeeper.plans.reports.suite import REPORTS, publish_reports
 from milekeeper.schema import FEEDS, LOYALTY
 from milekeeper.sources.csv import NULL_TOKEN
 from milekeeper.sources.store import Store
 from tests.support import assert_same_rows, expected, frame, member, query, rows_of
-from tests.worked_example import write_csv_files
+from tests.worked_example import HEADERS, write_csv_files
 
 CONFLICTING_ENTRIES = ",TOWN,Sent later\n,Blank,\n"
 
@@ -53,6 +55,34 @@ def test_loading_refuses_rows_with_their_first_fault(spark, clean, tmp_path):
     assert spark.sql("SELECT * FROM loading_test.loyalty WHERE city = 'MONTRÉAL'").count() == 1
     assert rows_of(spark.sql("SELECT sum(distance) FROM loading_test.activity")) == [(3404,)]
 
+    statement = """SELECT city, m.loyalty_number, a.loyalty_number
+        FROM loyalty m LEFT JOIN activity a ON a.distance < 0 WHERE city = 'montreal'"""
+    later = query_tables(spark.newSession(), str(tmp_path / "typed tables"), statement)
+    assert later.dtypes == [("city", "string"), *[("loyalty_number", "bigint")] * 2]
+    assert later.count() == 1
+
+
+def test_sql_needs_a_finished_load(clean, tmp_path):
+    for folder in (clean, str(tmp_path / "nothing")):
+        with pytest.raises(FileNotFoundError, match="no finished load"):
+            cli.main(["sql", folder, "SELECT * FROM loyalty"])
+
+
+def test_a_plain_reader_finds_only_the_latest_export_at_its_fixed_path(spark, tmp_path):
+    raw, output = write_csv_files(tmp_path / "raw"), tmp_path / "clean"
+    export.clean_and_export(spark, raw, str(output))
+    days = f"{HEADERS['calendar']},Is Holiday,2\n2020-01-01,,,, yes ,NA\n"
+    (Path(raw) / "calendar.csv").write_text(days)
+    export.clean_and_export(spark, raw, str(output), extra_calendar_columns=True)
+
+    def records(table):
+        texts = [file.read_text() for file in (output / table).rglob("*.csv")]
+        return [record for text in texts for record in csv.DictReader(text.splitlines(True))]
+
+    assert len(records("loyalty")) == 6
+    assert [(day["is_holiday"], day["2"]) for day in records("calendar")] == [("yes", NULL_TOKEN)]
+    assert len(Store(spark, str(output)).superseded_folders()) == 5
+
 
 def test_awkward_files_load_as_stated(spark, awkward, tmp_path):
     for feed in FEEDS:
@@ -80,13 +110,21 @@ def test_a_strict_load_publishes_nothing_if_a_row_is_refused(spark, clean, tmp_p
     assert Store(spark, str(tmp_path)).tables == []
 
 
-def test_only_loaded_rows_hold_a_key(unbroadcast, tmp_path):
+def test_only_loaded_rows_hold_a_key_and_one_pass_decides_it(unbroadcast, tmp_path, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        written.append(writer._df._jdf.queryExecution().analyzed().toString())
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
     sent = [member(1, city="x" * 101), member(1, salary=-1), member(1), member(1)]
     numbered = [row | {"postal_code": str(position)} for position, row in enumerate(sent)]
     rows = frame(unbroadcast, "loaded_members", numbered)
     store = Store(unbroadcast, str(tmp_path))
     load_table(store, LOYALTY, rows.selectExpr("*", "bigint(postal_code) AS row_id"))
 
+    assert sum("duplicate_key" in plan for plan in written) == 1
     assert rows_of(store.read("loyalty"), "postal_code") == [("2",)]
     assert rows_of(store.read("refused_loyalty"), "postal_code", "outcome") == [
         ("0", "out_of_bounds"),

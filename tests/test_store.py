@@ -58,6 +58,21 @@ def test_appends_are_compacted_without_losing_rows(spark, tmp_path, monkeypatch)
     assert rows_of(store.read("t")) == [(number,) for number in range(7)]
 
 
+def test_an_export_cut_short_by_a_stop_is_installed_later(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path))
+    store.write_csv("t", spark.range(1))
+    store.publish()
+    store.write_csv("t", spark.range(2))
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "install_exports", lambda _: None)
+        store.publish()
+
+    reopened = Store(spark, str(tmp_path))
+    assert reopened.read("t").count() == 2
+    reopened.install_exports()
+    assert spark.read.csv(str(tmp_path / "t"), header=True).count() == 2
+
+
 def test_a_copied_store_reads_its_own_files(spark, tmp_path):
     store = Store(spark, str(tmp_path / "old"))
     store.write("t", spark.range(3))
@@ -77,9 +92,11 @@ def test_temporary_staging_removes_only_its_own_files(spark):
         return all(Location(spark, path).exists() for path in staged.inputFiles())
 
     before = stage(spark.range(3))
-    with temporary_staging(spark):
+    with temporary_staging(spark) as keep:
         (inside,) = concurrently(spark, lambda: stage(spark.range(3)))
+        kept = keep(inside)
         assert exists(inside)
+    assert kept.count() == 3
     assert [exists(before), exists(inside), exists(stage(spark.range(3)))] == [True, False, True]
 
 
