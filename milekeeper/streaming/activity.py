@@ -18,13 +18,12 @@ from milekeeper.plans.cleaning.activity import (
     why_unkeyed,
 )
 from milekeeper.plans.intake.files import IS_OK, file_records, inspect_files, refused_files
-from milekeeper.plans.loading.warehouse import MONTH_PART
 from milekeeper.plans.quality.rejections import rejected_activity
 from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
 from milekeeper.sources.scratch import stage
 from milekeeper.sources.store import Store
-from milekeeper.streaming.sink import into_store, upsert_rows
+from milekeeper.streaming.sink import into_store, read_upserted, upsert_rows
 
 MEMBER_MONTHS = "member_months"
 RECEIVED_FILES = "received_files"
@@ -81,11 +80,11 @@ def activity_files_writer(files: DataFrame, folder: str) -> DataStreamWriter:
 
 def read_member_months(store: Store) -> DataFrame:
     """The current table. It is stored exact and rounded here, so no batch's share is rounded."""
-    return round_measures(store.read(MEMBER_MONTHS))
+    return round_measures(read_upserted(store, MEMBER_MONTHS, _summed))
 
 
 def _add_to_months(store: Store, totals: DataFrame) -> None:
-    upsert_rows(store, MEMBER_MONTHS, totals, _summed, MONTH_PART)
+    upsert_rows(store, MEMBER_MONTHS, totals, _summed)
 
 
 def _summed(rows: DataFrame) -> DataFrame:

@@ -3,88 +3,134 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from milekeeper.operators.conversion import round_amounts
+from milekeeper.functions import cells
+from milekeeper.operators.conversion import evaluate_once, round_amounts
 from milekeeper.operators.duplicates import keep_first
-from milekeeper.operators.joins import flag_orphans, unmatched
-from milekeeper.operators.reshape import stack
+from milekeeper.operators.joins import balanced_join, lookup
+from milekeeper.operators.reshape import aggregate, stack
 from milekeeper.operators.sizes import spread
-from milekeeper.plans.cleaning.activity import keyed_activity, parse_activity
+from milekeeper.plans.cleaning.activity import keyed_activity
 from milekeeper.plans.cleaning.members import is_complete, member_records, repair_members
 from milekeeper.plans.quality.rejections import incomplete_members
 from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, LOYALTY, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
+from milekeeper.sources.scratch import stage_and_measure
 from milekeeper.sources.store import Store
-from milekeeper.streaming.sink import into_store, upsert_rows
+from milekeeper.streaming.sink import into_store, into_store_with_state, read_upserted, upsert_rows
 
-KNOWN_MEMBERS = "known_members"
 RELEASED = "released"
-PENDING = "pending"
+HELD = "held"
+CLEARED = "cleared_members"
 
 
-def member_upserts_writer(
-    raw: DataFrame, folder: str, buckets: int | None = None
-) -> DataStreamWriter:
-    """Keep each member's complete record with the lowest `row_id` in `loyalty`, whenever it comes.
+def member_upserts_writer(raw: DataFrame, folder: str) -> DataStreamWriter:
+    """Keep each member's complete record with the lowest `row_id`, whenever it comes.
 
     Records are repaired and rounded, but salaries are not imputed: the medians need a whole
-    extract. Incomplete records go to `rejected_loyalty`. The table is split into `buckets` by a
-    hash of the member's number, and a batch rewrites only those it touches. The first batch fixes
-    how many there are, by default two for each core of the cluster.
+    extract. Incomplete records go to `rejected_loyalty`. Read the table with `read_members`.
     """
-    buckets = buckets or 2 * raw.sparkSession.sparkContext.defaultParallelism
-
-    def first_records(records: DataFrame) -> DataFrame:
-        return keep_first(records, [MEMBER], ROW_ID)
 
     def apply(store: Store, batch: DataFrame) -> None:
         batch = spread(batch, ROW_ID)
-        bucket = f"pmod(xxhash64({MEMBER}), {store.notes.setdefault('buckets', buckets)})"
-        firsts = repair_members(first_records(member_records(batch).where(is_complete())))
+        firsts = repair_members(_first_records(member_records(batch).where(is_complete())))
         winners = round_amounts(firsts, LOYALTY.amounts).selectExpr(*LOYALTY.columns, ROW_ID)
         concurrently(
             store.spark,
-            lambda: upsert_rows(store, LOYALTY.name, winners, first_records, bucket),
+            lambda: upsert_rows(store, LOYALTY.name, winners, _first_records),
             lambda: store.append("rejected_loyalty", incomplete_members(batch)),
         )
 
     return into_store(raw, folder, apply)
 
 
+def read_members(store: Store) -> DataFrame:
+    """The current member table of `member_upserts_writer`."""
+    return read_upserted(store, LOYALTY.name, _first_records)
+
+
 def orphan_release_writer(
     raw_members: DataFrame, raw_activity: DataFrame, folder: str
 ) -> DataStreamWriter:
-    """Move each activity row to `released` once its member has a complete record, however late.
+    """Add each activity row to `released` once its member has a complete record, however late.
 
-    Until then the row waits in `pending`. A stream-stream join would hide the waiting rows in its
-    state and, having no time limit, keep the released ones there for ever.
+    Until then the row waits in `held`, which is only searched when a member arrives who has rows
+    there. A stream-stream join would hide the waiting rows in its state and send all rows of a
+    pooled account to one task. The state here is two counters per number.
     """
     enrollments = member_records(raw_members).where(is_complete()).select(MEMBER)
     arrivals = raw_activity.selectExpr(*ACTIVITY_FEED.types).unionByName(
         enrollments.toDF("enrolled"), allowMissingColumns=True
     )
 
-    def apply(store: Store, batch: DataFrame) -> None:
-        new_members = batch.selectExpr(f"enrolled AS {MEMBER}").dropna().distinct()
-        if KNOWN_MEMBERS in store:
-            new_members = unmatched(new_members, store.read(KNOWN_MEMBERS), MEMBER)
-        store.append(KNOWN_MEMBERS, new_members)
+    def apply(store: Store, batch: DataFrame, so_far: DataFrame) -> None:
+        batch = spread(batch, ROW_ID)
+        rows = keyed_activity(batch.where("enrolled IS NULL"), ROW_ID, *MEASURES)
+        unknown = so_far.where("records = 0").selectExpr(MEMBER, f"'{HELD}' AS status")
+        rows = lookup(rows, unknown, MEMBER).select(*rows.columns, "status")
+        if HELD in store:
+            freed = _free_held_rows(store, _counted(batch), so_far)
+            rows = rows.unionByName(freed, allowMissingColumns=True)
+        store.append_split([RELEASED, HELD], rows.fillna({"status": RELEASED}), "status")
+
+    return into_store_with_state(arrivals, _counted(arrivals), folder, apply)
 
-        raw = spread(batch, ROW_ID).where("enrolled IS NULL")
-        rows, keys = keyed_activity(raw, ROW_ID, *MEASURES), parse_activity(raw.select(MEMBER))
-        if PENDING in store:
-            waiting = store.read(PENDING)
-            rows, keys = rows.unionByName(waiting), keys.unionByName(waiting.select(MEMBER))
-        flagged = flag_orphans(rows, store.read(KNOWN_MEMBERS), MEMBER, row_keys=keys)
-        status = f"if(is_orphan, '{PENDING}', '{RELEASED}') AS status"
-        store.detach(PENDING)
-        store.append_split([RELEASED, PENDING], flagged.selectExpr(*rows.columns, status), "status")
 
-    return into_store(arrivals, folder, apply)
+def read_pending(store: Store) -> DataFrame:
+    """The activity rows that are still waiting for their member."""
+    held = store.read(HELD)
+    if CLEARED not in store:
+        return held
+    return balanced_join(held, store.read(CLEARED), MEMBER, "left_anti").select(*held.columns)
 
 
 def read_release_status(store: Store) -> DataFrame:
     """Every keyed activity row received so far, with its `status`: released or pending."""
-    rows = stack({status: store.read(status) for status in (RELEASED, PENDING)}, "status")
+    rows = stack({RELEASED: store.read(RELEASED), "pending": read_pending(store)}, "status")
     return rows.select(ROW_ID, *ACTIVITY.key, "status")
+
+
+def _first_records(records: DataFrame) -> DataFrame:
+    return keep_first(records, [MEMBER], ROW_ID)
+
+
+def _counted(arrivals: DataFrame) -> DataFrame:
+    """Each number's complete member `records` and its `activity_rows`."""
+    number = F.coalesce("enrolled", cells.whole_number(MEMBER)).alias(MEMBER)
+    return aggregate(
+        evaluate_once(arrivals.select(number, "enrolled")).dropna(subset=MEMBER),
+        [MEMBER],
+        records="count(enrolled)",
+        activity_rows="count_if(enrolled IS NULL)",
+    )
+
+
+def _free_held_rows(store: Store, in_batch: DataFrame, so_far: DataFrame) -> DataFrame:
+    """The held rows of the members whose first record is in this batch, who are noted as cleared.
+
+    Their rows stay in `held` until they make up half of it.
+    """
+    cleared, (members,) = stage_and_measure(
+        so_far.join(in_batch.toDF(MEMBER, "new_records", "new_rows"), MEMBER)
+        .where("records > 0 AND records = new_records AND activity_rows > new_rows")
+        .select(MEMBER),
+        "count(*)",
+    )
+    held = store.read(HELD)
+    if not members:
+        return held.limit(0)
+
+    freed, (count,) = stage_and_measure(
+        balanced_join(held, cleared, MEMBER, "left_semi"), "count(*)"
+    )
+    store.append(CLEARED, cleared)
+    store.notes["freed_rows"] = store.notes.get("freed_rows", 0) + count
+    if 2 * store.notes["freed_rows"] >= held.count():
+        pending = read_pending(store)
+        store.detach(HELD)
+        store.detach(CLEARED)
+        store.write_part(HELD, pending, "0")
+        store.notes["freed_rows"] = 0
+    return freed

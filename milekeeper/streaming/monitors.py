@@ -9,18 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from milekeeper.operators.labels import standardize
 from milekeeper.operators.reshape import aggregate
 from milekeeper.operators.sizes import spread
-from milekeeper.plans.cleaning.activity import activity_records, keyed_activity, possible_negatives
+from milekeeper.plans.cleaning.activity import (
+    PERIOD,
+    activity_records,
+    keyed_activity,
+    possible_negatives,
+)
 from milekeeper.schema import ACTIVITY, MEASURES, MEMBER, ROW_ID
 from milekeeper.session import concurrently
-from milekeeper.sources.scratch import stage, stage_and_measure
+from milekeeper.sources.scratch import stage
 from milekeeper.sources.store import Store
-from milekeeper.streaming.sink import into_store
+from milekeeper.streaming.sink import into_store, into_store_with_state
 
 DELIVERY_AUDIT = "delivery_audit"
 MONTHLY_ARRIVALS = "monthly_arrivals"
 ADJUSTMENTS = "adjustments"
 TIER_TREND = "tier_trend"
-FLYERS = "flyers"
 LEADERBOARD = "leaderboard"
 
 _FLYING = {
@@ -81,30 +85,28 @@ def late_activity_writer(raw: DataFrame, folder: str, grace_days: int = 10) -> D
 def tier_trend_writer(raw: DataFrame, members: DataFrame, folder: str) -> DataStreamWriter:
     """Keep flights, distance and exact flyers per month and card; unknown numbers have no card.
 
-    `flyers` remembers who has flown in which month, so that a batch counts only the new ones.
+    The state counts the rows with flights of each number and month. A number is a new flyer in the
+    batch that holds all of those rows so far.
     """
     cards = stage(standardize(members.select(MEMBER, "loyalty_card"), members, "loyalty_card"))
     keys = ["activity_date", "loyalty_card"]
+    flown_rows = "count_if(total_flights > 0)"
 
-    def apply(store: Store, batch: DataFrame) -> None:
+    def apply(store: Store, batch: DataFrame, so_far: DataFrame) -> None:
         flown = keyed_activity(spread(batch, ROW_ID), "total_flights", "distance")
-        sums = aggregate(flown, ACTIVITY.key, **_FLYING)
-        sums, (months,) = stage_and_measure(
-            sums.join(cards, MEMBER, "left"), "collect_set(unix_date(activity_date))"
-        )
-        flyers = sums.where("total_flights > 0").select(MEMBER, *keys)
-        if FLYERS in store:
-            touched = [F.date_from_unix_date(F.lit(day)) for day in months]
-            known = store.read(FLYERS).where(F.col("activity_date").isin(touched))
-            flyers = flyers.join(known, list(ACTIVITY.key), "left_anti")
-        # Sorted by month, so that later batches can skip the months they do not touch.
-        flyers = store.append(FLYERS, flyers.sortWithinPartitions("activity_date"))
-        additions = sums.selectExpr(*keys, *_FLYING, "0L AS flying_members").unionByName(
-            flyers.selectExpr(*keys, "1L AS flying_members"), allowMissingColumns=True
+        additions = (
+            aggregate(flown, ACTIVITY.key, **_FLYING, in_batch=flown_rows)
+            .join(so_far, list(ACTIVITY.key))
+            .join(cards, MEMBER, "left")
+            .selectExpr(
+                *keys, *_FLYING, "bigint(in_batch > 0 AND in_batch = in_all) AS flying_members"
+            )
         )
         _add_totals(store, TIER_TREND, additions, keys)
 
-    return into_store(raw, folder, apply)
+    counts = aggregate(keyed_activity(raw, "total_flights"), ACTIVITY.key, in_all=flown_rows)
+    needed = raw.select(ROW_ID, MEMBER, *PERIOD, "total_flights", "distance")
+    return into_store_with_state(needed, counts, folder, apply)
 
 
 def leaderboard_writer(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from milekeeper.plans.cleaning.members import clean_member_keys
-from milekeeper.schema import LOYALTY
 from milekeeper.sources.scratch import scratch_folder
 from milekeeper.sources.store import Store
 from milekeeper.sources.tables import follow_table, read_table
@@ -42,7 +41,7 @@ def stream_member_upserts(
 ) -> DataFrame:
     """One validated row per member, from records that arrive out of order."""
     raw = follow_table(spark, data_dir, "raw_members")
-    return _run(members.member_upserts_writer, output, raw).read(LOYALTY.name)
+    return members.read_members(_run(members.member_upserts_writer, output, raw))
 
 
 def stream_orphan_release(

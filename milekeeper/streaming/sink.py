@@ -1,16 +1,23 @@
-"""Applying each micro-batch to a store exactly once."""
+"""Applying each micro-batch to a store exactly once, at a cost that follows the batch."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from milekeeper.sources.scratch import stage_and_measure, temporary_staging
+from milekeeper.errors import IntegrityError
+from milekeeper.sources.files import Location
+from milekeeper.sources.scratch import stage, temporary_staging
 from milekeeper.sources.store import Store
 
+Combine = Callable[[DataFrame], DataFrame]
+
+# Fewer parts than this are cheaper to combine on reading than to rewrite.
+_MIN_PARTS_TO_COMPACT = 4
+
 
 def into_store(
     stream: DataFrame,
@@ -20,26 +27,54 @@ def into_store(
 ) -> DataStreamWriter:
     """A writer that publishes whatever `apply` writes for a batch as one release.
 
-    The release records the batch's number. After a stop Spark delivers the last batch again; it is
-    then either published already and skipped, or has left no trace and is applied afresh.
+    The release records the query's id and the batch's number. After a stop Spark delivers the last
+    batch again; it is then either published already and skipped, or has left no trace and is
+    applied afresh. A store and a checkpoint that do not belong together raise `IntegrityError`.
     """
+    checkpoint = f"{folder}/_checkpoint"
     current: Store | None = None
 
     def publish(batch: DataFrame, number: int) -> None:
         nonlocal current
         # The open store is only kept for the next batch if this one succeeds.
         store, current = current or Store(batch.sparkSession, folder), None
-        if number > store.notes.get("batch", -1):
+        query = json.loads(Location(store.spark, f"{checkpoint}/metadata").read_text())["id"]
+        published = store.notes.get("batch", -1)
+        if store.notes.get("query", query) != query or number not in (published, published + 1):
+            raise IntegrityError(f"{folder} was not written with the checkpoint that it has now")
+        if number > published:
             with temporary_staging(store.spark):
                 apply(store, batch)
-            store.publish(batch=number)
+            store.publish(query=query, batch=number)
         elif mode != "append":
             # An aggregation only saves its state when the batch is computed.
             batch.write.format("noop").mode("append").save()
         current = store
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
-    return writer.option("checkpointLocation", f"{folder}/_checkpoint")
+    return writer.option("checkpointLocation", checkpoint)
+
+
+def into_store_with_state(
+    stream: DataFrame,
+    totals: DataFrame,
+    folder: str,
+    apply: Callable[[Store, DataFrame, DataFrame], object],
+) -> DataStreamWriter:
+    """`into_store`, where `apply` also gets the running `totals` of the keys that its batch has.
+
+    `totals` is an aggregation of the same stream. Its keyed state answers what came before, so a
+    batch never has to search the history.
+    """
+    both = stream.selectExpr("struct(*) AS arrival").unionByName(
+        totals.selectExpr("struct(*) AS total"), allowMissingColumns=True
+    )
+
+    def apply_to_both(store: Store, batch: DataFrame) -> None:
+        batch = stage(batch)
+        apply(store, *[batch.where(f"{c} IS NOT NULL").select(f"{c}.*") for c in batch.columns])
+
+    return into_store(both, folder, apply_to_both, "update")
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -47,19 +82,27 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def upsert_rows(
-    store: Store,
-    table: str,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    part: str,
-) -> list[str]:
-    """Combine a batch's changes with the stored rows of the same keys; return the parts touched.
+def upsert_rows(store: Store, table: str, changes: DataFrame, combine: Combine) -> None:
+    """Append a batch's changes to a table that is read with `read_upserted`.
 
-    `combine` reduces rows to one per key, and `changes` is reduced already. `part` is a SQL
-    expression of the key. Only the parts in which changes fall are read and replaced.
+    `combine` reduces rows to one per key in any grouping, and `changes` is reduced already. A part
+    is only rewritten once the changes after it rival its size, so there are logarithmically many
+    parts, and a row is rewritten logarithmically often.
     """
-    if table in store:
-        changes, (touched,) = stage_and_measure(changes, f"collect_set({part})")
-        changes = combine(store.read(table, map(str, touched)).unionByName(changes))
-    return store.write_parts(table, changes, F.expr(part))
+    name, sizes = str(store.release + 1), store.notes.setdefault(f"{table}_rows", {})
+    sizes[name] = store.write_part(table, changes, name).count()
+
+    parts = list(sizes)
+    while parts and sizes[parts[0]] > sum(sizes[later] for later in parts[1:]):
+        del parts[0]
+    if len(parts) >= _MIN_PARTS_TO_COMPACT:
+        combined = combine(store.read(table, parts))
+        for part in parts:
+            store.detach(table, part)
+            del sizes[part]
+        sizes[name] = store.write_part(table, combined, name).count()
+
+
+def read_upserted(store: Store, table: str, combine: Combine) -> DataFrame:
+    rows = store.read(table)
+    return combine(rows) if len(store.parts(table)) > 1 else rows

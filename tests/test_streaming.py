@@ -2,14 +2,18 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from shutil import copytree, ignore_patterns
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from milekeeper.jobs import folder_jobs
 from milekeeper.sources.store import Store
 from milekeeper.sources.tables import follow_table
 from milekeeper.streaming import activity, monitors, queries
-from milekeeper.streaming.sink import catch_up
+from milekeeper.streaming.sink import catch_up, read_upserted, upsert_rows
 from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
@@ -133,3 +137,63 @@ def test_a_file_sent_again_is_recorded_but_not_counted(spark, tmp_path):
     assert rows_of(store.read("refused_files"), "file_id", "status") == [(5, "malformed")]
     skipped = store.read("skipped_records").where("file_id = 1")
     assert rows_of(skipped, "record_no", "reason") == [(2, "invalid_date"), (3, "long_record")]
+
+
+def test_a_store_without_its_checkpoint_is_refused(spark, tmp_path):
+    data = write_tables(tmp_path / "data", raw_activity=[raw_month(1, 1, 2024, 1)])
+    queries.stream_late_activity(spark, data, f"{tmp_path}/output")
+    restored = copytree(
+        tmp_path / "output", tmp_path / "restored", ignore=ignore_patterns("_checkpoint")
+    )
+    with pytest.raises(StreamingQueryException, match="IntegrityError"):
+        queries.stream_late_activity(spark, data, str(restored))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_member_upserts",
+        "stream_clean_activity",
+        "stream_activity_files",
+        "stream_orphan_release",
+        "stream_tier_trend",
+    ],
+)
+def test_a_small_batch_writes_in_proportion_to_itself(spark, tmp_path, name):
+    data, output = write_tables(tmp_path / "data"), tmp_path / "output"
+
+    def rows_on_disk_after(members, flyers):
+        lines = "".join(f"{n},2024,{n % 12 + 1},1,1,1,0,0\n" for n in flyers)
+        file = {
+            "file_id": len(flyers),
+            "feed": "activity",
+            "csv_text": f"{HEADERS['activity']}\n{lines}",
+        }
+        add_file(data, "csv_files", [file])
+        add_file(data, "raw_members", [raw_member(n, n) for n in members])
+        add_file(
+            data, "raw_activity", [raw_month(len(flyers) + n, n, 2024, n % 12 + 1) for n in flyers]
+        )
+        assert_same_rows(
+            STREAMS[name](spark, data, str(output)).collect(), expected(data, name).fetchall()
+        )
+        return sum(pq.read_metadata(path).num_rows for path in output.rglob("*.parquet"))
+
+    # One job has a fixed set of members. For the others, five more arrive whose activity waits.
+    newcomers = [] if name == "stream_clean_activity" else range(1000, 1005)
+    history = rows_on_disk_after(range(1000), range(2000))
+    assert rows_on_disk_after(newcomers, range(20)) - history <= 35
+
+
+def test_changes_are_compacted_once_they_rival_the_rows_before_them(spark, tmp_path):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    store, parts = Store(spark, str(tmp_path)), []
+    for size in (100, 5, 5, 5, 5, 40, 60):
+        upsert_rows(store, "t", spark.range(size).selectExpr("id", "1L AS n"), summed)
+        store.publish()
+        store = Store(spark, str(tmp_path))
+        parts.append(len(store.parts("t")))
+        assert read_upserted(store, "t", summed).where("id = 0").first().n == store.release
+    assert parts == [1, 2, 3, 4, 2, 3, 1]
