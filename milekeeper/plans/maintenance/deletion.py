@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.loading.warehouse import read_stored
 from milekeeper.schema import ACTIVITY, LOYALTY, MEMBER
+from milekeeper.sources.scratch import stage, temporary_staging
 from milekeeper.sources.store import Store
 
 DECISIONS = "delete_decisions"
@@ -36,12 +37,19 @@ def decide_deletions(requests: DataFrame, members: DataFrame, activity: DataFram
 def restrict_delete(store: Store, requests: DataFrame, batch: str) -> DataFrame:
     """Take the members without activity out of the stored table, and return all decisions.
 
-    The decisions are stored under the name of the `batch`. Running it again returns them as they
-    were made, instead of calling the deleted members unknown.
+    The decisions are stored under the name of the `batch` and the version of the tables that they
+    led to. While the tables stay as they are, running the batch again returns the decisions as they
+    were made, instead of calling the deleted members unknown. After any change it decides anew.
     """
-    if batch not in store.parts(DECISIONS):
-        members = read_stored(store, LOYALTY)
-        decisions = decide_deletions(requests, members, read_stored(store, ACTIVITY))
-        deleted = store.write_part(DECISIONS, decisions, batch).where("outcome = 'deleted'")
-        store.write(LOYALTY.name, members.join(deleted, MEMBER, "left_anti"))
-    return store.read(DECISIONS, [batch])
+
+    def part() -> str:
+        return f"{batch} {store.version(LOYALTY.name, ACTIVITY.name)}"
+
+    if part() not in store.parts(DECISIONS):
+        with temporary_staging(store.spark):
+            members = read_stored(store, LOYALTY)
+            decisions = stage(decide_deletions(requests, members, read_stored(store, ACTIVITY)))
+            deleted = decisions.where("outcome = 'deleted'")
+            store.write(LOYALTY.name, members.join(deleted, MEMBER, "left_anti"))
+            store.write_part(DECISIONS, decisions, part())
+    return store.read(DECISIONS, [part()])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.operators.changes import IS_CHANGE, MERGE_ACTION, upsert
+from milekeeper.operators.changes import IS_CHANGE, MERGE_ACTION, checksum, upsert
 from milekeeper.operators.constraints import OUTCOME, is_loaded, refuse_orphans, value_outcome
 from milekeeper.operators.conversion import cast_to
 from milekeeper.operators.reshape import aggregate
@@ -42,9 +42,11 @@ def merge_members(store: Store, incoming: DataFrame) -> DataFrame:
     """
     judged = _judged(incoming, LOYALTY)
     accepted = cast_to(judged.where(is_loaded()), LOYALTY.types)
-    store.write_all(
-        loyalty=upsert(read_stored(store, LOYALTY), accepted, LOYALTY.key),
-        refused_loyalty=judged.where(~is_loaded()),
+    merged = upsert(read_stored(store, LOYALTY), accepted, LOYALTY.key)
+    concurrently(
+        store.spark,
+        lambda: store.write(LOYALTY.name, merged),
+        lambda: _quarantine(store, LOYALTY, judged, judged),
     )
     return store.read(LOYALTY.name)
 
@@ -106,8 +108,8 @@ def _judged(incoming: DataFrame, table: Table) -> DataFrame:
     return stage(incoming.withColumn(OUTCOME, value_outcome(table)))
 
 
-def _merge_judged_activity(store: Store, judged: DataFrame) -> list[str]:
-    judged = refuse_orphans(judged, read_stored(store, LOYALTY), MEMBER)
+def _merge_judged_activity(store: Store, extract: DataFrame) -> list[str]:
+    judged = refuse_orphans(extract, read_stored(store, LOYALTY), MEMBER)
     accepted = cast_to(judged.where(is_loaded()), ACTIVITY.types)
 
     def merge_months() -> list[str]:
@@ -118,11 +120,17 @@ def _merge_judged_activity(store: Store, judged: DataFrame) -> list[str]:
     months, _ = concurrently(
         store.spark,
         merge_months,
-        lambda: store.write("refused_activity", judged.where(~is_loaded())),
+        lambda: _quarantine(store, ACTIVITY, extract, judged),
     )
     return months
 
 
+def _quarantine(store: Store, table: Table, extract: DataFrame, judged: DataFrame) -> None:
+    """Add the refused rows as a part named after their extract, which only a rerun replaces."""
+    refused = cast_to(judged.where(~is_loaded()), table.clean_types | {OUTCOME: "string"})
+    store.write_part(f"refused_{table.name}", refused, checksum(extract))
+
+
 def _lay_out_by_month(store: Store) -> None:
     """Copy activity that was attached in one piece into the monthly parts that a merge replaces."""
     if store.is_whole(ACTIVITY.name):

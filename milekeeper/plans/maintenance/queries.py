@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milekeeper.operators.changes import checksum
 from milekeeper.plans.cleaning.members import clean_members
 from milekeeper.plans.loading.warehouse import publish_tables
-from milekeeper.plans.maintenance import deletion, merge, renumbering
+from milekeeper.plans.maintenance import deletion, merge, refresh, renumbering
 from milekeeper.schema import ACTIVITY, LOYALTY
 from milekeeper.sources.store import Store, output_store
 from milekeeper.sources.tables import read_loaded, read_table, read_tables, table_path
@@ -71,6 +71,12 @@ def restrict_delete(spark: SparkSession, data_dir: str, output: str | None = Non
     return decisions
 
 
+def store_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge, renumber, delete and report in one release; return what happened to each member."""
+    inputs = read_tables(spark, data_dir, *_EXTRACT, "key_changes", "delete_requests")
+    return refresh.refresh_store(_stored_tables(spark, data_dir, output), *inputs)
+
+
 def resolve_key_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow repeated renumberings to each number's final replacement, and detect cycles."""
     return renumbering.resolve_key_chains(read_table(spark, data_dir, "key_changes"))

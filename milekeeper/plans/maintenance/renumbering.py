@@ -77,13 +77,13 @@ def cascade_rekey(store: Store, changes: DataFrame, batch: str) -> None:
         changes = unmatched(changes.distinct(), store.read(DECISIONS), "change_id")
     members, activity = read_stored(store, LOYALTY), read_stored(store, ACTIVITY)
     store.write_part(DECISIONS, decide_changes(changes, members, activity), batch)
-    applied = _applied(store, batch)
+    applied = applied_changes(store, batch)
     concurrently(store.spark, *[partial(_renumber, store, t, applied) for t in (LOYALTY, ACTIVITY)])
 
 
 def renumbered_activity(store: Store, batch: str) -> DataFrame:
     """The stored activity, with the number that each row had before the batch."""
-    origins = _applied(store, batch).withColumnRenamed("new_number", MEMBER)
+    origins = applied_changes(store, batch).withColumnRenamed("new_number", MEMBER)
     return (
         read_stored(store, ACTIVITY)
         .join(origins, MEMBER, "left")
@@ -118,7 +118,8 @@ def linked_accounts(changes: DataFrame, members: DataFrame, activity: DataFrame)
     return lookup(accounts.select(MEMBER, "component"), groups, "component").drop("component")
 
 
-def _applied(store: Store, batch: str) -> DataFrame:
+def applied_changes(store: Store, batch: str) -> DataFrame:
+    """The `old_number` and `new_number` of each renumbering that a batch made."""
     decisions = store.read(DECISIONS, [batch])
     return decisions.where("outcome = 'applied'").select("old_number", "new_number")
 

@@ -6,7 +6,7 @@ import pytest
 
 from milekeeper.errors import IntegrityError
 from milekeeper.plans.loading.warehouse import replace_stored
-from milekeeper.plans.maintenance import deletion, merge, queries, renumbering
+from milekeeper.plans.maintenance import deletion, merge, queries, refresh, renumbering
 from milekeeper.schema import ACTIVITY, LOYALTY
 from milekeeper.sources.store import Store
 from tests.support import (
@@ -143,3 +143,49 @@ def test_deleting_spares_members_with_activity(spark, data, tmp_path):
     store = Store(spark, str(tmp_path))
     assert rows_of(store.read("loyalty"), "loyalty_number") == [(1,), (2,), (3,)]
     assert (store.read("activity").count(), rows_of(store.read(deletion.DECISIONS))) == (3, wanted)
+
+
+def test_each_extract_keeps_its_own_quarantine(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    replace_stored(store, LOYALTY, frame(spark, "loaded_members", []))
+    replace_stored(store, ACTIVITY, frame(spark, "loaded_activity", []))
+    for number in (1, 2, 1):
+        merge.merge_members(store, frame(spark, "loaded_members", [member(number, clv=-1)]))
+        merge.merge_activity(store, frame(spark, "loaded_activity", [month(number, MARCH)]))
+    for table in ("refused_loyalty", "refused_activity"):
+        assert rows_of(store.read(table), "loyalty_number") == [(1,), (2,)]
+
+
+def test_a_member_who_was_merged_back_in_is_deleted_again(spark, data, tmp_path):
+    queries.restrict_delete(spark, data, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    merge.merge_members(store, frame(spark, "loaded_members", [member(4)]))
+    store.publish()
+
+    assert (4, "deleted", 1, 0) in rows_of(queries.restrict_delete(spark, data, str(tmp_path)))
+    assert (4,) not in rows_of(Store(spark, str(tmp_path)).read("loyalty"), "loyalty_number")
+
+
+def test_a_refresh_publishes_everything_at_once_and_only_once(spark, data, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "write_reports", stop)
+        queries.store_refresh(spark, data, str(tmp_path))
+    assert Store(spark, str(tmp_path)).tables == []
+
+    for _ in range(2):
+        summary = queries.store_refresh(spark, data, str(tmp_path))
+        assert rows_of(summary.drop("loyalty_card", "clv", "cancellation_date")) == [
+            (2, 2, "updated", 1, 0, 1, 100),
+            (3, 3, "kept", 0, 0, 0, 0),
+            (5, 5, "inserted", 1, 1, 1, 100),
+            (101, 1, "unchanged", 2, 1, 5, 200),
+        ]
+    store = Store(spark, str(tmp_path))
+    assert store.release == 1
+    assert rows_of(store.read("loyalty"), "loyalty_number") == [(2,), (3,), (5,), (101,)]
+    assert rows_of(store.read("top_members"), "loyalty_number") == [(2,), (5,), (101,)]
+    kept = ["refused_loyalty", "refused_activity", renumbering.DECISIONS, deletion.DECISIONS]
+    assert [store.read(table).count() for table in kept] == [1, 2, 8, 3]
