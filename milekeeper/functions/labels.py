@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +15,19 @@ COLLATION = "UNICODE_CI_AI"
 def folded(label: Column | str) -> Column:
     """The label in a form in which all its spellings are equal."""
     return F.collate(label, COLLATION)
+
+
+def plain_spelling(label: Column | str) -> Column:
+    """The label in lower case and without accents, for consumers that know no collations."""
+    lowered = F.lower(label)
+    unaccented = F.regexp_replace(F.translate(lowered, *_base_letters()), r"\p{Mn}", "")
+    is_ascii = F.length(lowered) == F.octet_length(lowered)
+    return F.when(is_ascii, lowered).otherwise(F.replace(unaccented, F.lit("ß"), F.lit("ss")))
+
+
+@cache
+def _base_letters() -> tuple[str, str]:
+    """The Latin, Greek and Cyrillic small letters that decompose, and what each starts with."""
+    bases = {c: unicodedata.normalize("NFD", c)[0] for c in map(chr, range(0x2000)) if c.islower()}
+    accented = [letter for letter, base in bases.items() if letter != base]
+    return "".join(accented), "".join(bases[letter] for letter in accented)

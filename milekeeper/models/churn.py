@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from milekeeper.models.learning import Fitted, fit_encoder, traits
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.analytics.campaigns import is_regular
 from milekeeper.schema import MEMBER
-from milekeeper.sources.scratch import stage, stage_and_measure
+from milekeeper.sources.scratch import stage, stage_and_measure, staging_folder
 
 _NUMBERS = {
     "log_tenure": "log1p(tenure)",
@@ -31,8 +33,8 @@ _NUMBERS = {
     "from_campaign": "double(NOT is_regular)",
 }
 
-# Rounded, so that the order in which partial sums were added does not show in the last digits.
-_PROBABILITY = "round(prediction, 8) AS churn_probability"
+# The most features that MLlib's Newton solver takes. It needs far fewer passes than the other.
+_NEWTON_FEATURES = 4096
 
 
 def fit_churn(members: DataFrame, activity: DataFrame, cutoff: date) -> Fitted:
@@ -47,12 +49,11 @@ def fit_churn(members: DataFrame, activity: DataFrame, cutoff: date) -> Fitted:
     if size:
         encoder = fit_encoder(history, list(_NUMBERS))
         examples = encoder.transform(history).selectExpr("features", "int(cancelled) AS label")
-        logistic = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-8)
-        model = PipelineModel([*encoder.stages, logistic.fit(stage(examples))])
+        model = PipelineModel([*encoder.stages, _fit_logistic(stage(examples))])
         scored = model.transform(current)
     else:
         model, scored = None, current.withColumn("prediction", _past_churn(members, cutoff))
-    return Fitted(scored.selectExpr(MEMBER, "cancelled", _PROBABILITY), _test_metrics, model)
+    return Fitted(scored.select(MEMBER, "cancelled", _probability(scored)), _test_metrics, model)
 
 
 def score_churn(
@@ -60,7 +61,23 @@ def score_churn(
 ) -> DataFrame:
     """The risk of the members on any day, from a saved model."""
     scored = model.transform(_snapshot(members, activity, f"DATE '{as_of}'"))
-    return scored.selectExpr(MEMBER, _PROBABILITY)
+    return scored.select(MEMBER, _probability(scored))
+
+
+def _fit_logistic(examples: DataFrame, penalty: float = 0.001) -> Model:
+    if examples.first().features.size <= _NEWTON_FEATURES:
+        newton = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-8)
+        return newton.fit(examples)
+    # Reloading sheds the training summary, whose session Spark cannot send to the tasks.
+    saved = staging_folder(examples.sparkSession)
+    LogisticRegression(regParam=penalty, standardization=False).fit(examples).save(saved)
+    return LogisticRegressionModel.load(saved)
+
+
+def _probability(scored: DataFrame) -> Column:
+    """Rounded, so that the order in which partial sums were added does not show."""
+    value = vector_to_array("probability")[1] if "probability" in scored.columns else "prediction"
+    return F.round(value, 8).alias("churn_probability")
 
 
 def _snapshot(members: DataFrame, activity: DataFrame, day: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milekeeper.functions.labels import plain_spelling
 from milekeeper.operators.joins import lookup
 from milekeeper.operators.reshape import aggregate
 from milekeeper.operators.sizes import spread
@@ -21,8 +22,10 @@ from milekeeper.sources.store import output_store
 
 FOLDS = 3
 
-# Only this many of the commonest label values get a weight, however dirty the labels are.
-_VOCABULARY_SIZE = 512
+# Every label value gets a weight, however rare.
+_ALL_VALUES = 2**31 - 1
+
+Fit = Callable[[DataFrame], LinearRegressionModel]
 
 
 @dataclass(frozen=True)
@@ -47,22 +50,35 @@ class Fitted:
 
 def traits(*labels: str) -> Column:
     """Label columns as the `traits` that `fit_encoder` expects, such as `gender=female`."""
-    tokens = ", ".join(f"concat_ws('=', '{label}', lower({label}))" for label in labels)
-    return F.expr(f"array({tokens}) AS traits")
+    tokens = [F.concat_ws("=", F.lit(label), plain_spelling(label)) for label in labels]
+    return F.array(*tokens).alias("traits")
 
 
 def fit_encoder(rows: DataFrame, numbers: Sequence[str] = ()) -> PipelineModel:
     """Turn `traits` and numeric columns into `features`. An unseen label adds nothing."""
-    indicators = CountVectorizer(
-        inputCol="traits", outputCol="indicators", vocabSize=_VOCABULARY_SIZE
-    )
+    indicators = CountVectorizer(inputCol="traits", outputCol="indicators", vocabSize=_ALL_VALUES)
     assembler = VectorAssembler(inputCols=["indicators", *numbers], outputCol="features")
     return Pipeline(stages=[indicators, assembler]).fit(rows)
 
 
 def fit_ridge(examples: DataFrame, penalty: float = 0.001) -> LinearRegressionModel:
-    """Ridge regression of `label` on `features` by `weight`, solved from one pass of sums."""
-    return LinearRegression(solver="normal", regParam=penalty, weightCol="weight").fit(examples)
+    """Ridge regression of `label` on `features` by `weight`.
+
+    MLlib solves it from one pass of sums, or iteratively if there are too many features for that.
+    """
+    return LinearRegression(regParam=penalty, weightCol="weight").fit(examples)
+
+
+def fit_huber(
+    examples: DataFrame, threshold: float, steps: int, penalty: float = 0.001
+) -> LinearRegressionModel:
+    """`fit_ridge` under Huber's loss, by reweighting: errors beyond `threshold` count linearly."""
+    model = fit_ridge(examples, penalty)
+    weight = F.expr(f"weight * {threshold} / greatest(abs(label - prediction), {threshold})")
+    for _ in range(steps):
+        reweighted = model.transform(examples).select("features", "label", weight.alias("weight"))
+        model = fit_ridge(reweighted, penalty)
+    return model
 
 
 def pooled(rows: DataFrame, by: Sequence[str], group: str) -> DataFrame:
@@ -78,7 +94,7 @@ def cross_fit(
     rows: DataFrame,
     group: str,
     numbers: Sequence[str] = (),
-    fit: Callable[[DataFrame], LinearRegressionModel] = fit_ridge,
+    fit: Fit = fit_ridge,
     kept_apart: Sequence[str] = (),
 ) -> tuple[DataFrame, PipelineModel | None]:
     """Give every row a `prediction` of `label` from a model that saw no row of its `group`.
@@ -112,7 +128,7 @@ def _out_of_fold(
     examples: DataFrame,
     numbers: Sequence[str],
     folds: Sequence[int],
-    fit: Callable[[DataFrame], LinearRegressionModel],
+    fit: Fit,
 ) -> tuple[DataFrame, PipelineModel]:
     encoder = fit_encoder(examples, numbers)
     scored = stage(encoder.transform(spread(examples)))

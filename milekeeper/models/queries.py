@@ -12,7 +12,7 @@ from milekeeper.models.clv import fit_clv
 from milekeeper.models.forecast import fit_forecast
 from milekeeper.models.salary import fit_salary
 from milekeeper.models.uplift import fit_uplift
-from milekeeper.sources.tables import read_loaded, read_table
+from milekeeper.sources.tables import read_loaded, read_table, read_tables
 
 CHURN_CUTOFF = date(2023, 1, 1)
 FORECAST_CUTOFF = date(2023, 7, 1)
@@ -52,3 +52,9 @@ def campaign_uplift_model(
 ) -> DataFrame:
     """How many more monthly flights a campaign brings, by card, education and marital status."""
     return fit_uplift(*read_loaded(spark, data_dir)).publish(output)
+
+
+def pilot_uplift_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The same uplift from the pilot, whose campaign was given by lot within each month."""
+    pilot = read_tables(spark, data_dir, "pilot_members", "pilot_activity")
+    return fit_uplift(*pilot, by_lot=True).publish(output)

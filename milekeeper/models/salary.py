@@ -5,15 +5,13 @@ Education, region and card act on salary as factors, so the model is linear in i
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from itertools import accumulate
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from milekeeper.functions.amounts import non_negative
-from milekeeper.models.learning import Fitted, cross_fit, fit_ridge, traits
+from milekeeper.models.learning import Fitted, cross_fit, fit_huber, traits
 from milekeeper.operators.joins import lookup
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.cleaning.members import parse_members
@@ -21,9 +19,9 @@ from milekeeper.schema import MEMBER, ROW_ID
 
 _LABELS = ("education", "loyalty_card", "country", "province", "marital_status", "enrollment_type")
 
-# A salary whose logarithm is more whole steps than this from the median is some twenty times too
-# high or too low. It is taken for a typing error and not learned from.
-_PLAUSIBLE_STEPS = 3
+# Errors beyond 2% count by their size and not its square, so the model follows each group's median
+# and a mistyped salary pulls no harder than any other.
+_FIT = partial(fit_huber, threshold=0.02, steps=8)
 
 _PREDICTED = "expm1(if(prediction < 0, 0, prediction)) AS predicted_salary"
 
@@ -33,10 +31,10 @@ def fit_salary(raw: DataFrame) -> Fitted:
     examples = _features(raw).selectExpr(
         "*",
         "log1p(known_salary) AS label",
-        "floor(log1p(known_salary)) AS magnitude",
+        "round(log1p(known_salary) * 50) AS band",
         f"coalesce({MEMBER}, xxhash64({ROW_ID})) AS person",
     )
-    scored, model = cross_fit(examples, "person", fit=_fit_plausible, kept_apart=["magnitude"])
+    scored, model = cross_fit(examples, "person", fit=_FIT, kept_apart=["band"])
     scores = scored.selectExpr(ROW_ID, "known_salary", _PREDICTED, "education")
     return Fitted(scores, _errors, model)
 
@@ -52,18 +50,10 @@ def _features(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fit_plausible(examples: DataFrame) -> LinearRegressionModel:
-    # Salaries are below 1e18, so there are at most 42 magnitudes.
-    weights = sorted(aggregate(examples, ["magnitude"], weight="sum(weight)").collect())
-    reached = list(accumulate(row.weight for row in weights))
-    usual = weights[bisect_left(reached, reached[-1] / 2)].magnitude
-    return fit_ridge(examples.where(f"abs(magnitude - {usual}) <= {_PLAUSIBLE_STEPS}"))
-
-
 def _errors(scores: DataFrame) -> DataFrame:
     """Median absolute errors of the held-out predictions, and of each education's median."""
     known = scores.where("known_salary IS NOT NULL").selectExpr(
-        "struct(education) AS peers", "double(known_salary) AS salary", "predicted_salary"
+        ROW_ID, "struct(education) AS peers", "double(known_salary) AS salary", "predicted_salary"
     )
     medians = aggregate(known, ["peers"], baseline="percentile_approx(salary, 0.5)")
     return aggregate(

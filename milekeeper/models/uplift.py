@@ -1,8 +1,10 @@
 """For which kinds of member an enrollment campaign raises flying most.
 
-A first model learns from regular members how much anyone would fly without a campaign. A second
-learns from campaign members how far they exceed that. Campaigns are not assigned at random, so the
-result is causal only as far as the attributes explain who responds to one.
+A first model learns from regular members how much anyone would fly without a campaign, given their
+kind, their month of enrollment and whether they have left. A second learns from campaign members
+how far they exceed that. Both use Huber's loss, so pooled accounts count but do not dominate.
+Unless the campaign was given by lot, the result is causal only as far as those attributes explain
+who responds to one.
 """
 
 from __future__ import annotations
@@ -10,65 +12,85 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.models.learning import Fitted, cross_fit, fit_encoder, fit_ridge, pooled, traits
+from milekeeper.functions.months import month_of
+from milekeeper.models.learning import (
+    Fit,
+    Fitted,
+    cross_fit,
+    fit_encoder,
+    fit_huber,
+    pooled,
+    traits,
+)
 from milekeeper.operators.joins import lookup
-from milekeeper.operators.labels import merge_to_standard
+from milekeeper.operators.labels import standardize
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.analytics.campaigns import is_regular
-from milekeeper.plans.reports.totals import HAS_ACTIVITY, member_totals
+from milekeeper.plans.reports.totals import HAS_ACTIVITY, member_status, member_totals
 from milekeeper.schema import MEMBER
-from milekeeper.sources.scratch import stage_and_measure
+from milekeeper.sources.scratch import stage, stage_and_measure
 
 KIND = ("loyalty_card", "education", "marital_status")
 
-# Monthly flights are capped at this quantile, so that pooled accounts do not set the baseline.
-_CAP_QUANTILE = 0.99
+# Errors count in full up to this many interquartile ranges of monthly flights.
+_HUBER_RANGES = 2
+_HUBER_STEPS = 4
 
-# Campaign members are few and their excess is noisy, so differences between kinds are shrunk hard.
-_EFFECT_PENALTY = 0.5
+# Differences between kinds are shrunk as if this many more members had shown none.
+_PRIOR_MEMBERS = 20
 
+# A kind is recommended from this many standard errors. There are dozens of kinds to be lucky.
+_CONVINCING = 3
 
-def fit_uplift(members: DataFrame, activity: DataFrame) -> Fitted:
+
+def fit_uplift(members: DataFrame, activity: DataFrame, by_lot: bool = False) -> Fitted:
     """Each kind of member with its monthly flights outside a campaign and the uplift of one.
 
-    `predicted_uplift` averages held-out predictions over all members of the kind. `observed_uplift`
-    is the plain mean excess of its campaign members, null if it has none.
+    `predicted_uplift` averages held-out predictions over all members of the kind, and the kind is
+    `recommended` if that is well above its `standard_error`. `observed_uplift` is the plain mean
+    excess of its campaign members. Campaign members count only if regular members joined in the
+    same month, since nothing else tells their uplift from their cohort's habits.
+
+    If the campaign was given `by_lot`, leaving may be one of its effects and is not controlled for.
     """
-    flyers = member_totals(members, activity).where(HAS_ACTIVITY)
-    flyers, (controls, cap) = stage_and_measure(
-        flyers.select(
-            MEMBER,
-            *KIND,
-            traits(*KIND),
-            is_regular().alias("is_control"),
-            F.expr("total_flights / months_recorded AS label"),
-        ),
+    flyers = member_totals(members, activity).where(HAS_ACTIVITY).select(
+        MEMBER,
+        *KIND,
+        month_of("enrollment_date").cast("string").alias("cohort"),
+        member_status(),
+        is_regular().alias("is_control"),
+        F.expr("total_flights / months_recorded AS label"),
+    )
+    flyers, (controls, treated, quartiles) = stage_and_measure(
+        flyers,
         "count_if(is_control)",
-        f"percentile_approx(label, {_CAP_QUANTILE})",
+        "count_if(NOT is_control)",
+        "coalesce(percentile_approx(label, array(0.25, 0.75)), array(0D, 0D))",
     )
-    if controls:
-        flyers = flyers.withColumn("label", F.least("label", F.lit(cap)))
-        regular = flyers.selectExpr(MEMBER, "traits", "if(is_control, label, NULL) AS label")
-        kinds = pooled(regular, ["traits"], MEMBER)
-        kinds = fit_encoder(kinds).transform(kinds)
-        baselines = fit_ridge(kinds.where("weight > 0")).transform(kinds)
-        flyers = lookup(flyers, baselines.select("traits", "prediction"), "traits")
-    else:
-        flyers = flyers.withColumn("prediction", F.lit(None).cast("double"))
-
-    excess = flyers.selectExpr(
+    threshold = max(round(_HUBER_RANGES * (quartiles[1] - quartiles[0])), 1)
+    fit = partial(fit_huber, threshold=threshold, steps=_HUBER_STEPS)
+    band = F.round(F.col("label") / threshold, 1)
+
+    controlled = traits(*KIND, "cohort", *([] if by_lot else ["member_status"]))
+    flyers = flyers.select("*", controlled, band.alias("band"))
+    excess = _with_baselines(flyers, fit if controls else None).select(
         MEMBER,
         *KIND,
-        "traits",
+        traits(*KIND),
         "is_control",
-        "prediction AS baseline",
-        "if(is_control, NULL, label - prediction) AS label",
+        "peers",
+        "baseline",
+        F.expr("if(peers = 0, NULL, label - baseline) AS excess"),
+        F.expr("if(is_control OR peers = 0, NULL, label - baseline) AS label"),
     )
-    scored, model = cross_fit(excess, MEMBER, fit=partial(fit_ridge, penalty=_EFFECT_PENALTY))
-    return Fitted(_by_kind(scored, members), lambda _: _targeting_gain(scored), model)
+    shrunk = partial(fit, penalty=_PRIOR_MEMBERS / max(treated, 1))
+    scored, model = cross_fit(excess.withColumn("band", band), MEMBER, (), shrunk, ["band"])
+    kinds = stage(_by_kind(scored, threshold))
+    scores = standardize(kinds.drop("traits"), members, *KIND)
+    return Fitted(scores, lambda _: _targeting_gain(scored, kinds), model)
 
 
 def score_uplift(model: PipelineModel, members: DataFrame) -> DataFrame:
@@ -77,34 +99,52 @@ def score_uplift(model: PipelineModel, members: DataFrame) -> DataFrame:
     return scored.selectExpr(MEMBER, "prediction AS predicted_uplift")
 
 
-def _by_kind(scored: DataFrame, members: DataFrame) -> DataFrame:
-    spellings = aggregate(
+def _with_baselines(flyers: DataFrame, fit: Fit | None) -> DataFrame:
+    """Add each member's `baseline`, and as `peers` the regular members of their cohort."""
+    cohorts = aggregate(flyers, ["cohort"], peers="count_if(is_control)")
+    flyers = lookup(flyers, cohorts, "cohort")
+    if not fit:
+        return flyers.withColumn("baseline", F.lit(None).cast("double"))
+    regular = flyers.withColumn("label", F.expr("if(is_control, label, NULL)"))
+    pools = pooled(regular, ["traits", "band"], MEMBER)
+    pools = stage(fit_encoder(pools).transform(pools))
+    predicted = fit(pools.where("weight > 0")).transform(pools)
+    return lookup(flyers, aggregate(predicted, ["traits"], baseline="min(prediction)"), "traits")
+
+
+def _by_kind(scored: DataFrame, threshold: float) -> DataFrame:
+    """The standard error is that of a Huber estimate, with the baseline's own uncertainty added."""
+    error = "abs(excess - if(is_control, 0, prediction))"
+    influence = f"if({error} > {threshold}, {threshold}, {error})"
+    kinds = aggregate(
         scored,
-        KIND,
+        ["traits"],
+        **{label: f"min({label})" for label in KIND},
         member_count="count(*)",
         campaign_members="count_if(NOT is_control)",
-        baseline="sum(baseline)",
-        predicted="sum(prediction)",
-        observed="sum(label)",
-    )
-    return merge_to_standard(spellings, members, KIND).selectExpr(
-        *KIND,
-        "member_count",
-        "campaign_members",
-        "round(baseline / member_count, 6) AS baseline_monthly_flights",
-        "round(predicted / member_count, 6) AS predicted_uplift",
-        "round(try_divide(observed, campaign_members), 6) AS observed_uplift",
+        baseline_monthly_flights="round(avg(baseline), 6)",
+        predicted_uplift="round(avg(prediction), 6)",
+        observed_uplift="round(avg(label), 6)",
+        standard_error=f"""round(
+            try_divide(sqrt(avg(pow({influence}, 2))), avg(double({error} <= {threshold})))
+            * sqrt(try_divide(1, count(label)) + try_divide(1, count_if(is_control))
+                   + avg(if(label IS NULL, NULL, 1 / peers))), 6)""",
     )
+    return kinds.withColumn("recommended", _convinces("predicted_uplift"))
 
 
-def _targeting_gain(scored: DataFrame) -> DataFrame:
+def _targeting_gain(scored: DataFrame, kinds: DataFrame) -> DataFrame:
     """The excess really seen in the campaign members whom the held-out model would have picked."""
     treated = scored.where("label IS NOT NULL AND prediction IS NOT NULL")
-    targeted = F.col("prediction") > treated.agg(F.avg("prediction")).scalar()
+    treated = lookup(treated, kinds.select("traits", "standard_error"), "traits")
     return aggregate(
-        treated.withColumn("targeted", targeted),
+        treated.withColumn("targeted", _convinces("prediction")),
         ["targeted"],
         campaign_members="count(*)",
         predicted_uplift="avg(prediction)",
         observed_uplift="avg(label)",
     )
+
+
+def _convinces(uplift: str) -> Column:
+    return F.expr(f"coalesce({uplift} > {_CONVINCING} * standard_error, false)")

@@ -84,6 +84,14 @@ def test_churn_without_anything_to_learn(spark, year):
     assert [0 <= row.churn_probability < 0.01 for row in scores] == [True] * 3
 
 
+def test_churn_with_too_many_labels_for_the_quick_solver(spark, sample, monkeypatch):
+    inputs = (*read_loaded(spark, sample), queries.CHURN_CUTOFF)
+    quick = dict(rows_of(churn.fit_churn(*inputs).scores.drop("cancelled")))
+    monkeypatch.setattr(churn, "_NEWTON_FEATURES", 0)
+    wide = dict(rows_of(churn.fit_churn(*inputs).scores.drop("cancelled")))
+    assert wide == pytest.approx(quick, abs=0.02)
+
+
 def test_clv_beats_the_median_and_the_saved_model_agrees(spark, sample, tmp_path):
     table = queries.clv_model(spark, sample, str(tmp_path)).toPandas().set_index("loyalty_number")
     stored = table.clv.astype(float)
@@ -142,6 +150,16 @@ def test_copies_and_absurd_salaries_do_not_sway_the_salary_model(spark):
     assert all(row.predicted_salary == pytest.approx(70000, rel=0.01) for row in scores.collect())
 
 
+def test_a_rare_and_highly_paid_label_is_learned_in_any_spelling(spark):
+    rows = [raw_member(n, n, province=f"Province {n % 600}") for n in range(12_000)]
+    spellings = ["Côte d'Or", "COTE D'OR", "co\u0302te d'or"] * 4
+    rows += [raw_member(-n, -n, province=p, salary="5e6") for n, p in enumerate(spellings, 1)]
+    fitted = salary.fit_salary(frame(spark, "raw_members", rows))
+    assert sum(trait.startswith("province") for trait in fitted.model.stages[0].vocabulary) == 601
+    for row in fitted.scores.where("row_id < 5").collect():
+        assert row.predicted_salary == pytest.approx(float(row.known_salary), rel=0.1)
+
+
 def test_the_forecast_beats_last_year(spark, large_sample):
     table = queries.flight_forecast(spark, large_sample).toPandas()
     error = (table.forecast_flights - table.actual_flights).abs().sum()
@@ -182,12 +200,34 @@ def test_uplift_finds_a_planted_effect(spark):
     assert len(kinds) == 4
     for kind in kinds:
         assert kind.predicted_uplift == pytest.approx(4 * (kind.loyalty_card == "Gold"), abs=0.6)
+        assert kind.recommended == (kind.loyalty_card == "Gold")
     newcomer = frame(spark, "loaded_members", [member(1, loyalty_card="GOLD")])
     assert uplift.score_uplift(fitted.model, newcomer).first().predicted_uplift > 3
     gains = dict(rows_of(fitted.evaluate(fitted.scores), "targeted", "observed_uplift"))
     assert gains[True] > gains[False] + 3
 
 
+def test_a_busy_cohort_without_uplift_recommends_nobody(spark):
+    rng = random.Random(6)
+    members, months = [], []
+    for number in range(1500):
+        cohort = rng.choice([1, 2, 3])
+        joined = "Offer" if rng.random() < (0.05, 0.7, 1)[cohort - 1] else "Regular"
+        kind = {
+            "loyalty_card": rng.choice(["Blue", "Gold"]), "enrollment_date": date(2020, cohort, 1)
+        }
+        members.append(member(number, enrollment_type=joined, **kind))
+        months.append(month(number, date(2021, 1, 1), int(rng.expovariate(0.5)) + 3 * cohort))
+    members.append(member(-1, enrollment_type="Offer", loyalty_card="Gold"))
+    months.append(month(-1, date(2021, 1, 1), 20_000))
+
+    loaded = frame(spark, "loaded_members", members), frame(spark, "loaded_activity", months)
+    blue, gold = uplift.fit_uplift(*loaded).scores.orderBy("loyalty_card").collect()
+    assert not blue.recommended and not gold.recommended
+    assert abs(gold.predicted_uplift) < 3 * gold.standard_error < 1
+    assert gold.observed_uplift > 50
+
+
 @pytest.mark.parametrize(
     ("job", "score"),
     [
