@@ -83,9 +83,10 @@ def estimate_quantiles(
     """Per group and `quantile_pct`: the group's size `n`, and one of its values near that quantile.
 
     A sketch finds each quantile as a double, without sorting. A double cannot hold every decimal,
-    so a second pass picks, from the exact values that round to it, the one nearest in rank.
+    so a second pass picks, from the exact values that round to it, the one nearest in rank. Give
+    the rows an id, so that this pass can spread those of a large group even if they are all equal.
     """
-    rows = rows.select(group, value, F.col(value).cast("double").alias("_rough")).dropna()
+    rows = rows.withColumn("_rough", F.col(value).cast("double")).dropna(subset=[group, value])
     sketched = F.percentile_approx("_rough", [p / 100 for p in percents], _QUANTILE_ACCURACY)
     estimates = rows.groupBy(group).agg(
         F.count("*").alias("n"), F.map_from_arrays(F.lit(list(percents)), sketched).alias("_found")

@@ -9,7 +9,9 @@ from milekeeper.functions.amounts import WIDE, percent
 from milekeeper.functions.months import month_number, month_of
 from milekeeper.operators.labels import merge_to_standard, standardize
 from milekeeper.operators.reshape import aggregate
+from milekeeper.operators.sizes import broadcast_if_small
 from milekeeper.schema import MEMBER
+from milekeeper.sources.scratch import stage
 
 PERIOD_TYPES = ("month", "quarter", "year")
 _PERIOD = ("period_type", "period_start")
@@ -24,8 +26,7 @@ def calendar_rollup(activity: DataFrame, calendar: DataFrame) -> DataFrame:
     Activity on a day that the calendar lacks, or has no period start for, gathers under a null
     start. Totals are reduced to days first; only the flyers' numbers need a large shuffle.
     """
-    # A clean calendar has at most one row per supported day, about 213,000.
-    days = F.broadcast(calendar.withColumnRenamed("date", "activity_date"))
+    days = broadcast_if_small(stage(calendar.withColumnRenamed("date", "activity_date")))
     periods = _periods("start_of_{period}")
 
     def by_period(rows: DataFrame) -> DataFrame:

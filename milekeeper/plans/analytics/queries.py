@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milekeeper.plans.analytics import campaigns, histories, lifecycle, periods, segments
+from milekeeper.plans.analytics import campaigns, histories, liability, lifecycle, periods, segments
 from milekeeper.plans.analytics.presentation import presentation_figures
 from milekeeper.plans.cleaning.calendar import clean_calendar
 from milekeeper.schema import MEMBER
@@ -126,3 +126,8 @@ def trailing_year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def inactivity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of three or more months in which a member who had flown did not fly."""
     return histories.inactivity_spells(*read_loaded(spark, data_dir))
+
+
+def points_liability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unredeemed points by the month they were earned, and their value at every month end."""
+    return liability.points_liability(read_table(spark, data_dir, "loaded_activity"))

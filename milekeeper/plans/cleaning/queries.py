@@ -43,7 +43,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output: str | None = None
     raw_members, raw_activity, raw_calendar = read_tables(
         spark, data_dir, "raw_members", "raw_activity", "raw_calendar"
     )
-    tally = audit.activity_tally(raw_activity, members.clean_member_keys(raw_members))
+    signed = activity.possible_negatives(raw_activity)
+    tally = audit.activity_tally(signed, members.clean_member_keys(raw_members))
     found = audit.cleaning_audit(raw_members, tally, calendar.calendar_records(raw_calendar))
     store = output_store(spark, output)
     store.write_csv(audit.AUDIT, found.coalesce(1))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.functions.amounts import EXACT_TOTAL, total
+from milekeeper.operators.constraints import LOADED, value_outcome
 from milekeeper.operators.labels import merge_spellings
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records
 from milekeeper.plans.cleaning.dictionary import distinct_entries
 from milekeeper.plans.cleaning.members import is_complete, member_records
 from milekeeper.schema import ACTIVITY, DICTIONARY, LOYALTY, MEASURES, MEMBER, ROW_ID
+from milekeeper.sources.csv import NULL_TOKEN
 
 
 def duplicate_members(raw: DataFrame) -> DataFrame:
@@ -46,8 +48,10 @@ def dictionary_conflicts(raw: DataFrame) -> DataFrame:
     """Each documented field with several clean entries, of which the load can keep only one.
 
     Cleaning removes exact copies only, while the table's key also ignores case and accents.
+    Entries that the load refuses for their own values never compete for a key, and do not count.
     """
-    entries = distinct_entries(raw).dropna(subset=list(DICTIONARY.key))
+    entries = distinct_entries(raw).replace(NULL_TOKEN, None)
+    entries = entries.where(value_outcome(DICTIONARY) == LOADED)
     spellings = aggregate(
         entries,
         DICTIONARY.key,
@@ -59,7 +63,7 @@ def dictionary_conflicts(raw: DataFrame) -> DataFrame:
     return (
         merge_spellings(spellings, DICTIONARY.key, ["first_row_id", "lowest"], ["highest"])
         .where("entry_count > 1")
-        .withColumn("descriptions_differ", F.expr("coalesce(lowest <> highest, false)"))
+        .withColumn("descriptions_differ", F.expr("lowest <> highest"))
         .drop("lowest", "highest")
     )
 

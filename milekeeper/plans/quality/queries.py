@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from milekeeper.operators import constraints, profiling
 from milekeeper.operators.changes import changed_cells
 from milekeeper.operators.conversion import clean_strings
+from milekeeper.operators.drift import column_drift
 from milekeeper.operators.labels import spelling_table
 from milekeeper.operators.reshape import stack
-from milekeeper.plans.cleaning.activity import activity_records, parse_activity, possible_negatives
+from milekeeper.plans.cleaning.activity import (
+    activity_records,
+    clean_activity,
+    parse_activity,
+    possible_negatives,
+)
 from milekeeper.plans.cleaning.calendar import calendar_records
 from milekeeper.plans.cleaning.dictionary import dictionary_records
 from milekeeper.plans.cleaning.members import (
@@ -168,10 +174,10 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated salary quartiles of every group that imputation uses, without sorting."""
     groups = [*[f"'{tier}', {tier}" for tier in SALARY_TIERS], "'overall', 'all'"]
     salaries = (
-        known_salaries(read_table(spark, data_dir, "raw_members"))
-        .selectExpr("salary", f"stack({len(groups)}, {', '.join(groups)}) AS (type, label)")
+        known_salaries(read_table(spark, data_dir, "raw_members"), ROW_ID)
+        .selectExpr(ROW_ID, "salary", f"stack({len(groups)}, {', '.join(groups)}) AS (type, label)")
         .dropna()
-        .select(F.struct("type", "label").alias("segment"), "salary")
+        .select(ROW_ID, F.struct("type", "label").alias("segment"), "salary")
     )
     return profiling.estimate_quantiles(salaries, "segment", "salary", (25, 50, 75)).selectExpr(
         "segment.type AS group_type",
@@ -189,6 +195,19 @@ def collated_grouping(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.withColumnsRenamed(counts)
 
 
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the cleaned extract has moved from the stored tables."""
+    raw_members, raw_activity = read_tables(spark, data_dir, "raw_members", "raw_activity")
+    members, activity = read_loaded(spark, data_dir)
+    keys = clean_member_keys(raw_members)
+    drifts = concurrently(
+        spark,
+        lambda: column_drift(members, clean_members(raw_members), LOYALTY),
+        lambda: column_drift(activity, clean_activity(raw_activity, keys), ACTIVITY),
+    )
+    return stack(dict(zip((LOYALTY.name, ACTIVITY.name), drifts)), "table_name")
+
+
 def member_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A published log of each attribute that differs between a stored member and the extract."""
     raw, stored = read_tables(spark, data_dir, "raw_members", "loaded_members")

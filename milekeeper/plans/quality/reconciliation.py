@@ -6,15 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.functions.amounts import EXACT_TOTAL, WIDE, round_half_even, total
-from milekeeper.operators.conversion import null_negatives
-from milekeeper.operators.duplicates import collapse_to_grain
-from milekeeper.operators.reshape import counters
-from milekeeper.plans.cleaning.activity import (
-    IS_KEYED,
-    activity_records,
-    keyed_activity,
-    parse_activity,
-)
+from milekeeper.operators.reshape import aggregate, counters
+from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records, keyed_activity
 from milekeeper.plans.cleaning.members import member_keys
 from milekeeper.schema import ACTIVITY, MEASURES, MEMBER
 
@@ -42,31 +35,31 @@ def find_orphans(raw_members: DataFrame, raw_activity: DataFrame) -> DataFrame:
 def reconcile_activity(raw_members: DataFrame, raw_activity: DataFrame) -> DataFrame:
     """Control totals per measure, which must agree: raw = negative + unkeyed + orphan + kept.
 
-    The first two are summed straight from the cells and the others from the member-months, so a
-    fault in the grouping would show. `clean_total` is `kept_total` with each member-month rounded.
+    The raw total is summed apart from the others, in the same single pass, so a cell that falls
+    between them would show. `clean_total` is `kept_total` with each member-month rounded.
     """
-    sent = _control_totals(
-        parse_activity(raw_activity.select(*MEASURES)),
-        raw_total="{m}",
-        negative_total="if({m} < 0, {m}, NULL)",
-    )
-    usable = null_negatives(activity_records(raw_activity, *MEASURES), MEASURES)
+    sums = {}
+    for name in MEASURES:
+        sums[f"raw_{name}"] = f"try_sum({name})"
+        sums[f"negative_{name}"] = f"try_sum(if({name} < 0, {name}, NULL))"
+        sums[name] = f"try_sum(if({name} >= 0, {name}, NULL))"
     rounded = {
         f"clean_{f.name}": round_half_even(f.name, f.scale, f.clean_type) for f in ACTIVITY.amounts
     }
     months = (
-        collapse_to_grain(usable, ACTIVITY.key, MEASURES)
+        aggregate(activity_records(raw_activity, *MEASURES), ACTIVITY.key, **sums)
         .join(member_keys(raw_members), MEMBER, "left")
         .withColumns(rounded)
     )
-    grouped = _control_totals(
+    return _control_totals(
         months,
+        raw_total="raw_{m}",
+        negative_total="negative_{m}",
         unkeyed_total=f"if({IS_KEYED}, NULL, {{m}})",
         orphan_total=f"if({_IS_ORPHAN}, {{m}}, NULL)",
         kept_total=f"if({_IS_KEPT}, {{m}}, NULL)",
         clean_total=f"if({_IS_KEPT}, cast(clean_{{m}} AS {WIDE}), NULL)",
     )
-    return sent.join(grouped, "measure")
 
 
 def _control_totals(rows: DataFrame, **amounts: str) -> DataFrame:
