@@ -131,3 +131,11 @@ def bag(rows):
 def assert_same_rows(actual, wanted):
     actual, wanted = bag(actual), bag(wanted)
     assert (list(actual - wanted)[:3], list(wanted - actual)[:3]) == ([], [])
+
+
+def assert_declared_types(name, types):
+    """A job's column types are those that its users rely on, if `result_types.txt` lists it."""
+    entries = Path(__file__).with_name("result_types.txt").read_text().split("\n\n")
+    declared = dict(" ".join(entry.split()).split(": ") for entry in entries)
+    found = ", ".join(f"{column} {type_}" for column, type_ in types)
+    assert found == declared.get(name, found)

@@ -7,7 +7,7 @@ import pytest
 
 from milekeeper.jobs import folder_jobs
 from milekeeper.operators import ranks
-from tests.support import assert_same_rows, expected, statements
+from tests.support import assert_declared_types, assert_same_rows, expected, statements
 
 JOBS = folder_jobs()
 STATED = [name for name in JOBS if name in statements()]
@@ -20,6 +20,7 @@ SIZE_AWARE = [
     "activity_outliers",
     "cascade_rekey",
     "drop_orphans",
+    "extract_drift",
     "impute_median_cascade",
     "linked_accounts",
     "merge_activity",
@@ -42,6 +43,7 @@ def run(request):
         result = JOBS[name](session, folder)
         rows = result.collect()
         assert not FORBIDDEN_STEPS.findall(result._jdf.queryExecution().executedPlan().toString())
+        assert_declared_types(name, result.dtypes)
         return result.columns, rows
 
     def result_of(test, session, folder):
