@@ -3,6 +3,9 @@
 Some operators move an entry for nearly every word of the corpus. As rows, these would take several
 times the corpus' size on disk. A packet holds all that one task sends to one `shard` at a time.
 Its `kind` tells the receiver what it is, and its `total` is a figure that Spark can add up.
+
+An entry's shard must follow from the entry alone. A task that is run again after the loss of an
+executor may then pack its entries differently, and every shard still gets each exactly once.
 """
 
 from __future__ import annotations

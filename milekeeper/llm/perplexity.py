@@ -30,7 +30,7 @@ from milekeeper.llm.packets import (
     send,
     taken,
 )
-from milekeeper.llm.words import pair_hashes, text_slices
+from milekeeper.llm.words import mix, pair_hashes, text_slices
 from milekeeper.sources.scratch import stage
 
 # Large corpora are scored in waves, so that the look-ups on disk stay smaller than the corpus.
@@ -90,20 +90,21 @@ def _score_common(
         doc_id = batch["doc_id"].to_numpy()
         tokens, n_tokens = tokenize(batch["text"])
         owner = np.repeat(np.arange(len(batch)), n_tokens)
-        for key, counted in ((tokens, n_tokens), (pair_hashes(np.roll(tokens, 1), tokens), 0)):
-            order = np.argsort(key)
-            key, text = key[order], owner[order]
-            sums, found = _looked_up(common, key, text, doc_id, smoothing)
-            sums["n_tokens"] += counted
-            yield packet(doc_id[0] % shards, "sums", **sums)
-            key, text = key[~found], text[~found]
-            yield from scatter(key % shards, "questions", key=key, doc_id=doc_id[text])
+        key = np.r_[tokens, pair_hashes(np.roll(tokens, 1), tokens)]
+        order = np.argsort(key)
+        key, owner = key[order], np.tile(owner, 2)[order]
+        sums, found = _looked_up(common, key, owner, doc_id, smoothing)
+        yield from scatter(
+            mix(doc_id.view(np.uint64)) % shards, "sums", **sums | {"n_tokens": n_tokens}
+        )
+        key, owner = key[~found], owner[~found]
+        yield from scatter(key % shards, "questions", key=key, doc_id=doc_id[owner])
 
 
 def _score_rare(smoothing: float, shard: int, inbox: Inbox) -> Iterator[Packet]:
     rare = _entries(inbox, "rare")
-    for sums in inbox.each("sums"):
-        yield packet(shard, "sums", **sums)
+    if "sums" in inbox:
+        yield packet(shard, "sums", **inbox["sums"])
     for questions in inbox.each("questions"):
         doc_id, owner = np.unique(questions["doc_id"], return_inverse=True)
         yield packet(
