@@ -24,7 +24,7 @@ _SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 _POSITION = 2**30 - 1
 
 # Up to this many benchmark fingerprints, of eight bytes each, are broadcast.
-_BROADCAST_FINGERPRINTS = 5_000_000
+_BROADCAST_FINGERPRINTS = 2_000_000
 
 
 def find_contamination(

@@ -30,6 +30,9 @@ from milekeeper.sources.scratch import stage
 _PRIOR_SHARE = 0.25
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.9, 20
 
+# Up to this rank, Spark trims each group of a ranking before it shuffles.
+_MAX_PER_PATTERN = 1000
+
 _FEATURES = 2**18
 _EM_STEPS = 200
 _CLASSIFIER_STEPS, _LEARNING_RATE = 300, 0.5
@@ -74,7 +77,7 @@ def fit_span_model(docs: DataFrame, max_examples: int = 50_000) -> SpanModel:
         reliability = estimate_reliabilities(_vote_matrix(patterns), patterns["count"].to_numpy())
 
         by_lot = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"), "features")
-        each = min(max(max_examples // max(len(patterns), 1), 1), 1000)
+        each = min(max(max_examples // max(len(patterns), 1), 1), _MAX_PER_PATTERN)
         sample = voted.distinct().withColumn("place", F.row_number().over(by_lot))
         sample = sample.where(F.col("place") <= each).orderBy("kind", "votes", "place").toArrow()
     names = [labeler.__name__ for labeler in LABELERS]

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.llm.corpus import texts, workspace
+from milekeeper.llm.corpus import texts, uniform_draw, workspace
 from milekeeper.llm.factorization import FactorizationMachine, fit_machine
 from milekeeper.llm.words import (
     AT_PUNCTUATION,
@@ -79,13 +79,7 @@ def fit_toxicity(
     that class's smoothed share.
     """
     with workspace(docs.sparkSession):
-        sampled = (
-            labels.selectExpr("bigint(doc_id) AS doc_id", "double(toxic) AS toxic")
-            .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-            .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id", "toxic")
-            .limit(training.max_examples)
-        )
-        examples = texts(docs).join(F.broadcast(sampled), "doc_id")
+        examples = texts(docs).join(F.broadcast(_sampled(labels, training)), "doc_id")
         examples, (size, toxic) = stage_and_measure(
             examples.groupBy("text").agg(
                 F.avg("toxic").alias("toxic")
@@ -134,6 +128,16 @@ def hashed_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (tagged >> owner_bits).view(np.int64), (tagged % 2**owner_bits).view(np.int64)
 
 
+def _sampled(labels: DataFrame, training: Training) -> DataFrame:
+    """At most `max_examples` usable labels, by lot. Only the likely winners are ranked."""
+    usable = labels.selectExpr("bigint(doc_id) AS doc_id", "double(toxic) AS toxic").where(
+        "doc_id IS NOT NULL AND toxic IN (0, 1)"
+    )
+    lot = uniform_draw("toxicity", training.seed)
+    likely = usable.where(lot * usable.count() < 2 * training.max_examples)
+    return likely.orderBy(lot, "toxic").limit(training.max_examples)
+
+
 def _telling_terms(examples: DataFrame, model: ToxicityModel, limit: int) -> dict[int, float]:
     """The terms whose toxic examples differ most in number from what the model expects."""
 
