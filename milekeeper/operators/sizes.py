@@ -26,14 +26,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if fits_broadcast(rows) else rows
 
 
-def spread(scan: DataFrame, *by: str, splittable: bool = True) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a scan's rows out to all cores if its files are too few and small to occupy them.
 
     A few compressed megabytes can hold seconds of parsing. Large inputs are left as they are.
     Dealing `by` a unique column spares the sort that dealing in turn needs to be safe on retries.
     """
     size = estimated_bytes(scan)
-    if size < _SPREAD_FROM_BYTES or (splittable and size > _SPREAD_UP_TO_BYTES):
+    if not _SPREAD_FROM_BYTES <= size <= _SPREAD_UP_TO_BYTES:
         return scan
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, _SPREAD_TASKS)
     return scan.repartition(tasks, *by) if len(scan.inputFiles()) * 2 < tasks else scan

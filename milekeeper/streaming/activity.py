@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milekeeper.operators.duplicates import collapse_to_grain
-from milekeeper.operators.joins import unmatched
+from milekeeper.operators.joins import balanced_join, unmatched
 from milekeeper.operators.reshape import aggregate
 from milekeeper.operators.sizes import spread
 from milekeeper.plans.cleaning.activity import (
@@ -96,7 +96,10 @@ def _receipts(store: Store, inspected: DataFrame) -> DataFrame:
     """A batch's files, of which the first with each accepted text not seen before is ingested."""
     firsts = aggregate(inspected.where(IS_OK), ["digest"], file_id="min(file_id)")
     if RECEIVED_FILES in store:
-        firsts = unmatched(firsts, store.read(RECEIVED_FILES).where("is_ingested"), "digest")
+        # The earlier receipts are filtered by the batch's digests where they lie.
+        firsts, earlier = stage(firsts), store.read(RECEIVED_FILES).where("is_ingested")
+        resent = balanced_join(earlier.select("digest"), firsts, "digest", "left_semi")
+        firsts = unmatched(firsts, resent, "digest")
     return (
         inspected.select("file_id", "file_name", "digest", "status")
         .join(firsts.selectExpr("file_id", "true AS is_ingested"), "file_id", "left")
