@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from milekeeper.operators.sizes import fits_broadcast
 from milekeeper.sources.scratch import stage
 
-# A key is cut into pieces of a quarter of a partition, since the pieces are placed by hash.
+# A key is hot from a quarter of a partition. Salts are placed by hash, so it takes many for each
+# such piece to fill the partitions evenly.
 _PIECES_PER_PARTITION = 4
+_SALTS_PER_PIECE = 32
 
 # Bounds the number of hot keys. Smaller imbalances are left to adaptive execution.
 _MAX_PIECES = 10_000
@@ -51,7 +53,7 @@ def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left"
 
 
 def _salts_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """The number of pieces for each key that needs several, by the key's hash.
+    """The number of salts for each hot key, by the key's hash.
 
     A sketch names the keys that may be hot, and an exact count of just those settles it.
     """
@@ -65,7 +67,11 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     counts = dict(hashes.groupBy(suspect).count().collect())
     piece = max(sum(counts.values()) / pieces, _MIN_PIECE_ROWS)
     counts.pop(None, None)
-    return {value: math.ceil(count / piece) for value, count in counts.items() if count > piece}
+    return {
+        value: math.ceil(_SALTS_PER_PIECE * count / piece)
+        for value, count in counts.items()
+        if count > piece
+    }
 
 
 def unmatched(reduced: DataFrame, others: DataFrame, key: str) -> DataFrame:
