@@ -53,6 +53,6 @@ def _further_tables(
     gap = np.exp(low)
     mean = pull / discount * -np.expm1(discount * low)
     shortfall = customers * gap / (gap + (1 - discount) * (1 - gap))
-    trials = np.ceil(mean**2 / np.maximum(shortfall, 1e-100)).clip(1, 2**60)
+    trials = np.round(mean**2 / np.maximum(shortfall, 1e-100)).clip(1, 2**60)
     drawn = random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
     return np.minimum(drawn, customers)

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -45,9 +46,7 @@ def test_expected_totals_meet_the_targets(spark, classifier):
     assert expected_tokens(plan) == pytest.approx(
         {d: budget * w / 10 for d, w in weights.items()}, rel=1e-4
     )
-    assert min(
-        row.rate for row in plan.values() if row.n_tokens
-    ) == plan[-1].rate == plan[-3].rate == 0
+    assert min(row.rate for row in plan.values()) == plan[-1].rate == plan[-3].rate == 0
     assert any(0.2 < row.posteriors["news"] < 0.8 for row in plan.values() if row.n_tokens)
     likeliest = [max(WORDS, key=plan[i].posteriors.get) == DOMAINS[i % 10] for i in range(3000)]
     assert sum(likeliest) > 2800
@@ -68,6 +67,18 @@ def test_an_unreachable_target_gets_the_closest_rates(spark, classifier):
     assert expected_tokens(plan) == pytest.approx({"code": 100_000, "news": 0, "o'clock": 0}, abs=1)
 
 
+def test_rates_stop_at_zero_where_least_squares_would_go_below(spark, classifier):
+    weights = {"code": 0, "news": 0.5, "o'clock": 0.5}
+    plan = mixing_rates(documents(spark, ROWS), classifier, weights).where("n_tokens > 0").collect()
+    sizes, rates = np.array([(row.n_tokens, row.rate) for row in plan]).T
+    posteriors = np.array([[row.posteriors[domain] for domain in weights] for row in plan])
+
+    gaps = sizes * rates @ posteriors - sizes.sum() * np.array(list(weights.values()))
+    gradient = posteriors @ (gaps / (sizes @ posteriors))
+    assert (rates == 0).sum() > 1000 and rates.min() == 0
+    assert np.abs(np.minimum(rates, gradient)).max() < 0.002
+
+
 def test_no_python_runs_on_the_executors(spark, classifier):
     posteriors = domain_posteriors(texts(documents(spark, ROWS[:5])), classifier)
     plan = posteriors._jdf.queryExecution().executedPlan().toString()
