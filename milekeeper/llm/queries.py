@@ -39,10 +39,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the half of the documents that looks most like those labelled as of good quality."""
+    """Select documents like those labelled good, as large a share as the labels call good."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return resample(docs, docs.join(good, "doc_id", "left_semi"), share=0.5)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    (share,) = labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()
+    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    return resample(docs, good, share)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from milekeeper.llm import queries
+from milekeeper.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.samples import by_id
 
@@ -28,6 +29,13 @@ def texts(sample):
     return dict(pairs(sample, "documents", "doc_id", "text"))
 
 
+def test_the_command_line_selects_good_documents(spark, sample, tmp_path):
+    main(["quality_sample", sample, f"{tmp_path}/sample.parquet"])
+    selected = dict(pairs(tmp_path, "sample", "doc_id", "selected"))
+    agreeing = [selected[i] == good for i, good in pairs(sample, "labels", "doc_id", "quality")]
+    assert np.mean(agreeing) > 0.9
+
+
 def test_language_model_scores(spark, sample, texts):
     found = by_id(queries.language_model_scores(spark, sample))
     training = {i: text for i, text in texts.items() if zlib.crc32(str(i).encode()) % 10}
