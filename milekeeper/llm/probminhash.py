@@ -18,7 +18,9 @@ from milekeeper.llm.words import GOLDEN, mix, positions_within, split_words
 
 # A shingle's hash leaves room for the index of its text, so that one sort groups by both.
 _KEY_BITS = 48
-_SHINGLES_PER_PRODUCT = 2048
+
+# Bounds the matrix of texts by shingles that is multiplied at a time.
+_CELLS_PER_PRODUCT = 2**20
 
 
 class Shingles(NamedTuple):
@@ -120,7 +122,8 @@ def similarity_bounds(shingles: Shingles, hosts: int) -> np.ndarray:
     _, index, counts = np.unique(shingles.keys, return_inverse=True, return_counts=True)
     shared = counts[index] > 1
     owner, weights = shingles.owner[shared], shingles.weights[shared]
-    product, column = np.divmod((np.cumsum(counts > 1) - 1)[index[shared]], _SHINGLES_PER_PRODUCT)
+    width = _CELLS_PER_PRODUCT // shingles.texts
+    product, column = np.divmod((np.cumsum(counts > 1) - 1)[index[shared]], width)
     own, others = np.zeros((2, shingles.texts, hosts))
     for step in range(product.max(initial=-1) + 1):
         now = product == step
