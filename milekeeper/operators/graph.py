@@ -15,6 +15,9 @@ from milekeeper.sources.scratch import stage, stage_and_measure, temporary_stagi
 
 _JUMPS_PER_PASS = 3
 
+# The tasks and files of a contraction shrink with its graph.
+_EDGES_PER_TASK = 200_000
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow `source` to `target` links, one per source, to the end of each chain.
@@ -64,15 +67,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     with temporary_staging(links.sparkSession) as keep:
         merges = []
-        edges, size = _distinct_edges(links)
+        edges, (size,) = stage_and_measure(_distinct_edges(links), "count(*)")
         while size:
-            merged = stage(_leaders(edges, seed=len(merges)))
+            tasks = math.ceil(size / _EDGES_PER_TASK)
+            merged = stage(_leaders(edges, seed=len(merges)).coalesce(tasks))
             merges.append(merged)
             for end in ("source", "target"):
                 leaders = merged.toDF(end, f"{end}_leader")
                 edges = balanced_join(edges, leaders, end)
             edges = edges.selectExpr("source_leader AS source", "target_leader AS target")
-            edges, size = _distinct_edges(edges)
+            edges, (size,) = stage_and_measure(_distinct_edges(edges).coalesce(tasks), "count(*)")
 
         return keep(_composed(merges) if merges else edges.toDF("node", "component"))
 
@@ -92,12 +96,11 @@ def _composed(merges: list[DataFrame]) -> DataFrame:
     return labels
 
 
-def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_edges(links: DataFrame) -> DataFrame:
     edges = links.where("source <> target").selectExpr(
         "least(source, target) AS source", "greatest(source, target) AS target"
     )
-    edges, (size,) = stage_and_measure(edges.distinct(), "count(*)")
-    return edges, size
+    return edges.distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
