@@ -226,7 +226,7 @@ def _visiting_tiles(members: DataFrame, nodes: DataFrame, block_bytes: int) -> D
 
 
 def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between classes, just enough to connect in each tile all that is similar to a host."""
+    """A star of links for each group of classes that similar texts connect within a tile."""
     threshold = similarity.threshold - _TOLERANCE
 
     def link(tile: pa.Table) -> pa.Table:
@@ -235,7 +235,7 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         shingles = probminhash.weighted_shingles(
             tile["text"].combine_chunks(), similarity.shingle_words
         )
-        classes, links = tile["class"].to_numpy().copy(), []
+        classes = tile["class"].to_numpy().copy()
         for text, possible in enumerate(
             probminhash.similarity_bounds(shingles, hosts) >= threshold
         ):
@@ -243,11 +243,9 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                 host = possible.argmax()
                 possible[host] = False
                 if probminhash.probability_jaccard(shingles, text, host) >= threshold:
-                    kept, joined = sorted(classes[[text, host]])
-                    links.append((kept, joined))
-                    classes[classes == joined] = kept
-        source, target = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"source": source, "target": target})
+                    classes[classes == classes[text]] = classes[host]
+        links = pa.table({"source": tile["class"], "target": classes})
+        return links.filter(classes != tile["class"].to_numpy())
 
     return tiles.groupBy("tile").applyInArrow(link, "source long, target long")
 
