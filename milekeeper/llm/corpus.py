@@ -13,8 +13,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milekeeper.operators.sizes import broadcast_if_small
-from milekeeper.sources.scratch import stage, temporary_staging
+from milekeeper.operators.sizes import estimated_bytes
+from milekeeper.sources.scratch import stage_and_measure, temporary_staging
+
+_BROADCAST_ROWS, _BROADCAST_BYTES = 2_000_000, 2**24
 
 _WORK_SETTINGS = {
     # Each step ends in a staged table, after which its shuffle files only take up disk.
@@ -42,6 +44,18 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             spark.conf.set(name, value)
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """Stage a narrow table that is to be joined to texts or to skewed rows.
+
+    If its measured size allows, it is broadcast and the other side stays where it is. Otherwise
+    both sides are plain shuffles, which is what lets adaptive execution split a hot key.
+    """
+    staged, (count,) = stage_and_measure(rows, "count(*)")
+    fits = count <= _BROADCAST_ROWS and estimated_bytes(staged) <= _BROADCAST_BYTES
+    allowed = rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
+    return F.broadcast(staged) if fits and allowed else staged
+
+
 def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One whole row per non-null key: the one with the greatest content.
 
@@ -51,7 +65,7 @@ def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") ->
     repeated = rows.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return rows
-    repeated = broadcast_if_small(stage(repeated))
+    repeated = join_side(repeated)
     whole = F.struct("*")
     chosen = (
         rows.join(repeated, key, "left_semi")
@@ -81,7 +95,7 @@ def uniform_draw(purpose: str, seed: int) -> Column:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the rejected."""
-    ids = broadcast_if_small(stage(rejected.select("doc_id")))
+    ids = join_side(rejected.select("doc_id"))
     return same_columns(unique_rows(docs).join(ids, "doc_id", "left_anti"), docs)
 
 

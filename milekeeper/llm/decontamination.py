@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.llm.corpus import texts, workspace
+from milekeeper.llm.corpus import join_side, texts, workspace
 from milekeeper.operators.sizes import broadcast_if_small
 from milekeeper.sources.scratch import stage, stage_and_measure
 
@@ -23,9 +23,6 @@ _SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 # A mark is a gram's fingerprint, with the gram's position in these low bits.
 _POSITION = 2**30 - 1
 
-# Up to this many benchmark fingerprints, of eight bytes each, are broadcast.
-_BROADCAST_FINGERPRINTS = 2_000_000
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
@@ -48,16 +45,13 @@ def find_contamination(
             "span", F.least(F.size("words"), F.lit(window))
         )
         items = _winnowed(items, gram)
-        item_leads, (size, spans) = stage_and_measure(
-            _surroundings(items, "item_id", gram), "count(*)", "collect_set(span)"
+        item_leads, (spans,) = stage_and_measure(
+            _surroundings(items, "item_id", gram), "collect_set(span)"
         )
-        known = item_leads.selectExpr(f"mark & ~{_POSITION}L AS fingerprint").distinct()
-        known = F.broadcast(known) if size <= _BROADCAST_FINGERPRINTS else known
+        known = join_side(item_leads.selectExpr(f"mark & ~{_POSITION}L AS fingerprint").distinct())
 
         leads = stage(_shared_marks(docs, known, sorted(spans) or [window], gram))
-        suspects = _with_words(
-            docs.join(broadcast_if_small(leads.where("size(marks) > 0")), "doc_id")
-        )
+        suspects = _with_words(docs.join(join_side(leads.where("size(marks) > 0")), "doc_id"))
         hits = _extended(_surroundings(suspects, "doc_id", gram), item_leads).groupBy("doc_id").agg(
             F.collect_set("positions").alias("matches"), F.collect_set("item_id").alias("item_ids")
         )

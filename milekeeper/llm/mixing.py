@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.llm.corpus import texts, uniform_draw, unique_rows, workspace
+from milekeeper.llm.corpus import join_side, texts, uniform_draw, unique_rows, workspace
 from milekeeper.sources.scratch import stage, stage_and_measure
 
 # The classifier is broadcast. These bound it to 32 MB.
@@ -104,7 +104,7 @@ def draw_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
     All other columns are kept. Columns that already have those two names are replaced.
     """
-    drawn = rates.where("copies > 0").selectExpr("doc_id", "rate", "copies AS copy")
+    drawn = join_side(rates.where("copies > 0").selectExpr("doc_id", "rate", "copies AS copy"))
     mixed = unique_rows(docs).drop("rate", "copy").join(drawn, "doc_id")
     return mixed.withColumn("copy", F.expr("explode(sequence(1L, copy))"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milekeeper.llm import probminhash
-from milekeeper.llm.corpus import texts, workspace
+from milekeeper.llm.corpus import join_side, texts, workspace
 from milekeeper.llm.words import text_slices
 from milekeeper.operators.graph import connected_components
 from milekeeper.sources.scratch import stage, stage_and_measure
@@ -65,28 +65,31 @@ def near_duplicate_classes(
     with workspace(docs.sparkSession) as keep:
         docs = texts(docs)
         sketches = stage(_sketches(docs, similarity))
-        originals = sketches.groupBy("digest").agg(F.min("doc_id").alias("node"))
-        copies = stage(sketches.select("doc_id", "digest").join(originals, "digest").drop("digest"))
+        originals = sketches.groupBy("digest").agg(
+            F.min("doc_id").alias("node"), F.count("*").alias("copies")
+        )
+        sketches = sketches.join(join_side(originals.where("copies > 1")), "digest", "left")
+        sketches = sketches.withColumn("node", F.coalesce("node", "doc_id"))
 
-        members = stage(_bucket_members(sketches.join(copies.where("doc_id = node"), "doc_id")))
-        nodes = stage(_in_blocks(members, sketches, docs, block_bytes))
+        members = stage(_bucket_members(sketches.where("doc_id = node")))
+        nodes = stage(_in_blocks(members, docs, block_bytes))
         links = _verified(_pivot_tiles(members, nodes), similarity)
-        classes = stage(_merged(nodes.selectExpr("node", "block", "node AS class"), links))
-
-        members, (unsettled,) = stage_and_measure(
-            _in_mixed_buckets(members.join(classes, "node")), "count(*)"
-        )
-        if unsettled:
-            nodes = nodes.drop("block").join(classes, "node").join(members, "node", "left_semi")
-            nodes = stage(_with_enough_in_common(stage(nodes), similarity))
-            members = stage(_in_mixed_buckets(members.join(nodes, "node", "left_semi")))
-            links = _verified(_visiting_tiles(members, nodes, block_bytes), similarity)
-            classes = stage(_merged(classes, links))
-
-        smallest = classes.groupBy("class").agg(F.min("node").alias("class_id"))
-        named = stage(classes.join(smallest, "class").select("node", "class_id"))
+        classes = join_side(_merged(nodes.selectExpr("node", "block", "node AS class"), links))
+
+        members = stage(_in_mixed_buckets(members.join(classes, "node")))
+        if not members.isEmpty():
+            nodes = nodes.drop("block").join(classes, "node")
+            nodes = nodes.join(join_side(members.select("node")), "node", "left_semi")
+            hopeful = join_side(_with_enough_in_common(nodes, similarity))
+            members = stage(_in_mixed_buckets(members.join(hopeful, "node")))
+            if not members.isEmpty():
+                tiles = _visiting_tiles(members, nodes.join(hopeful, "node"), block_bytes)
+                classes = stage(_merged(classes, _verified(tiles, similarity)))
+
+        smallest = join_side(classes.groupBy("class").agg(F.min("node").alias("class_id")))
+        named = join_side(classes.join(smallest, "class").select("node", "class_id"))
         return keep(
-            copies.join(named, "node", "left")
+            sketches.join(named, "node", "left")
             .selectExpr("doc_id", "coalesce(class_id, node) AS class_id")
             .withColumn("is_duplicate", F.expr("doc_id <> class_id"))
         )
@@ -114,30 +117,29 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """`bucket` and `node` for buckets of several nodes, with the bucket's `crowd` and `pivot`."""
-    members = sketches.selectExpr("node", "explode(buckets) AS bucket")
+    """The nodes of each `bucket` that has several, with the bucket's `crowd` and `pivot`."""
+    members = sketches.selectExpr("node", "load", "explode(buckets) AS bucket")
     crowds = members.groupBy("bucket").agg(
         F.count("*").alias("crowd"), F.min("node").alias("pivot")
     )
-    return members.join(stage(crowds.where("crowd > 1")), "bucket")
+    return members.join(join_side(crowds.where("crowd > 1")), "bucket")
 
 
-def _in_blocks(
-    members: DataFrame, sketches: DataFrame, docs: DataFrame, block_bytes: int
-) -> DataFrame:
+def _in_blocks(members: DataFrame, docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each candidate `node` with its `block`, `load` and `text`."""
-    homes = members.groupBy("node").agg(F.max(F.struct("crowd", "bucket"))["bucket"].alias("home"))
-    homes = stage(homes.join(sketches.selectExpr("doc_id AS node", "load"), "node"))
+    home = F.max(F.struct("crowd", "bucket"))["bucket"].alias("home")
+    homes = stage(members.groupBy("node", "load").agg(home))
     blocks = _in_parts(homes, "home", block_bytes).selectExpr(
         "node", "xxhash64(home, part) AS block", "load"
     )
-    return docs.withColumnRenamed("doc_id", "node").join(stage(blocks), "node")
+    return docs.withColumnRenamed("doc_id", "node").join(join_side(blocks), "node")
 
 
 def _in_parts(nodes: DataFrame, group: str, limit: int) -> DataFrame:
     """Add the `part` of its group to which each node is hashed, for parts of about `limit` load."""
     parts = nodes.groupBy(group).agg(F.ceil(F.sum("load") / limit).alias("parts"))
-    return nodes.join(parts, group).withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+    nodes = nodes.join(join_side(parts.where("parts > 1")), group, "left")
+    return nodes.withColumn("part", F.expr("pmod(xxhash64(node), coalesce(parts, 1))"))
 
 
 def _pivot_tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .agg(largest, F.count("*").alias("classes"))
         .where("classes > 1")
     )
-    return members.join(mixed, "bucket").select(
+    return members.join(join_side(mixed), "bucket").select(
         *members.columns, F.expr("class <> largest AS strays")
     )
 
@@ -191,13 +193,9 @@ def _with_enough_in_common(nodes: DataFrame, similarity: Similarity) -> DataFram
     shingles = nodes.select("node", "class", "text").mapInArrow(spell_out, schema)
     shingles = shingles.selectExpr("node", "class", "inline(shingles)")
     in_common = shingles.groupBy("shingle").agg(F.expr("min(class) <> max(class) AS crosses"))
-    enough = (
-        shingles.join(stage(in_common.where("crosses")), "shingle", "left_semi")
-        .groupBy("node")
-        .agg(F.sum("weight").alias("share"))
-        .where(F.col("share") >= similarity.threshold - _TOLERANCE)
-    )
-    return nodes.join(enough, "node", "left_semi")
+    crossing = join_side(in_common.where("crosses").select("shingle"))
+    shares = shingles.join(crossing, "shingle").groupBy("node").agg(F.sum("weight").alias("share"))
+    return shares.where(F.col("share") >= similarity.threshold - _TOLERANCE).select("node")
 
 
 def _visiting_tiles(members: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:

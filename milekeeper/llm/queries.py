@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milekeeper.errors import IntegrityError
-from milekeeper.llm.corpus import unique_rows, workspace
+from milekeeper.llm.corpus import join_side, unique_rows, workspace
 from milekeeper.llm.decontamination import find_contamination
 from milekeeper.llm.importance import resample
 from milekeeper.llm.labelers import CERTAIN_KINDS
@@ -43,7 +43,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels")
     (share,) = labels.selectExpr("coalesce(avg(int(quality = 1)), 1)").first()
-    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    good = docs.join(join_side(labels.where("quality = 1").select("doc_id")), "doc_id", "left_semi")
     return resample(docs, good, share)
 
 
@@ -73,9 +73,8 @@ def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
     docs = unique_rows(
         read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     )
-    labelled = docs.join(
-        read_corpus_table(spark, data_dir, "labels").select("doc_id"), "doc_id", "left_semi"
-    )
+    ids = join_side(read_corpus_table(spark, data_dir, "labels").select("doc_id"))
+    labelled = docs.join(ids, "doc_id", "left_semi")
     return fit_domain_classifier(labelled.selectExpr("text", "lang AS domain"))
 
 

@@ -8,8 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milekeeper.llm.corpus import unique_rows, workspace
-from milekeeper.operators.sizes import broadcast_if_small
+from milekeeper.llm.corpus import join_side, unique_rows, workspace
 from milekeeper.sources.scratch import stage
 
 # The revisit profile that the WARC 1.1 standard defines for equal payloads.
@@ -43,7 +42,7 @@ def write_archives(
             F.coalesce(uri, F.expr("'urn:page:' || page_id")).alias("uri"),
             F.coalesce("html", F.lit("")).alias("payload"),
         )
-        revisits = broadcast_if_small(stage(_revisits(pages, min_revisit_bytes)))
+        revisits = join_side(_revisits(pages, min_revisit_bytes))
         records = pages.join(revisits, "page_id", "left").select(_record(date))
         # The fastest level, since normalising compresses every record again.
         writer = records.write.option("zlib.compress.level", "BEST_SPEED")
@@ -70,7 +69,7 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
         .agg(F.max(F.struct("page_id", "uri")).alias("original"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    revisits = digests.join(originals, "digest").where("page_id <> original.page_id")
+    revisits = digests.join(join_side(originals), "digest").where("page_id <> original.page_id")
     return revisits.select("page_id", "original")
 
 

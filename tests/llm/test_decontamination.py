@@ -1,7 +1,6 @@
 import pyarrow as pa
 import pytest
 
-from milekeeper.llm import decontamination
 from milekeeper.llm.decontamination import find_contamination
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, by_id, by_rules, documents, prose, table
@@ -54,8 +53,7 @@ def test_every_shared_window_is_found_and_nothing_else(spark, gram):
     )
 
 
-def test_a_benchmark_too_large_to_broadcast_gives_the_same(unbroadcast, monkeypatch):
-    monkeypatch.setattr(decontamination, "_BROADCAST_FINGERPRINTS", 0)
+def test_a_benchmark_too_large_to_broadcast_gives_the_same(unbroadcast):
     assert outcome(unbroadcast, ROWS, ITEMS) == brute_force.contamination(by_rules(ROWS), ITEMS)
 
 
