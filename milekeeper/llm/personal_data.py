@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.llm.corpus import texts, unique_rows, workspace
@@ -30,9 +30,6 @@ from milekeeper.sources.scratch import stage
 _PRIOR_SHARE = 0.25
 _PRIOR_RELIABILITY, _PRIOR_VOTES = 0.9, 20
 
-# Up to this rank, Spark trims each group of a ranking before it shuffles.
-_MAX_PER_PATTERN = 1000
-
 _FEATURES = 2**18
 _EM_STEPS = 200
 _CLASSIFIER_STEPS, _LEARNING_RATE = 300, 0.5
@@ -76,10 +73,13 @@ def fit_span_model(docs: DataFrame, max_examples: int = 50_000) -> SpanModel:
         patterns = voted.groupBy("kind", "votes").count().orderBy("kind", "votes").toArrow()
         reliability = estimate_reliabilities(_vote_matrix(patterns), patterns["count"].to_numpy())
 
-        by_lot = Window.partitionBy("kind", "votes").orderBy(F.xxhash64("features"), "features")
-        each = min(max(max_examples // max(len(patterns), 1), 1), _MAX_PER_PATTERN)
-        sample = voted.distinct().withColumn("place", F.row_number().over(by_lot))
-        sample = sample.where(F.col("place") <= each).orderBy("kind", "votes", "place").toArrow()
+        lot, places = F.xxhash64("features"), max(max_examples // max(len(patterns), 1), 1)
+        sample = (
+            voted.groupBy("kind", "votes", F.pmod(lot, places).alias("place"))
+            .agg(F.min_by("features", lot).alias("features"), F.min(lot).alias("lot"))
+            .toArrow()
+            .sort_by("lot")
+        )
     names = [labeler.__name__ for labeler in LABELERS]
     return SpanModel(dict(zip(names, reliability.tolist())), _train_classifier(sample, reliability))
 
