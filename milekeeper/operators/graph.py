@@ -6,6 +6,8 @@ the result stays in scratch space.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
