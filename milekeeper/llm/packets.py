@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from milekeeper.operators.reshape import union_all
+
 Columns = dict[str, np.ndarray]
 
 _SCHEMA = pa.schema(
@@ -94,7 +95,7 @@ def deliver(
         answers = receiver(received["shard"][0].as_py(), Inbox(received))
         return pa.Table.from_batches(_batched(answers), _SCHEMA)
 
-    dealt = reduce(DataFrame.unionByName, packets).repartitionById(shards, "shard")
+    dealt = union_all(packets).repartitionById(shards, "shard")
     return dealt.groupBy("shard").applyInArrow(receive, from_arrow_schema(_SCHEMA))
 
 
@@ -103,7 +104,7 @@ def of_kind(packets: DataFrame, *kinds: str) -> DataFrame:
 
 
 def as_rows(packets: DataFrame, schema: str) -> DataFrame:
-    """One row for each entry of the packets."""
+    """One row for each entry. Stage the packets first, or each task needs two Python workers."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

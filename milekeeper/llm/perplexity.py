@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ from milekeeper.llm.packets import (
     taken,
 )
 from milekeeper.llm.words import mix, pair_hashes, text_slices
-from milekeeper.sources.scratch import stage
+from milekeeper.operators.reshape import union_all
+from milekeeper.sources.scratch import stage, temporary_staging
 
 # Large corpora are scored in waves, so that the look-ups on disk stay smaller than the corpus.
 # There are more waves if a shard would otherwise receive the look-ups of more text than this.
@@ -39,6 +40,8 @@ _WAVES = 3
 _SMALL_BYTES = 2**26
 _SHARD_BYTES = 2**26
 
+_ANSWERS_AT_A_TIME = 2**19
+
 _SUMS = {"n_tokens": np.int64, "n_known": np.int64, "weight": np.float64, "base_weight": np.float64}
 _SUMS_SCHEMA = "doc_id long, n_tokens long, n_known long, weight double, base_weight double"
 
@@ -60,18 +63,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -
         )
         common = _entries(Inbox(of_kind(model.weights, "common").toArrow()), "common")
         ask = partial(_score_common, common, model.shards, smoothing)
-        scored = []
-        for wave in range(waves):
-            asked = send(docs.where(F.pmod(F.xxhash64("doc_id"), waves) == wave), ask)
-            rare = of_kind(model.weights, "rare")
-            answers = deliver(model.shards, partial(_score_rare, smoothing), asked, rare)
-            sums = [F.sum(name).alias(name) for name in _SUMS]
-            scored.append(stage(as_rows(answers, _SUMS_SCHEMA).groupBy("doc_id").agg(*sums)))
+        scored = union_all(
+            _answered(
+                send(docs.where(F.pmod(F.xxhash64("doc_id"), waves) == wave), ask), model, smoothing
+            )
+            for wave in range(waves)
+        )
 
         base_unknown = math.log10(smoothing / (model.tokens + smoothing * (model.vocabulary + 1)))
         score = F.col("weight") + F.expr("n_tokens - n_known") * model.unknown_weight
         return keep(
-            reduce(DataFrame.unionByName, scored).select(
+            scored.select(
                 "doc_id",
                 "n_tokens",
                 "n_known",
@@ -82,6 +84,15 @@ def score_texts(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -
         )
 
 
+def _answered(asked: DataFrame, model: LanguageModel, smoothing: float) -> DataFrame:
+    """One row of sums for each text: questions go to the model's shards, answers to its own."""
+    with temporary_staging(asked.sparkSession) as keep:
+        rare = of_kind(model.weights, "rare")
+        answer = partial(_score_rare, model.shards, smoothing)
+        answers = stage(deliver(model.shards, answer, asked, rare))
+        return as_rows(keep(deliver(model.shards, _add_up, answers)), _SUMS_SCHEMA)
+
+
 def _score_common(
     common: Columns, shards: int, smoothing: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Packet]:
@@ -94,22 +105,32 @@ def _score_common(
         order = np.argsort(key)
         key, owner = key[order], np.tile(owner, 2)[order]
         sums, found = _looked_up(common, key, owner, doc_id, smoothing)
-        yield from scatter(
-            mix(doc_id.view(np.uint64)) % shards, "sums", **sums | {"n_tokens": n_tokens}
-        )
+        yield from _sent_home(sums | {"n_tokens": n_tokens}, shards)
         key, owner = key[~found], owner[~found]
         yield from scatter(key % shards, "questions", key=key, doc_id=doc_id[owner])
 
 
-def _score_rare(smoothing: float, shard: int, inbox: Inbox) -> Iterator[Packet]:
-    rare = _entries(inbox, "rare")
-    if "sums" in inbox:
-        yield packet(shard, "sums", **inbox["sums"])
+def _score_rare(shards: int, smoothing: float, shard: int, inbox: Inbox) -> Iterator[Packet]:
+    rare, answers, waiting = _entries(inbox, "rare"), list(inbox.each("sums")), 0
     for questions in inbox.each("questions"):
         doc_id, owner = np.unique(questions["doc_id"], return_inverse=True)
-        yield packet(
-            shard, "sums", **_looked_up(rare, questions["key"], owner, doc_id, smoothing)[0]
-        )
+        answers.append(_looked_up(rare, questions["key"], owner, doc_id, smoothing)[0])
+        waiting += len(doc_id)
+        if waiting > _ANSWERS_AT_A_TIME:
+            yield from _sent_home(concatenated(answers), shards)
+            answers, waiting = [], 0
+    if answers:
+        yield from _sent_home(concatenated(answers), shards)
+
+
+def _sent_home(sums: Columns, shards: int) -> Iterator[Packet]:
+    return scatter(mix(sums["doc_id"].view(np.uint64)) % shards, "sums", **sums)
+
+
+def _add_up(shard: int, inbox: Inbox) -> Iterator[Packet]:
+    parts = inbox["sums"]
+    doc_id, owner = np.unique(parts["doc_id"], return_inverse=True)
+    yield packet(shard, "sums", **_by_document(parts, owner, doc_id))
 
 
 def _entries(inbox: Inbox, kind: str) -> Columns:
@@ -133,8 +154,11 @@ def _looked_up(
         "weight": entries["weight"][place],
         "base_weight": np.log10(1 + count / smoothing),
     }
-    sums = {
+    return _by_document(terms, owner, doc_id), found
+
+
+def _by_document(terms: Columns, owner: np.ndarray, doc_id: np.ndarray) -> Columns:
+    return {"doc_id": doc_id} | {
         name: np.bincount(owner, terms[name], len(doc_id)).astype(kind)
         for name, kind in _SUMS.items()
     }
-    return {"doc_id": doc_id} | sums, found

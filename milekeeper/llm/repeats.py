@@ -37,6 +37,7 @@ from milekeeper.llm.words import (
     text_slices,
 )
 from milekeeper.operators.ranks import with_position
+from milekeeper.operators.reshape import union_all
 from milekeeper.operators.sizes import broadcast_if_small
 from milekeeper.sources.scratch import stage
 
@@ -93,9 +94,9 @@ def repeated_spans(docs: DataFrame, length: int, bucket_size: int) -> DataFrame:
                 stage(packets.deliver(tasks, partial(_sort_bucket, length, tasks), suffixes))
             )
 
-        found = reduce(DataFrame.unionByName, passes)
+        found = union_all(passes)
         across = packets.deliver(tasks, _compare_across, packets.of_kind(found, "boundary"))
-        spans = packets.of_kind(found, "spans").unionByName(across)
+        spans = packets.of_kind(found, "spans").unionByName(stage(across))
         by_document = (
             packets.as_rows(spans, "doc_id long, start long, end long")
             .repartition("doc_id")
