@@ -59,10 +59,7 @@ class Inbox:
 
 def packet(shard: int, kind: str, total: int = 0, **columns: np.ndarray) -> Packet:
     """Columns of equal length as one packet. A column may be a matrix with a row per entry."""
-    arrays = {
-        name: pa.FixedSizeListArray.from_arrays(v.ravel(), v.shape[1]) if v.ndim > 1 else v
-        for name, v in columns.items()
-    }
+    arrays = {name: _as_arrow(values) for name, values in columns.items()}
     batch, sink = pa.record_batch(arrays), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
@@ -128,10 +125,23 @@ def _decoded(payload: pa.Buffer) -> Columns:
     return {name: _as_numpy(values) for name, values in zip(batch.schema.names, batch.columns)}
 
 
-def _as_numpy(values: pa.Array) -> np.ndarray:
-    if pa.types.is_fixed_size_list(values.type):
-        return values.flatten().to_numpy().reshape(-1, values.type.list_size)
-    return values.to_numpy(zero_copy_only=False)
+def _as_arrow(values: np.ndarray) -> pa.Array:
+    """Counts, ids and weights compress far better with their first bytes together, and so on."""
+    if values.ndim > 1:
+        return pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1])
+    if values.dtype.kind in "if":
+        by_value = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+        values = by_value.T.ravel().view(values.dtype)
+    return pa.array(values)
+
+
+def _as_numpy(stored: pa.Array) -> np.ndarray:
+    if pa.types.is_fixed_size_list(stored.type):
+        return stored.flatten().to_numpy().reshape(-1, stored.type.list_size)
+    values = stored.to_numpy(zero_copy_only=False)
+    if values.dtype.kind in "if":
+        values = values.view(np.uint8).reshape(values.itemsize, -1).T.ravel().view(values.dtype)
+    return values
 
 
 def _batched(packets: Iterable[Packet]) -> Iterator[pa.RecordBatch]:
