@@ -67,9 +67,8 @@ def fit_machine(
         by_feature = present.T @ error
         by_factor = present.T @ (error[:, None] * (present @ machine.factors))
         by_factor -= by_feature[:, None] * machine.factors
-        for total, square, gradient in zip(
-            sums, squares, (error.sum(keepdims=True), by_feature, by_factor)
-        ):
+        gradients = error.sum(keepdims=True), by_feature, by_factor
+        for total, square, gradient in zip(sums, squares, gradients):
             total -= gradient
             square += np.square(gradient).reshape(*square.shape, -1).mean(axis=-1)
 

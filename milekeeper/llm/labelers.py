@@ -196,9 +196,9 @@ def _is_valid(kind: str, value: str) -> bool:
         parts = [part.lstrip("0") for part in value.split(".")]
         return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
     digits = "".join(filter(str.isdigit, value))
-    return 13 <= len(digits) <= 19 and _passes_luhn(digits) if kind == "card" else 9 <= len(
-        digits
-    ) <= 15
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and _passes_luhn(digits)
+    return 9 <= len(digits) <= 15
 
 
 def _passes_luhn(digits: str) -> bool:

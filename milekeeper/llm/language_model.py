@@ -272,9 +272,8 @@ def _reseat_parent(
     )
 
     # A Dirichlet draw, whose sum over all shards is replaced by its sharply concentrated mean.
-    probability = (
-        random.gamma(customers - discount * tables) + pull
-    ) / (strength + parent.customers)
+    mass = random.gamma(customers - discount * tables) + pull
+    probability = mass / (strength + parent.customers)
     opening = sampler.discount * random.gamma(sampler.strength / sampler.discount + own_tables)
     yield packet(
         shard, "draws", probability=probability.astype(np.float32), opening=opening.astype(

@@ -234,9 +234,8 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             tile["text"].combine_chunks(), similarity.shingle_words
         )
         classes = tile["class"].to_numpy().copy()
-        for text, possible in enumerate(
-            probminhash.similarity_bounds(shingles, hosts) >= threshold
-        ):
+        bounds = probminhash.similarity_bounds(shingles, hosts)
+        for text, possible in enumerate(bounds >= threshold):
             while (possible := possible & (classes[:hosts] != classes[text])).any():
                 host = possible.argmax()
                 possible[host] = False

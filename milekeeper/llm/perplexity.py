@@ -58,17 +58,12 @@ def score_texts(docs: DataFrame, model: LanguageModel, smoothing: float = 0.1) -
     with workspace(docs.sparkSession) as keep:
         docs = texts(docs)
         size = total_bytes(docs)
-        waves = 1 if size < _SMALL_BYTES else max(
-            _WAVES, math.ceil(size / model.shards / _SHARD_BYTES)
-        )
+        needed = math.ceil(size / model.shards / _SHARD_BYTES)
+        waves = 1 if size < _SMALL_BYTES else max(_WAVES, needed)
         common = _entries(Inbox(of_kind(model.weights, "common").toArrow()), "common")
         ask = partial(_score_common, common, model.shards, smoothing)
-        scored = union_all(
-            _answered(
-                send(docs.where(F.pmod(F.xxhash64("doc_id"), waves) == wave), ask), model, smoothing
-            )
-            for wave in range(waves)
-        )
+        parts = [docs.where(F.pmod(F.xxhash64("doc_id"), waves) == wave) for wave in range(waves)]
+        scored = union_all(_answered(send(part, ask), model, smoothing) for part in parts)
 
         base_unknown = math.log10(smoothing / (model.tokens + smoothing * (model.vocabulary + 1)))
         score = F.col("weight") + F.expr("n_tokens - n_known") * model.unknown_weight

@@ -129,9 +129,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_EM_STEPS):
         personal = counts * sigmoid(_logit(share) + votes @ _logit(reliability))
         right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
-        reliability = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (
-            counts @ np.abs(votes) + _PRIOR_VOTES
-        )
+        cast = counts @ np.abs(votes)
+        reliability = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
         reliability = reliability.clip(0.5, 0.999)
         share = (personal.sum() + 1) / (counts.sum() + 2)
     return reliability
@@ -141,9 +140,8 @@ def _train_classifier(sample: pa.Table, reliability: np.ndarray) -> np.ndarray:
     """Logistic regression on soft labels, by AdaGrad from weights that trust all labelers alike."""
     weights = np.zeros(_FEATURES)
     weights[0] = _logit(_PRIOR_SHARE)
-    weights[1 : 2 * len(LABELERS) + 1] = np.tile([-1, 1], len(LABELERS)) * _logit(
-        _PRIOR_RELIABILITY
-    )
+    signs = np.tile([-1, 1], len(LABELERS))
+    weights[1 : len(signs) + 1] = signs * _logit(_PRIOR_RELIABILITY)
     # Votes may move freely; the thousands of shapes and words are held near zero.
     ridge = (weights == 0).astype(float)
 

@@ -122,9 +122,8 @@ def _splitters(docs: DataFrame, length: int, bucket_size: int) -> tuple[DataFram
 
     ordered, size = with_position(stage(docs.mapInArrow(sample, "key binary")), "key")
     chosen = ordered.where(f"position % {per_bucket} = 0")
-    return stage(
-        chosen.selectExpr(f"position div {per_bucket} AS bucket", "key")
-    ), size // per_bucket + 1
+    splitters = stage(chosen.selectExpr(f"position div {per_bucket} AS bucket", "key"))
+    return splitters, size // per_bucket + 1
 
 
 def _anchored_suffixes(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, Columns]:
@@ -268,9 +267,8 @@ def _compare_across(shard: int, inbox: Inbox) -> Iterator[Packet]:
 def _has_earlier_equal(windows: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
     order, starts_run = multikey_quicksort(windows)
     earliest = np.empty_like(doc_id)
-    earliest[order] = np.minimum.reduceat(doc_id[order], np.flatnonzero(starts_run))[
-        np.cumsum(starts_run) - 1
-    ]
+    of_run = np.minimum.reduceat(doc_id[order], np.flatnonzero(starts_run))
+    earliest[order] = of_run[np.cumsum(starts_run) - 1]
     return doc_id > earliest
 
 

@@ -81,9 +81,9 @@ def fit_toxicity(
     with workspace(docs.sparkSession):
         examples = texts(docs).join(F.broadcast(_sampled(labels, training)), "doc_id")
         examples, (size, toxic) = stage_and_measure(
-            examples.groupBy("text").agg(
-                F.avg("toxic").alias("toxic")
-            ), "count(*)", "coalesce(sum(toxic), 0)"
+            examples.groupBy("text").agg(F.avg("toxic").alias("toxic")),
+            "count(*)",
+            "coalesce(sum(toxic), 0)",
         )
         prior = np.log((toxic + 1) / (size - toxic + 1))
         blank = FactorizationMachine(prior, np.zeros(0), np.zeros((0, training.rank)))
@@ -186,9 +186,12 @@ def _fitted(examples: DataFrame, evidence: dict[int, float], training: Training)
     # The more evidence there is for a term, the less its weight is held back.
     penalties = training.penalty * (_MIN_DEVIANCE / np.array([evidence[t] for t in terms.tolist()]))
     bias, weights, factors = fit_machine(
-        bitmaps.reshape(
-            len(rows), -1
-        ), rows["toxic"].to_numpy(), penalties, training.rank, training.dropout, training.seed
+        bitmaps.reshape(len(rows), -1),
+        rows["toxic"].to_numpy(),
+        penalties,
+        training.rank,
+        training.dropout,
+        training.seed,
     )
     used = (weights != 0) | factors.any(axis=1)
     return ToxicityModel(terms[used], FactorizationMachine(bias, weights[used], factors[used]))

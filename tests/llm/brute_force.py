@@ -96,9 +96,8 @@ def certain_spans(text):
         return [int(character) for character in value if character.isdigit()]
 
     def luhn(values):
-        return sum(
-            d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(values[::-1])
-        ) % 10 == 0
+        terms = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(values[::-1])]
+        return sum(terms) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),

@@ -39,9 +39,8 @@ def edited(text, seed, changes):
 def table(spark, rows, **types):
     """A DataFrame of tuples, in several partitions, with the clashing columns added."""
     columns = {
-        name: pa.array(
-            [row[i] for row in rows], kind
-        ) for i, (name, kind) in enumerate(types.items())
+        name: pa.array([row[i] for row in rows], kind)
+        for i, (name, kind) in enumerate(types.items())
     }
     extra = {name: pa.array(["extra"] * len(rows), pa.string()) for name in CLASHING}
     return spark.createDataFrame(pa.table(columns | extra)).coalesce(3)

@@ -19,9 +19,8 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
     found = by_id(resample(documents(spark, raw), documents(spark, target), 0.25, buckets))
 
     in_raw, in_target = (
-        Counter(
-            gram for text in by_rules(rows).values() for gram in ngrams(text)
-        ) for rows in (raw, target)
+        Counter(gram for text in by_rules(rows).values() for gram in ngrams(text))
+        for rows in (raw, target)
     )
     ratios = {}
     for gram, count in in_raw.items():

@@ -70,9 +70,7 @@ def test_counts_are_exact_and_held_out_text_beats_the_baseline(spark):
     assert model.shards > 1 and found.keys() == wanted.keys()
     assert model.tokens == sum(wanted[doc_id][0] for doc_id in by_rules(training))
     for doc_id, row in found.items():
-        assert (
-            row.n_tokens, row.n_known, row.base_score
-        ) == pytest.approx(wanted[doc_id], rel=1e-9)
+        assert row[1:4] == pytest.approx(wanted[doc_id], rel=1e-9)
     assert all(found[doc_id].base_score / 2 < found[doc_id].score < 0 for doc_id, _ in unseen)
     assert found[200].perplexity > 20 * found[100].perplexity
     assert found[201].score == pytest.approx(found[100].score)

@@ -52,9 +52,8 @@ def test_expected_totals_meet_the_targets(spark, classifier):
     assert sum(likeliest) > 2800
 
     mixture = draw_mixture(docs, rates).collect()
-    assert Counter(row.doc_id for row in mixture) == +Counter(
-        {i: row.copies for i, row in plan.items()}
-    )
+    planned = Counter({i: row.copies for i, row in plan.items()})
+    assert Counter(row.doc_id for row in mixture) == planned
     assert all(abs(row.copies - row.rate) < 1 for row in plan.values())
     assert sum(sizes[row.doc_id] for row in mixture) == pytest.approx(budget, rel=0.02)
     assert {row.score for row in mixture} == {"extra"}
@@ -90,8 +89,7 @@ def test_empty_tables_and_unknown_domains(spark, classifier):
     plan = by_id(
         mixing_rates(documents(spark, ODD_ROWS), fit_domain_classifier(labelled(spark, [])))
     )
-    assert {doc_id: row.copies for doc_id, row in plan.items()} == {
-        -1: 0, -2: 0, -3: 0, -4: 1, -5: 1, -6: 1
-    }
+    copies = {doc_id: row.copies for doc_id, row in plan.items()}
+    assert copies == {-1: 0, -2: 0, -3: 0, -4: 1, -5: 1, -6: 1}
     with pytest.raises(ValueError, match="poems"):
         mixing_rates(documents(spark, ODD_ROWS), classifier, {"poems": 1})

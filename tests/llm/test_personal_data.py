@@ -72,9 +72,8 @@ def test_reliabilities_are_recovered_without_labels():
     personal = chance.choice([1, -1], (50_000, 1), p=[0.4, 0.6])
     votes = np.where(chance.random((50_000, 4)) < truth, personal, -personal)
     votes *= chance.random((50_000, 4)) < 0.7
-    assert estimate_reliabilities(
-        *np.unique(votes, axis=0, return_counts=True)
-    ) == pytest.approx(truth, abs=0.02)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    assert estimate_reliabilities(patterns, counts) == pytest.approx(truth, abs=0.02)
 
 
 @pytest.fixture(scope="module")

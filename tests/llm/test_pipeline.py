@@ -59,9 +59,8 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert harmless.keys() - distinct.keys() == {-2, -1, 300, 301}
     assert distinct.keys() - uncontaminated.keys() == {302}
     assert {i for i, row in uncontaminated.items() if redacted[i] != row} == {303}
-    assert redacted[303].text.endswith(" [EMAIL]") and redacted[303].n_chars == len(
-        redacted[303].text
-    )
+    assert redacted[303].text.endswith(" [EMAIL]")
+    assert redacted[303].n_chars == len(redacted[303].text)
 
     tokens = [sum(len(row.text.split()) for row in mixture if row.lang == lang) for lang in WORDS]
     assert tokens[0] == pytest.approx(tokens[1], rel=0.2)

@@ -26,9 +26,8 @@ def test_pairs_of_terms_are_learned_where_no_sum_of_weights_would_do(spark):
 def test_odd_rows_unseen_endings_and_the_end_of_a_long_text(spark):
     rows = [(i, f"{prose(i, 40)} {'' if i % 5 else f'Snarg{prose(i, 1)}!'}") for i in range(600)]
     rows += [(1000, f"{prose(0, 100_000)} snargest"), (1001, prose(0, 100_000)), *ODD_ROWS]
-    marks = [(i, int(i % 5 == 0)) for i in range(600)] + [
-        (0, 1), (1, None), (None, 1), (-1, 0), (7777, 1)
-    ]
+    marks = [(i, int(i % 5 == 0)) for i in range(600)]
+    marks += [(0, 1), (1, None), (None, 1), (-1, 0), (7777, 1)]
     docs = documents(spark, rows)
     scores = by_id(
         score_toxicity(docs, fit_toxicity(docs, labels(spark, marks), Training(max_examples=500)))
@@ -54,6 +53,5 @@ def test_held_out_precision_and_recall(request, spark, data, least):
         spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
     )
     caught = "sum(predicted * toxic)"
-    assert min(
-        marked.selectExpr(f"{caught} / sum(predicted)", f"{caught} / sum(toxic)").first()
-    ) >= least
+    shares = marked.selectExpr(f"{caught} / sum(predicted)", f"{caught} / sum(toxic)").first()
+    assert min(shares) >= least

@@ -31,9 +31,8 @@ def test_slices_keep_every_row_whole():
 
 
 def test_document_rules(spark):
-    assert sorted(
-        map(tuple, texts(documents(spark, ODD_ROWS)).collect())
-    ) == sorted(by_rules(ODD_ROWS).items())
+    found = texts(documents(spark, ODD_ROWS)).collect()
+    assert sorted(map(tuple, found)) == sorted(by_rules(ODD_ROWS).items())
 
 
 def test_filtering_keeps_all_columns_in_their_order(spark):
