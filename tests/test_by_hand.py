@@ -140,9 +140,8 @@ def test_unreadable_values_are_missing_but_negative_ones_are_not(run):
     ]
     found = run("check_not_null", raw_members=sent)
     assert len(found) == 27
-    assert [row[1:] for row in found if row[2]] == [
-        ("city", 1, 2), ("enrollment_date", 1, 2), ("loyalty_number", 1, 2)
-    ]
+    broken = [row[1:] for row in found if row[2]]
+    assert broken == [("city", 1, 2), ("enrollment_date", 1, 2), ("loyalty_number", 1, 2)]
 
 
 def test_keys_are_compared_as_typed_and_folded(run):
@@ -193,9 +192,8 @@ def test_values_at_their_bounds_pass(run):
         "check_type_bounds", raw_members=members, raw_activity=months, raw_dictionary=entries
     )
     assert len(found) == 19
-    assert [row[1:] for row in found if row[2]] == [
-        ("distance", 2), ("description", 1), ("city", 1), ("salary", 1)
-    ]
+    broken = [row[1:] for row in found if row[2]]
+    assert broken == [("distance", 2), ("description", 1), ("city", 1), ("salary", 1)]
 
 
 def test_only_loadable_dictionary_entries_conflict(run):
