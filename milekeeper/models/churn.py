@@ -68,6 +68,8 @@ def _fit_logistic(examples: DataFrame, penalty: float = 0.001) -> Model:
     if examples.first().features.size <= _NEWTON_FEATURES:
         newton = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-8)
         return newton.fit(examples)
+    # That solver weighs the penalty against the labels' variance, so this one is made to as well.
+    penalty *= examples.agg(F.var_pop("label")).first()[0]
     # Reloading sheds the training summary, whose session Spark cannot send to the tasks.
     saved = staging_folder(examples.sparkSession)
     LogisticRegression(regParam=penalty, standardization=False).fit(examples).save(saved)
