@@ -15,6 +15,9 @@ UNSTATED = [name for name in JOBS if name not in STATED]
 
 FORBIDDEN_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
+# Results are reported after each group, so a failure or an interrupt does not wait for all jobs.
+JOBS_PER_GROUP = 12
+
 # The jobs that choose a strategy by the size of their data.
 SIZE_AWARE = [
     "activity_outliers",
@@ -36,7 +39,7 @@ SIZE_AWARE = [
 
 @pytest.fixture(scope="module")
 def run(request):
-    """Runs a job. The selected jobs of one test run side by side, since tiny ones mostly wait."""
+    """Runs a job. The next jobs of the same test run beside it, since tiny ones mostly wait."""
     started = {}
 
     def collected(name, session, folder):
@@ -47,14 +50,14 @@ def run(request):
         return result.columns, rows
 
     def result_of(test, session, folder):
-        if test.originalname not in started:
-            cases = [item for item in request.session.items if item.function is test.function]
+        if test.name not in started:
+            coming = request.session.items[request.session.items.index(test) :]
+            cases = [item for item in coming if item.function is test.function]
             with ThreadPoolExecutor(4) as pool:
-                started[test.originalname] = {
-                    case.name: pool.submit(collected, case.callspec.params["name"], session, folder)
-                    for case in cases
-                }
-        return started[test.originalname][test.name].result()
+                for case in cases[:JOBS_PER_GROUP]:
+                    name = case.callspec.params["name"]
+                    started[case.name] = pool.submit(collected, name, session, folder)
+        return started[test.name].result()
 
     return result_of
 
