@@ -23,6 +23,10 @@ _SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 # A mark is a gram's fingerprint, with the gram's position in these low bits.
 _POSITION = 2**30 - 1
 
+# A step's windows share their hashes, but its generated code must stay short enough to be compiled.
+_WINDOWS_PER_STEP = 4
+_WINDOWS_PER_PIECE = 30 * _WINDOWS_PER_STEP
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
@@ -41,16 +45,13 @@ def find_contamination(
         raise ValueError(f"gram must be from 1 to the window of {window}, not {gram}")
     with workspace(docs.sparkSession) as keep:
         docs = texts(docs)
-        items = _with_words(benchmark.select("item_id", "text")).withColumn(
-            "span", F.least(F.size("words"), F.lit(window))
-        )
-        items = _winnowed(items, gram)
+        items = _item_marks(benchmark, window, gram)
         item_leads, (spans,) = stage_and_measure(
             _surroundings(items, "item_id", gram), "collect_set(span)"
         )
         known = join_side(item_leads.selectExpr(f"mark & ~{_POSITION}L AS fingerprint").distinct())
 
-        leads = stage(_shared_marks(docs, known, sorted(spans) or [window], gram))
+        leads = stage(_shared_marks(docs, known, sorted(spans) or [window], window, gram))
         suspects = _with_words(docs.join(join_side(leads.where("size(marks) > 0")), "doc_id"))
         hits = _extended(_surroundings(suspects, "doc_id", gram), item_leads).groupBy("doc_id").agg(
             F.collect_set("positions").alias("matches"), F.collect_set("item_id").alias("item_ids")
@@ -75,29 +76,90 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.array_remove(F.split(spaced, " "), "")).drop("text")
 
 
-def _winnowed(rows: DataFrame, gram: int) -> DataFrame:
-    """Add the distinct `marks` that the windows of `span` words choose; ties go to the leftmost."""
-    size = f"least(span, {gram})"
-    grams = f"""if(span BETWEEN 1 AND size(words), transform(
-        sequence(0, size(words) - {size}),
-        i -> xxhash64(span, slice(words, i + 1, {size})) & ~{_POSITION}L | i), NULL)"""
-    marks = f"""if(grams IS NULL, NULL, array_distinct(transform(
-        sequence(1, size(grams) - span + {size}),
-        i -> array_min(slice(grams, i, span - {size} + 1)))))"""
-    return rows.withColumn("grams", F.expr(grams)).withColumn("marks", F.expr(marks)).drop("grams")
+def _winnowed(rows: DataFrame, window: int, gram: int) -> DataFrame:
+    """Replace `words` by a row for each `mark` that the windows of `span` words choose.
+
+    Ties go to the leftmost gram, and a mark can repeat. Every text gives one row that `is_first`,
+    whose mark is null if the text is shorter than a window.
+
+    Spark interprets lambdas but compiles plain expressions, so each hash and minimum of a step is
+    a column of its own.
+    """
+    others = [name for name in rows.columns if name != "words"]
+    windows, choices = range(_WINDOWS_PER_STEP), window - gram + 1
+
+    def mark(i: int) -> str:
+        words = ", ".join(f"word{i + k} & inside{k}" for k in range(gram))
+        return f"xxhash64(span, {words}) & ~{_POSITION}L | position + {i} AS mark{i}"
+
+    def smallest(i: int) -> str:
+        later = ", ".join(f"if(span >= {gram + k}, mark{i + k}, NULL)" for k in range(1, choices))
+        return f"if({i} + span <= filled, least(mark{i}, {later or 'NULL'}), NULL) AS least{i}"
+
+    # Where the span is shorter than a gram, these blank the words beyond it.
+    masks = [f"if(span > {k}, -1L, 0L) AS inside{k}" for k in range(gram)]
+    changes = ", ".join(f"nullif(least{i}, least{i - 1})" for i in windows[1:])
+    return (
+        _steps(rows, others, window)
+        .selectExpr("*", *masks)
+        .selectExpr(*others, "position", "filled", *map(mark, range(len(windows) + choices - 1)))
+        .selectExpr(*others, "position", *map(smallest, windows))
+        .selectExpr(*others, "position", f"posexplode(array(least0, {changes})) AS (nth, mark)")
+        .selectExpr(*others, "position + nth = 0 AS is_first", "mark")
+        .where("is_first OR mark IS NOT NULL")
+    )
+
 
+def _steps(rows: DataFrame, others: list[str], window: int) -> DataFrame:
+    """A row per few windows: their `position`, and their hashed words `word0`, `word1`, ...
 
-def _shared_marks(docs: DataFrame, known: DataFrame, spans: list[int], gram: int) -> DataFrame:
+    Only the first `filled` of these lie inside the text. The text is first cut into overlapping
+    pieces, so that no step carries the whole of a long one.
+    """
+    pieces = f"""posexplode(transform(
+        sequence(0, greatest(size(words) - span, 0), {_WINDOWS_PER_PIECE}),
+        start -> transform(
+            slice(words, start + 1, {_WINDOWS_PER_PIECE + window - 1}),
+            word -> xxhash64(word)))) AS (nth, piece)"""
+    steps = f"explode(sequence(0, greatest(size(piece) - span, 0), {_WINDOWS_PER_STEP})) AS step"
+    width = _WINDOWS_PER_STEP + window - 1
+    return (
+        rows.selectExpr(*others, pieces)
+        .selectExpr("*", steps)
+        .selectExpr(
+            *others,
+            f"nth * {_WINDOWS_PER_PIECE} + step AS position",
+            "size(piece) - step AS filled",
+            *(f"coalesce(get(piece, step + {i}), 0L) AS word{i}" for i in range(width)),
+        )
+    )
+
+
+def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """`item_id`, `words`, window length `span` and distinct `marks` of each item with words."""
+    items = stage(
+        _with_words(benchmark.select("item_id", "text")).selectExpr(
+            "*", f"least(size(words), {window}) AS span", "monotonically_increasing_id() AS item"
+        )
+    )
+    marks = _winnowed(items.where("span > 0").drop("item_id"), window, gram)
+    return items.join(marks.groupBy("item").agg(F.collect_set("mark").alias("marks")), "item")
+
+
+def _shared_marks(
+    docs: DataFrame, known: DataFrame, spans: list[int], window: int, gram: int
+) -> DataFrame:
     """For each document and window length, `n_words` and the `marks` that the benchmark has too."""
-    rows = _with_words(docs).select("*", F.explode(F.lit(spans)).alias("span"))
-    rows = _winnowed(rows, gram).selectExpr("doc_id", "size(words) AS n_words", "span", "marks")
-    marks = rows.selectExpr("doc_id", "n_words", "span", "posexplode_outer(marks) AS (nth, mark)")
+    rows = _with_words(docs).select(
+        "*", F.size("words").alias("n_words"), F.explode(F.lit(spans)).alias("span")
+    )
     # A document's first mark stays even without a match, to carry its number of words.
     return (
-        marks.join(known, F.expr(f"mark & ~{_POSITION}L = fingerprint"), "left")
-        .where("fingerprint IS NOT NULL OR coalesce(nth, 0) = 0")
+        _winnowed(rows, window, gram)
+        .join(known, F.expr(f"mark & ~{_POSITION}L = fingerprint"), "left")
+        .where("fingerprint IS NOT NULL OR is_first")
         .groupBy("doc_id", "n_words", "span")
-        .agg(F.expr("collect_list(mark) FILTER (WHERE fingerprint IS NOT NULL) AS marks"))
+        .agg(F.expr("collect_set(mark) FILTER (WHERE fingerprint IS NOT NULL) AS marks"))
     )
 
 

@@ -53,6 +53,18 @@ def test_every_shared_window_is_found_and_nothing_else(spark, gram):
     )
 
 
+def test_items_of_every_length_are_found_at_every_offset_and_at_the_very_end(spark):
+    items = [(size, " ".join(f"w{size}x{i}" for i in range(size))) for size in range(1, 16)]
+    placed = [
+        f"{'before ' * before}{text}{' after' * after}"
+        for _, text in items
+        for before in (*range(9), *range(105, 125))
+        for after in (0, 1, 5)
+    ]
+    rows = list(enumerate(placed))
+    assert outcome(spark, rows, items) == brute_force.contamination(by_rules(rows), items)
+
+
 def test_a_benchmark_too_large_to_broadcast_gives_the_same(unbroadcast):
     assert outcome(unbroadcast, ROWS, ITEMS) == brute_force.contamination(by_rules(ROWS), ITEMS)
 
