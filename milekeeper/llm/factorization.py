@@ -1,15 +1,33 @@
-"""A factorization machine over binary features (Rendle, "Factorization machines", 2010)."""
+"""A factorization machine over binary features (Rendle, "Factorization machines", 2010).
+
+Rows are sparse: two arrays of equal length give each present `feature` and the `row` that has it.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
+from milekeeper.llm.words import run_starts
+
 _BATCH = 256
-_STEPS = 600
+_MIN_STEPS = 600
+_MIN_EPOCHS = 3
 _LEARNING_RATE = 1.0
 _FACTOR_LEARNING_RATE = 0.2
+_FACTOR_START = 0.02
+_REPLAYED = 32
+
+# A penalty eases as a value grows, to half at this size, so it does not flatten what was earned.
+_HALF_PENALTY_AT = 0.5
+
+# The factors within a row move together, as do those of common features, and would overshoot. So
+# steps are smaller for rows with more factors than this, and features in this share of the rows.
+_FULL_STEP_FACTORS = 8
+_HALF_STEP_SHARE = 1 / 32
 
 
 class FactorizationMachine(NamedTuple):
@@ -19,14 +37,15 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def log_odds(self, present: np.ndarray) -> np.ndarray:
-        """For a 0/1 matrix of rows by features. All pairs are summed in linear time."""
-        own = np.square(self.factors).sum(axis=1)
-        pairs = np.square(present @ self.factors).sum(axis=1) - present @ own
-        return self.bias + present @ self.weights + pairs / 2
-
-    def probability(self, present: np.ndarray) -> np.ndarray:
-        return sigmoid(self.log_odds(present))
+    def predict(
+        self, feature: np.ndarray, row: np.ndarray, rows: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability and the sum of its factors. All pairs take linear time."""
+        own = _squared_lengths(self.factors)
+        paired = (own > 0)[feature]
+        sums = _summed(self.factors, feature[paired], row[paired], rows)
+        alone = np.bincount(row, (self.weights - own / 2)[feature], rows)
+        return sigmoid(self.bias + alone + _squared_lengths(sums) / 2), sums
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -34,52 +53,136 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(
-    bitmaps: np.ndarray,
+    features_of: Callable[[int], np.ndarray],
     labels: np.ndarray,
-    penalties: np.ndarray,
+    counts: np.ndarray,
+    weight_penalties: np.ndarray,
+    factor_penalties: np.ndarray,
     rank: int,
     dropout: float,
     seed: int,
 ) -> FactorizationMachine:
-    """Minimise the log loss by AdaGrad with dual averaging, given rows of packed bits.
+    """Minimise the log loss by AdaGrad, reading a batch of rows at a time and all of them in turn.
+
+    `counts` says how many rows have each feature. The penalties apply to the size of its weight and
+    to the length of its factors, so both end exactly zero unless the feature earns them. Hiding a
+    share `dropout` of the features from each example makes a telling feature count by itself, even
+    if it seldom occurs alone.
 
-    A feature's penalty applies to the size of its weight and to the length of its factors, so both
-    stay exactly zero unless the feature earns them. Hiding a share `dropout` of the features from
-    each example makes a telling feature count by itself, even if it seldom occurs alone.
+    The factors of a pair can only grow from each other. So in the first half of the steps their
+    penalty sets in slowly, and they also learn from replays of the rows that are predicted worst.
     """
     random = np.random.default_rng(seed)
-    features = len(penalties)
+    size, features = len(labels), len(counts)
     prior = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
-    start = random.normal(0, 0.1, (features, rank))
-    machine = FactorizationMachine(prior, np.zeros(features), start)
-    if not features:
-        return machine
-
-    sums = [np.zeros(1), np.zeros(features), np.zeros((features, rank))]
-    squares = [np.full(1, 1e-3), np.full(features, 1e-3), np.full((features, 1), 1e-3)]
-    for step in range(1, _STEPS + 1):
-        rows = random.integers(len(labels), size=_BATCH)
-        present = np.unpackbits(bitmaps[rows], axis=1, count=features).astype(np.float64)
-        row, column = np.nonzero(present)
-        present[row, column] = random.random(len(row)) >= dropout
-        error = machine.probability(present) - labels[rows]
-
-        by_feature = present.T @ error
-        by_factor = present.T @ (error[:, None] * (present @ machine.factors))
-        by_factor -= by_feature[:, None] * machine.factors
-        gradients = error.sum(keepdims=True), by_feature, by_factor
-        for total, square, gradient in zip(sums, squares, gradients):
-            total -= gradient
-            square += np.square(gradient).reshape(*square.shape, -1).mean(axis=-1)
-
-        due = penalties * step * _BATCH / len(labels)
-        weights = np.sign(sums[1]) * np.maximum(np.abs(sums[1]) - due, 0)
-        rate = _FACTOR_LEARNING_RATE / np.sqrt(squares[2])
-        factors = start + rate * sums[2]
-        length = np.linalg.norm(factors, axis=1, keepdims=True)
+    if not features or labels.min() == labels.max():
+        return FactorizationMachine(prior, np.zeros(features), np.zeros((features, rank)))
+
+    steps = max(_MIN_STEPS, math.ceil(_MIN_EPOCHS * size / _BATCH))
+    order = np.concatenate([random.permutation(size) for _ in range(steps * _BATCH // size + 1)])
+    bias, weights = _Weights(np.zeros(1)), _Weights(weight_penalties)
+    factors = _Factors(counts, size, factor_penalties, rank, random)
+    missed = np.full(size, 1e-3)
+    for step in range(steps):
+        epochs, warmth = step * _BATCH / size, min(1, 2 * (step + 1) / steps)
+        rows = order[step * _BATCH :][:_BATCH]
+        if warmth < 1:
+            rows = np.r_[rows, random.choice(size, _REPLAYED, p=missed / missed.sum())]
+        seen, feature, row = _batch([features_of(i) for i in rows], dropout, random)
         machine = FactorizationMachine(
-            prior + _LEARNING_RATE * (sums[0] / np.sqrt(squares[0])).item(),
-            _LEARNING_RATE * weights / np.sqrt(squares[1]),
-            factors * np.maximum(1 - rate * due[:, None] / length, 0),
+            prior + bias.values(0, epochs), weights.values(seen, epochs), factors.values(seen)
         )
-    return machine
+        probability, sums = machine.predict(feature, row, len(rows))
+        error = probability - labels[rows]
+        missed[rows] = np.square(error) + 1e-9
+
+        in_turn = error * (np.arange(len(rows)) < _BATCH)
+        bias.learn(0, in_turn.sum())
+        weights.learn(seen, np.bincount(feature, in_turn[row]))
+
+        with_factors = np.bincount(row, (_squared_lengths(machine.factors) > 0)[feature], len(rows))
+        error /= np.maximum(with_factors / _FULL_STEP_FACTORS, 1)
+        gradient = _summed(error[:, None] * sums, row, feature, len(seen), np.float32)
+        gradient -= np.bincount(feature, error[row]).astype(np.float32)[:, None] * machine.factors
+        factors.learn(seen, gradient, np.bincount(feature) * warmth**2)
+
+    epochs = steps * _BATCH / size
+    return FactorizationMachine(
+        prior + bias.values(0, epochs), weights.values(slice(None), epochs), factors.table
+    )
+
+
+class _Weights:
+    """Dual averaging: a weight is what the penalty leaves of the sum of its gradients."""
+
+    def __init__(self, penalties: np.ndarray) -> None:
+        self._penalties = penalties
+        self._sums, self._squares = np.zeros(len(penalties)), np.full(len(penalties), 1e-3)
+        self._latest = np.zeros(len(penalties))
+
+    def values(self, which: np.ndarray | slice | int, epochs: float) -> np.ndarray:
+        """Some weights, brought up to date with the penalty that is due after `epochs`."""
+        sums = self._sums[which]
+        due = epochs * _eased(self._penalties[which], np.abs(self._latest[which]))
+        left = np.sign(sums) * np.maximum(np.abs(sums) - due, 0)
+        self._latest[which] = values = _LEARNING_RATE * left / np.sqrt(self._squares[which])
+        return values
+
+    def learn(self, which: np.ndarray | int, gradient: np.ndarray) -> None:
+        self._sums[which] -= gradient
+        self._squares[which] += np.square(gradient)
+
+
+class _Factors:
+    """Factors start at random and pay their penalty in parts, one each time the feature occurs."""
+
+    def __init__(
+        self,
+        counts: np.ndarray,
+        rows: int,
+        penalties: np.ndarray,
+        rank: int,
+        random: np.random.Generator,
+    ) -> None:
+        self.table = random.standard_normal((len(counts), rank), np.float32)
+        self.table *= _FACTOR_START
+        self._rates = np.float32(_FACTOR_LEARNING_RATE / (1 + counts / rows / _HALF_STEP_SHARE))
+        self._parts = np.float32(penalties / counts)
+        self._squares = np.ones(len(counts), np.float32)
+
+    def values(self, which: np.ndarray) -> np.ndarray:
+        return self.table.take(which, axis=0)
+
+    def learn(self, which: np.ndarray, gradient: np.ndarray, parts_due: np.ndarray) -> None:
+        squares = self._squares[which] + _squared_lengths(gradient) / gradient.shape[1]
+        rate = self._rates[which] / np.sqrt(squares)
+        moved = self.values(which) - rate[:, None] * gradient
+        length = np.sqrt(_squared_lengths(moved)) + 1e-12
+        left = np.maximum(1 - rate * _eased(self._parts[which], length) * parts_due / length, 0)
+        self._squares[which], self.table[which] = squares, moved * np.float32(left)[:, None]
+
+
+def _eased(penalties: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return penalties / (1 + sizes / _HALF_PENALTY_AT)
+
+
+def _batch(
+    rows: list[np.ndarray], dropout: float, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features that dropout leaves, and the sparse rows by places among those."""
+    tagged = np.concatenate([row.astype(np.int64) << 32 | i for i, row in enumerate(rows)])
+    tagged = np.sort(tagged[random.random(len(tagged), np.float32) >= dropout])
+    first = run_starts(tagged >> 32)
+    return tagged[first] >> 32, np.cumsum(first) - 1, tagged & 2**32 - 1
+
+
+def _summed(
+    vectors: np.ndarray, source: np.ndarray, target: np.ndarray, targets: int, kind: type = float
+) -> np.ndarray:
+    """For each target, the sum of the vectors of its sources."""
+    sums = [np.bincount(target, column[source], targets) for column in vectors.T]
+    return np.stack(sums, axis=1, dtype=kind)
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)

@@ -4,15 +4,16 @@ A term is a lower-cased word or its first few bytes, which stands for the word's
 Besides a weight per term, the machine learns what pairs of terms add, such as an insult together
 with the mention of a group, when each is harmless alone.
 
-Almost all terms say nothing, so the machine is grown in passes. Spark counts, for every term of the
-examples, how far the labels depart from the current predictions. The terms with the most evidence
-join the machine, it is fitted again, and the terms that it has no use for leave.
+Every term is hashed into one wide table, and every place in it that an example reaches is fitted
+with a weight and factors. Almost all terms say nothing, and the penalties bring those to zero.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -24,29 +25,27 @@ from milekeeper.llm.corpus import texts, uniform_draw, workspace
 from milekeeper.llm.factorization import FactorizationMachine, fit_machine
 from milekeeper.llm.words import (
     AT_PUNCTUATION,
-    joined_bytes,
     positions_within,
     run_starts,
     split_words,
     text_slices,
 )
-from milekeeper.sources.scratch import stage_and_measure
+from milekeeper.sources.scratch import stage
 
-_TERM_BITS = 40
+_TERM_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
 
-# A term is considered from this many examples and this deviance, which chance seldom reaches.
-_MIN_EXAMPLES = 3
-_MIN_DEVIANCE = 6.0
+# A weight bears the plain penalty at the first deviance, which chance seldom reaches. Any term
+# counts as having the second, so that none is barred.
+_TELLING_DEVIANCE = 6.0
+_CHANCE_DEVIANCE = 2.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """The machine is fitted in one place, on at most `max_examples` rows of `max_terms` bits."""
+    """The machine is fitted in one place, on all terms of at most `max_examples` texts."""
 
     max_examples: int = 50_000
-    max_terms: int = 2048
-    passes: int = 2
     rank: int = 8
     penalty: float = 1.0
     dropout: float = 0.3
@@ -55,18 +54,17 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine and the sorted hashes of its terms."""
+    """A machine and the sorted hashes of its terms. All other terms were fitted to zero."""
 
     terms: np.ndarray
     machine: FactorizationMachine
 
-    def presence(self, term: np.ndarray, owner: np.ndarray, rows: int) -> np.ndarray:
-        """A 0/1 matrix of texts by the model's terms, from the sorted terms of the texts."""
-        present = np.zeros((rows, len(self.terms)))
+    def probability(self, column: pa.Array) -> np.ndarray:
+        term, owner = hashed_terms(column)
         first, end = term.searchsorted(self.terms), term.searchsorted(self.terms, "right")
-        column = np.repeat(np.arange(len(self.terms)), end - first)
-        present[owner[first[column] + positions_within(end - first)], column] = 1
-        return present
+        feature = np.repeat(np.arange(len(self.terms)), end - first)
+        row = owner[first[feature] + positions_within(end - first)]
+        return self.machine.predict(feature, row, len(column))[0]
 
 
 def fit_toxicity(
@@ -78,23 +76,10 @@ def fit_toxicity(
     with the mean of their labels. With no examples every score is 0.5, and with one class it is
     that class's smoothed share.
     """
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession), tempfile.TemporaryFile() as file:
         examples = texts(docs).join(F.broadcast(_sampled(labels, training)), "doc_id")
-        examples, (size, toxic) = stage_and_measure(
-            examples.groupBy("text").agg(F.avg("toxic").alias("toxic")),
-            "count(*)",
-            "coalesce(sum(toxic), 0)",
-        )
-        prior = np.log((toxic + 1) / (size - toxic + 1))
-        blank = FactorizationMachine(prior, np.zeros(0), np.zeros((0, training.rank)))
-        model, evidence = ToxicityModel(np.zeros(0, np.int64), blank), {}
-        for _ in range(training.passes):
-            found = _telling_terms(examples, model, training.max_terms // training.passes)
-            if not found.keys() - evidence.keys():
-                break
-            evidence = found | {term: evidence[term] for term in model.terms.tolist()}
-            model = _fitted(examples, evidence, training)
-        return model
+        examples = examples.groupBy("text").agg(F.avg("toxic").alias("toxic"))
+        return _fitted(_Examples(stage(_encoded(examples)), file), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -106,9 +91,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            present = model.presence(*hashed_terms(batch["text"]), len(batch))
-            # Rounding hides the last digits, which depend on a row's place in the matrix product.
-            scores = model.machine.probability(present).round(12)
+            # Rounding hides the last digits, which are floating-point noise.
+            scores = model.probability(batch["text"]).round(12)
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     with workspace(docs.sparkSession) as keep:
@@ -138,60 +122,76 @@ def _sampled(labels: DataFrame, training: Training) -> DataFrame:
     return likely.orderBy(lot, "toxic").limit(training.max_examples)
 
 
-def _telling_terms(examples: DataFrame, model: ToxicityModel, limit: int) -> dict[int, float]:
-    """The terms whose toxic examples differ most in number from what the model expects."""
+def _encoded(examples: DataFrame) -> DataFrame:
+    """Each example's terms as 32-bit integers, with its label and a key that fixes the order."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2**22, row_cost=1024):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
             term, owner = hashed_terms(batch["text"])
-            expected = model.machine.probability(model.presence(term, owner, len(batch)))
-            first = np.flatnonzero(run_starts(term))
-            yield pa.record_batch(
-                {
-                    "term": term[first],
-                    "examples": np.diff(first, append=len(term)),
-                    "observed": np.add.reduceat(batch["toxic"].to_numpy()[owner], first),
-                    "expected": np.add.reduceat(expected[owner], first),
-                }
-            )
-
-    sums = (
-        examples.mapInArrow(tally, "term long, examples long, observed double, expected double")
-        .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("examples", "observed", "expected")))
-        .where(F.col("examples") >= _MIN_EXAMPLES)
-    )
-    observed, expected = F.col("observed") + 0.1, F.col("expected") + 0.1
-    deviance = F.round(2 * (observed * F.log(observed / expected) - observed + expected), 6)
-    telling = sums.select("term", deviance.alias("deviance")).where(
-        F.col("deviance") >= _MIN_DEVIANCE
-    )
-    return dict(telling.orderBy(F.desc("deviance"), "term").take(limit))
+            by_text = np.sort(owner << 32 | term).astype(np.int32)
+            ends = np.cumsum(np.bincount(owner, minlength=len(batch)))
+            terms = [part.tobytes() for part in np.split(by_text, ends[:-1])]
+            yield pa.record_batch({"key": batch["key"], "toxic": batch["toxic"], "terms": terms})
 
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    return keyed.mapInArrow(encode, "key long, toxic double, terms binary")
 
-def _fitted(examples: DataFrame, evidence: dict[int, float], training: Training) -> ToxicityModel:
-    """Fit a machine over some terms, and keep those that it uses."""
-    terms = np.array(sorted(evidence))
-    unfitted = ToxicityModel(terms, None)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            present = unfitted.presence(*hashed_terms(batch["text"]), len(batch))
-            bitmaps = [row.tobytes() for row in np.packbits(present > 0, axis=1)]
-            yield pa.record_batch({"bitmap": bitmaps, "toxic": batch["toxic"]})
+class _Examples:
+    """Encoded examples, kept in a file so that long texts do not add up in memory.
 
-    rows = examples.mapInArrow(encode, "bitmap binary, toxic double").toArrow()
-    rows = rows.sort_by([("bitmap", "ascending"), ("toxic", "ascending")])
-    bitmaps = np.frombuffer(joined_bytes(rows["bitmap"].combine_chunks())[0], np.uint8)
-    # The more evidence there is for a term, the less its weight is held back.
-    penalties = training.penalty * (_MIN_DEVIANCE / np.array([evidence[t] for t in terms.tolist()]))
+    `counts` and `toxic` say how many examples, and how many toxic ones, have each of the `terms`.
+    """
+
+    def __init__(self, encoded: DataFrame, file: BinaryIO) -> None:
+        counts, toxic = np.zeros(2**_TERM_BITS, np.int32), np.zeros(2**_TERM_BITS)
+        self._file = file
+        self._rows = sorted(
+            (key, label, file.tell(), file.write(terms))
+            for key, label, terms in encoded.toLocalIterator()
+        )
+        self.labels = np.array([row[1] for row in self._rows])
+        for index, label in enumerate(self.labels):
+            terms = self._read(index)
+            counts[terms] += 1
+            if label:
+                toxic[terms] += label
+        self.terms = np.flatnonzero(counts)
+        self.counts, self.toxic = counts[self.terms], toxic[self.terms]
+        self._places = np.cumsum(counts > 0, dtype=np.int32) - 1
+
+    def features(self, index: int) -> np.ndarray:
+        """The places in `terms` of one example's terms."""
+        return self._places[self._read(index)]
+
+    def _read(self, index: int) -> np.ndarray:
+        _, _, start, size = self._rows[index]
+        self._file.seek(start)
+        return np.frombuffer(self._file.read(size), np.int32)
+
+
+def _fitted(examples: _Examples, training: Training) -> ToxicityModel:
+    """Fit a machine over all terms, and leave out the zeros."""
     bias, weights, factors = fit_machine(
-        bitmaps.reshape(len(rows), -1),
-        rows["toxic"].to_numpy(),
-        penalties,
+        examples.features,
+        examples.labels,
+        examples.counts,
+        *_penalties(examples, training.penalty),
         training.rank,
         training.dropout,
         training.seed,
     )
     used = (weights != 0) | factors.any(axis=1)
-    return ToxicityModel(terms[used], FactorizationMachine(bias, weights[used], factors[used]))
+    machine = FactorizationMachine(bias, weights[used], factors[used])
+    return ToxicityModel(examples.terms[used], machine)
+
+
+def _penalties(examples: _Examples, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The penalty on each term's weight, and that on its factors."""
+    base_rate = examples.labels.sum() / max(len(examples.labels), 1)
+    observed, expected = examples.toxic + 0.1, examples.counts * base_rate + 0.1
+    deviance = 2 * (observed * np.log(observed / expected) - observed + expected)
+    # The more evidence there is for a term, the less its weight is held back.
+    on_weights = penalty * _TELLING_DEVIANCE / np.maximum(deviance, _CHANCE_DEVIANCE)
+    on_factors = penalty * np.sqrt(examples.counts) / 2
+    return on_weights, np.where(deviance >= _TELLING_DEVIANCE, on_factors, np.inf)

@@ -1,5 +1,7 @@
 """The insults and groups in these tests are made-up words."""
 
+from hashlib import sha256
+
 import pyarrow as pa
 import pytest
 
@@ -23,6 +25,18 @@ def test_pairs_of_terms_are_learned_where_no_sum_of_weights_would_do(spark):
     assert sum((scores[i].score >= 0.7) == cases[i % 10][1] for i in range(2000, 2400)) >= 396
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
+    insults = [sha256(str(i).encode()).hexdigest()[:9] for i in range(2500)]
+    rows = [(i, f"{prose(i, 8)} {'' if i % 5 > 1 else insults[i // 20]}") for i in range(50_000)]
+    marks = [(i, int(i % 5 <= 1)) for i in range(50_000)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    unseen = [(i, f"{prose(60_000 + i, 8)} {word}") for i, word in enumerate(insults + [""] * 500)]
+    scores = by_id(score_toxicity(documents(spark, unseen), model))
+    caught = sum(scores[i].score >= 0.7 for i in range(2500))
+    assert caught == 2500
+    assert max(scores[i].score for i in range(2500, 3000)) < 0.5
+
+
 def test_odd_rows_unseen_endings_and_the_end_of_a_long_text(spark):
     rows = [(i, f"{prose(i, 40)} {'' if i % 5 else f'Snarg{prose(i, 1)}!'}") for i in range(600)]
     rows += [(1000, f"{prose(0, 100_000)} snargest"), (1001, prose(0, 100_000)), *ODD_ROWS]
