@@ -193,5 +193,5 @@ def _penalties(examples: _Examples, penalty: float) -> tuple[np.ndarray, np.ndar
     deviance = 2 * (observed * np.log(observed / expected) - observed + expected)
     # The more evidence there is for a term, the less its weight is held back.
     on_weights = penalty * _TELLING_DEVIANCE / np.maximum(deviance, _CHANCE_DEVIANCE)
-    on_factors = penalty * np.sqrt(examples.counts) / 2
-    return on_weights, np.where(deviance >= _TELLING_DEVIANCE, on_factors, np.inf)
+    # That evidence says nothing about its pairs. A commoner term just has more chance pairs.
+    return on_weights, penalty * np.sqrt(examples.counts) / 2

@@ -37,6 +37,25 @@ def test_every_word_of_a_wide_toxic_vocabulary_is_learned(spark):
     assert max(scores[i].score for i in range(2500, 3000)) < 0.5
 
 
+@pytest.mark.parametrize("size, each, together", [(2000, 400, 40), (50_000, 1000, 20)])
+def test_a_toxic_pair_of_words_that_each_have_the_base_rate(spark, size, each, together):
+    # Of all texts 11.5% are toxic, and so are 11.5% of those with either word of the pair.
+    toxic, toxic_each = size * 115 // 1000, each * 115 // 1000
+    cases = [("grubby zorks", 1)] * together
+    for word in ("grubby", "zorks"):
+        cases += [(f"{word} snarg", 1)] * (toxic_each - together)
+        cases += [(word, 0)] * (each - toxic_each)
+    cases += [("snarg", 1)] * (toxic - sum(label for _, label in cases))
+    cases += [("", 0)] * (size - len(cases))
+    rows = [(i, f"{prose(i, 30)} {words}") for i, (words, _) in enumerate(cases)]
+    marks = [(i, label) for i, (_, label) in enumerate(cases)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    asked = ["grubby zorks", "grubby", "zorks", ""] * 25
+    unseen = [(i, f"{prose(size + i, 30)} {words}") for i, words in enumerate(asked)]
+    scores = by_id(score_toxicity(documents(spark, unseen), model))
+    assert {i for i, row in scores.items() if row.score >= 0.7} == set(range(0, 100, 4))
+
+
 def test_odd_rows_unseen_endings_and_the_end_of_a_long_text(spark):
     rows = [(i, f"{prose(i, 40)} {'' if i % 5 else f'Snarg{prose(i, 1)}!'}") for i in range(600)]
     rows += [(1000, f"{prose(0, 100_000)} snargest"), (1001, prose(0, 100_000)), *ODD_ROWS]
