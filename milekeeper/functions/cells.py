@@ -73,7 +73,14 @@ def number(name: str) -> Column:
     A number is an optional sign, ASCII digits with an optional point, and an optional exponent.
     Its magnitude must be below 1e18.
     """
-    return F.expr(f"try_cast({_numeral(_quoted(name))} AS {NUMBER_TYPE})")
+    cell = _quoted(name)
+    # Plain digits skip the regular expressions, and short whole numbers the decimal parser too.
+    is_short = f"octet_length({cell}) <= 8 AND NOT contains({cell}, '.')"
+    return F.expr(f"""
+        if({_consists_of(cell, "0123456789.")},
+           if({is_short}, cast(int({cell}) AS {NUMBER_TYPE}), try_cast({cell} AS {NUMBER_TYPE})),
+           try_cast({_any_numeral(cell)} AS {NUMBER_TYPE}))
+    """)
 
 
 def whole_number(name: str) -> Column:
@@ -130,11 +137,6 @@ def _consists_of(cell: str, characters: str) -> str:
     return f"{cell} <> '' AND trim(LEADING '{characters}' FROM {cell}) = ''"
 
 
-def _numeral(cell: str) -> str:
-    """Like `_any_numeral`, but plain digits skip the regular expressions, which cost far more."""
-    return f"if({_consists_of(cell, '0123456789.')}, {cell}, {_any_numeral(cell)})"
-
-
 def _any_numeral(cell: str) -> str:
     """The cell as text that a decimal cast reads correctly, or null if it is not a number."""
     return f"""

@@ -8,6 +8,7 @@ figures per split, and after that only the records that span lines are ever copi
 
 from __future__ import annotations
 
+from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -26,12 +27,22 @@ LINE_BITS = 38
 
 # A table with a short row per file, split or continued line is broadcast up to this many rows.
 _BROADCAST_ROWS = 2_000_000
+# Up to this many splits, their offsets are fetched once instead of for each pass's broadcast.
+_KEPT_SPLITS = 10_000
 
 # Rises by one per row within a split, but may start anywhere.
 _COUNTER = f"monotonically_increasing_id() & {2**33 - 1}"
 _IS_BLANK = "line IN ('', chr(13), '\ufeff', '\ufeff' || chr(13))"
 _SO_FAR = "OVER (PARTITION BY file ORDER BY start)"
 
+# A line's hash is summed in two halves modulo a prime, so that all arithmetic is on integers.
+_PRIME = 2**31 - 1
+_HALVES = {"low": f"(hash & {_PRIME})", "high": "shiftrightunsigned(hash, 33)"}
+_DIGEST_TERMS = {f"plain_{half}": bits for half, bits in _HALVES.items()} | {
+    f"weighted_{half}": f"{bits} * (counter % {_PRIME}) % {_PRIME}"
+    for half, bits in _HALVES.items()
+}
+
 
 class CsvFiles:
     """The files at a path, after the first pass over them."""
@@ -53,13 +64,19 @@ class CsvFiles:
             "max(header_hash)",
         )
         self._headers_start_alike = headers[0] == headers[1]
+        self._apart: tuple[DataFrame, DataFrame] | None = None
 
     def fingerprint(self) -> str:
         """A digest of the files' names, lines and line order, whatever their times and splits.
 
         Each line's hash is weighted by its line number, which is its counter plus a shift.
         """
-        return checksum(aggregate(self._splits, ["file"], content="sum(weighted + plain * shift)"))
+        shift = f"pmod(shift, {_PRIME})"
+        content = {
+            half: f"sum((weighted_{half} + plain_{half} * {shift}) % {_PRIME}) % {_PRIME}"
+            for half in _HALVES
+        }
+        return checksum(aggregate(self._splits, ["file"], **content))
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The header `record`s in all their spellings, and each data `record` with its `row_id`.
@@ -69,7 +86,8 @@ class CsvFiles:
         """
         single, spanning = self._numbered_lines(), None
         if self._toggles:
-            single, spanning = self._set_apart(single)
+            self._apart = self._apart or self._set_apart(single)
+            single, spanning = self._apart
         single = single.selectExpr(ROW_ID, "header", "line AS record")
         headers = single.where(f"{ROW_ID} = header")
         if self._headers_start_alike:
@@ -83,7 +101,8 @@ class CsvFiles:
             ROW_ID, record
         )
 
-    def _numbered_lines(self) -> DataFrame:
+    @cached_property
+    def _offsets(self) -> DataFrame:
         splits = self._splits.selectExpr(
             "xxhash64(file, start) AS split",
             "first",
@@ -92,11 +111,16 @@ class CsvFiles:
             "header",
             "has_breaks",
         )
+        if 0 < self._split_count <= _KEPT_SPLITS:
+            splits = self.spark.createDataFrame(splits.toArrow())
+        return _broadcast_if_few(splits, self._split_count)
+
+    def _numbered_lines(self) -> DataFrame:
         changed = F.raise_error(F.lit(f"{self.path} has changed while it was read"))
         row_id = F.when(F.expr("counter BETWEEN first AND last"), F.expr("counter + shift"))
         return (
             self._lines.withColumn("split", F.xxhash64("file", "start"))
-            .join(_broadcast_if_few(splits, self._split_count), "split", "left")
+            .join(self._offsets, "split", "left")
             .select(
                 row_id.otherwise(changed).alias(ROW_ID),
                 F.expr("coalesce(header, 0) AS header"),
@@ -188,8 +212,7 @@ def _noted(lines: DataFrame) -> DataFrame:
         last="max(counter)",
         first_text=f"min(if({_IS_BLANK}, NULL, counter))",
         first_hash=f"min_by(hash, if({_IS_BLANK}, NULL, counter))",
-        plain="sum(cast(hash AS decimal(19,0)))",
-        weighted="sum(cast(hash AS decimal(19,0)) * counter)",
+        **{name: f"sum({term}) % {_PRIME}" for name, term in _DIGEST_TERMS.items()},
     )
 
 
@@ -202,9 +225,8 @@ def _splits(notes: DataFrame, files: DataFrame) -> DataFrame:
         last="max(last)",
         first_text="min(first_text)",
         first_hash="min_by(first_hash, first_text)",
-        plain="sum(plain)",
-        weighted="sum(weighted)",
         toggles="count(toggle)",
+        **{name: f"sum({name}) % {_PRIME}" for name in _DIGEST_TERMS},
     ).selectExpr(
         "*",
         f"sum(last - first + 1) {_SO_FAR} - last AS shift",

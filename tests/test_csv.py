@@ -150,6 +150,14 @@ def test_feeds_are_recognised_by_their_headers(spark, tmp_path):
         locate_feeds(spark, str(tmp_path), FEEDS)
 
 
+def test_lines_are_digested_in_integers_and_their_order_counts(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(START + "t,a,1\nt,b,2\n")
+    opened = CsvFiles(spark, str(tmp_path))
+    assert "decimal" not in opened._notes.schema.simpleString()
+    (tmp_path / "a.csv").write_text(START + "t,b,2\nt,a,1\n")
+    assert CsvFiles(spark, str(tmp_path)).fingerprint() != opened.fingerprint()
+
+
 def test_a_fingerprint_follows_the_content_and_not_the_splits(spark, tiny_splits, tmp_path):
     lines = [f"line {number}\n" for number in range(500)]
     (tmp_path / "a.csv").write_text("".join(lines))
