@@ -15,6 +15,10 @@ SHARE = "decimal(5,2)"
 WIDE = "decimal(28,2)"
 EXACT_TOTAL = "decimal(38,10)"
 
+# Spark sums decimals of up to eight digits as plain integers, and wider ones far more slowly.
+_SHORT = "decimal(8,3)"
+_SHORT_LIMIT = 99_999
+
 
 def non_negative(amount: str) -> Column:
     """The amount, or null if it is negative. Zero stays."""
@@ -31,6 +35,28 @@ def total(amount: str, as_type: str = "bigint") -> Column:
     return F.expr(f"coalesce(cast(sum({amount}) AS {as_type}), cast(0 AS {as_type}))")
 
 
+def short_part(amount: str) -> Column:
+    """The amount in a type that is quick to shuffle and sum, or null if that would change it."""
+    short = f"cast({amount} AS {_SHORT})"
+    return F.expr(f"""
+        CASE WHEN {amount} > {_SHORT_LIMIT} OR {amount} < -{_SHORT_LIMIT} THEN NULL
+             WHEN {short} = {amount} THEN {short}
+        END
+    """)
+
+
+def total_of_parts(short: str, rest: str) -> Column:
+    """Aggregate: the exact sum of amounts held as their `short_part`, or else whole in `rest`.
+
+    It is null if there are no amounts, or if those in `rest` add up to more than 27 digits.
+    """
+    return F.expr(f"""
+        CASE WHEN count({rest}) = 0 THEN cast(sum({short}) AS {EXACT_TOTAL})
+             ELSE try_cast(try_sum({rest}) AS decimal(37,10)) + coalesce(sum({short}), 0)
+        END
+    """)
+
+
 def to_cents(amount: str) -> Column:
     """A stored amount as an integer, which Spark sums much faster than a wide decimal.
 

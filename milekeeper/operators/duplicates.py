@@ -1,4 +1,4 @@
-"""Rows that share a key. Every operator aggregates before it shuffles, so copies never pile up."""
+"""Rows that share a key. Hot keys are reduced before a shuffle, so copies never pile up."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milekeeper.functions.amounts import short_part, total_of_parts
+from milekeeper.functions.cells import NUMBER_TYPE
 from milekeeper.functions.labels import folded
+from milekeeper.operators.grouping import reduce_by_key
 from milekeeper.operators.joins import lookup
 
 
@@ -52,9 +55,24 @@ def flag_repeats(
     )
 
 
-def collapse_to_grain(rows: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def collapse_to_grain(
+    rows: DataFrame,
+    keys: Sequence[str],
+    amounts: Sequence[str],
+    figures: Sequence[Column] = (),
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """One row per key, with the exact sum of each amount. Identical rows are added like any others.
 
-    A sum is null if it has no values or overflows its type.
+    A sum is null if it has no values or overflows. `figures` are further aggregates, of columns
+    other than the amounts. `sample` is that of `reduce_by_key`.
     """
-    return rows.groupBy(*keys).agg(*[F.try_sum(name).alias(name) for name in amounts])
+    types = dict(rows.dtypes)
+    shorts = {name: f"_short_{name}" for name in amounts if types.get(name) == NUMBER_TYPE}
+    parts = rows.withColumns(
+        {short: short_part(f"`{name}`") for name, short in shorts.items()}
+    ).withColumns({name: F.when(F.isnull(short), F.col(name)) for name, short in shorts.items()})
+    sums = {name: F.try_sum(name) for name in amounts}
+    sums |= {name: total_of_parts(f"`{short}`", f"`{name}`") for name, short in shorts.items()}
+    aggregates = [*figures, *[summed.alias(name) for name, summed in sums.items()]]
+    return reduce_by_key(parts, keys, lambda some: some.groupBy(*keys).agg(*aggregates), sample)

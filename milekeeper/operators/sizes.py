@@ -26,6 +26,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast") if fits_broadcast(rows) else rows
 
 
+def hashed_if_large(keys: DataFrame) -> DataFrame:
+    """Mark unique keys that are too many to broadcast for a hash join, which sorts neither side."""
+    return keys if fits_broadcast(keys) else keys.hint("shuffle_hash")
+
+
 def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a scan's rows out to all cores if its files are too few and small to occupy them.
 

@@ -10,8 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.functions import cells
-from milekeeper.functions.amounts import non_negative, total
+from milekeeper.functions.amounts import total
+from milekeeper.operators.conversion import null_negatives
+from milekeeper.operators.duplicates import collapse_to_grain
+from milekeeper.operators.grouping import planning_sample
 from milekeeper.operators.reshape import counters, stack
+from milekeeper.operators.sizes import hashed_if_large
 from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records, round_measures
 from milekeeper.plans.cleaning.members import AMOUNTS, CANCELLATION, ENROLLMENT, parse_members
 from milekeeper.schema import ACTIVITY, CALENDAR, LOYALTY, MEASURES, MEMBER
@@ -30,24 +34,25 @@ _MEMBER_CHECKS = {
 _NEGATIVE_CHECKS = {f"negative_{name}_values": f"{name} < 0" for name in MEASURES}
 
 
-def activity_tally(raw: DataFrame, members: DataFrame) -> DataFrame:
+def activity_tally(
+    raw: DataFrame, members: DataFrame, sample: DataFrame | None = None
+) -> DataFrame:
     """All raw activity reduced to one row per number and month, nulls included.
 
     It holds the rounded totals, the counts that the audit needs and `is_member`, so the clean
-    table and its audit can share one pass over the largest input.
+    table and its audit can share one pass over the largest input. `sample` may give a
+    `planning_sample` of the raw rows from a cheaper plan.
     """
-    return (
-        activity_records(raw, *MEASURES)
-        .groupBy(*ACTIVITY.key)
-        .agg(
-            F.count("*").alias("copies"),
-            *_counts(_NEGATIVE_CHECKS),
-            *[F.try_sum(non_negative(name)).alias(name) for name in MEASURES],
-        )
-        .join(members.select(MEMBER, F.lit(True).alias("is_member")), MEMBER, "left")
-        .fillna({"is_member": False})
-        .transform(round_measures)
+    negatives = {check: F.expr(condition) for check, condition in _NEGATIVE_CHECKS.items()}
+    totals = collapse_to_grain(
+        null_negatives(activity_records(raw, *MEASURES).withColumns(negatives), MEASURES),
+        ACTIVITY.key,
+        MEASURES,
+        [F.count("*").alias("copies"), *[F.count_if(check).alias(check) for check in negatives]],
+        activity_records(planning_sample(raw) if sample is None else sample),
     )
+    known = hashed_if_large(members.select(MEMBER, F.lit(True).alias("is_member")))
+    return round_measures(totals).join(known, MEMBER, "left").fillna({"is_member": False})
 
 
 def cleaning_audit(raw_members: DataFrame, tally: DataFrame, days: DataFrame) -> DataFrame:

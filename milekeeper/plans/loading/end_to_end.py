@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milekeeper.functions.cells import ISO_DATE
 from milekeeper.operators.reshape import stack
-from milekeeper.plans.loading.export import export_extract, open_extract, read_extract
+from milekeeper.plans.loading.export import (
+    activity_sample,
+    export_extract,
+    open_extract,
+    read_extract,
+)
 from milekeeper.plans.loading.load import NAMESPACE, load_tables
 from milekeeper.plans.loading.warehouse import read_stored, refresh_catalog
 from milekeeper.plans.reports.suite import REPORTS, read_reports, write_reports
@@ -38,7 +43,8 @@ def raw_to_reports(
         if _is_made_from(exported, source):
             exported.install_exports()
         else:
-            export_extract(exported, read_extract(extract), date_pattern, source)
+            raw = read_extract(extract)
+            export_extract(exported, raw, date_pattern, source, activity_sample(extract))
 
     source += f", cleaned in release {exported.release} for {namespace}"
     if _is_made_from(Store(spark, tables), source):

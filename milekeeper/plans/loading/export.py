@@ -47,8 +47,9 @@ def clean_and_export(
     all are written. Further columns of the calendar are passed on if `extra_calendar_columns`.
     """
     with temporary_staging(spark):
-        raw = read_extract(open_extract(spark, input_folder), extra_calendar_columns)
-        row_counts = export_extract(Store(spark, output_folder), raw, date_pattern)
+        extract, store = open_extract(spark, input_folder), Store(spark, output_folder)
+        raw = read_extract(extract, extra_calendar_columns)
+        row_counts = export_extract(store, raw, date_pattern, sample=activity_sample(extract))
 
     pairs = F.create_map(*[F.lit(value) for pair in row_counts.items() for value in pair])
     pairs = pairs.cast("map<string, bigint>")
@@ -56,10 +57,14 @@ def clean_and_export(
 
 
 def export_extract(
-    store: Store, raw: Sequence[DataFrame], date_pattern: str, source: str | None = None
+    store: Store,
+    raw: Sequence[DataFrame],
+    date_pattern: str,
+    source: str | None = None,
+    sample: DataFrame | None = None,
 ) -> dict[str, int]:
     """Clean the four raw tables and publish them. `source` identifies the input for later runs."""
-    outputs = clean_extract(*raw, date_pattern)
+    outputs = clean_extract(*raw, date_pattern, sample)
     counts = concurrently(
         store.spark, *[partial(store.write_csv, *item) for item in outputs.items()]
     )
@@ -89,21 +94,28 @@ def read_extract(
     return concurrently(spark, *[partial(read, feed) for feed in extract])
 
 
+def activity_sample(extract: dict[Feed, CsvFiles]) -> DataFrame:
+    """The raw activity rows by which the summing of all of them is divided into tasks."""
+    return read_feed(extract[ACTIVITY_FEED], ACTIVITY_FEED, ordered=False, sampled=True)
+
+
 def clean_extract(
     raw_members: DataFrame,
     raw_activity: DataFrame,
     raw_calendar: DataFrame,
     raw_dictionary: DataFrame,
     date_pattern: str = ISO_DATE,
+    sample: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The four clean tables and the audit by name, from a single pass over the raw activity.
 
+    `sample` is that of `activity_tally`.
     Raises `IntegrityError` if any clean activity lacks its member.
     """
     members, tally = concurrently(
         raw_members.sparkSession,
         lambda: stage(clean_members(raw_members)),
-        lambda: stage(activity_tally(raw_activity, clean_member_keys(raw_members))),
+        lambda: stage(activity_tally(raw_activity, clean_member_keys(raw_members), sample)),
     )
     activity = tally.where(f"{IS_KEYED} AND is_member").select(*ACTIVITY.columns)
     require_parents(activity, members, MEMBER)

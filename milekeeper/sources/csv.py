@@ -11,6 +11,7 @@ from milekeeper.errors import SchemaError
 from milekeeper.functions import csv_text
 from milekeeper.functions.cells import ISO_DATE
 from milekeeper.operators.conversion import evaluate_once, standard_names
+from milekeeper.operators.grouping import planning_sample
 from milekeeper.schema import ROW_ID, Feed, ddl
 from milekeeper.sources.files import Location
 from milekeeper.sources.lines import LINE_BITS, CsvFiles
@@ -75,7 +76,11 @@ def locate_feeds(spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> lis
 
 
 def read_feed(
-    files: CsvFiles, feed: Feed, ordered: bool = True, keep_extra: bool = False
+    files: CsvFiles,
+    feed: Feed,
+    ordered: bool = True,
+    keep_extra: bool = False,
+    sampled: bool = False,
 ) -> DataFrame:
     """A feed's CSV files as text columns under the feed's own names.
 
@@ -85,9 +90,12 @@ def read_feed(
     unless `keep_extra`, as are a record's surplus cells; its absent ones are null.
 
     If `ordered`, `row_id` follows the file names and then each file's records, and the rows are
-    staged, since the cleaners that need an order read them several times.
+    staged, since the cleaners that need an order read them several times. If `sampled`, the rows
+    are a `planning_sample`, drawn before any record is taken apart.
     """
     headers, records = files.read()
+    if sampled:
+        records = planning_sample(records)
     names = _column_names(headers, files.path)
     if missing := sorted(set(feed.headers) - set(names)):
         raise SchemaError(f"{files.path} lacks the columns: {', '.join(missing)}")
