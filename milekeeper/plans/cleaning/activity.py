@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milekeeper.functions import cells
 from milekeeper.operators.conversion import convert, evaluate_once, null_negatives, round_amounts
 from milekeeper.operators.duplicates import collapse_to_grain
+from milekeeper.operators.grouping import planning_sample
 from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, MEASURES, MEMBER, ROW_ID
 from milekeeper.sources.tables import require_columns
 
@@ -44,6 +45,11 @@ def keyed_activity(raw: DataFrame, *columns: str) -> DataFrame:
     return null_negatives(records, [name for name in columns if name in MEASURES])
 
 
+def sampled_keys(raw: DataFrame) -> DataFrame:
+    """The keys and dates of a `planning_sample`, drawn first so that no other row is parsed."""
+    return keyed_activity(planning_sample(raw))
+
+
 def possible_negatives(raw: DataFrame) -> DataFrame:
     """The raw rows with every measure blanked that has no minus sign.
 

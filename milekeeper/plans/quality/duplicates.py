@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from milekeeper.functions.amounts import EXACT_TOTAL, total
 from milekeeper.operators.constraints import LOADED, value_outcome
+from milekeeper.operators.grouping import reduce_by_key
 from milekeeper.operators.labels import merge_spellings
 from milekeeper.operators.reshape import aggregate
-from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records
+from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records, sampled_keys
 from milekeeper.plans.cleaning.dictionary import distinct_entries
 from milekeeper.plans.cleaning.members import is_complete, member_records
 from milekeeper.schema import ACTIVITY, DICTIONARY, LOYALTY, MEASURES, MEMBER, ROW_ID
@@ -74,16 +75,19 @@ def duplicate_activity(raw: DataFrame) -> DataFrame:
     # and Spark would make room by dropping decimal places.
     copied = "cast(floor(distance) * copies AS decimal(27,0)) + distance % 1 * copies"
     copied_distance = total(f"if(copies > 0 AND distance > 0, {copied}, NULL)", EXACT_TOTAL)
-    return (
-        activity_records(raw, *MEASURES)
-        .where(IS_KEYED)
-        .groupBy(*ACTIVITY.columns)
-        .agg(F.expr("count(*) - 1 AS copies"))
-        .groupBy(*ACTIVITY.key)
-        .agg(
-            F.expr("sum(copies + 1) AS row_count"),
-            F.sum("copies").alias("copy_count"),
-            copied_distance.alias("copied_distance"),
+
+    def count_copies(records: DataFrame) -> DataFrame:
+        return (
+            records.groupBy(*ACTIVITY.columns)
+            .agg(F.expr("count(*) - 1 AS copies"))
+            .groupBy(*ACTIVITY.key)
+            .agg(
+                F.expr("sum(copies + 1) AS row_count"),
+                F.sum("copies").alias("copy_count"),
+                copied_distance.alias("copied_distance"),
+            )
+            .where("row_count > 1")
         )
-        .where("row_count > 1")
-    )
+
+    keyed = activity_records(raw, *MEASURES).where(IS_KEYED)
+    return reduce_by_key(keyed, ACTIVITY.key, count_copies, sampled_keys(raw))

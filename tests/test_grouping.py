@@ -1,15 +1,18 @@
 """Large inputs are grouped in tasks of bounded size. All rows are made up for the tests."""
 
+from datetime import date
 from decimal import Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
 
+from milekeeper.jobs import folder_jobs
 from milekeeper.operators import grouping
 from milekeeper.operators.duplicates import collapse_to_grain
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
 from milekeeper.schema import ACTIVITY_FEED, MEMBER
+from tests.support import bag, member, month, raw_member, raw_month, write_tables
 
 ROWS_PER_TASK = 100
 
@@ -79,6 +82,37 @@ def test_activity_from_csv_is_tallied_in_bounded_tasks(spark, divide, tmp_path):
     assert divisions == [(10, 0)]
 
 
+@pytest.fixture(scope="module")
+def busy(tmp_path_factory):
+    """480 member-months in 900 rows, of which one pooled account's January has a third."""
+    months = [(number, 2024, m) for number in range(1, 41) for m in range(1, 13)]
+    sent = months + months[:120] + [(1, 2024, 1)] * 300
+    return write_tables(
+        tmp_path_factory.mktemp("busy"),
+        raw_members=[raw_member(number, number) for number in range(1, 36)],
+        raw_activity=[
+            raw_month(row_id, *key, earned=("10.5", "0.00251", "-3")[row_id % 7 % 3])
+            for row_id, key in enumerate(sent)
+        ],
+        loaded_members=[member(number) for number in range(1, 21)],
+        loaded_activity=[month(number, date(2024, 1, 1)) for number in range(1, 21)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "duplicate_activity",
+    ],
+)
+def test_jobs_divide_large_activity_and_give_the_same_rows(spark, unbroadcast, busy, divide, name):
+    job = folder_jobs()[name]
+    undivided = bag(job(spark, busy).collect())
+    divisions = divide()
+    assert bag(job(unbroadcast, busy).collect()) == undivided
+    assert divisions == [(9, 1)]
+
+
 @pytest.mark.parametrize("size", [1000, 4000])
 def test_the_groups_of_a_task_do_not_grow_with_the_input(spark, divide, size):
     divide()
