@@ -36,10 +36,9 @@ def flag_repeats(
     and accents. The rows are joined to the repeated keys alone, which are normally few.
     """
     competes = F.lit(True) if among is None else among
-    firsts = (
-        rows.where(competes)
-        .groupBy(*keys)
-        .agg(F.min(order).alias("_first"), F.count("*").alias("_rows"))
+    figures = [F.min(order).alias("_first"), F.count("*").alias("_rows")]
+    firsts = reduce_by_key(
+        rows.where(competes), keys, lambda some: some.groupBy(*keys).agg(*figures)
     )
     if labels:
         spellings = Window.partitionBy(*[folded(key) if key in labels else key for key in keys])

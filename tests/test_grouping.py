@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milekeeper.jobs import folder_jobs
 from milekeeper.operators import grouping
-from milekeeper.operators.duplicates import collapse_to_grain
+from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
 from milekeeper.schema import ACTIVITY_FEED, MEMBER
@@ -113,6 +113,13 @@ def test_jobs_divide_large_activity_and_give_the_same_rows(spark, unbroadcast, b
     assert divisions == [(9, 1)]
 
 
+def test_repeated_keys_are_sought_in_bounded_tasks(spark, divide):
+    divisions = divide()
+    flagged = flag_repeats(spark.range(1000).selectExpr("id % 990 AS k", "id"), ["k"], "id")
+    assert sorted(row.id for row in flagged.where("is_repeat").collect()) == list(range(990, 1000))
+    assert divisions == [(10, 0)]
+
+
 @pytest.mark.parametrize("size", [1000, 4000])
 def test_the_groups_of_a_task_do_not_grow_with_the_input(spark, divide, size):
     divide()
