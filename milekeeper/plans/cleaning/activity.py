@@ -9,6 +9,7 @@ from milekeeper.functions import cells
 from milekeeper.operators.conversion import convert, evaluate_once, null_negatives, round_amounts
 from milekeeper.operators.duplicates import collapse_to_grain
 from milekeeper.operators.grouping import planning_sample
+from milekeeper.operators.sizes import hashed_if_large
 from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, MEASURES, MEMBER, ROW_ID
 from milekeeper.sources.tables import require_columns
 
@@ -81,7 +82,8 @@ def typed_activity(raw: DataFrame) -> DataFrame:
 
 def member_months(raw: DataFrame) -> DataFrame:
     """The exact, unrounded totals of each number and month, member or not."""
-    return collapse_to_grain(keyed_activity(raw, *MEASURES), ACTIVITY.key, MEASURES)
+    records = keyed_activity(raw, *MEASURES)
+    return collapse_to_grain(records, ACTIVITY.key, MEASURES, sample=sampled_keys(raw))
 
 
 def round_measures(totals: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def clean_activity(raw: DataFrame, members: DataFrame) -> DataFrame:
     Summing comes before the member lookup, so an account that sends a row per booking reaches the
     join as one row per month like everyone else.
     """
-    return round_measures(member_months(raw).join(members.select(MEMBER), MEMBER))
+    return round_measures(member_months(raw)).join(hashed_if_large(members.select(MEMBER)), MEMBER)
 
 
 def _how_many(conditions: list[Column]) -> Column:

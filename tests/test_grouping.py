@@ -103,6 +103,7 @@ def busy(tmp_path_factory):
     "name",
     [
         "duplicate_activity",
+        "clean_activity",
     ],
 )
 def test_jobs_divide_large_activity_and_give_the_same_rows(spark, unbroadcast, busy, divide, name):
@@ -120,6 +121,11 @@ def test_repeated_keys_are_sought_in_bounded_tasks(spark, divide):
     assert divisions == [(10, 0)]
 
 
+def test_activity_meets_its_members_without_a_sort(unbroadcast, busy, capsys):
+    folder_jobs()["clean_activity"](unbroadcast, busy).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("size", [1000, 4000])
 def test_the_groups_of_a_task_do_not_grow_with_the_input(spark, divide, size):
     divide()
