@@ -106,6 +106,7 @@ def busy(tmp_path_factory):
         "clean_activity",
         "merge_activity",
         "refresh_monthly_trend",
+        "extract_drift",
     ],
 )
 def test_jobs_divide_large_activity_and_give_the_same_rows(spark, unbroadcast, busy, divide, name):
