@@ -107,6 +107,7 @@ def busy(tmp_path_factory):
         "merge_activity",
         "refresh_monthly_trend",
         "extract_drift",
+        "collapse_to_grain",
     ],
 )
 def test_jobs_divide_large_activity_and_give_the_same_rows(spark, unbroadcast, busy, divide, name):
