@@ -108,6 +108,7 @@ def busy(tmp_path_factory):
         "refresh_monthly_trend",
         "extract_drift",
         "collapse_to_grain",
+        "round_measures",
     ],
 )
 def test_jobs_divide_large_activity_and_give_the_same_rows(spark, unbroadcast, busy, divide, name):
