@@ -9,14 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from milekeeper.functions.cells import SHORT_TYPE
 from milekeeper.schema import MONEY
 
 SHARE = "decimal(5,2)"
 WIDE = "decimal(28,2)"
 EXACT_TOTAL = "decimal(38,10)"
 
-# Spark sums decimals of up to eight digits as plain integers, and wider ones far more slowly.
-_SHORT = "decimal(8,3)"
 _SHORT_LIMIT = 99_999
 
 
@@ -35,9 +34,14 @@ def total(amount: str, as_type: str = "bigint") -> Column:
     return F.expr(f"coalesce(cast(sum({amount}) AS {as_type}), cast(0 AS {as_type}))")
 
 
+def short_name(name: str) -> str:
+    """The column for an amount's short part. Where that is set, the amount's own one is null."""
+    return f"_short_{name}"
+
+
 def short_part(amount: str) -> Column:
     """The amount in a type that is quick to shuffle and sum, or null if that would change it."""
-    short = f"cast({amount} AS {_SHORT})"
+    short = f"cast({amount} AS {SHORT_TYPE})"
     return F.expr(f"""
         CASE WHEN {amount} > {_SHORT_LIMIT} OR {amount} < -{_SHORT_LIMIT} THEN NULL
              WHEN {short} = {amount} THEN {short}

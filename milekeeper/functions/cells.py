@@ -42,6 +42,8 @@ WHITE_SPACE = (
 
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 NUMBER_TYPE = "decimal(28,10)"
+# Spark sums decimals of up to eight digits as plain integers, and wider ones far more slowly.
+SHORT_TYPE = "decimal(8,3)"
 ISO_DATE = "yyyy-MM-dd"
 
 _PAD = r"\p{IsWhite_Space}*+"
@@ -53,6 +55,7 @@ _VANISHING = (
     rf"\A{_PAD}[+-]?(?:(?=[0.]++[eE]){_MANTISSA}[eE][+-]?[0-9]++"
     rf"|{_MANTISSA}[eE]-0*+[0-9]{{5,}}+){_PAD}\z"
 )
+_SHORT_FRACTION = r"\A[0-9]{1,5}\.[0-9]{0,3}\z"
 _ISO_DAY = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -83,6 +86,18 @@ def number(name: str) -> Column:
     """)
 
 
+def short_number(name: str) -> Column:
+    """The cell's `number` if it is written in plain digits that fit `SHORT_TYPE`, or else null."""
+    cell = _quoted(name)
+    return F.expr(f"""
+        CASE WHEN contains({cell}, '.')
+             THEN if({cell} RLIKE r'{_SHORT_FRACTION}', try_cast({cell} AS {SHORT_TYPE}), NULL)
+             WHEN octet_length({cell}) <= 5 AND {_consists_of(cell, "0123456789")}
+             THEN cast(int({cell}) AS {SHORT_TYPE})
+        END
+    """)
+
+
 def whole_number(name: str) -> Column:
     """The cell as a 64-bit integer with every digit kept: `12.0` and `1e3` pass, `12.5` is null."""
     cell = _quoted(name)
@@ -134,7 +149,8 @@ def _is_unpadded(cell: str) -> str:
 
 
 def _consists_of(cell: str, characters: str) -> str:
-    return f"{cell} <> '' AND trim(LEADING '{characters}' FROM {cell}) = ''"
+    matches = rf"{cell} RLIKE r'\A[{characters}]+\z'"
+    return f"if(octet_length({cell}) = 1, contains('{characters}', {cell}), {matches})"
 
 
 def _any_numeral(cell: str) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milekeeper.functions.amounts import short_part, total_of_parts
+from milekeeper.functions.amounts import short_name, short_part, total_of_parts
 from milekeeper.functions.cells import NUMBER_TYPE
 from milekeeper.functions.labels import folded
 from milekeeper.operators.grouping import reduce_by_key
@@ -64,13 +64,15 @@ def collapse_to_grain(
     """One row per key, with the exact sum of each amount. Identical rows are added like any others.
 
     A sum is null if it has no values or overflows. `figures` are further aggregates, of columns
-    other than the amounts. `sample` is that of `reduce_by_key`.
+    other than the amounts. `sample` is that of `reduce_by_key`. An amount may come with its short
+    part already set apart under its `short_name`.
     """
     types = dict(rows.dtypes)
-    shorts = {name: f"_short_{name}" for name in amounts if types.get(name) == NUMBER_TYPE}
+    shorts = {name: short_name(name) for name in amounts if types.get(name) == NUMBER_TYPE}
+    whole = {name: short for name, short in shorts.items() if short not in types}
     parts = rows.withColumns(
-        {short: short_part(f"`{name}`") for name, short in shorts.items()}
-    ).withColumns({name: F.when(F.isnull(short), F.col(name)) for name, short in shorts.items()})
+        {short: short_part(f"`{name}`") for name, short in whole.items()}
+    ).withColumns({name: F.when(F.isnull(short), F.col(name)) for name, short in whole.items()})
     sums = {name: F.try_sum(name) for name in amounts}
     sums |= {name: total_of_parts(f"`{short}`", f"`{name}`") for name, short in shorts.items()}
     aggregates = [*figures, *[summed.alias(name) for name, summed in sums.items()]]

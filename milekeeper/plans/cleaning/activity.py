@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.functions import cells
+from milekeeper.functions.amounts import short_name
 from milekeeper.operators.conversion import convert, evaluate_once, null_negatives, round_amounts
 from milekeeper.operators.duplicates import collapse_to_grain
 from milekeeper.operators.grouping import planning_sample
@@ -14,6 +15,7 @@ from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, MEASURES, MEMBER, ROW_ID
 from milekeeper.sources.tables import require_columns
 
 PERIOD = ("activity_year", "activity_month")
+SHORT_MEASURES = tuple(map(short_name, MEASURES))
 IS_KEYED = f"{MEMBER} IS NOT NULL AND activity_date IS NOT NULL"
 
 _RULES = {
@@ -51,6 +53,19 @@ def sampled_keys(raw: DataFrame) -> DataFrame:
     return keyed_activity(planning_sample(raw))
 
 
+def with_short_measures(raw: DataFrame) -> DataFrame:
+    """The raw rows with every short, plain measure typed and moved to `SHORT_MEASURES`.
+
+    For jobs that sum the measures, this saves making a wide decimal of nearly all of them. Signed,
+    long and unusual cells stay where they are, to be read by the full rule.
+    """
+    require_columns(raw, ACTIVITY_FEED.columns, "the activity feed")
+    shorts = dict(zip(MEASURES, SHORT_MEASURES))
+    both = raw.selectExpr(*ACTIVITY_FEED.columns, *[f"{m} AS {s}" for m, s in shorts.items()])
+    typed = convert(both, dict.fromkeys(SHORT_MEASURES, cells.short_number))
+    return typed.withColumns({m: F.when(F.isnull(s), F.col(m)) for m, s in shorts.items()})
+
+
 def possible_negatives(raw: DataFrame) -> DataFrame:
     """The raw rows with every measure blanked that has no minus sign.
 
@@ -82,7 +97,7 @@ def typed_activity(raw: DataFrame) -> DataFrame:
 
 def member_months(raw: DataFrame) -> DataFrame:
     """The exact, unrounded totals of each number and month, member or not."""
-    records = keyed_activity(raw, *MEASURES)
+    records = keyed_activity(with_short_measures(raw), *MEASURES, *SHORT_MEASURES)
     return collapse_to_grain(records, ACTIVITY.key, MEASURES, sample=sampled_keys(raw))
 
 

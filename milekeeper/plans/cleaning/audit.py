@@ -16,7 +16,13 @@ from milekeeper.operators.duplicates import collapse_to_grain
 from milekeeper.operators.grouping import planning_sample
 from milekeeper.operators.reshape import counters, stack
 from milekeeper.operators.sizes import hashed_if_large
-from milekeeper.plans.cleaning.activity import IS_KEYED, activity_records, round_measures
+from milekeeper.plans.cleaning.activity import (
+    IS_KEYED,
+    SHORT_MEASURES,
+    activity_records,
+    round_measures,
+    with_short_measures,
+)
 from milekeeper.plans.cleaning.members import AMOUNTS, CANCELLATION, ENROLLMENT, parse_members
 from milekeeper.schema import ACTIVITY, CALENDAR, LOYALTY, MEASURES, MEMBER
 
@@ -44,8 +50,9 @@ def activity_tally(
     `planning_sample` of the raw rows from a cheaper plan.
     """
     negatives = {check: F.expr(condition) for check, condition in _NEGATIVE_CHECKS.items()}
+    records = activity_records(with_short_measures(raw), *MEASURES, *SHORT_MEASURES)
     totals = collapse_to_grain(
-        null_negatives(activity_records(raw, *MEASURES).withColumns(negatives), MEASURES),
+        null_negatives(records.withColumns(negatives), MEASURES),
         ACTIVITY.key,
         MEASURES,
         [F.count("*").alias("copies"), *[F.count_if(check).alias(check) for check in negatives]],

@@ -56,6 +56,13 @@ def test_numbers(spark):
     assert applied(spark, cells.number, wanted) == wanted
 
 
+def test_short_numbers_are_only_those_that_lose_nothing(spark):
+    plain = ["0", "7", "007", "99999", "99999.999", "5.", "0.125"]
+    others = ["100000", "0.1255", "-1", "+1", " 1", "1\n", "1.5\n", "1e2", "１", ".", "x", "", None]
+    wanted = {text: Decimal(text) for text in plain} | dict.fromkeys(others)
+    assert applied(spark, cells.short_number, wanted) == wanted
+
+
 def test_whole_numbers_keep_every_digit(spark):
     wanted = {
         "12.0": 12,

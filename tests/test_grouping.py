@@ -12,7 +12,7 @@ from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
 from milekeeper.schema import ACTIVITY_FEED, MEMBER
-from tests.support import bag, member, month, raw_member, raw_month, write_tables
+from tests.support import bag, frame, member, month, raw_member, raw_month, write_tables
 
 ROWS_PER_TASK = 100
 
@@ -82,6 +82,14 @@ def test_activity_from_csv_is_tallied_in_bounded_tasks(spark, divide, tmp_path):
     assert divisions == [(10, 0)]
 
 
+def test_short_and_long_cells_of_a_month_add_up_exactly(spark):
+    sent = ["99999.999", "100000", "0.0005", "+2", " 3 ", "1e1", "-4", "x", "0.0056"]
+    rows = [raw_month(row_id, 1, 2024, 1, earned=cell) for row_id, cell in enumerate(sent)]
+    tally = activity_tally(frame(spark, "raw_activity", rows), spark.range(2).toDF(MEMBER))
+    found = tally.select("points_accumulated", "negative_points_accumulated_values", "distance")
+    assert found.collect() == [(Decimal("200015.01"), 1, 900)]
+
+
 @pytest.fixture(scope="module")
 def busy(tmp_path_factory):
     """480 member-months in 900 rows, of which one pooled account's January has a third."""
