@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milekeeper.operators.sizes import estimated_bytes
@@ -17,6 +17,11 @@ SAMPLE_FRACTION = 0.001
 _SMALL_BYTES = 8 * 2**20
 _ROWS_PER_TASK = 200_000
 
+# Up to this setting's number of tasks, a shuffle writes each row straight to a file. For more, the
+# sender holds its whole split in memory, which is worse than receivers of a few times their size.
+_UNBUFFERED_TASKS = "spark.shuffle.sort.bypassMergeThreshold"
+_MAX_STRETCH = 10
+
 # A key is hot if its rows are more than a task should get, and over a quarter of a core's share.
 _PIECES_PER_CORE = 4
 
@@ -26,6 +31,13 @@ def planning_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(fraction=SAMPLE_FRACTION, seed=0)
 
 
+def task_count(spark: SparkSession, size: float) -> int:
+    """The number of tasks to deal `size` rows to, so that each gets a bounded share."""
+    tasks = max(math.ceil(size / _ROWS_PER_TASK), 1)
+    unbuffered = int(spark.sparkContext.getConf().get(_UNBUFFERED_TASKS, "200"))
+    return min(tasks, max(unbuffered, math.ceil(tasks / _MAX_STRETCH)))
+
+
 def reduce_by_key(
     rows: DataFrame,
     keys: Sequence[str],
@@ -62,4 +74,4 @@ def _tasks_and_hot_keys(sample: DataFrame, keys: Sequence[str]) -> tuple[int, li
         counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
         counts, (sampled,) = stage_and_measure(counts, "coalesce(sum(count), 0)")
         hot = counts.where(F.col("count") > max(per_task, sampled / pieces)).collect()
-    return math.ceil(sampled / per_task), [row.hash for row in hot]
+    return task_count(spark, sampled / SAMPLE_FRACTION), [row.hash for row in hot]

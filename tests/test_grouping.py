@@ -145,3 +145,12 @@ def test_the_groups_of_a_task_do_not_grow_with_the_input(spark, divide, size):
     divide()
     totals = collapse_to_grain(spark.range(size).selectExpr("-id AS k", "1L AS n"), ["k"], ["n"])
     assert most_rows_in_a_task(totals) < 1.5 * ROWS_PER_TASK
+
+
+def test_senders_do_not_buffer_their_split_while_receivers_can_take_more(spark, divide):
+    divisions = divide()
+    totals = collapse_to_grain(spark.range(30_000).selectExpr("-id AS k", "1L AS n"), ["k"], ["n"])
+    assert divisions == [(200, 0)]
+    assert totals.agg(F.count("*"), F.sum("n")).first() == (30_000, 30_000)
+    sizes = [0, 101, 200_000, 5_000_000]
+    assert [grouping.task_count(spark, size) for size in sizes] == [1, 2, 200, 5000]
