@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milekeeper.operators.grouping import deal_alike
+
 MERGE_ACTION = "merge_action"
 IS_CHANGE = f"{MERGE_ACTION} IN ('inserted', 'updated')"
 
@@ -18,6 +20,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     sent). Values are compared exactly, and nulls equal each other.
     """
     values = [name for name in incoming.columns if name not in keys]
+    stored, incoming = deal_alike([stored, incoming], keys)
     action = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "kept")

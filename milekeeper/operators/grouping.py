@@ -65,6 +65,17 @@ def reduce_by_key(
     return others.unionByName(reduce(rows.where(is_hot)))
 
 
+def deal_alike(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
+    """Tables that are unique by `keys`, dealt so that their join runs in tasks of bounded size.
+
+    Large tables are counted first, so they should be cheap to read twice.
+    """
+    if sum(map(estimated_bytes, tables)) <= _SMALL_BYTES:
+        return list(tables)
+    tasks = task_count(tables[0].sparkSession, sum(rows.count() for rows in tables))
+    return [rows.repartition(tasks, *keys) if tasks > 1 else rows for rows in tables]
+
+
 def _tasks_and_hot_keys(sample: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
     """How many tasks the sampled table needs, and the hashes of its hot keys."""
     spark = sample.sparkSession

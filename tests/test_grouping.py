@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from milekeeper.jobs import folder_jobs
 from milekeeper.operators import grouping
+from milekeeper.operators.changes import MERGE_ACTION, upsert
 from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
@@ -154,3 +155,14 @@ def test_senders_do_not_buffer_their_split_while_receivers_can_take_more(spark,
     assert totals.agg(F.count("*"), F.sum("n")).first() == (30_000, 30_000)
     sizes = [0, 101, 200_000, 5_000_000]
     assert [grouping.task_count(spark, size) for size in sizes] == [1, 2, 200, 5000]
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_the_rows_of_a_merging_task_do_not_grow_with_the_input(spark, divide, size):
+    divide()
+    stored = spark.range(size).selectExpr("-id AS k", "0L AS n")
+    incoming = spark.range(size // 2, 2 * size).selectExpr("-id AS k", "id % 2 AS n")
+    merged = upsert(stored, incoming, ["k"])
+    assert most_rows_in_a_task(merged) < 1.5 * ROWS_PER_TASK
+    wanted = {"kept": size // 2, "unchanged": size // 4, "updated": size // 4, "inserted": size}
+    assert dict(merged.groupBy(MERGE_ACTION).count().collect()) == wanted
