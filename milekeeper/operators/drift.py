@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milekeeper.functions.labels import folded
+from milekeeper.operators.grouping import task_count
 from milekeeper.operators.reshape import aggregate, stack, union_all
 from milekeeper.operators.sizes import broadcast_if_small
 from milekeeper.schema import Table
-from milekeeper.sources.scratch import stage
+from milekeeper.sources.scratch import stage, stage_and_measure
 
 _SIDES = ("stored", "extract")
 
@@ -25,14 +26,15 @@ def column_drift(stored: DataFrame, extract: DataFrame, table: Table) -> DataFra
         "stored": stored.select(*table.attributes), "extract": extract.select(*table.attributes)
     }
     cells = ", ".join(_cell(name, table.types[name]) for name in table.attributes)
-    counts = stage(
+    counts, (numbers,) = stage_and_measure(
         aggregate(
             stack(sides, "side").selectExpr(
                 "side", f"stack({len(table.attributes)}, {cells}) AS (column_name, label, number)"
             ),
             ["column_name", "label", "number"],
             **{side: f"count_if(side = '{side}')" for side in _SIDES},
-        )
+        ),
+        "count(number)",
     )
     is_null = "label IS NULL AND number IS NULL"
     totals = {f"{side}_count": f"sum(if({is_null}, 0, {side}))" for side in _SIDES}
@@ -41,7 +43,7 @@ def column_drift(stored: DataFrame, extract: DataFrame, table: Table) -> DataFra
 
     comparable = sizes.where("stored_count > 0 AND extract_count > 0")
     counts = counts.join(broadcast_if_small(comparable), "column_name")
-    distances = union_all([_label_distances(counts), _number_distances(counts)])
+    distances = union_all([_label_distances(counts), _number_distances(counts, numbers)])
     names = stored.sparkSession.range(1).select(
         F.explode(F.lit(table.attributes)).alias("column_name")
     )
@@ -64,9 +66,10 @@ def _label_distances(counts: DataFrame) -> DataFrame:
     return _distances(labels, "stored = 0", f"sum({_gap(*_SIDES)}) / 2")
 
 
-def _number_distances(counts: DataFrame) -> DataFrame:
+def _number_distances(counts: DataFrame, size: int) -> DataFrame:
     """Running counts come from a distributed sort, plus a carry-in for each of its partitions."""
-    in_order = counts.where("number IS NOT NULL").repartitionByRange("column_name", "number")
+    tasks = task_count(counts.sparkSession, size)
+    in_order = counts.where("number IS NOT NULL").repartitionByRange(tasks, "column_name", "number")
     in_order = stage(in_order.withColumn("band", F.spark_partition_id()))
     bands = aggregate(
         in_order, ["column_name", "band"], **{side: f"sum({side})" for side in _SIDES}

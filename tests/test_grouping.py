@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from milekeeper.jobs import folder_jobs
-from milekeeper.operators import grouping
+from milekeeper.operators import drift, grouping
 from milekeeper.operators.changes import MERGE_ACTION, upsert
 from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
-from milekeeper.schema import ACTIVITY_FEED, MEMBER
+from milekeeper.schema import ACTIVITY_FEED, MEMBER, Field, Table
 from tests.support import bag, frame, member, month, raw_member, raw_month, write_tables
 
 ROWS_PER_TASK = 100
@@ -166,3 +166,15 @@ def test_the_rows_of_a_merging_task_do_not_grow_with_the_input(spark, divide, si
     assert most_rows_in_a_task(merged) < 1.5 * ROWS_PER_TASK
     wanted = {"kept": size // 2, "unchanged": size // 4, "updated": size // 4, "inserted": size}
     assert dict(merged.groupBy(MERGE_ACTION).count().collect()) == wanted
+
+
+def test_distinct_numbers_are_ranked_in_bounded_bands(spark, divide, monkeypatch):
+    divide()
+    staged, stage = [], drift.stage
+    monkeypatch.setattr(drift, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    table = Table("amounts", key=("id",), fields=(Field("id", "bigint"), Field("n", "int")))
+    stored, extract = (spark.range(4000).selectExpr("id", f"id + {by} AS n") for by in (0, 1000))
+    found = drift.column_drift(stored, extract, table).first()
+    assert (found.new_values, found.drift) == (1000, 0.25)
+    (in_order,) = [rows for rows in staged if {"band", "number"} <= set(rows.columns)]
+    assert in_order.groupBy("band").count().agg(F.max("count")).first()[0] < 2 * ROWS_PER_TASK
