@@ -73,7 +73,11 @@ def collapse_to_grain(
     parts = rows.withColumns(
         {short: short_part(f"`{name}`") for name, short in whole.items()}
     ).withColumns({name: F.when(F.isnull(short), F.col(name)) for name, short in whole.items()})
+    if shorts:
+        # A wide decimal takes 24 bytes of a shuffled row even if it is null; a null struct takes 8.
+        rests = F.when(F.coalesce(*shorts).isNotNull(), F.struct(*shorts))
+        parts = parts.withColumn("_rest", rests).drop(*shorts)
     sums = {name: F.try_sum(name) for name in amounts}
-    sums |= {name: total_of_parts(f"`{short}`", f"`{name}`") for name, short in shorts.items()}
+    sums |= {name: total_of_parts(f"`{shorts[name]}`", f"_rest.`{name}`") for name in shorts}
     aggregates = [*figures, *[summed.alias(name) for name, summed in sums.items()]]
     return reduce_by_key(parts, keys, lambda some: some.groupBy(*keys).agg(*aggregates), sample)

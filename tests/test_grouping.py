@@ -1,5 +1,6 @@
 """Large inputs are grouped in tasks of bounded size. All rows are made up for the tests."""
 
+import re
 from datetime import date
 from decimal import Decimal, localcontext
 
@@ -12,7 +13,7 @@ from milekeeper.operators.changes import MERGE_ACTION, upsert
 from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
-from milekeeper.schema import ACTIVITY_FEED, MEMBER, Field, Table
+from milekeeper.schema import ACTIVITY_FEED, MEASURES, MEMBER, Field, Table
 from tests.support import bag, frame, member, month, raw_member, raw_month, write_tables
 
 ROWS_PER_TASK = 100
@@ -178,3 +179,11 @@ def test_distinct_numbers_are_ranked_in_bounded_bands(spark, divide, monkeypatch
     assert (found.new_values, found.drift) == (1000, 0.25)
     (in_order,) = [rows for rows in staged if {"band", "number"} <= set(rows.columns)]
     assert in_order.groupBy("band").count().agg(F.max("count")).first()[0] < 2 * ROWS_PER_TASK
+
+
+def test_shuffled_activity_keeps_no_room_for_wide_amounts(spark, busy, divide, capsys):
+    divide()
+    folder_jobs()["round_measures"](spark, busy).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled
+    assert not set(re.findall(r"(\w+)#", " ".join(shuffled))) & set(MEASURES)
