@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from milekeeper.operators.duplicates import collapse_to_grain
 from milekeeper.operators.joins import balanced_join, unmatched
 from milekeeper.operators.reshape import aggregate
-from milekeeper.operators.sizes import spread
+from milekeeper.operators.sizes import hashed_if_large, spread
 from milekeeper.plans.cleaning.activity import (
     activity_records,
     keyed_activity,
@@ -35,12 +35,13 @@ def clean_activity_writer(raw: DataFrame, members: DataFrame, folder: str) -> Da
     Rows without a key, a date or a member go to `rejected_activity`.
     """
     keys = stage(members.select(MEMBER))
+    known = hashed_if_large(keys)
 
     def apply(store: Store, batch: DataFrame) -> None:
         batch = spread(batch, ROW_ID)
         concurrently(
             store.spark,
-            lambda: _add_to_months(store, member_months(batch).join(keys, MEMBER)),
+            lambda: _add_to_months(store, member_months(batch).join(known, MEMBER)),
             lambda: store.append("rejected_activity", rejected_activity(batch, keys)),
         )
 

@@ -14,6 +14,7 @@ from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
 from milekeeper.schema import ACTIVITY_FEED, MEASURES, MEMBER, Field, Table
+from milekeeper.streaming import activity as streaming
 from tests.support import bag, frame, member, month, raw_member, raw_month, write_tables
 
 ROWS_PER_TASK = 100
@@ -187,3 +188,16 @@ def test_shuffled_activity_keeps_no_room_for_wide_amounts(spark, busy, divide, c
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert shuffled
     assert not set(re.findall(r"(\w+)#", " ".join(shuffled))) & set(MEASURES)
+
+
+def test_streamed_activity_meets_its_members_without_a_sort(unbroadcast, busy, monkeypatch, capsys):
+    add = streaming._add_to_months
+
+    def explaining(store, totals):
+        totals.explain()
+        add(store, totals)
+
+    monkeypatch.setattr(streaming, "_add_to_months", explaining)
+    assert folder_jobs()["stream_clean_activity"](unbroadcast, busy).count() == 35 * 12
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
