@@ -14,8 +14,9 @@ from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
 from milekeeper.schema import ACTIVITY_FEED, MEASURES, MEMBER, Field, Table
+from milekeeper.sources.store import Store
 from milekeeper.streaming import activity as streaming
-from tests.support import bag, frame, member, month, raw_member, raw_month, write_tables
+from tests.support import bag, expected, frame, member, month, raw_member, raw_month, write_tables
 
 ROWS_PER_TASK = 100
 
@@ -201,3 +202,18 @@ def test_streamed_activity_meets_its_members_without_a_sort(unbroadcast, busy, m
     assert folder_jobs()["stream_clean_activity"](unbroadcast, busy).count() == 35 * 12
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_the_trend_is_refreshed_from_a_merge_in_bounded_tasks(spark, busy, divide, monkeypatch):
+    largest, write = [], Store.write_parts
+
+    def measuring(store, table, rows, part):
+        if MERGE_ACTION in rows.columns:
+            largest.append(most_rows_in_a_task(rows))
+        return write(store, table, rows, part)
+
+    divide()
+    monkeypatch.setattr(Store, "write_parts", measuring)
+    trend = folder_jobs()["refresh_monthly_trend"](spark, busy)
+    assert bag(trend.collect()) == bag(expected(busy, "refresh_monthly_trend").fetchall())
+    assert max(largest) < 1.5 * ROWS_PER_TASK
