@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milekeeper.operators.sizes import estimated_bytes
@@ -76,6 +77,33 @@ def deal_alike(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFra
     return [rows.repartition(tasks, *keys) if tasks > 1 else rows for rows in tables]
 
 
+def deal_by_part(rows: DataFrame, part: Column, like: DataFrame | None = None) -> DataFrame:
+    """The rows dealt for a write by `part`: into few files, from tasks of bounded size.
+
+    A writing task sorts all its rows in memory, and rebalancing sizes it by compressed bytes, which
+    can be millions of rows. So the parts of a large table are counted, laid end to end and cut into
+    equal shares. A row's hash places it within its part; rows that could be identical need an id.
+
+    `like` may give a cheaper plan to count, with at least as many rows in every part. It only
+    decides which task writes a row.
+    """
+    like, key = rows if like is None else like, F.xxhash64(part)
+    is_large = estimated_bytes(like) > _SMALL_BYTES
+    sizes = dict(like.groupBy(key).count().collect()) if is_large else {}
+    total = sum(sizes.values())
+    tasks = task_count(rows.sparkSession, total)
+    if tasks <= 1:
+        return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
+
+    # A map is searched from its start, so the largest parts come first.
+    keys = sorted(sizes, key=sizes.get, reverse=True)
+    starts = accumulate(map(sizes.get, keys), initial=0)
+    spans = ", ".join(f"{k}L, array({start}L, {sizes[k]}L)" for k, start in zip(keys, starts))
+    span = F.expr(f"map({spans})")[key]
+    place = span[0] + F.pmod(F.xxhash64(*rows.columns), span[1])
+    return rows.repartitionById(tasks, (place * tasks / total).cast("int"))
+
+
 def _tasks_and_hot_keys(sample: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
     """How many tasks the sampled table needs, and the hashes of its hot keys."""
     spark = sample.sparkSession

@@ -14,9 +14,10 @@ from milekeeper.operators.constraints import (
     refuse_repeated_keys,
     value_outcome,
 )
+from milekeeper.operators.grouping import deal_by_part
 from milekeeper.operators.reshape import aggregate, stack
 from milekeeper.plans.loading.warehouse import MONTH_PART, publish_tables, read_stored
-from milekeeper.schema import ACTIVITY, CALENDAR, DICTIONARY, LOYALTY, MEMBER, TABLES, Table
+from milekeeper.schema import ACTIVITY, CALENDAR, DICTIONARY, LOYALTY, MEMBER, ROW_ID, TABLES, Table
 from milekeeper.session import concurrently
 from milekeeper.sources.csv import read_typed_csv
 from milekeeper.sources.lines import with_file_order
@@ -78,10 +79,12 @@ def load_table(store: Store, table: Table, rows: DataFrame) -> None:
     both = judged.select(
         *[F.col(name).try_cast(type_).alias(name) for name, type_ in table.types.items()],
         F.when(~is_loaded(), F.struct(*table.columns, OUTCOME)).alias(_REFUSED),
+        ROW_ID,
     )
-    part = f"string({MONTH_PART})" if table is ACTIVITY else f"'{WHOLE}'"
+    loaded_part = f"string({MONTH_PART})" if table is ACTIVITY else f"'{WHOLE}'"
+    part = F.expr(f"if({_REFUSED} IS NULL, {loaded_part}, '{_REFUSED}')")
     store.detach(table.name)
-    store.write_parts(table.name, both, F.expr(f"if({_REFUSED} IS NULL, {part}, '{_REFUSED}')"))
+    store.write_parts(table.name, deal_by_part(both, part).drop(ROW_ID), part)
     refused = store.split_off(table.name, _REFUSED).select(f"{_REFUSED}.*")
     store.write(f"refused_{table.name}", refused)
     if not store.parts(table.name):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from milekeeper.operators.grouping import deal_by_part
 from milekeeper.schema import ACTIVITY, TABLES, Table
 from milekeeper.sources.catalog import open_tables, register_tables
 from milekeeper.sources.store import Store
@@ -27,11 +28,17 @@ def read_stored(store: Store, table: Table, parts: Iterable[str] | None = None)
 def replace_stored(store: Store, table: Table, rows: DataFrame) -> None:
     """Write a table afresh: activity by month, unless it is empty, and the others whole."""
     store.detach(table.name)
-    months = store.write_parts(table.name, rows, F.expr(MONTH_PART)) if table is ACTIVITY else []
+    months = write_months(store, rows) if table is ACTIVITY else []
     if not months:
         store.write(table.name, rows)
 
 
+def write_months(store: Store, rows: DataFrame, like: DataFrame | None = None) -> list[str]:
+    """Add or replace the months of some activity and return them. `like` is for `deal_by_part`."""
+    month = F.expr(MONTH_PART)
+    return store.write_parts(ACTIVITY.name, deal_by_part(rows, month, like), month)
+
+
 def publish_tables(store: Store, **notes) -> None:
     """Publish the store and, if it has a namespace, point the catalog at the new files."""
     store.publish(**notes)

@@ -11,7 +11,7 @@ from milekeeper.operators.conversion import cast_to
 from milekeeper.operators.reshape import aggregate
 from milekeeper.plans.cleaning.activity import clean_activity
 from milekeeper.plans.cleaning.members import clean_member_keys, clean_members
-from milekeeper.plans.loading.warehouse import MONTH_PART, read_stored, replace_stored
+from milekeeper.plans.loading.warehouse import MONTH_PART, read_stored, replace_stored, write_months
 from milekeeper.plans.reports.standard import monthly_trend
 from milekeeper.schema import ACTIVITY, LOYALTY, MEMBER, Table
 from milekeeper.session import concurrently
@@ -114,8 +114,9 @@ def _merge_judged_activity(store: Store, extract: DataFrame) -> list[str]:
 
     def merge_months() -> list[str]:
         months = [str(month) for (month,) in accepted.selectExpr(MONTH_PART).distinct().collect()]
-        merged = upsert(read_stored(store, ACTIVITY, months), accepted, ACTIVITY.key)
-        return store.write_parts(ACTIVITY.name, merged, F.expr(MONTH_PART))
+        stored = read_stored(store, ACTIVITY, months)
+        merged = upsert(stored, accepted, ACTIVITY.key)
+        return write_months(store, merged, like=stored.unionByName(accepted))
 
     months, _ = concurrently(
         store.spark,

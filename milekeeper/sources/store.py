@@ -127,12 +127,11 @@ class Store:
     def write_parts(self, table: str, rows: DataFrame, part: Column) -> list[str]:
         """Add or replace the parts in which the rows fall, and return the names of those parts.
 
-        `part` gives the name of a row's part. Other parts keep their files. Rebalancing gathers
-        each part into few files and still spreads a large one over many tasks.
+        `part` gives the name of a row's part. Other parts keep their files. Each task writes a file
+        for every part that it holds, so pass rows that `deal_by_part` has gathered.
         """
         path = self._new_path(table)
-        gathered = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        gathered.write.partitionBy(_PART).parquet(self._resolve(path))
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(self._resolve(path))
         written = self._partitions(path, _PART)
         self._record(table, rows, self._paths(table) | written)
         return list(written)

@@ -13,7 +13,9 @@ from milekeeper.operators.changes import MERGE_ACTION, upsert
 from milekeeper.operators.duplicates import collapse_to_grain, flag_repeats
 from milekeeper.plans.cleaning.audit import activity_tally
 from milekeeper.plans.loading import export
-from milekeeper.schema import ACTIVITY_FEED, MEASURES, MEMBER, Field, Table
+from milekeeper.plans.loading.load import load_table
+from milekeeper.plans.maintenance import merge
+from milekeeper.schema import ACTIVITY, ACTIVITY_FEED, LOYALTY, MEASURES, MEMBER, Field, Table
 from milekeeper.sources.store import Store
 from milekeeper.streaming import activity as streaming
 from tests.support import bag, expected, frame, member, month, raw_member, raw_month, write_tables
@@ -217,3 +219,46 @@ def test_the_trend_is_refreshed_from_a_merge_in_bounded_tasks(spark, busy, divid
     trend = folder_jobs()["refresh_monthly_trend"](spark, busy)
     assert bag(trend.collect()) == bag(expected(busy, "refresh_monthly_trend").fetchall())
     assert max(largest) < 1.5 * ROWS_PER_TASK
+
+
+def rows_per_file(rows):
+    return [row["count"] for row in rows.groupBy(F.input_file_name()).count().collect()]
+
+
+@pytest.mark.parametrize("size", [300, 1200])
+def test_the_rows_of_a_task_that_writes_months_do_not_grow(spark, divide, tmp_path, size):
+    def activity(*months):
+        rows = [month(number, date(2024, m, 1)) for number in range(1, size + 1) for m in months]
+        return frame(spark, "loaded_activity", rows)
+
+    store = Store(spark, str(tmp_path))
+    members = frame(spark, "loaded_members", [member(number) for number in range(1, size + 1)])
+    store.write_all(loyalty=members, activity=activity(1, 2))
+    merge.start_monthly_trend(store)
+    divide()
+    trend = merge.refresh_monthly_trend(store, merge.merge_activity(store, activity(2, 3)))
+    assert dict(trend.select("activity_month", "changed_rows").collect()) == {1: 0, 2: 0, 3: size}
+    for part in ("202401", "202402", "202403"):
+        files = rows_per_file(store.read(ACTIVITY.name, [part]))
+        assert sum(files) == size and max(files) < 1.5 * ROWS_PER_TASK
+
+
+def test_uneven_and_null_parts_fill_even_tasks_and_few_files(spark, divide):
+    divide()
+    part = F.expr("CASE WHEN id < 1000 THEN -1 WHEN id < 1600 THEN id % 30 END")
+    dealt = grouping.deal_by_part(spark.range(2000), part)
+    assert sorted(row.id for row in dealt.collect()) == list(range(2000))
+    assert most_rows_in_a_task(dealt) < 1.5 * ROWS_PER_TASK
+    assert dealt.select(F.spark_partition_id(), part).distinct().count() < 20 + 32
+    assert len(grouping.deal_by_part(spark.range(2000), part, spark.range(500)).collect()) == 2000
+
+
+def test_refused_copies_of_one_row_are_written_in_bounded_tasks(spark, divide, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.write(LOYALTY.name, frame(spark, "loaded_members", [member(1)]))
+    row = frame(spark, "loaded_activity", [month(1, date(2024, 1, 1))])
+    divide()
+    load_table(store, ACTIVITY, spark.range(1000).toDF("row_id").crossJoin(row))
+    assert [store.read(name).count() for name in ("activity", "refused_activity")] == [1, 999]
+    written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "activity"))
+    assert max(rows_per_file(written)) < 1.5 * ROWS_PER_TASK
