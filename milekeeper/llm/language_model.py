@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ from milekeeper.llm.packets import (
     taken,
 )
 from milekeeper.llm.seating import draw_tables
-from milekeeper.llm.words import pair_hashes, split_words, text_slices
+from milekeeper.llm.words import SortedHashes, pair_hashes, run_starts, split_words, text_slices
 from milekeeper.sources.scratch import stage_and_measure
 
 # The token that ends every text. It is also the context of a text's first word.
@@ -49,6 +50,8 @@ SLICE_BYTES = 5 * 2**20
 # A word or pair is common if it has more than this share of the tokens, which bounds their number.
 _COMMON_SHARE = 2.0**-19
 
+_ROLES = ("context", "word")
+
 
 @dataclass(frozen=True)
 class Sampler:
@@ -189,12 +192,15 @@ def _add_up_words(shard: int, inbox: Inbox) -> Iterator[Packet]:
 
 def _count_pairs(side: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
     for batch in text_slices(batches, SLICE_BYTES):
-        keys, index = np.unique(tokenize(batch["text"])[0], return_inverse=True)
+        tokens = tokenize(batch["text"])[0]
+        keys = np.sort(tokens)
+        keys = keys[run_starts(keys)]
+        index, shard = SortedHashes(keys).places(tokens), keys % side
         pair, count = np.unique(np.roll(index, 1) << 32 | index, return_counts=True)
-        context, word = keys[pair >> 32], keys[pair % 2**32]
-        block = context % side * side + word % side
+        context, word = pair >> 32, pair & (2**32 - 1)
+        block = shard[context] * side + shard[word]
         yield from scatter(
-            block, "counts", context=context, word=word, count=count.astype(np.int32)
+            block, "counts", context=keys[context], word=keys[word], count=count.astype(np.int32)
         )
 
 
@@ -205,12 +211,9 @@ def _add_up_pairs(sampler: Sampler, side: int, block: int, inbox: Inbox) -> Iter
     """
     if "counts" not in inbox:
         return
-    contexts, words = inbox["context words"]["key"], inbox["word words"]["key"]
+    contexts, words = (SortedHashes(inbox[f"{role} words"]["key"]) for role in _ROLES)
     pair, count = _summed(
-        (
-            contexts.searchsorted(part["context"]) << 32 | words.searchsorted(part["word"]),
-            part["count"],
-        )
+        (contexts.places(part["context"]) << 32 | words.places(part["word"]), part["count"])
         for part in inbox.each("counts")
     )
     pairs = {
@@ -230,8 +233,11 @@ def _summed(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 
     def added(pending: list) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = map(np.concatenate, zip(*pending))
-        keys, index = np.unique(keys, return_inverse=True)
-        return keys, np.bincount(index, counts).astype(np.int64)
+        # Most counts are 1, and sorting the keys alone is much quicker than taking counts along.
+        distinct, sums = np.unique(keys, return_counts=True)
+        more = np.flatnonzero(counts > 1)
+        np.add.at(sums, distinct.searchsorted(keys[more]), counts[more].astype(sums.dtype) - 1)
+        return distinct, sums
 
     pending, waiting = [], 0
     for part in parts:
@@ -246,10 +252,8 @@ def _tallies(
     kind: str, side: int, block: int, pairs: Columns, tables: np.ndarray
 ) -> Iterator[Packet]:
     """Tell a block's two shards how many tables each context has and each word is served at."""
-    for role, shard in zip(("context", "word"), divmod(block, side)):
-        sums = np.bincount(pairs[role], tables).astype(np.int64)
-        nothing = np.zeros_like(sums)
-        yield packet(shard, kind, **{"context": nothing, "word": nothing, role: sums})
+    for role, shard in zip(_ROLES, divmod(block, side)):
+        yield packet(shard, kind, **{role: np.bincount(pairs[role], tables).astype(np.int64)})
 
 
 def _reseat_parent(
@@ -257,9 +261,10 @@ def _reseat_parent(
 ) -> Iterator[Packet]:
     """Reseat one shard's words in the parent, and draw what their pairs depend on."""
     own_tables, customers = np.zeros((2, len(inbox["words"]["key"])), np.int64)
-    for tally in (*inbox.each("lone tally"), *inbox.each("tally")):
-        own_tables[: len(tally["context"])] += tally["context"]
-        customers[: len(tally["word"])] += tally["word"]
+    totals = dict(zip(_ROLES, (own_tables, customers)))
+    for tally in chain(inbox.each("lone tally"), inbox.each("tally")):
+        for role, sums in tally.items():
+            totals[role][: len(sums)] += sums
 
     discount, strength = sampler.parent_discount, sampler.parent_strength
     # The parent's auxiliary variable is drawn alike in all shards, from a seed that they share.
@@ -326,13 +331,14 @@ class _Average:
         back_off, in_parent = self._back_off(inbox), self._in_parent(inbox)
         samples = range(len(self.parents))
         mean_tables = np.mean([inbox[f"tables {sample}"]["tables"] for sample in samples], axis=0)
+        mean_back_off, mean_in_parent = back_off.mean(axis=0), in_parent.mean(axis=0)
         for kind, tables in (("lone", 1), ("repeated", mean_tables)):
             context, word, count = inbox[kind].values()
             seated = count - self.sampler.discount * tables
             probability = seated / (self.sampler.strength + contexts["count"][context])
             for sample in samples:
-                probability += back_off[sample, context] * in_parent[sample, word] / len(samples)
-            lift = probability / (back_off.mean(axis=0)[context] * in_parent.mean(axis=0)[word])
+                probability += back_off[sample][context] * in_parent[sample][word] / len(samples)
+            lift = probability / (mean_back_off[context] * mean_in_parent[word])
             key = pair_hashes(contexts["key"][context], words["key"][word])
             yield from self._stored(key, lift, count, is_word=False)
 

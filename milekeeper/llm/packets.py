@@ -140,7 +140,10 @@ def _as_numpy(stored: pa.Array) -> np.ndarray:
         return stored.flatten().to_numpy().reshape(-1, stored.type.list_size)
     values = stored.to_numpy(zero_copy_only=False)
     if values.dtype.kind in "if":
-        values = values.view(np.uint8).reshape(values.itemsize, -1).T.ravel().view(values.dtype)
+        planes, values = values.view(np.uint8).reshape(values.itemsize, -1), np.zeros_like(values)
+        # Far quicker than transposing, and the high bytes of small numbers need no copy at all.
+        for byte in np.flatnonzero(planes.max(axis=1, initial=0)):
+            values.view(np.uint8)[byte :: values.itemsize] = planes[byte]
     return values
 
 

@@ -30,7 +30,7 @@ from milekeeper.llm.packets import (
     send,
     taken,
 )
-from milekeeper.llm.words import mix, pair_hashes, text_slices
+from milekeeper.llm.words import SortedHashes, mix, pair_hashes, run_starts, text_slices
 from milekeeper.operators.reshape import union_all
 from milekeeper.sources.scratch import stage, temporary_staging
 
@@ -92,24 +92,27 @@ def _score_common(
     common: Columns, shards: int, smoothing: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Packet]:
     """Add up the common entries of each text, and ask the shards about the others."""
+    look_up = partial(_looked_up, common, SortedHashes(common["key"]), smoothing)
     for batch in text_slices(batches, SLICE_BYTES):
         doc_id = batch["doc_id"].to_numpy()
         tokens, n_tokens = tokenize(batch["text"])
-        owner = np.repeat(np.arange(len(batch)), n_tokens)
-        key = np.r_[tokens, pair_hashes(np.roll(tokens, 1), tokens)]
-        order = np.argsort(key)
-        key, owner = key[order], np.tile(owner, 2)[order]
-        sums, found = _looked_up(common, key, owner, doc_id, smoothing)
+        # A text's questions stay side by side, so that they can be added up without a sort.
+        owner = np.repeat(np.arange(len(batch)), 2 * n_tokens)
+        key = np.column_stack([tokens, pair_hashes(np.roll(tokens, 1), tokens)]).ravel()
+        sums, found = look_up(key, owner, doc_id)
         yield from _sent_home(sums | {"n_tokens": n_tokens}, shards)
-        key, owner = key[~found], owner[~found]
+        missing = np.flatnonzero(~found)
+        key, owner = key[missing], owner[missing]
         yield from scatter(key % shards, "questions", key=key, doc_id=doc_id[owner])
 
 
 def _score_rare(shards: int, smoothing: float, shard: int, inbox: Inbox) -> Iterator[Packet]:
     rare, answers, waiting = _entries(inbox, "rare"), list(inbox.each("sums")), 0
+    look_up = partial(_looked_up, rare, SortedHashes(rare["key"]), smoothing)
     for questions in inbox.each("questions"):
-        doc_id, owner = np.unique(questions["doc_id"], return_inverse=True)
-        answers.append(_looked_up(rare, questions["key"], owner, doc_id, smoothing)[0])
+        is_first = run_starts(questions["doc_id"])
+        doc_id, owner = questions["doc_id"][is_first], np.cumsum(is_first) - 1
+        answers.append(look_up(questions["key"], owner, doc_id)[0])
         waiting += len(doc_id)
         if waiting > _ANSWERS_AT_A_TIME:
             yield from _sent_home(concatenated(answers), shards)
@@ -136,20 +139,28 @@ def _entries(inbox: Inbox, kind: str) -> Columns:
 
 
 def _looked_up(
-    entries: Columns, key: np.ndarray, owner: np.ndarray, doc_id: np.ndarray, smoothing: float
+    entries: Columns,
+    known: SortedHashes,
+    smoothing: float,
+    key: np.ndarray,
+    owner: np.ndarray,
+    doc_id: np.ndarray,
 ) -> tuple[Columns, np.ndarray]:
     """Each document's sums over those of its keys that have an entry, and which keys these are."""
-    place = entries["key"].searchsorted(key)
-    found = entries["key"][place] == key
-    place, owner = place[found], owner[found]
+    place = known.places(key)
+    found = known.hashes[place] == key
+    hits = np.flatnonzero(found)
+    place, owner = place[hits], owner[hits]
     count = entries["word_count"][place]
-    terms = {
-        "n_tokens": np.zeros(len(place)),
-        "n_known": count > 0,
-        "weight": entries["weight"][place],
-        "base_weight": np.log10(1 + count / smoothing),
+    words, size = np.flatnonzero(count > 0), len(doc_id)
+    sums = {
+        "n_tokens": np.zeros(size),
+        "n_known": np.bincount(owner[words], minlength=size),
+        "weight": np.bincount(owner, entries["weight"][place], size),
+        "base_weight": np.bincount(owner[words], np.log10(1 + count[words] / smoothing), size),
     }
-    return _by_document(terms, owner, doc_id), found
+    typed = {name: sums[name].astype(kind) for name, kind in _SUMS.items()}
+    return {"doc_id": doc_id} | typed, found
 
 
 def _by_document(terms: Columns, owner: np.ndarray, doc_id: np.ndarray) -> Columns:

@@ -9,6 +9,8 @@ customers of the dish in one Gibbs step, at a cost that does not grow with a hot
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 # Beyond this many customers, the draw is from a binomial with the same mean and variance.
@@ -24,13 +26,14 @@ def draw_tables(
     sizes = np.minimum(customers, _EXACT_CUSTOMERS + 1).astype(np.uint16)
     by_size = np.split(np.argsort(sizes, kind="stable"), np.cumsum(np.bincount(sizes)))
 
-    log_stirling = np.zeros(1)
+    log_stirling = _log_stirling(discount)
     for size, dishes in enumerate(by_size[2 : _EXACT_CUSTOMERS + 1], 2):
-        # The last customer either joins one of the others' tables or opens a new one.
-        joins = log_stirling + np.log(size - 1 - discount * np.arange(1, size))
-        log_stirling = np.logaddexp(np.r_[joins, -np.inf], np.r_[-np.inf, log_stirling])
-        log_odds = log_stirling[:, None] + np.outer(np.arange(size), np.log(pull[dishes]))
-        cumulative = np.exp(log_odds - log_odds.max(axis=0)).cumsum(axis=0)
+        if not len(dishes):
+            continue
+        log_odds = np.arange(size, dtype=np.float64)[:, None] * np.log(pull[dishes])
+        log_odds += log_stirling[size][:, None]
+        log_odds -= log_odds.max(axis=0)
+        cumulative = np.exp(log_odds, out=log_odds).cumsum(axis=0, out=log_odds)
         tables[dishes] += (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(axis=0)
 
     crowded = customers > _EXACT_CUSTOMERS
@@ -38,6 +41,17 @@ def draw_tables(
     return tables
 
 
+@lru_cache(maxsize=4)
+def _log_stirling(discount: float) -> dict[int, np.ndarray]:
+    """log S(c, t) for t from 1 to c, by c. Every block and every sweep needs the same ones."""
+    rows = {1: np.zeros(1)}
+    for size in range(2, _EXACT_CUSTOMERS + 1):
+        # The last customer either joins one of the others' tables or opens a new one.
+        joins = rows[size - 1] + np.log(size - 1 - discount * np.arange(1, size))
+        rows[size] = np.logaddexp(np.r_[joins, -np.inf], np.r_[-np.inf, rows[size - 1]])
+    return rows
+
+
 def _further_tables(
     customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:

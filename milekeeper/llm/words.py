@@ -21,6 +21,8 @@ MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
+_NEAR_STEPS = 3
+
 
 class Words(NamedTuple):
     """The words of several texts, in order. `owner` is the index of each word's text."""
@@ -52,6 +54,32 @@ class Words(NamedTuple):
         return eight_bytes(self.data)[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
 
 
+class SortedHashes:
+    """Finds many hashes among sorted ones, without a binary search for each.
+
+    Hashes are evenly spread, so their first bits lead to within a few steps of their place.
+    """
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = np.append(hashes, np.uint64(2**64 - 1))
+        self._shift = 64 - len(self.hashes).bit_length()
+        sizes = np.bincount(self._first_bits(self.hashes) + 1)
+        self._starts = np.cumsum(sizes, out=sizes)
+
+    def places(self, wanted: np.ndarray) -> np.ndarray:
+        """The same as `hashes.searchsorted(wanted)`, which is left with the few that lie far."""
+        place = self._starts[self._first_bits(wanted)]
+        short = np.flatnonzero(self.hashes[place] < wanted)
+        for _ in range(_NEAR_STEPS):
+            place[short] += 1
+            short = short[self.hashes[place[short]] < wanted[short]]
+        place[short] = self.hashes.searchsorted(wanted[short])
+        return place
+
+    def _first_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift).view(np.int64)
+
+
 def split_words(texts: pa.Array, translation: bytes = AT_WHITESPACE) -> Words:
     empty, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
     raw, offsets = joined_bytes(pc.binary_join_element_wise(empty, texts, space))

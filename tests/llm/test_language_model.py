@@ -2,9 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from milekeeper.llm import language_model, perplexity
 from milekeeper.llm.language_model import Sampler, fit_language_model
+from milekeeper.llm.packets import Inbox, packet
 from milekeeper.llm.perplexity import score_texts
 from milekeeper.llm.seating import draw_tables
 from tests.llm import brute_force
@@ -93,3 +96,31 @@ def test_empty_tables(spark):
     assert score_texts(documents(spark, []), model).count() == 0
     (row,) = score_texts(documents(spark, [(1, "a b")]), model).collect()
     assert tuple(row) == (1, 3, 0, 0.0, 0.0, 1.0)
+
+
+def inbox(packets):
+    return Inbox(pa.Table.from_pylist([one._asdict() for one in packets]))
+
+
+@pytest.mark.parametrize("discount", [0.2, 0.75])
+def test_stirling_numbers_are_computed_once_for_each_discount(monkeypatch, discount):
+    dishes, chance = (np.full(50_000, 7), np.ones(50_000)), np.random.default_rng(0)
+    draw_tables(*dishes, discount, chance)
+    monkeypatch.setattr(np, "logaddexp", lambda *_: pytest.fail("computed again"))
+    drawn, ways = draw_tables(*dishes, discount, chance), seatings(7, 1.0, discount)
+    wanted = np.bincount(list(map(len, ways)), list(ways.values())) / ways.total()
+    assert np.bincount(drawn, minlength=8) / 50_000 == pytest.approx(wanted, abs=0.01)
+
+
+def test_a_tally_carries_only_the_sums_of_its_shard():
+    pairs = {"context": np.int32([0, 0, 2]), "word": np.int32([1, 0, 1])}
+    sent = inbox(language_model._tallies("tally", 2, 1, pairs, np.int64([1, 2, 300])))
+    found = [{role: list(sums) for role, sums in tally.items()} for tally in sent.each("tally")]
+    assert found == [{"context": [3, 0, 300]}, {"word": [2, 301]}]
+
+
+def test_tokens_are_looked_up_without_being_sorted():
+    batch = pa.record_batch({"doc_id": [7, 3], "text": [chain(7, 50), chain(3, 20)]})
+    none_common = perplexity._entries(inbox([packet(0, "rare")]), "common")
+    asked = inbox(perplexity._score_common(none_common, 1, 0.1, [batch]))
+    assert list(asked["questions"]["doc_id"]) == [7] * 2 * 51 + [3] * 2 * 21

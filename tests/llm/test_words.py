@@ -1,10 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from milekeeper.llm.corpus import texts, without
-from milekeeper.llm.words import split_words, text_slices
+from milekeeper.llm.words import SortedHashes, split_words, text_slices
 from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, by_rules, documents
 
@@ -40,3 +41,11 @@ def test_filtering_keeps_all_columns_in_their_order(spark):
     kept = without(docs, docs.where("doc_id = -4"))
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [-6, -5, -3, -2, -1]
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("low, high", [(0, 2**64), (0, 100), (2**64 - 100, 2**64)])
+def test_hashes_are_placed_as_by_a_binary_search_even_if_they_crowd(size, low, high):
+    held, others = np.random.default_rng(0).integers(low, high, (2, size), np.uint64)
+    hashes, wanted = np.sort(held), np.r_[held, others, np.uint64([0, 2**63, 2**64 - 1])]
+    np.testing.assert_array_equal(SortedHashes(hashes).places(wanted), hashes.searchsorted(wanted))
